@@ -3,23 +3,19 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from litrank.functions.text import terms
 from litrank.model import PROFILE_KEY, SOURCES, TextRules
-from litrank.operators.indexing import article_lengths, term_counts
 from litrank.operators.keywords import Keywords
 from litrank.operators.profiles import link_genes
 from litrank.operators.ranking import describe_genes
-from litrank.operators.scoring import LemmaIndex, keep_searched_terms
+from litrank.operators.scoring import LemmaIndex
+from litrank.session import concurrently
 from litrank.sources.scratch import materialize
 
-Digest = Callable[[DataFrame], DataFrame]
-
 
 class Corpus(ABC):
     """Genes, their links to articles, and the words of those articles."""
@@ -27,7 +23,8 @@ class Corpus(ABC):
     def __init__(self, spark: SparkSession, rules: TextRules):
         self.spark = spark
         self.rules = rules
-        self._searched: dict[tuple, DataFrame] = {}
+        self._gene_links: dict[tuple, DataFrame] = {}
+        self._words: dict[tuple, DataFrame] = {}
 
     @property
     @abstractmethod
@@ -52,10 +49,6 @@ class Corpus(ABC):
     def articles(self, *columns: str) -> DataFrame:
         """(record_id, pmid, version, *columns) of the current articles; see `check_citations`."""
 
-    @abstractmethod
-    def digested_articles(self, digest: Digest, *columns: str) -> DataFrame:
-        """`articles` after `digest`, a row-by-row step that shrinks them, ready to be read often."""
-
     @abstractmethod
     def postings(self, sources: Sequence[str] = SOURCES) -> DataFrame:
         """(source, symbol, term, tf) of the whole index."""
@@ -66,7 +59,11 @@ class Corpus(ABC):
 
     @abstractmethod
     def vocabulary(self) -> DataFrame:
-        """The distinct `term` values of the index."""
+        """The distinct (source, term) of the index."""
+
+    @abstractmethod
+    def lemma_postings(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> DataFrame:
+        """(source, symbol, lemma, tf): the postings of some keywords, with their forms pooled."""
 
     @abstractmethod
     def lemma_index(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> LemmaIndex:
@@ -83,29 +80,28 @@ class Corpus(ABC):
 
     def gene_links(self, sources: Sequence[str] = SOURCES) -> DataFrame:
         """(source, symbol, gene_id, pmid) for the links of dictionary genes."""
-        return link_genes(self.genes, self.links(sources))
+        key = tuple(sources)
+        if key not in self._gene_links:
+            self._gene_links[key] = materialize(link_genes(self.genes, self.links(sources)))
+        return self._gene_links[key]
 
     def gene_articles(self) -> DataFrame:
         """(source, symbol, gene_id, pmid, record_id): every link paired with its current records."""
-        return self.gene_links().join(self.articles(), "pmid").select(*PROFILE_KEY, "gene_id", "pmid", "record_id")
+        gene_links, articles = concurrently(self.spark, self.gene_links, self.articles)
+        return gene_links.join(articles, "pmid").select(*PROFILE_KEY, "gene_id", "pmid", "record_id")
 
     def cited_links(self) -> DataFrame:
         """The `gene_links` whose article exists, each once however many records are tied."""
-        return self.gene_links().join(self.articles().select("pmid").distinct(), "pmid", "left_semi")
-
-    def article_lengths(self) -> DataFrame:
-        """(pmid, n_articles, dl) of the current articles."""
-        length = F.size(terms("text", self.rules.stop_words))
-        return article_lengths(self.digested_articles(lambda rows: rows.withColumn("dl", length).drop("text"), "text"))
-
-    def article_terms(self) -> DataFrame:
-        """(pmid, term, tf) of the current articles."""
-        return term_counts(self.articles("text"), ["pmid"], self.rules.stop_words)
-
-    def searched_articles(self, keywords: Keywords, *columns: str) -> DataFrame:
-        """The current articles after `keep_searched_terms`."""
-        if (keywords, columns) not in self._searched:
-            self._searched[keywords, columns] = self.digested_articles(
-                lambda rows: keep_searched_terms(rows, keywords, self.rules.stop_words), "text", *columns
-            )
-        return self._searched[keywords, columns]
+        gene_links, articles = concurrently(self.spark, self.gene_links, self.articles)
+        return gene_links.join(articles.select("pmid").distinct(), "pmid", "left_semi")
+
+    def article_words(self, *columns: str, only: Sequence[str] | None = None) -> DataFrame:
+        """`articles` after `cut_into_words`, which is done once however often they are read."""
+        key = (columns, None if only is None else tuple(only))
+        if key not in self._words:
+            self._words[key] = self._cut_articles(columns, only)
+        return self._words[key]
+
+    @abstractmethod
+    def _cut_articles(self, columns: Sequence[str], only: Sequence[str] | None) -> DataFrame:
+        """Compute `article_words`."""

@@ -6,17 +6,16 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from litrank.corpus.base import Corpus, Digest
-from litrank.functions.text import terms
+from litrank.corpus.base import Corpus
 from litrank.model import CURATED, MINED, SOURCES, TextRules
-from litrank.operators.articles import extract_articles, latest_article_versions
+from litrank.operators.articles import ARTICLE_KEY, extract_articles, latest_article_versions
 from litrank.operators.cleaning import clean_curated_links, clean_gene_dictionary, clean_gene_info, explode_mined_links
-from litrank.operators.indexing import build_postings, profile_lengths
+from litrank.operators.indexing import build_postings, complete_lengths, cut_into_words, each_word
 from litrank.operators.joins import union_all
 from litrank.operators.keywords import Keywords
-from litrank.operators.scoring import LemmaIndex, lemma_counts
+from litrank.operators.scoring import LemmaIndex, profile_lemmas
+from litrank.session import concurrently
 from litrank.sources.inputs import InputFolder
 from litrank.sources.layouts import CURATED_LINKS, GENE_DICTIONARY, GENE_INFO, MINED_ANNOTATIONS
 from litrank.sources.scratch import materialize
@@ -51,23 +50,35 @@ class DerivedCorpus(Corpus):
 
     def articles(self, *columns: str) -> DataFrame:
         if columns not in self._articles:
-            self._articles[columns] = self.digested_articles(lambda rows: rows, *columns)
+            self._articles[columns] = latest_article_versions(materialize(self._versions(columns)))
         return self._articles[columns]
 
-    def digested_articles(self, digest: Digest, *columns: str) -> DataFrame:
-        versions = extract_articles(self.inputs.citation_records(), columns, self.rules.full_titles)
-        return latest_article_versions(materialize(digest(versions)))
-
     def postings(self, sources: Sequence[str] = SOURCES) -> DataFrame:
-        return build_postings(materialize(self.gene_links(sources)), self.article_terms())
+        return build_postings(*self.links_and_words(sources))
 
     def profile_lengths(self) -> DataFrame:
-        return profile_lengths(self.genes, self.gene_links(), self.article_lengths())
+        return complete_lengths(self.genes, *self.links_and_words(only=[]))
 
     def vocabulary(self) -> DataFrame:
-        linked = self.articles("text").join(self.gene_links(), "pmid", "left_semi")
-        return linked.select(F.explode(terms("text", self.rules.stop_words)).alias("term")).distinct()
+        gene_links, articles = self.links_and_words()
+        linked = articles.join(gene_links.select("source", "pmid").distinct(), "pmid")
+        return each_word(linked, ["source"]).drop("tf").distinct()
+
+    def lemma_postings(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> DataFrame:
+        return profile_lemmas(*self.links_and_words(sources, keywords.literal_terms), keywords)
 
     def lemma_index(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> LemmaIndex:
-        counts = lemma_counts(self.searched_articles(keywords), ["pmid"], keywords)
-        return LemmaIndex.of_counts(counts.join(self.gene_links(sources), "pmid"))
+        return LemmaIndex.of_profiles(*self.links_and_words(sources, keywords.literal_terms), keywords)
+
+    def links_and_words(self, sources: Sequence[str] = SOURCES, only: Sequence[str] | None = None) -> list[DataFrame]:
+        """`gene_links` and `article_words`, worked out at the same time."""
+        return concurrently(self.spark, lambda: self.gene_links(sources), lambda: self.article_words(only=only))
+
+    def _cut_articles(self, columns: Sequence[str], only: Sequence[str] | None) -> DataFrame:
+        versions = cut_into_words(self._versions(["text", *columns]), self.rules.stop_words, only)
+        articles = latest_article_versions(materialize(versions))
+        self._articles.setdefault((), articles.select(*ARTICLE_KEY))
+        return articles
+
+    def _versions(self, columns: Sequence[str]) -> DataFrame:
+        return extract_articles(self.inputs.citation_records(), columns, self.rules.full_titles)

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litrank.corpus.derived import LINK_FEEDS, DerivedCorpus
 from litrank.corpus.stored import RULES_PROPERTY, SUPERSEDED_PROPERTY, StoredCorpus
-from litrank.functions.text import terms
-from litrank.model import CURATED, MINED, TextRules
+from litrank.model import SOURCES, TextRules
 from litrank.operators.articles import ARTICLE_KEY, assign_article_key, check_citations, latest_article_versions
 from litrank.operators.cleaning import clean_gene_dictionary, clean_gene_info, feed_faults
-from litrank.operators.indexing import article_lengths, build_postings, corpus_statistics, profile_lengths, term_counts
-from litrank.operators.profiles import build_profiles, link_genes
+from litrank.operators.indexing import build_postings, complete_lengths, cut_into_words, source_statistics
+from litrank.operators.profiles import build_profiles
 from litrank.session import concurrently
 from litrank.sources.inputs import Delivery, InputFolder
 from litrank.sources.layouts import GENE_DICTIONARY, GENE_INFO
@@ -35,17 +35,18 @@ def store_whole_corpus(
 ) -> None:
     """Replace everything in the store by the corpus of these feeds and citation records."""
     store.start_over()
-    (versions, rejected), genes, *_ = concurrently(
+    parsed = parse_citations(records, rules, also=["text"])
+    if profile_texts:
+        parsed = parsed.withColumn("whole_text", F.col("text"))
+    parsed, gene_links, *_ = concurrently(
         store.spark,
-        lambda: sort_citations(records, rules, also=["text"]),
-        lambda: store_genes(store, inputs, strict),
+        lambda: materialize(cut_into_words(parsed, rules.stop_words)),
+        lambda: _store_gene_links(store, inputs, strict),
         lambda: store_gene_info(store, inputs, strict),
-        lambda: store_links(store, inputs, CURATED, strict),
-        lambda: store_links(store, inputs, MINED, strict),
         lambda: store.replace("word_forms", inputs.word_forms()),
     )
-    articles = latest_article_versions(versions)
-    gene_links = materialize(link_genes(genes, store.read("links")))
+    versions, rejected = split_citations(parsed)
+    genes, articles = store.read("genes"), latest_article_versions(versions).withColumnRenamed("whole_text", "text")
     steps = [
         lambda: store_index(store, genes, gene_links, articles, rules),
         lambda: store_articles(store, articles, has_superseded=False),
@@ -67,23 +68,19 @@ def quarantine_feed(store: TableStore, delivery: Delivery, strict: bool, table:
 def store_genes(store: TableStore, inputs: InputFolder, strict: bool = False) -> DataFrame:
     """Replace the table `genes`."""
     delivery = inputs.delivery(GENE_DICTIONARY)
-    quarantine_feed(store, delivery, strict)
-    return store.replace("genes", clean_gene_dictionary(delivery.rows))
+    return _store_feed(store, delivery, strict, lambda rows: store.replace("genes", clean_gene_dictionary(rows)))
 
 
 def store_gene_info(store: TableStore, inputs: InputFolder, strict: bool = False) -> DataFrame:
     """Replace the table `gene_info`."""
     delivery = inputs.delivery(GENE_INFO)
-    quarantine_feed(store, delivery, strict)
-    return store.replace("gene_info", clean_gene_info(delivery.rows))
+    return _store_feed(store, delivery, strict, lambda rows: store.replace("gene_info", clean_gene_info(rows)))
 
 
 def store_links(store: TableStore, inputs: InputFolder, source: str, strict: bool = False) -> DataFrame:
     """Replace one source's rows of the table `links`, and leave the other's."""
     feed, clean = LINK_FEEDS[source]
-    delivery = inputs.delivery(feed)
-    quarantine_feed(store, delivery, strict)
-    return store.replace("links", clean(delivery.rows), source)
+    return _store_feed(store, inputs.delivery(feed), strict, lambda rows: store.replace("links", clean(rows), source))
 
 
 def parse_citations(records: DataFrame, rules: TextRules, also: Sequence[str] = ()) -> DataFrame:
@@ -98,9 +95,9 @@ def split_citations(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where(is_accepted).drop(*QUARANTINED[1:]), parsed.where(~is_accepted).select(*QUARANTINED)
 
 
-def sort_citations(records: DataFrame, rules: TextRules, also: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def sort_citations(records: DataFrame, rules: TextRules) -> tuple[DataFrame, DataFrame]:
     """Parse records once, and split them into articles and the rest."""
-    return split_citations(materialize(parse_citations(records, rules, also)))
+    return split_citations(materialize(parse_citations(records, rules)))
 
 
 def store_articles(store: TableStore, articles: DataFrame, has_superseded: bool) -> DataFrame:
@@ -118,33 +115,33 @@ def store_profiles(store: TableStore, genes: DataFrame, gene_links: DataFrame, a
 def store_index(
     store: TableStore, genes: DataFrame, gene_links: DataFrame, articles: DataFrame, rules: TextRules
 ) -> DataFrame:
-    """Replace `postings`, `profile_lengths` and `corpus_stats`, and drop the old index's updates."""
+    """Replace `postings`, `profile_lengths` and `corpus_stats` from articles of `cut_into_words`."""
     store.forget("posting_deltas", "changed_postings", "indexed_changes")
     store.properties[RULES_PROPERTY] = asdict(rules)
-    postings = build_postings(gene_links, term_counts(articles, ["pmid"], rules.stop_words))
-    lengths = article_lengths(articles.withColumn("dl", F.size(terms("text", rules.stop_words))))
     stored_postings, _ = concurrently(
         store.spark,
-        lambda: store.replace("postings", sorted_for_lookup(postings)),
-        lambda: store_lengths(store, profile_lengths(genes, gene_links, lengths)),
+        lambda: store.replace("postings", sorted_for_lookup(build_postings(gene_links, articles))),
+        lambda: store_lengths(store, complete_lengths(genes, gene_links, articles)),
     )
     return stored_postings
 
 
 def derive_profiles(store: TableStore, inputs: InputFolder) -> DataFrame:
     """`store_profiles` straight from the inputs, without storing the tables in between."""
-    return store_profiles(store, *_genes_links_and_texts(inputs, StoredCorpus(store).rules))
+    corpus = DerivedCorpus(inputs, StoredCorpus(store).rules)
+    gene_links, articles = concurrently(store.spark, corpus.gene_links, lambda: corpus.articles("text"))
+    return store_profiles(store, corpus.genes, gene_links, articles)
 
 
 def derive_index(store: TableStore, inputs: InputFolder) -> DataFrame:
     """`store_index` straight from the inputs, without storing the tables in between."""
-    rules = StoredCorpus(store).rules
-    return store_index(store, *_genes_links_and_texts(inputs, rules), rules)
+    corpus = DerivedCorpus(inputs, StoredCorpus(store).rules)
+    return store_index(store, corpus.genes, *corpus.links_and_words(), corpus.rules)
 
 
 def store_lengths(store: TableStore, lengths: DataFrame) -> None:
     """Replace `profile_lengths`, and `corpus_stats` so that the two agree."""
-    store.replace("corpus_stats", corpus_statistics(store.replace("profile_lengths", lengths)))
+    store.replace("corpus_stats", source_statistics(store.replace("profile_lengths", lengths)))
 
 
 def sorted_for_lookup(postings: DataFrame) -> DataFrame:
@@ -152,9 +149,12 @@ def sorted_for_lookup(postings: DataFrame) -> DataFrame:
     return postings.sortWithinPartitions("term", "source")
 
 
-def _genes_links_and_texts(inputs: InputFolder, rules: TextRules) -> tuple[DataFrame, DataFrame, DataFrame]:
-    corpus = DerivedCorpus(inputs, rules)
-    gene_links, articles = concurrently(
-        corpus.spark, lambda: materialize(corpus.gene_links()), lambda: corpus.articles("text")
-    )
-    return corpus.genes, gene_links, articles
+def _store_gene_links(store: TableStore, inputs: InputFolder, strict: bool) -> DataFrame:
+    link_loads = (partial(store_links, store, inputs, source, strict) for source in SOURCES)
+    concurrently(store.spark, partial(store_genes, store, inputs, strict), *link_loads)
+    return StoredCorpus(store).gene_links()
+
+
+def _store_feed(store: TableStore, delivery: Delivery, strict: bool, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    stored, _ = concurrently(store.spark, lambda: write(delivery.rows), lambda: quarantine_feed(store, delivery, strict))
+    return stored

@@ -17,10 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litrank.corpus.base import Corpus, Digest
+from litrank.corpus.base import Corpus
 from litrank.model import POSTING_KEY, PROFILE_KEY, SOURCES, TextRules
 from litrank.operators.articles import ARTICLE_KEY, flatten_abstracts, latest_article_versions
 from litrank.operators.changes import apply_deltas, newest_changes
+from litrank.operators.indexing import cut_into_words
 from litrank.operators.joins import for_both_sources, replace_by_key, union_all
 from litrank.operators.keywords import Keywords
 from litrank.operators.scoring import LemmaIndex
@@ -62,9 +63,6 @@ class StoredCorpus(Corpus):
     def articles(self, *columns: str) -> DataFrame:
         return flatten_abstracts(self.article_table()).select(*ARTICLE_KEY, *columns)
 
-    def digested_articles(self, digest: Digest, *columns: str) -> DataFrame:
-        return materialize(digest(self.articles(*columns)))
-
     def profiles(self) -> DataFrame:
         """(source, symbol, piece, n_articles, text, seq). A replaced profile is one piece with a `seq`."""
         built = self.store.read("profiles").withColumn("seq", F.lit(None).cast("long"))
@@ -107,15 +105,14 @@ class StoredCorpus(Corpus):
         return self.store.read("profile_lengths")
 
     def vocabulary(self) -> DataFrame:
-        return self.postings().select("term").distinct()
+        return self.postings().select("source", "term").distinct()
+
+    def lemma_postings(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> DataFrame:
+        return keywords.count_lemmas(self.postings(sources), PROFILE_KEY)
 
     def lemma_index(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> LemmaIndex:
-        postings = self.postings(sources)
-        if keywords.literal_terms is not None:
-            postings = postings.where(F.col("term").isin(keywords.literal_terms))
-        pooled = postings.join(keywords.forms, "term").groupBy(*PROFILE_KEY, "lemma").agg(F.sum("tf").alias("tf"))
-        lengths = self.profile_lengths().where(F.col("source").isin(*sources)).select(*PROFILE_KEY, "dl")
-        return LemmaIndex(materialize(pooled.join(lengths, PROFILE_KEY)), lengths)
+        lengths = self.profile_lengths().where(F.col("source").isin(*sources)).drop("n_articles")
+        return LemmaIndex(materialize(self.lemma_postings(keywords, sources)), lengths)
 
     def table_sizes(self) -> DataFrame:
         """(table_name, source, n_rows) of the main tables that are stored; 'all' stands for no source."""
@@ -131,9 +128,12 @@ class StoredCorpus(Corpus):
         }
         return union_all(self._sizes(name, read()) for name, read in readers.items() if self.store.has(name))
 
+    def _cut_articles(self, columns: Sequence[str], only: Sequence[str] | None) -> DataFrame:
+        return materialize(cut_into_words(self.articles("text", *columns), self.rules.stop_words, only))
+
     def _sizes(self, name: str, rows: DataFrame) -> DataFrame:
         if "source" in rows.columns:
-            counts = for_both_sources(self.spark, rows.groupBy("source").count())
+            counts = for_both_sources(rows.groupBy("source").count())
         else:
             counts = rows.groupBy().count().withColumn("source", F.lit("all"))
         return counts.select(F.lit(name).alias("table_name"), "source", F.col("count").alias("n_rows"))

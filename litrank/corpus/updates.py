@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from litrank.corpus.loading import sorted_for_lookup, store_articles, store_lengths
 from litrank.corpus.stored import SUPERSEDED_PROPERTY, StoredCorpus
-from litrank.functions.text import terms
 from litrank.model import LINK_KEY, PROFILE_KEY
 from litrank.operators.articles import flatten_abstracts, latest_article_versions
-from litrank.operators.changes import newer_than, newest_changes, posting_deltas, signed_articles, sum_counts
-from litrank.operators.indexing import sum_lengths, term_counts
+from litrank.operators.changes import newer_than, newest_changes, signed_articles, sum_counts
+from litrank.operators.indexing import build_postings, cut_into_words, sum_lengths, term_counts
 from litrank.operators.joins import replace_by_key
 from litrank.operators.profiles import profile_pieces
 from litrank.session import concurrently
@@ -31,22 +30,21 @@ def change_profiles(store: TableStore, changes: DataFrame) -> None:
 
 def index_changes(store: TableStore, changes: DataFrame) -> None:
     """Make the index follow changed profiles. An older change never undoes a newer one or a delete."""
-    stop_words = StoredCorpus(store).rules.stop_words
     fresh = newest_changes(changes)
     if store.has("indexed_changes"):
         fresh = newer_than(fresh, store.read("indexed_changes"))
-    fresh = materialize(fresh)
+    fresh = materialize(cut_into_words(fresh, StoredCorpus(store).rules.stop_words))
 
     def upserted(name: str, rows: DataFrame) -> DataFrame:
         return replace_by_key(store.read(name), fresh.select(*PROFILE_KEY), rows) if store.has(name) else rows
 
-    length = F.size(terms("text", stop_words)).cast("long")
-    lengths = fresh.dropna(subset="text").select(*PROFILE_KEY, F.lit(0).cast("long").alias("n_articles"), length.alias("dl"))
-    postings = term_counts(fresh, [*PROFILE_KEY, "seq"], stop_words)
+    no_articles = F.lit(0).cast("long").alias("n_articles")
+    lengths = fresh.dropna(subset="dl").select(*PROFILE_KEY, no_articles, F.col("dl").cast("long"))
+    postings = term_counts(fresh, [*PROFILE_KEY, "seq"])
     concurrently(
         store.spark,
         lambda: store.append("changed_postings", sorted_for_lookup(postings)),
-        lambda: store.replace("indexed_changes", upserted("indexed_changes", fresh.drop("text"))),
+        lambda: store.replace("indexed_changes", upserted("indexed_changes", fresh.select(*PROFILE_KEY, "seq"))),
         lambda: store_lengths(store, upserted("profile_lengths", lengths)),
     )
     if store.is_fragmented("changed_postings"):
@@ -75,22 +73,22 @@ def remove_superseded_articles(store: TableStore) -> None:
 
 
 def index_articles(store: TableStore, articles: DataFrame) -> DataFrame:
-    """Merge new records into the articles, index and profiles, and return the `posting_deltas`.
+    """Merge new records into the articles, index and profiles, and return the signed changes of `tf`.
 
     Only the new texts and those they supersede are cut into words. Profiles that the change log has
     replaced stay as they are.
     """
     corpus = StoredCorpus(store)
-    signed = materialize(flatten_abstracts(merge_articles(store, articles)).select("pmid", "sign", "text"))
+    texts = flatten_abstracts(merge_articles(store, articles)).select("pmid", "sign", "text")
+    signed = materialize(cut_into_words(texts, corpus.rules.stop_words).withColumn("copies", F.col("sign")))
     touched = materialize(corpus.gene_links().join(signed.select("pmid").distinct(), "pmid", "left_semi"))
     gene_links = corpus.without_changed_profiles(touched)
 
-    length = F.col("sign") * F.size(terms("text", corpus.rules.stop_words))
-    growth = signed.groupBy("pmid").agg(F.sum("sign").alias("n_articles"), F.sum(length).alias("dl"))
-    lengths = sum_counts(corpus.profile_lengths().unionByName(sum_lengths(gene_links, growth)), PROFILE_KEY)
+    postings = build_postings(gene_links, signed).where(F.col("tf") != 0)
+    lengths = sum_counts(corpus.profile_lengths().unionByName(sum_lengths(gene_links, signed)), PROFILE_KEY)
     deltas, _ = concurrently(
         store.spark,
-        lambda: store.append("posting_deltas", sorted_for_lookup(posting_deltas(gene_links, signed, corpus.rules.stop_words))),
+        lambda: store.append("posting_deltas", sorted_for_lookup(postings)),
         lambda: store_lengths(store, lengths),
     )
     if store.has("profiles"):

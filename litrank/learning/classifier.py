@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
@@ -22,35 +22,34 @@ def is_held_out(key: Column | str) -> Column:
     return F.pmod(key, F.lit(HELD_OUT_EVERY)) == 0
 
 
-def feature_array(features: Sequence[Column]) -> Column:
-    """Numbers and flags as the column `features`, with 0 for a missing one."""
-    return F.array(*(F.zeroifnull(feature.cast("double")) for feature in features)).alias("features")
+def feature_struct(features: Mapping[str, Column]) -> Column:
+    """Named numbers and flags as the column `features`, with 0 for a missing one."""
+    values = (F.zeroifnull(feature.cast("double")).alias(name) for name, feature in features.items())
+    return F.struct(*values).alias("features")
 
 
 def fit_classifier(examples: DataFrame, label: str) -> LogisticRegressionModel:
     """Fit a logistic regression to `features` and a boolean label.
 
-    One blank example of each outcome is added, so there is a model even where the data holds only
-    one outcome. `examples` needs a row, if only one with a null label, to tell the number of features.
+    One blank example of each outcome is added, so there is a model even without examples of both.
     """
-    labelled = examples.select("features", F.col(label).cast("double").alias("label"))
-    blanks = labelled.limit(1).select(F.array_repeat(F.lit(0.0), F.size("features")), F.explode(F.lit([0.0, 1.0])))
-    training = labelled.dropna().union(blanks).withColumn("features", array_to_vector("features"))
+    n_features = len(examples.schema["features"].dataType)
+    blanks = examples.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * n_features), "id")
+    labelled = examples.select(F.array("features.*").alias("features"), F.col(label).cast("double").alias("label"))
+    training = labelled.union(blanks).withColumn("features", array_to_vector("features"))
     return LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(training)
 
 
 def with_probability(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Replace `features` by the model's `probability` of a yes."""
-    weighted = (F.col("features")[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()))
-    log_odds = sum(weighted, F.lit(model.intercept))
+    """Replace `features` by the model's `probability` of a yes, as plain column arithmetic."""
+    weights = zip(rows.schema["features"].dataType.names, model.coefficients.toArray().tolist(), strict=True)
+    log_odds = sum((F.col("features")[name] * weight for name, weight in weights), F.lit(model.intercept))
     return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds))).drop("features")
 
 
 def learn_probabilities(store: TableStore, name: str, examples: DataFrame, label: str) -> DataFrame:
     """Train on the rows of a table that aren't `held_out`, store the model, and apply it to all rows."""
-    if examples.isEmpty():
-        return examples.drop("features").withColumn("probability", F.lit(0.5))
-    model = fit_classifier(examples.withColumn(label, F.when(~F.col("held_out"), F.col(label))), label)
+    model = fit_classifier(examples.where(~F.col("held_out")), label)
     model.save(store.new_folder(name))
     return with_probability(examples, model)
 

@@ -11,7 +11,7 @@ from litrank.corpus import Corpus
 from litrank.functions.bm25 import TOP_SCORE
 from litrank.functions.ids import id_items
 from litrank.functions.text import bar_items, terms
-from litrank.learning.classifier import feature_array
+from litrank.learning.classifier import feature_struct
 from litrank.model import SOURCES
 from litrank.operators.cleaning import mined_pairs
 from litrank.operators.ranking import gene_score_stats
@@ -37,10 +37,13 @@ def gene_features(batch: RequestBatch, stats: DataFrame, keep: Sequence[str]) ->
     )
     facts = stats.join(n_lemmas, "search_id", "left").join(lengths, "symbol", "left")
 
-    features = [F.col("max_rank") / TOP_SCORE, F.sqrt(F.col("max_rank") / TOP_SCORE), F.log1p("n_lemmas")]
+    best = F.col("max_rank") / TOP_SCORE
+    features = {"best_score": best, "best_score_root": F.sqrt(best), "n_lemmas": F.log1p("n_lemmas")}
     for source in SOURCES:
-        features += [F.col(source) / TOP_SCORE, F.col(source).isNotNull(), F.log1p(f"{source}_dl")]
-    return facts.select(*keep, feature_array(features))
+        features[f"{source}_score"] = F.col(source) / TOP_SCORE
+        features[f"{source}_matches"] = F.col(source).isNotNull()
+        features[f"{source}_length"] = F.log1p(f"{source}_dl")
+    return facts.select(*keep, feature_struct(features))
 
 
 def link_features(corpus: Corpus, annotations: DataFrame) -> DataFrame:
@@ -62,15 +65,15 @@ def link_features(corpus: Corpus, annotations: DataFrame) -> DataFrame:
         .join(_symbol_counts(corpus, links, articles), ["gene_id", "pmid"], "left")
     )
     counts = ["n_annotations", "n_wordings", "n_listed", "n_genes", "n_articles", "n_chars"]
-    features = [
-        *(F.log1p(name) for name in counts),
-        *(F.getbit("tools", F.lit(flag)) for flag in range(TOOL_FLAGS)),
-        F.col("n_tools"),
-        F.col("in_text") > 0,
-        F.col("in_title") > 0,
-        F.log1p(F.col("in_text") / F.col("n_records")),
-    ]
-    return facts.select("gene_id", "pmid", feature_array(features))
+    features = {
+        **{name: F.log1p(name) for name in counts},
+        **{f"tool_{flag}": F.getbit("tools", F.lit(flag)) for flag in range(TOOL_FLAGS)},
+        "n_tools": F.col("n_tools"),
+        "is_in_text": F.col("in_text") > 0,
+        "is_in_title": F.col("in_title") > 0,
+        "n_in_text": F.log1p(F.col("in_text") / F.col("n_records")),
+    }
+    return facts.select("gene_id", "pmid", feature_struct(features))
 
 
 def _annotation_facts(annotations: DataFrame) -> DataFrame:

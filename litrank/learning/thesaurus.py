@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litrank.corpus import Corpus
-from litrank.functions.text import terms
+from litrank.operators.indexing import word_list
 from litrank.operators.keywords import with_lemma
 from litrank.operators.numbering import top_rows
 from litrank.sources.scratch import materialize
@@ -27,10 +27,8 @@ def related_lemmas(corpus: Corpus, limit: int, max_share: float = MAX_ARTICLE_SH
     plain mutual information doesn't favour rare words (Dunning, "Accurate Methods for the
     Statistics of Surprise and Coincidence", 1993).
     """
-    texts = corpus.articles("text").select("pmid", "text").distinct()
-    words = texts.select(
-        F.xxhash64("pmid", "text").alias("article"), F.posexplode(terms("text", corpus.rules.stop_words)).alias("at", "term")
-    )
+    texts = corpus.article_words().select("pmid", "words")
+    words = texts.select(F.xxhash64("pmid", "words").alias("article"), F.posexplode(word_list()).alias("at", "term"))
     firsts = materialize(with_lemma(words, corpus.lexicon).groupBy("article", "lemma").agg(F.min("at").alias("at")))
     n_articles = firsts.where(F.col("at") == 0).count()
     frequencies = firsts.groupBy("lemma").agg(F.count("*").alias("df"))

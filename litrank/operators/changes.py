@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litrank.functions.text import STOP_WORDS
 from litrank.model import POSTING_KEY, PROFILE_KEY
-from litrank.operators.indexing import build_postings, term_counts
 
 
 def newest_changes(changes: DataFrame) -> DataFrame:
@@ -35,19 +33,13 @@ def signed_articles(rivals: DataFrame) -> DataFrame:
     return settled.where(F.col("sign") != 0).drop("is_new")
 
 
-def posting_deltas(gene_links: DataFrame, articles: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
-    """(source, symbol, term, tf) with the change that `signed_articles` make to each count."""
-    counts = term_counts(articles, ["pmid", "sign"], stop_words).withColumn("tf", F.col("tf") * F.col("sign"))
-    return build_postings(gene_links, counts).where(F.col("tf") != 0)
-
-
 def sum_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with every other column summed."""
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
 def apply_deltas(postings: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The postings after `posting_deltas`. A filter on the key still reaches both scans."""
+    """The postings with signed changes of `tf` added. A filter on the key still reaches both scans."""
     return sum_counts(postings.unionByName(deltas), POSTING_KEY).where(F.col("tf") > 0)
 
 

@@ -1,14 +1,16 @@
 """The inverted index of gene profiles.
 
 Every article's text ends in a space, so a profile's word counts are the sums of its articles'
-counts. The index is built from those sums and never needs a profile's text in one place.
+counts. Each article is cut into words once, and no profile's text is ever needed in one place.
+
+`by` names columns of the articles that split them into collections with an index each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litrank.functions.text import STOP_WORDS, terms
@@ -18,43 +20,80 @@ from litrank.operators.profiles import profile_keys
 from litrank.sources.scratch import materialize
 
 
-def term_counts(documents: DataFrame, keys: Sequence[str], stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
-    """(*keys, term, tf) for the `text` of any documents. Rows with equal keys are summed."""
-    words = documents.select(*keys, F.explode(terms("text", stop_words)).alias("term"))
-    return words.groupBy(*keys, "term").agg(F.count("*").alias("tf"))
+def cut_into_words(
+    documents: DataFrame, stop_words: Sequence[str] = STOP_WORDS, only: Sequence[str] | None = None
+) -> DataFrame:
+    """Replace `text` by `words`, `dl` (the number of its terms) and `copies` (how often the row counts).
+
+    `words` joins the terms by spaces, which is several times smaller in a shuffle than an array.
+    With `only` it keeps just those terms, while `dl` still counts them all.
+    """
+    cut = documents.withColumn("words", terms("text", stop_words)).drop("text")
+    kept = F.col("words") if only is None else F.filter("words", lambda term: term.isin(list(only)))
+    return cut.withColumns({"words": F.array_join(kept, " "), "dl": F.array_size("words"), "copies": F.lit(1)})
+
+
+def word_list(words: Column | str = "words") -> Column:
+    """The terms of `cut_into_words` as an array; null if there are none."""
+    return F.split(F.nullif(words, F.lit("")), " ")
+
+
+def each_word(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(*keys, term, tf) with one row per occurrence in `cut_into_words`, to be summed by the caller."""
+    return documents.select(*keys, F.explode(word_list()).alias("term"), F.col("copies").alias("tf"))
+
 
+def term_counts(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(*keys, term, tf) for any documents of `cut_into_words`. Rows with equal keys add up."""
+    return each_word(documents, keys).groupBy(*keys, "term").agg(F.sum("tf").alias("tf"))
 
-def article_lengths(articles: DataFrame) -> DataFrame:
-    """(pmid, n_articles, dl): the number of a pmid's current rows, and of the terms in them."""
-    return articles.groupBy("pmid").agg(F.count("*").alias("n_articles"), F.sum("dl").alias("dl"))
 
+def linked_words(gene_links: DataFrame, articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(*by, source, symbol, pmid, words, copies) per link. Copies of a record are merged beforehand."""
+    merged = articles.where(F.col("words") != "").groupBy(*by, "pmid", "words").agg(F.sum("copies").alias("copies"))
+    return merged.join(gene_links.select(*PROFILE_KEY, "pmid"), "pmid")
 
-def build_postings(gene_links: DataFrame, article_terms: DataFrame) -> DataFrame:
-    """(source, symbol, term, tf). The term is part of the key, so a hot gene is spread over tasks."""
-    linked = article_terms.join(gene_links.select(*PROFILE_KEY, "pmid"), "pmid")
-    return linked.groupBy(*POSTING_KEY).agg(F.sum("tf").alias("tf"))
+
+def cluster_by_profile(linked: DataFrame) -> DataFrame:
+    """Bring a profile's `linked_words` together, so that its counts are summed before they are shuffled.
+
+    The ranges hold equally many rows: a small profile stays in one task, and a hot one fills several.
+    """
+    ranged = linked.repartitionByRange("symbol", "source", "pmid", F.hash("words"))
+    return ranged.sortWithinPartitions("symbol", "source")
+
+
+def build_postings(gene_links: DataFrame, articles: DataFrame) -> DataFrame:
+    """(source, symbol, term, tf) from articles of `cut_into_words`."""
+    return term_counts(cluster_by_profile(linked_words(gene_links, articles)), PROFILE_KEY)
+
+
+def document_lengths(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(*keys, n_articles, dl): the number of rows of `cut_into_words` with each key, and of their terms."""
+    return documents.groupBy(*keys).agg(
+        F.sum("copies").alias("n_articles"), F.sum(F.col("copies") * F.col("dl")).alias("dl")
+    )
 
 
-def sum_lengths(gene_links: DataFrame, lengths: DataFrame) -> DataFrame:
-    """(source, symbol, n_articles, dl) of the profiles that have articles, from `article_lengths`."""
-    linked = gene_links.join(lengths, "pmid")
-    return linked.groupBy(*PROFILE_KEY).agg(F.sum("n_articles").alias("n_articles"), F.sum("dl").alias("dl"))
+def sum_lengths(gene_links: DataFrame, articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(*by, source, symbol, n_articles, dl) of the profiles that have articles."""
+    linked = gene_links.join(document_lengths(articles, [*by, "pmid"]), "pmid")
+    return linked.groupBy(*by, *PROFILE_KEY).agg(F.sum("n_articles").alias("n_articles"), F.sum("dl").alias("dl"))
 
 
-def profile_lengths(genes: DataFrame, gene_links: DataFrame, lengths: DataFrame) -> DataFrame:
+def complete_lengths(genes: DataFrame, gene_links: DataFrame, articles: DataFrame) -> DataFrame:
     """`sum_lengths` for every symbol in both sources, with zeros where it has no articles."""
-    return profile_keys(genes).join(sum_lengths(gene_links, lengths), PROFILE_KEY, "left").fillna(0)
+    return profile_keys(genes).join(sum_lengths(gene_links, articles), PROFILE_KEY, "left").fillna(0)
 
 
-def corpus_statistics(lengths: DataFrame) -> DataFrame:
+def source_statistics(lengths: DataFrame) -> DataFrame:
     """(source, n_profiles, n_terms, avgdl) of both sources, over the profiles that hold any term."""
     totals = (
         lengths.where(F.col("dl") > 0)
         .groupBy("source")
         .agg(F.count("*").alias("n_profiles"), F.sum("dl").alias("n_terms"))
     )
-    complete = for_both_sources(lengths.sparkSession, totals)
-    return complete.withColumn("avgdl", F.try_divide("n_terms", "n_profiles"))
+    return for_both_sources(totals).withColumn("avgdl", F.try_divide("n_terms", "n_profiles"))
 
 
 def weigh_postings(postings: DataFrame) -> DataFrame:

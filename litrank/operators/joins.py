@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litrank.model import SOURCES
@@ -25,7 +25,7 @@ def spread_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], sprea
     `spread_by`. Otherwise both sides are salted. Both are read more than once, so pass tables.
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
-    if measured_bytes(partners) <= BROADCAST_BYTES:
+    if fits_broadcast(partners):
         return rows.repartition(n_tasks, *spread_by).join(F.broadcast(partners), list(keys))
 
     grid = _stripes(rows, keys, "_row").join(_stripes(partners, keys, "_column"), list(keys))
@@ -45,11 +45,11 @@ def pairs_sharing(members: DataFrame, key: str) -> DataFrame:
     return pairs.groupBy("symbol_a", "symbol_b").agg(F.count("*").alias("n_shared"))
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The size in memory of a table of numbers and strings, found by reading it."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table of numbers and strings is small in memory, found by reading it."""
     strings = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(strings, F.lit(8 * (len(rows.columns) + 1)))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -67,9 +67,9 @@ def each_of(rows: DataFrame, name: str, values: Sequence) -> DataFrame:
     return rows.withColumn(name, F.explode(F.lit(list(values))))
 
 
-def for_both_sources(spark: SparkSession, counts: DataFrame) -> DataFrame:
+def for_both_sources(counts: DataFrame) -> DataFrame:
     """Exactly one row per source of a table of counts, with zeros for a source that it lacks."""
-    sources = each_of(spark.range(1, numPartitions=1), "source", SOURCES).select("source")
+    sources = each_of(counts.sparkSession.range(1, numPartitions=1), "source", SOURCES).select("source")
     return sources.join(counts, "source", "left").fillna(0)
 
 

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litrank.functions.text import STOP_WORDS, regular_forms, singular, terms
+from litrank.operators.joins import fits_broadcast
 from litrank.sources.scratch import materialize
 
 # Up to this many forms are written into the plan, where they become a filter on the scan.
@@ -59,6 +61,21 @@ class Keywords:
         lemmas = materialize(keyword_lemmas(searches, [key], lexicon, stop_words))
         return cls(lemmas, materialize(lemma_forms(lemmas.select("lemma").distinct(), lexicon)))
 
+    @cached_property
+    def are_few(self) -> bool:
+        """Whether `forms` is small enough to broadcast."""
+        return self.literal_terms is not None or fits_broadcast(self.forms)
+
+    def count_lemmas(self, occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Sum (*keys, term, tf) to (*keys, lemma, tf), pooling a lemma's forms and dropping other terms."""
+        if self.literal_terms is not None:
+            occurrences = occurrences.where(F.col("term").isin(self.literal_terms))
+        if self.are_few:
+            matched = occurrences.join(F.broadcast(self.forms), "term")
+        else:
+            matched = occurrences.groupBy(*keys, "term").agg(F.sum("tf").alias("tf")).join(self.forms, "term")
+        return matched.groupBy(*keys, "lemma").agg(F.sum("tf").alias("tf"))
+
 
 def with_lemma(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add the `lemma` of each row's `term`: the lexicon's if it lists the term, else the singular."""

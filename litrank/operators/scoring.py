@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litrank.functions.bm25 import Bm25, keyword_weight, scaled_score
-from litrank.functions.text import STOP_WORDS, terms
+from litrank.model import PROFILE_KEY
+from litrank.operators.indexing import cluster_by_profile, document_lengths, each_word, linked_words, sum_lengths
 from litrank.operators.keywords import Keywords
-from litrank.sources.scratch import materialize
+from litrank.sources.scratch import materialize_all
 
 
 @dataclass(frozen=True)
@@ -19,7 +20,7 @@ class LemmaIndex:
     """The part of an index that some keywords need.
 
     Attributes:
-        postings: (*collection, document, lemma, tf, dl), with a lemma's forms pooled.
+        postings: (*collection, document, lemma, tf), with a lemma's forms pooled.
         lengths: (*collection, document, dl) of all documents, matched or not.
         collection: the columns that name a set of documents with statistics of its own.
         document: the column that names a document within its collection.
@@ -31,37 +32,30 @@ class LemmaIndex:
     document: str = "symbol"
 
     @classmethod
-    def of_counts(
-        cls, counts: DataFrame, collection: tuple[str, ...] = ("source",), document: str = "symbol"
-    ) -> LemmaIndex:
-        """Sum rows of `lemma_counts` per document."""
-        key = [*collection, document]
-        summed = counts.groupBy(*key, "lemma").agg(F.sum("tf").alias("tf"))
-        table = materialize(summed.withColumn("dl", F.sum("tf").over(Window.partitionBy(*key))))
-        is_rest = F.col("lemma").isNull()
-        return cls(table.where(~is_rest), table.where(is_rest).select(*key, "dl"), collection, document)
-
-
-def keep_searched_terms(documents: DataFrame, keywords: Keywords, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
-    """Replace `text` by its length `dl` and its `terms`, less those known not to be searched."""
-    cut = documents.withColumn("terms", terms("text", stop_words)).drop("text")
-    kept = F.col("terms")
-    if keywords.literal_terms is not None:
-        kept = F.filter(kept, lambda term: term.isin(keywords.literal_terms))
-    return cut.withColumns({"dl": F.size("terms"), "terms": kept})
-
-
-def lemma_counts(documents: DataFrame, keys: Sequence[str], keywords: Keywords) -> DataFrame:
-    """(*keys, lemma, tf) from `keep_searched_terms`.
-
-    Every document also has one row with a null lemma that counts all its other words. Its length
-    so travels through the same joins and sums as its matches.
-    """
-    n_dropped = (F.col("dl") - F.size("terms")).alias("n_dropped")
-    with_rest = F.array_append("terms", F.lit(None).cast("string"))
-    words = documents.select(*keys, "terms", n_dropped).select(*keys, "n_dropped", F.explode(with_rest).alias("term"))
-    tf = F.when(F.col("term").isNull(), F.col("n_dropped")).otherwise(1)
-    return words.join(keywords.forms, "term", "left").groupBy(*keys, "lemma").agg(F.sum(tf).alias("tf"))
+    def of_profiles(cls, gene_links: DataFrame, articles: DataFrame, keywords: Keywords, by: Sequence[str] = ()) -> LemmaIndex:
+        """Index the gene profiles that some links make of articles of `cut_into_words`."""
+        lengths = sum_lengths(gene_links, articles, by).drop("n_articles")
+        return cls(*materialize_all(profile_lemmas(gene_links, articles, keywords, by), lengths), (*by, "source"))
+
+    @classmethod
+    def of_documents(cls, documents: DataFrame, keywords: Keywords, document: str) -> LemmaIndex:
+        """Index rows of `cut_into_words` that carry their own `source` and `document`."""
+        key = ["source", document]
+        lengths = document_lengths(documents, key).drop("n_articles")
+        return cls(*materialize_all(keywords.count_lemmas(each_word(documents, key), key), lengths), document=document)
+
+    def with_lengths(self, rows: DataFrame) -> DataFrame:
+        """Add `dl` to rows that name a document."""
+        return rows.join(self.lengths, [*self.collection, self.document])
+
+
+def profile_lemmas(gene_links: DataFrame, articles: DataFrame, keywords: Keywords, by: Sequence[str] = ()) -> DataFrame:
+    """(*by, source, symbol, lemma, tf) of the keywords, from articles of `cut_into_words`."""
+    linked = linked_words(gene_links, articles, by)
+    if keywords.literal_terms is None:
+        linked = cluster_by_profile(linked)
+    key = [*by, *PROFILE_KEY]
+    return keywords.count_lemmas(each_word(linked, key), key)
 
 
 def weigh_keywords(index: LemmaIndex, lemmas: DataFrame, by: Sequence[str] = (), bm25: Bm25 = Bm25()) -> DataFrame:
@@ -84,12 +78,12 @@ def weigh_keywords(index: LemmaIndex, lemmas: DataFrame, by: Sequence[str] = (),
 
 
 def match_share(bm25: Bm25 = Bm25()) -> Column:
-    """The share of a posting that has been joined to its row of `weigh_keywords`."""
+    """The share of a posting that has been joined to its `dl` and its row of `weigh_keywords`."""
     return bm25.share(F.col("weight"), F.col("tf"), F.col("dl"), F.col("avgdl"))
 
 
 def score_matches(matches: DataFrame, keys: Sequence[str], bm25: Bm25 = Bm25()) -> DataFrame:
-    """(*keys, rank) from postings joined to `weigh_keywords`; `keys` name a search and a document."""
+    """(*keys, rank) from the rows that `match_share` takes; `keys` name a search and a document."""
     totals = matches.groupBy(*keys, "ceiling").agg(F.sum(match_share(bm25)).alias("total"))
     return totals.select(*keys, scaled_score(F.col("total"), F.col("ceiling")).alias("rank"))
 
@@ -97,5 +91,5 @@ def score_matches(matches: DataFrame, keys: Sequence[str], bm25: Bm25 = Bm25())
 def freetext_search(index: LemmaIndex, lemmas: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
     """(*collection, document, rank) for one search, given as (*collection, lemma, qtf)."""
     weights = weigh_keywords(index, lemmas, bm25=bm25)
-    matches = index.postings.join(weights, [*index.collection, "lemma"])
+    matches = index.with_lengths(index.postings).join(weights, [*index.collection, "lemma"])
     return score_matches(matches, [*index.collection, index.document], bm25)

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litrank.corpus import open_corpus
-from litrank.functions.text import terms
 from litrank.model import MINED
 from litrank.operators.cleaning import curated_pairs, mined_pairs
-from litrank.operators.indexing import sum_lengths
+from litrank.operators.indexing import document_lengths, linked_words, sum_lengths, word_list
 from litrank.operators.joins import for_both_sources
 from litrank.operators.similarity import BANDS, similar_pairs, unit_vectors
 from litrank.sources.inputs import InputFolder
@@ -46,14 +45,12 @@ def approx_index_size(spark: SparkSession, input_dir: str | None, corpus_dir: st
     Returns (source, n_distinct_terms, n_postings).
     """
     corpus = open_corpus(spark, input_dir, corpus_dir)
-    hashes = F.array_distinct(F.transform(terms("text", corpus.rules.stop_words), lambda term: F.xxhash64(term)))
-    articles = corpus.digested_articles(lambda rows: rows.withColumn("terms", hashes).drop("text"), "text")
-    linked = articles.select("pmid", "terms").distinct().join(corpus.gene_links(), "pmid")
-    sizes = linked.select("source", "symbol", F.explode("terms").alias("term")).groupBy("source").agg(
+    linked = linked_words(corpus.gene_links(), corpus.article_words())
+    sizes = linked.select("source", "symbol", F.explode(word_list()).alias("term")).groupBy("source").agg(
         _distinct_estimate(F.col("term")).alias("n_distinct_terms"),
         _distinct_estimate(F.xxhash64("symbol", "term")).alias("n_postings"),
     )
-    return for_both_sources(spark, sizes)
+    return for_both_sources(sizes)
 
 
 def approx_length_quantiles(
@@ -68,9 +65,10 @@ def approx_length_quantiles(
     out those without any term.
     """
     corpus = open_corpus(spark, input_dir, corpus_dir)
-    articles = corpus.article_lengths()
-    profiles = sum_lengths(corpus.gene_links(), articles).select(F.col("source").alias("population"), "dl")
-    lengths = profiles.unionByName(articles.select(F.lit("articles").alias("population"), "dl")).where(F.col("dl") > 0)
+    words = corpus.article_words(only=[])
+    profiles = sum_lengths(corpus.gene_links(), words).select(F.col("source").alias("population"), "dl")
+    articles = document_lengths(words, ["pmid"]).select(F.lit("articles").alias("population"), "dl")
+    lengths = profiles.unionByName(articles).where(F.col("dl") > 0)
     quantiles = F.percentile_approx("dl", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     spread = lengths.groupBy("population").agg(F.lit(list(percentiles)).alias("percentile"), quantiles.alias("n_terms"))
     return spread.select("population", F.inline(F.arrays_zip("percentile", "n_terms")))
@@ -86,13 +84,12 @@ def approx_stop_word_candidates(
     and a word is reported if it may reach `min_share` within the error of that sketch.
     """
     corpus = open_corpus(spark, input_dir, corpus_dir)
-    words = F.array_distinct(terms("text", corpus.rules.stop_words))
-    articles = corpus.digested_articles(lambda rows: rows.withColumn("terms", words).drop("text"), "text")
-    records = materialize(articles.where(F.size("terms") > 0).groupBy("pmid").agg((F.count("*") > 1).alias("is_tied")))
+    articles = corpus.article_words()
+    records = materialize(articles.where(F.col("dl") > 0).groupBy("pmid").agg((F.count("*") > 1).alias("is_tied")))
     tied = records.where("is_tied")
 
     def holders(how: str, amount: Column) -> DataFrame:
-        held = articles.join(tied, "pmid", how).select("pmid", F.explode("terms").alias("term"))
+        held = articles.join(tied, "pmid", how).select("pmid", F.explode(F.array_distinct(word_list())).alias("term"))
         return held.groupBy("term").agg(amount)
 
     counted = holders("left_anti", F.count("*").alias("counted"))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from litrank.corpus import open_corpus
 from litrank.model import CURATED, PROFILE_KEY, SOURCES
 from litrank.operators.changes import newest_changes
+from litrank.operators.indexing import cut_into_words, each_word
 from litrank.operators.joins import each_of, replace_by_key
 from litrank.operators.numbering import number_rows, top_rows
 from litrank.operators.profiles import link_genes, without_bulk_articles
 from litrank.operators.ranking import best_source_rows
-from litrank.operators.scoring import LemmaIndex, freetext_search, keep_searched_terms, lemma_counts
+from litrank.operators.scoring import LemmaIndex, freetext_search
 from litrank.search.single import numbered_genes, prioritize, profile_scores, ranked_results
 from litrank.session import concurrently
 from litrank.sources.inputs import InputFolder
@@ -84,8 +85,8 @@ def rank_articles(
     """
     corpus = open_corpus(spark, input_dir, corpus_dir)
     words = corpus.keywords(keywords)
-    counts = lemma_counts(corpus.searched_articles(words), ["pmid"], words)
-    index = LemmaIndex.of_counts(counts.withColumn("source", F.lit("articles")), document="pmid")
+    articles = corpus.article_words(only=words.literal_terms).withColumn("source", F.lit("articles"))
+    index = LemmaIndex.of_documents(articles, words, "pmid")
     scores = freetext_search(index, each_of(words.lemmas, "source", ["articles"])).drop("source")
     return number_rows(scores, [], [F.desc("rank"), "pmid"], "position")
 
@@ -105,12 +106,8 @@ def evidence_articles(
     corpus = open_corpus(spark, input_dir, corpus_dir)
     words = corpus.keywords(keywords)
     ranked = best_source_rows(numbered_genes(corpus, words)).select(*PROFILE_KEY)
-    matched = (
-        lemma_counts(corpus.searched_articles(words), ["pmid"], words)
-        .dropna(subset="lemma")
-        .groupBy("pmid")
-        .agg(F.count("*").cast("int").alias("n_lemmas"), F.sum("tf").alias("n_matches"))
-    )
+    counts = words.count_lemmas(each_word(corpus.article_words(only=words.literal_terms), ["pmid"]), ["pmid"])
+    matched = counts.groupBy("pmid").agg(F.count("*").cast("int").alias("n_lemmas"), F.sum("tf").alias("n_matches"))
     candidates = corpus.gene_links().drop("gene_id").join(matched, "pmid").join(ranked, PROFILE_KEY, "left_semi")
     best = top_rows(candidates.distinct(), PROFILE_KEY, [F.desc("n_lemmas"), F.desc("n_matches"), F.desc("pmid")], limit)
     return best.select("symbol", "source", "place", "pmid", "n_lemmas", "n_matches")
@@ -131,9 +128,11 @@ def rank_genes_as_of_year(
     corpus = open_corpus(spark, input_dir, corpus_dir)
     words = corpus.keywords(keywords)
     years = sorted(set(years))
-    counts = lemma_counts(corpus.searched_articles(words, "year"), ["pmid", "year"], words)
-    by_year = each_of(counts.join(corpus.gene_links(), "pmid"), "as_of_year", years)
-    index = LemmaIndex.of_counts(by_year.where(F.col("year") <= F.col("as_of_year")), ("as_of_year", "source"))
+    gene_links, articles = concurrently(
+        spark, corpus.gene_links, lambda: corpus.article_words("year", only=words.literal_terms)
+    )
+    published = each_of(articles, "as_of_year", years).where(F.col("year") <= F.col("as_of_year"))
+    index = LemmaIndex.of_profiles(gene_links, published, words, ["as_of_year"])
     scores = freetext_search(index, each_of(each_of(words.lemmas, "source", SOURCES), "as_of_year", years))
     return ranked_results(scores, corpus.descriptions, ["as_of_year"])
 
@@ -151,9 +150,12 @@ def rank_without_bulk_articles(
     """
     corpus = open_corpus(spark, input_dir, corpus_dir)
     words = corpus.keywords(keywords)
-    gene_links = link_genes(corpus.genes, without_bulk_articles(corpus.links(), max_genes))
-    counts = lemma_counts(corpus.searched_articles(words), ["pmid"], words)
-    index = LemmaIndex.of_counts(counts.join(gene_links, "pmid"))
+    gene_links, articles = concurrently(
+        spark,
+        lambda: materialize(link_genes(corpus.genes, without_bulk_articles(corpus.links(), max_genes))),
+        lambda: corpus.article_words(only=words.literal_terms),
+    )
+    index = LemmaIndex.of_profiles(gene_links, articles, words)
     return ranked_results(profile_scores(index, words), corpus.descriptions)
 
 
@@ -167,13 +169,14 @@ def ranking_shift_after_changes(
     corpus = open_corpus(spark, input_dir, corpus_dir)
     words = corpus.keywords(keywords)
     changes = newest_changes(InputFolder(spark, input_dir).table("profile_changes"))
-    before, changes = concurrently(
+    texts = cut_into_words(changes, corpus.rules.stop_words, words.literal_terms)
+    before, changed, _ = concurrently(
         spark,
         lambda: corpus.lemma_index(words),
-        lambda: materialize(keep_searched_terms(changes, words, corpus.rules.stop_words)),
+        lambda: LemmaIndex.of_documents(materialize(texts), words, "symbol"),
+        lambda: corpus.descriptions,
     )
-    changed = LemmaIndex.of_counts(lemma_counts(changes, PROFILE_KEY, words))
-    keys = changes.select(*PROFILE_KEY)
+    keys = changed.lengths.select(*PROFILE_KEY)
     after = LemmaIndex(
         replace_by_key(before.postings, keys, changed.postings), replace_by_key(before.lengths, keys, changed.lengths)
     )

@@ -1,13 +1,18 @@
 """Expected results from the plain SQL statements, and how rows are compared with them."""
 
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from litrank.model import SOURCES
 from litrank.plain_sql import prerequisites, stated_results
 from litrank.sources.layouts import TABLE_SCHEMAS
+from tests.tables import arrow_schema
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
@@ -33,18 +38,59 @@ def in_order(rows):
     return sorted(rows, key=lambda row: [repr(value) for value in row if not isinstance(value, float)])
 
 
-def rows_of(frame):
+def rows_of(result):
     """A DataFrame's rows as tuples, in a fixed order."""
-    return in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
+    return in_order(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
-def assert_as_stated(frame, folder, name):
+def frame(spark, schema, rows):
+    """A small DataFrame from tuples."""
+    columns = arrow_schema(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
+@contextmanager
+def settings(spark, values):
+    """Run a block under other Spark settings."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def assert_as_stated(result, folder, name):
     """Check a job's columns, types and rows against its SQL statement."""
     expected = stated(folder, name)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert frame.dtypes == list(zip(expected.columns, types))
-    got, wanted = rows_of(frame), in_order(expected.fetchall())
+    assert result.dtypes == list(zip(expected.columns, types))
+    got, wanted = rows_of(result), in_order(expected.fetchall())
     for got_row, wanted_row in zip(got, wanted):
-        if got_row != wanted_row:
-            assert got_row == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted_row)
+        assert got_row == wanted_row or got_row == tuple(map(_roughly, wanted_row))
     assert len(got) == len(wanted)
+
+
+def assert_index_as_stated(corpus, folder, name):
+    """Check a stored corpus's postings against a statement, and its lengths and statistics against them."""
+    assert_as_stated(corpus.all_postings(), folder, name)
+    lengths = stated(folder, name).aggregate("source, symbol, sum(tf) AS dl")
+    assert rows_of(corpus.profile_lengths().where("dl > 0").drop("n_articles")) == in_order(lengths.fetchall())
+    totals = lengths.filter(f"source IN {SOURCES}").aggregate("source, count(*), sum(dl), sum(dl) / count(*)")
+    assert rows_of(corpus.store.read("corpus_stats")) == in_order(totals.fetchall())
+
+
+def mined_vectors(folder):
+    """The sorted symbols with mined literature, and their TF-IDF vectors at length 1 as a dense matrix."""
+    postings = stated(folder, "build_index").filter("source = 'PubTator'").fetchnumpy()
+    symbols, rows = np.unique(postings["symbol"], return_inverse=True)
+    _, columns, df = np.unique(postings["term"], return_inverse=True, return_counts=True)
+    vectors = np.zeros((len(symbols), len(df)))
+    vectors[rows, columns] = postings["tf"] * np.log(len(symbols) / df[columns])
+    return list(symbols), vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1e-300)
+
+
+def _roughly(value):
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value

@@ -14,20 +14,36 @@ JANUARY = datetime(2024, 1, 15, 23, 59, 59, tzinfo=timezone.utc)
 MARCH = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
+def arrow_schema(schema):
+    return pa.schema([(column, ARROW_TYPES[kind]) for column, kind in map(str.split, schema.split(", "))])
+
+
 def arrow_table(name, rows):
     """Rows, given as dicts that may leave columns out, in the layout of an input table."""
-    columns = [column.split() for column in TABLE_SCHEMAS[name].split(", ")]
-    return pa.Table.from_pylist(list(rows), pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns]))
+    return pa.Table.from_pylist(list(rows), arrow_schema(TABLE_SCHEMAS[name]))
 
 
 def write_tables(folder, **tables):
-    """Write an input folder. Tables that aren't given are empty."""
+    """Write an input folder. Tables that aren't given are empty, and those given as None are absent."""
     Path(folder).mkdir(exist_ok=True)
     for name in TABLE_SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), Path(folder) / f"{name}.parquet")
+        rows = tables.get(name, [])
+        if rows is not None:
+            pq.write_table(arrow_table(name, rows), Path(folder) / f"{name}.parquet")
     return str(folder)
 
 
+def write_feed(folder, feed, rows):
+    """Write a feed as its publisher does, with `-` in the fields that the rows leave out."""
+    lines = [feed.fields] * feed.has_header + [[row.get(field, "-") for field in feed.fields] for row in rows]
+    (folder / feed.published_as).write_text("".join("\t".join(line) + "\n" for line in lines), "utf-8")
+
+
+def citation_file(*xml_values):
+    head = '<?xml version="1.0" encoding="utf-8"?>\n<!DOCTYPE PubmedArticleSet SYSTEM "set.dtd">\n<PubmedArticleSet>'
+    return "\n".join([head, *xml_values, "</PubmedArticleSet>\n"])
+
+
 def table(columns, *rows):
     return [dict(zip(columns.split(), row)) for row in rows]
 
