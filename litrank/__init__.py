@@ -2,7 +2,8 @@
 
 from litrank.corpus import open_corpus
 from litrank.functions.bm25 import Bm25
+from litrank.operators.ranking import results_to_json
 from litrank.plans.loading import build_corpus
 from litrank.search import prioritize, prioritize_batch
 
-__all__ = ["Bm25", "build_corpus", "open_corpus", "prioritize", "prioritize_batch"]
+__all__ = ["Bm25", "build_corpus", "open_corpus", "prioritize", "prioritize_batch", "results_to_json"]

@@ -16,12 +16,35 @@ from typing import get_args, get_origin
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from litrank.plans import contents, estimates, evaluation, learning, loading, network, quality, requests, searches, upkeep
+from litrank.plans import (
+    contents,
+    estimates,
+    evaluation,
+    learning,
+    loading,
+    network,
+    quality,
+    requests,
+    searches,
+    upkeep,
+)
 from litrank.session import build_session
 from litrank.sources.outputs import write_table
 from litrank.streaming import jobs as streams
 
-JOB_MODULES = (loading, searches, requests, contents, upkeep, streams, quality, evaluation, network, estimates, learning)
+JOB_MODULES = (
+    loading,
+    searches,
+    requests,
+    contents,
+    upkeep,
+    streams,
+    quality,
+    evaluation,
+    network,
+    estimates,
+    learning,
+)
 
 Job = Callable[..., DataFrame]
 

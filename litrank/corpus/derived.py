@@ -15,7 +15,6 @@ from litrank.operators.indexing import build_postings, complete_lengths, cut_int
 from litrank.operators.joins import union_all
 from litrank.operators.keywords import Keywords
 from litrank.operators.scoring import LemmaIndex, profile_lemmas
-from litrank.session import concurrently
 from litrank.sources.inputs import InputFolder
 from litrank.sources.layouts import CURATED_LINKS, GENE_DICTIONARY, GENE_INFO, MINED_ANNOTATIONS
 from litrank.sources.scratch import materialize
@@ -70,10 +69,6 @@ class DerivedCorpus(Corpus):
     def lemma_index(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> LemmaIndex:
         return LemmaIndex.of_profiles(*self.links_and_words(sources, keywords.literal_terms), keywords)
 
-    def links_and_words(self, sources: Sequence[str] = SOURCES, only: Sequence[str] | None = None) -> list[DataFrame]:
-        """`gene_links` and `article_words`, worked out at the same time."""
-        return concurrently(self.spark, lambda: self.gene_links(sources), lambda: self.article_words(only=only))
-
     def _cut_articles(self, columns: Sequence[str], only: Sequence[str] | None) -> DataFrame:
         versions = cut_into_words(self._versions(["text", *columns]), self.rules.stop_words, only)
         articles = latest_article_versions(materialize(versions))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from litrank.corpus.base import Corpus
 from litrank.corpus.derived import LINK_FEEDS, DerivedCorpus
 from litrank.corpus.stored import RULES_PROPERTY, SUPERSEDED_PROPERTY, StoredCorpus
 from litrank.model import SOURCES, TextRules
@@ -17,10 +18,11 @@ from litrank.operators.cleaning import clean_gene_dictionary, clean_gene_info, f
 from litrank.operators.indexing import build_postings, complete_lengths, cut_into_words, source_statistics
 from litrank.operators.profiles import build_profiles
 from litrank.session import concurrently
-from litrank.sources.inputs import Delivery, InputFolder
+from litrank.sources.feeds import Delivery
+from litrank.sources.inputs import InputFolder
 from litrank.sources.layouts import GENE_DICTIONARY, GENE_INFO
 from litrank.sources.scratch import materialize
-from litrank.sources.store import TableStore
+from litrank.sources.store import WHOLE, TableStore
 
 ARTICLE_CONTENT = ("title", "abstract_xml", "year")
 QUARANTINED = ("record_id", "file_name", "reason", "xml")
@@ -68,24 +70,26 @@ def quarantine_feed(store: TableStore, delivery: Delivery, strict: bool, table:
 def store_genes(store: TableStore, inputs: InputFolder, strict: bool = False) -> DataFrame:
     """Replace the table `genes`."""
     delivery = inputs.delivery(GENE_DICTIONARY)
-    return _store_feed(store, delivery, strict, lambda rows: store.replace("genes", clean_gene_dictionary(rows)))
+    return _store_feed(store, "genes", clean_gene_dictionary(delivery.rows), delivery, strict)
 
 
 def store_gene_info(store: TableStore, inputs: InputFolder, strict: bool = False) -> DataFrame:
     """Replace the table `gene_info`."""
     delivery = inputs.delivery(GENE_INFO)
-    return _store_feed(store, delivery, strict, lambda rows: store.replace("gene_info", clean_gene_info(rows)))
+    return _store_feed(store, "gene_info", clean_gene_info(delivery.rows), delivery, strict)
 
 
 def store_links(store: TableStore, inputs: InputFolder, source: str, strict: bool = False) -> DataFrame:
     """Replace one source's rows of the table `links`, and leave the other's."""
     feed, clean = LINK_FEEDS[source]
-    return _store_feed(store, inputs.delivery(feed), strict, lambda rows: store.replace("links", clean(rows), source))
+    delivery = inputs.delivery(feed)
+    return _store_feed(store, "links", clean(delivery.rows), delivery, strict, part=source)
 
 
 def parse_citations(records: DataFrame, rules: TextRules, also: Sequence[str] = ()) -> DataFrame:
     """`check_citations` for the article table. Only records that are no articles keep their XML."""
-    checked = check_citations(records.select("record_id", "file_name", "xml"), [*ARTICLE_CONTENT, *also], rules.full_titles)
+    content = [*ARTICLE_CONTENT, *also]
+    checked = check_citations(records.select("record_id", "file_name", "xml"), content, rules.full_titles)
     return assign_article_key(checked).withColumn("xml", F.when(F.col("reason").isNotNull(), F.col("xml")))
 
 
@@ -126,16 +130,16 @@ def store_index(
     return stored_postings
 
 
-def derive_profiles(store: TableStore, inputs: InputFolder) -> DataFrame:
-    """`store_profiles` straight from the inputs, without storing the tables in between."""
-    corpus = DerivedCorpus(inputs, StoredCorpus(store).rules)
+def derive_profiles(store: TableStore, input_dir: str | None) -> DataFrame:
+    """`store_profiles` straight from an input folder, or without one from the store's own tables."""
+    corpus = _origin(store, input_dir)
     gene_links, articles = concurrently(store.spark, corpus.gene_links, lambda: corpus.articles("text"))
     return store_profiles(store, corpus.genes, gene_links, articles)
 
 
-def derive_index(store: TableStore, inputs: InputFolder) -> DataFrame:
-    """`store_index` straight from the inputs, without storing the tables in between."""
-    corpus = DerivedCorpus(inputs, StoredCorpus(store).rules)
+def derive_index(store: TableStore, input_dir: str | None) -> DataFrame:
+    """`store_index` straight from an input folder, or without one from the store's own tables."""
+    corpus = _origin(store, input_dir)
     return store_index(store, corpus.genes, *corpus.links_and_words(), corpus.rules)
 
 
@@ -149,12 +153,21 @@ def sorted_for_lookup(postings: DataFrame) -> DataFrame:
     return postings.sortWithinPartitions("term", "source")
 
 
+def _origin(store: TableStore, input_dir: str | None) -> Corpus:
+    stored = StoredCorpus(store)
+    return DerivedCorpus(InputFolder(store.spark, input_dir), stored.rules) if input_dir else stored
+
+
 def _store_gene_links(store: TableStore, inputs: InputFolder, strict: bool) -> DataFrame:
     link_loads = (partial(store_links, store, inputs, source, strict) for source in SOURCES)
     concurrently(store.spark, partial(store_genes, store, inputs, strict), *link_loads)
     return StoredCorpus(store).gene_links()
 
 
-def _store_feed(store: TableStore, delivery: Delivery, strict: bool, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    stored, _ = concurrently(store.spark, lambda: write(delivery.rows), lambda: quarantine_feed(store, delivery, strict))
+def _store_feed(
+    store: TableStore, name: str, cleaned: DataFrame, delivery: Delivery, strict: bool, part: str = WHOLE
+) -> DataFrame:
+    stored, _ = concurrently(
+        store.spark, lambda: store.replace(name, cleaned, part), lambda: quarantine_feed(store, delivery, strict)
+    )
     return stored

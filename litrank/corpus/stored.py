@@ -1,7 +1,7 @@
 """A corpus that was built once and is read many times.
 
-Updates never rewrite the large tables. They add small ones beside them, and the methods here put
-the two together:
+Updates don't rewrite the articles or the postings. They add small tables beside them, and the methods
+here put the two together:
 
 - `articles` may hold superseded versions after an update;
 - `posting_deltas` holds the signed changes that new citations made to `postings`;
@@ -22,9 +22,11 @@ from litrank.model import POSTING_KEY, PROFILE_KEY, SOURCES, TextRules
 from litrank.operators.articles import ARTICLE_KEY, flatten_abstracts, latest_article_versions
 from litrank.operators.changes import apply_deltas, newest_changes
 from litrank.operators.indexing import cut_into_words
-from litrank.operators.joins import for_both_sources, replace_by_key, union_all
+from litrank.operators.joins import for_both_sources, key_table, replace_by_key, union_all
 from litrank.operators.keywords import Keywords
 from litrank.operators.scoring import LemmaIndex
+from litrank.session import empty_table
+from litrank.sources.layouts import TABLE_SCHEMAS
 from litrank.sources.scratch import materialize
 from litrank.sources.store import TableStore
 
@@ -36,8 +38,9 @@ class StoredCorpus(Corpus):
     """Suits repeated searches: one reads the postings of its keywords and no article."""
 
     def __init__(self, store: TableStore):
-        rules = store.properties.get(RULES_PROPERTY)
-        super().__init__(store.spark, TextRules(tuple(rules["stop_words"]), rules["full_titles"]) if rules else TextRules())
+        saved = store.properties.get(RULES_PROPERTY)
+        rules = TextRules(tuple(saved["stop_words"]), saved["full_titles"]) if saved else TextRules()
+        super().__init__(store.spark, rules)
         self.store = store
 
     @property
@@ -50,14 +53,18 @@ class StoredCorpus(Corpus):
 
     @property
     def lexicon(self) -> DataFrame:
-        return self.store.read("word_forms")
+        if self.store.has("word_forms"):
+            return self.store.read("word_forms")
+        return empty_table(self.spark, TABLE_SCHEMAS["word_forms"])
 
     def links(self, sources: Sequence[str] = SOURCES) -> DataFrame:
         return self.store.read("links").where(F.col("source").isin(*sources))
 
-    def article_table(self) -> DataFrame:
-        """The current rows of the stored article table, with all its columns."""
+    def article_table(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The current rows of the stored article table, or of the pmids in `wanted`, with all columns."""
         rows = self.store.read("articles")
+        if wanted is not None:
+            rows = rows.join(key_table(wanted, "pmid"), "pmid", "left_semi")
         return latest_article_versions(rows) if self.store.properties.get(SUPERSEDED_PROPERTY) else rows
 
     def articles(self, *columns: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Steps that bring a stored corpus up to date. The job or stream that calls them commits.
 
-Each step writes about as much as it was given, and repeating one changes nothing.
+Repeating a step changes nothing. Articles and postings are only added to, so the cost of writing
+follows the size of the update; `compact` rewrites them when the owner chooses.
 """
 
 from __future__ import annotations
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 from litrank.corpus.loading import sorted_for_lookup, store_articles, store_lengths
 from litrank.corpus.stored import SUPERSEDED_PROPERTY, StoredCorpus
-from litrank.model import LINK_KEY, PROFILE_KEY
+from litrank.model import PROFILE_KEY
 from litrank.operators.articles import flatten_abstracts, latest_article_versions
-from litrank.operators.changes import newer_than, newest_changes, signed_articles, sum_counts
+from litrank.operators.changes import newer_than, newest_changes, settle_versions, sum_counts
 from litrank.operators.indexing import build_postings, cut_into_words, sum_lengths, term_counts
-from litrank.operators.joins import replace_by_key
-from litrank.operators.profiles import profile_pieces
+from litrank.operators.joins import key_table, replace_by_key
+from litrank.operators.profiles import link_genes, profile_pieces
 from litrank.session import concurrently
 from litrank.sources.scratch import materialize
 from litrank.sources.store import TableStore
@@ -51,49 +52,36 @@ def index_changes(store: TableStore, changes: DataFrame) -> None:
         _compact_changed_postings(store)
 
 
-def merge_articles(store: TableStore, articles: DataFrame) -> DataFrame:
-    """Add the records that become current to the article table, and return the `signed_articles`.
-
-    Records that the table already holds, or holds a higher version of, are skipped.
-    """
-    rivals = articles.withColumn("is_new", F.lit(True))
+def merge_articles(store: TableStore, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add the records that become current to the article table. Returns them, and those they supersede."""
     if store.has("articles"):
-        same_pmid = store.read("articles").join(articles.select("pmid").distinct(), "pmid", "left_semi")
-        stored = latest_article_versions(materialize(same_pmid)).withColumn("is_new", F.lit(False))
-        rivals = replace_by_key(rivals, stored.select("pmid", "record_id"), stored)
-    signed = signed_articles(rivals)
-    store.append("articles", signed.where(F.col("sign") > 0).select(*articles.columns))
+        added, superseded = settle_versions(store.read("articles"), arrived)
+    else:
+        added, superseded = latest_article_versions(arrived), arrived.limit(0)
     store.properties[SUPERSEDED_PROPERTY] = True
-    return signed
+    return store.append("articles", added), superseded
 
 
-def remove_superseded_articles(store: TableStore) -> None:
-    """Rewrite the article table with its current rows only."""
-    store_articles(store, StoredCorpus(store).article_table(), has_superseded=False)
+def index_articles(store: TableStore, added: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Make the index and the profiles follow `merge_articles`, and return the signed changes of `tf`."""
+    corpus = StoredCorpus(store)
+    words = materialize(_words(corpus, added).unionByName(_words(corpus, superseded).withColumn("copies", F.lit(-1))))
+    links = corpus.links().join(key_table(words, "pmid"), "pmid", "left_semi")
+    return _add_to_profiles(corpus, materialize(link_genes(corpus.genes, links)), words)
 
 
-def index_articles(store: TableStore, articles: DataFrame) -> DataFrame:
-    """Merge new records into the articles, index and profiles, and return the signed changes of `tf`.
+def merge_links(store: TableStore, source: str, links: DataFrame) -> DataFrame:
+    """Insert those of a table of one source's distinct links that aren't stored yet, and return them."""
+    pair = ["pmid", "gene_id"]
+    known = store.read("links", source).join(links, pair, "left_semi")
+    return store.append("links", links.join(known, pair, "left_anti").select(*links.columns), source)
 
-    Only the new texts and those they supersede are cut into words. Profiles that the change log has
-    replaced stay as they are.
-    """
-    corpus = StoredCorpus(store)
-    texts = flatten_abstracts(merge_articles(store, articles)).select("pmid", "sign", "text")
-    signed = materialize(cut_into_words(texts, corpus.rules.stop_words).withColumn("copies", F.col("sign")))
-    touched = materialize(corpus.gene_links().join(signed.select("pmid").distinct(), "pmid", "left_semi"))
-    gene_links = corpus.without_changed_profiles(touched)
 
-    postings = build_postings(gene_links, signed).where(F.col("tf") != 0)
-    lengths = sum_counts(corpus.profile_lengths().unionByName(sum_lengths(gene_links, signed)), PROFILE_KEY)
-    deltas, _ = concurrently(
-        store.spark,
-        lambda: store.append("posting_deltas", sorted_for_lookup(postings)),
-        lambda: store_lengths(store, lengths),
-    )
-    if store.has("profiles"):
-        _rebuild_profiles(store, touched.select(*PROFILE_KEY).distinct())
-    return deltas
+def index_links(store: TableStore, added: DataFrame) -> DataFrame:
+    """Make the index and the profiles follow `merge_links`, and return the changes of `tf`."""
+    corpus = StoredCorpus(store)
+    gene_links = materialize(link_genes(corpus.genes, added))
+    return _add_to_profiles(corpus, gene_links, materialize(_words(corpus, corpus.article_table(gene_links))))
 
 
 def quarantine_citations(store: TableStore, rejected: DataFrame) -> None:
@@ -103,9 +91,9 @@ def quarantine_citations(store: TableStore, rejected: DataFrame) -> None:
     store.append("citation_quarantine", rejected)
 
 
-def add_links(store: TableStore, source: str, links: DataFrame) -> DataFrame:
-    """Insert those of a source's distinct links that aren't stored yet, and return them."""
-    return store.append("links", links.join(store.read("links", source), LINK_KEY, "left_anti"), source)
+def remove_superseded_articles(store: TableStore) -> None:
+    """Rewrite the article table with its current rows only."""
+    store_articles(store, StoredCorpus(store).article_table(), has_superseded=False)
 
 
 def compact(store: TableStore) -> None:
@@ -121,12 +109,32 @@ def compact(store: TableStore) -> None:
         _compact_changed_profiles(store)
 
 
-def _rebuild_profiles(store: TableStore, keys: DataFrame) -> None:
-    corpus = StoredCorpus(store)
-    gene_links = materialize(corpus.gene_links().join(keys, PROFILE_KEY, "left_semi"))
-    needed = corpus.article_table().join(gene_links.select("pmid").distinct(), "pmid", "left_semi")
-    pieces = profile_pieces(gene_links, materialize(flatten_abstracts(needed).select("pmid", "text")))
-    store.replace("profiles", replace_by_key(store.read("profiles"), keys, pieces))
+def _words(corpus: StoredCorpus, articles: DataFrame) -> DataFrame:
+    return cut_into_words(flatten_abstracts(articles).select("pmid", "text"), corpus.rules.stop_words)
+
+
+def _add_to_profiles(corpus: StoredCorpus, gene_links: DataFrame, words: DataFrame) -> DataFrame:
+    """Add linked articles, or with negative `copies` take them out. Replaced profiles stay as they are."""
+    store = corpus.store
+    following = corpus.without_changed_profiles(gene_links)
+    postings = build_postings(following, words).where(F.col("tf") != 0)
+    lengths = sum_counts(corpus.profile_lengths().unionByName(sum_lengths(following, words)), PROFILE_KEY)
+    deltas, _ = concurrently(
+        store.spark,
+        lambda: store.append("posting_deltas", sorted_for_lookup(postings)),
+        lambda: store_lengths(store, lengths),
+    )
+    if store.has("profiles"):
+        _rebuild_profile_texts(corpus, key_table(sum_lengths(gene_links, words), *PROFILE_KEY))
+    return deltas
+
+
+def _rebuild_profile_texts(corpus: StoredCorpus, keys: DataFrame) -> None:
+    """One new article shifts all later pieces of its profile, so this table alone is rewritten."""
+    gene_links = corpus.gene_links().join(keys, PROFILE_KEY, "left_semi")
+    texts = materialize(flatten_abstracts(corpus.article_table(gene_links)).select("pmid", "text"))
+    pieces = profile_pieces(gene_links, texts)
+    corpus.store.replace("profiles", replace_by_key(corpus.store.read("profiles"), keys, pieces))
 
 
 def _compact_changed_postings(store: TableStore) -> None:

@@ -52,14 +52,14 @@ def link_features(corpus: Corpus, annotations: DataFrame) -> DataFrame:
     The features tell which tools found the gene, in how many wordings and in how crowded an
     article, and how often the article's title and text spell out the gene's symbol.
     """
-    links = materialize(_annotation_facts(annotations))
-    crowds = links.groupBy("pmid").agg(F.count("*").alias("n_genes"))
+    all_links = materialize(_annotation_facts(annotations))
+    links = all_links.join(corpus.genes, "gene_id", "left_semi")
+    crowds = all_links.groupBy("pmid").agg(F.count("*").alias("n_genes"))
     fame = links.groupBy("gene_id").agg(F.count("*").alias("n_articles"))
     articles = corpus.articles("title", "text")
     sizes = articles.groupBy("pmid").agg(F.count("*").alias("n_records"), F.avg(F.length("text")).alias("n_chars"))
     facts = (
-        links.join(corpus.genes, "gene_id", "left_semi")
-        .join(fame, "gene_id")
+        links.join(materialize(fame), "gene_id")
         .join(crowds, "pmid")
         .join(sizes, "pmid")
         .join(_symbol_counts(corpus, links, articles), ["gene_id", "pmid"], "left")
@@ -101,8 +101,9 @@ def _symbol_counts(corpus: Corpus, links: DataFrame, articles: DataFrame) -> Dat
     """(gene_id, pmid, in_text, in_title): the occurrences of the first word of the gene's symbol."""
     stop_words = corpus.rules.stop_words
     names = materialize(corpus.genes.select("gene_id", F.get(terms("symbol", stop_words), 0).alias("term")))
-    parts = F.stack(F.lit(2), F.lit(True), "title", F.lit(False), "text").alias("is_title", "words")
-    words = articles.select("pmid", parts).select("pmid", "is_title", F.explode(terms("words", stop_words)).alias("term"))
+    parts = articles.select("pmid", F.posexplode(F.array("text", "title")).alias("part", "words"))
+    is_title = (F.col("part") == 1).alias("is_title")
+    words = parts.select("pmid", is_title, F.explode(terms("words", stop_words)).alias("term"))
     counts = words.join(names, "term", "left_semi").groupBy("pmid", "term").agg(
         F.count_if(~F.col("is_title")).alias("in_text"), F.count_if("is_title").alias("in_title")
     )

@@ -27,8 +27,8 @@ def hashed_vectors(weighted: DataFrame) -> DataFrame:
     hashed = F.xxhash64("term")
     signed = F.when(hashed < 0, -F.col("weight")).otherwise(F.col("weight"))
     cells = weighted.groupBy("symbol", F.pmod(hashed, F.lit(DIMENSIONS)).alias("at")).agg(F.sum(signed).alias("value"))
-    sparse = cells.groupBy("symbol").agg(F.collect_list("at").alias("positions"), F.collect_list("value").alias("values"))
-    return sparse.select("symbol", F.array_append(dense_array("positions", "values", DIMENSIONS), NUDGE).alias("features"))
+    sparse = cells.groupBy("symbol").agg(*(F.collect_list(name).alias(name) for name in ("at", "value")))
+    return sparse.select("symbol", F.array_append(dense_array("at", "value", DIMENSIONS), NUDGE).alias("features"))
 
 
 def cluster_profiles(weighted: DataFrame, n_clusters: int) -> DataFrame:
@@ -36,5 +36,5 @@ def cluster_profiles(weighted: DataFrame, n_clusters: int) -> DataFrame:
     vectors = materialize(hashed_vectors(weighted)).withColumn("features", array_to_vector("features"))
     if vectors.isEmpty():
         return vectors.select("symbol", F.lit(0).alias("cluster_id"))
-    means = KMeans(k=n_clusters, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="cluster_id")
-    return means.fit(vectors).transform(vectors).select("symbol", "cluster_id")
+    means = KMeans(k=n_clusters, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=SEED)
+    return means.fit(vectors).transform(vectors).select("symbol", F.col("prediction").alias("cluster_id"))

@@ -38,7 +38,8 @@ def related_lemmas(corpus: Corpus, limit: int, max_share: float = MAX_ARTICLE_SH
     pairs = _near_pairs(firsts.join(telling, "lemma", "left_semi"))
     counted = pairs.join(telling, "lemma").join(telling.toDF("related", "related_df"), "related")
     seen, expected = F.col("n_articles"), 2.0 * REACH * F.col("df") * F.col("related_df") / n_words
-    scored = counted.where(seen > expected).withColumn("strength", 2 * (seen * F.log(seen / expected) - seen + expected))
+    strength = 2 * (seen * F.log(seen / expected) - seen + expected)
+    scored = counted.where(seen > expected).withColumn("strength", strength)
     best = top_rows(scored, ["lemma"], [F.desc("strength"), "related"], limit)
     return best.select("lemma", "place", "related", "n_articles", "strength")
 

@@ -17,6 +17,7 @@ RESULT_COLUMNS = ("gn", "geneName", "sourcetype", "nbkid", "title", "rank")
 
 PROFILE_KEY = ["source", "symbol"]
 POSTING_KEY = ["source", "symbol", "term"]
+LEMMA_POSTING_KEY = ["lemma", "symbol", "source"]
 LINK_KEY = ["source", "gene_id", "pmid"]
 
 FIRST_PAGE = 10

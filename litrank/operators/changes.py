@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litrank.model import POSTING_KEY, PROFILE_KEY
+from litrank.operators.articles import ARTICLE_KEY
+from litrank.sources.scratch import materialize
 
 
 def newest_changes(changes: DataFrame) -> DataFrame:
@@ -21,16 +23,20 @@ def newer_than(changes: DataFrame, applied: DataFrame) -> DataFrame:
     return known.where(F.col("applied_seq").isNull() | (F.col("seq") > F.col("applied_seq"))).drop("applied_seq")
 
 
-def signed_articles(rivals: DataFrame) -> DataFrame:
-    """Settle the stored and the newly arrived (`is_new`) records of some pmids.
+def settle_versions(stored: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arrived records that become current and aren't stored yet, and the stored ones they supersede.
 
-    Returns the new records that become current with `sign` 1, and the stored ones that they
-    supersede with `sign` -1. `rivals` is read twice.
+    The outcome is decided on the key columns alone. Both tables are read more than once.
     """
-    newest = rivals.groupBy("pmid").agg(F.max("version").alias("version"), F.lit(1).alias("is_current"))
-    sign = F.coalesce("is_current", F.lit(0)) - (~F.col("is_new")).cast("int")
-    settled = rivals.join(newest, ["pmid", "version"], "left").select(*rivals.columns, sign.alias("sign"))
-    return settled.where(F.col("sign") != 0).drop("is_new")
+    incoming = materialize(arrived.groupBy("pmid").agg(F.max("version").alias("arrived")))
+    rivals = materialize(stored.select(*ARTICLE_KEY).join(incoming, "pmid", "left_semi"))
+    current = rivals.groupBy("pmid").agg(F.max("version").alias("stored"))
+    versions = materialize(incoming.join(current, "pmid", "left"))
+
+    winning = versions.select("pmid", F.greatest("arrived", "stored").alias("version"))
+    losing = versions.where(F.col("arrived") > F.col("stored")).select("pmid", F.col("stored").alias("version"))
+    added = arrived.join(winning, ["pmid", "version"], "left_semi").join(rivals, ["record_id", "pmid"], "left_anti")
+    return added.select(*arrived.columns), stored.join(losing, ["pmid", "version"], "left_semi")
 
 
 def sum_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,8 +51,9 @@ def apply_deltas(postings: DataFrame, deltas: DataFrame) -> DataFrame:
 
 def upsert_descriptions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """(gene_id, description, state) once each id's last delivered line replaces its stored rows."""
-    newest = delivered.groupBy("gene_id").agg(F.max_by("description", "line_id").alias("description"))
-    before = stored.groupBy("gene_id").agg(F.count("*").alias("n_stored"), F.max("description").alias("stored"))
+    newest = materialize(delivered.groupBy("gene_id").agg(F.max_by("description", "line_id").alias("description")))
+    revised = stored.join(newest, "gene_id", "left_semi")
+    before = revised.groupBy("gene_id").agg(F.count("*").alias("n_stored"), F.max("description").alias("stored"))
     state = (
         F.when(F.col("n_stored").isNull(), "inserted")
         .when((F.col("n_stored") == 1) & F.col("stored").eqNullSafe(F.col("description")), "unchanged")

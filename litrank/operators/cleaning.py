@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from litrank.functions.ids import id_items, parse_id
 from litrank.functions.text import empty_to_null
 from litrank.model import CURATED, MINED
-from litrank.sources.feeds import FIELD_SEPARATOR
-from litrank.sources.inputs import Delivery
+from litrank.sources.feeds import FIELD_SEPARATOR, Delivery
 from litrank.sources.layouts import Feed
 
 

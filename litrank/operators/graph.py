@@ -10,7 +10,7 @@ import math
 from itertools import count
 
 from numpy.polynomial import Chebyshev, Polynomial
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litrank.operators.joins import pairs_sharing
@@ -65,8 +65,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     merges = []
     while not edges.isEmpty():
-        own, other = (F.struct(F.xxhash64(F.lit(len(merges)), name), F.col(name).alias("leader")) for name in edges.columns)
-        leaders = materialize(edges.groupBy("symbol").agg(F.min(F.least(own, other))["leader"].alias("leader")))
+        first = F.min(F.least(_shuffled("symbol", len(merges)), _shuffled("neighbour", len(merges))))
+        leaders = materialize(edges.groupBy("symbol").agg(first["gene"].alias("leader")))
         merged = edges.join(leaders, "symbol").join(leaders.toDF("neighbour", "other"), "neighbour")
         between = merged.where(F.col("leader") != F.col("other")).select("leader", "other").distinct()
         edges = materialize(between.toDF("symbol", "neighbour"))
@@ -126,6 +126,11 @@ def walk_with_restart(mentions: DataFrame, priors: DataFrame, restart: float, to
     return priors.join(values, "symbol").select("symbol", "prior", score.alias("score"))
 
 
+def _shuffled(gene: str, seed: int) -> Column:
+    """A gene as a value that sorts in a pseudo-random order."""
+    return F.struct(F.xxhash64(F.lit(seed), gene).alias("order"), F.col(gene).alias("gene"))
+
+
 def _step_weights(restart: float, tolerance: float) -> list[float]:
     """How much the prior counts after 0, 1, 2, ... steps.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from litrank.model import SOURCES
 from litrank.session import shuffle_partitions
+from litrank.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
 
@@ -28,7 +29,7 @@ def spread_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], sprea
     if fits_broadcast(partners):
         return rows.repartition(n_tasks, *spread_by).join(F.broadcast(partners), list(keys))
 
-    grid = _stripes(rows, keys, "_row").join(_stripes(partners, keys, "_column"), list(keys))
+    grid = materialize(_stripes(rows, keys, "_row").join(_stripes(partners, keys, "_column"), list(keys)))
     cell = [*keys, "_row", "_column"]
     left = _salted(rows, grid, keys, own="_row", other="_column").repartition(n_tasks, *cell)
     right = _salted(partners, grid, keys, own="_column", other="_row").repartition(n_tasks, *cell)
@@ -52,6 +53,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def key_table(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct keys of some rows, as a table to filter others by."""
+    return materialize(rows.select(*keys).distinct())
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litrank.model import FIRST_PAGE
+from litrank.operators.joins import key_table
 from litrank.operators.numbering import top_rows
 
 
 def best_grades(labels: DataFrame, requests: DataFrame) -> DataFrame:
     """(request_id, symbol, grade) with the highest grade of each graded gene of a logged request."""
     grades = labels.dropna(subset="grade").groupBy("request_id", "symbol").agg(F.max("grade").alias("grade"))
-    return grades.join(requests.select("request_id").distinct(), "request_id", "left_semi")
+    return grades.join(key_table(requests, "request_id"), "request_id", "left_semi")
+
+
+def judged_requests(requests: DataFrame, grades: DataFrame) -> DataFrame:
+    """The requests that have any of the given grades."""
+    return requests.join(key_table(grades, "request_id"), "request_id", "left_semi")
 
 
 def discounted_gain(position: str) -> Column:

@@ -20,8 +20,8 @@ def link_genes(genes: DataFrame, links: DataFrame) -> DataFrame:
 
 def without_bulk_articles(links: DataFrame, max_genes: int) -> DataFrame:
     """The links of articles that their source ties to at most `max_genes` genes."""
-    bulk = links.groupBy("source", "pmid").count().where(F.col("count") > max_genes)
-    return links.join(bulk, ["source", "pmid"], "left_anti")
+    bulk = materialize(links.groupBy("pmid", "source").count().where(F.col("count") > max_genes))
+    return links.join(bulk, ["pmid", "source"], "left_anti")
 
 
 def profile_keys(genes: DataFrame) -> DataFrame:

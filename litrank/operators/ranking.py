@@ -58,8 +58,8 @@ def filter_by_gene_list(rows: DataFrame, genes: str | Sequence[str] | None) -> D
 
 def describe_genes(genes: DataFrame, gene_info: DataFrame) -> DataFrame:
     """(symbol, nbkid, title) for each id and description. A gene without one can't be a hit."""
-    described = genes.join(gene_info, "gene_id")
-    return described.select("symbol", F.col("gene_id").cast("string").alias("nbkid"), F.col("description").alias("title"))
+    id_text = F.col("gene_id").cast("string").alias("nbkid")
+    return genes.join(gene_info, "gene_id").select("symbol", id_text, F.col("description").alias("title"))
 
 
 def gene_score_stats(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,51 +2,86 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from litrank.functions.bm25 import Bm25, keyword_weight, scaled_score
-from litrank.model import PROFILE_KEY
+from litrank.model import PROFILE_KEY, SOURCES
 from litrank.operators.indexing import cluster_by_profile, document_lengths, each_word, linked_words, sum_lengths
+from litrank.operators.joins import each_of
 from litrank.operators.keywords import Keywords
 from litrank.sources.scratch import materialize_all
 
+Collections = Mapping[str, Sequence]
+
+BY_SOURCE: Collections = {"source": SOURCES}
+
 
 @dataclass(frozen=True)
 class LemmaIndex:
     """The part of an index that some keywords need.
 
     Attributes:
-        postings: (*collection, document, lemma, tf), with a lemma's forms pooled.
-        lengths: (*collection, document, dl) of all documents, matched or not.
-        collection: the columns that name a set of documents with statistics of its own.
+        postings: (*collections, document, lemma, tf), with a lemma's forms pooled.
+        lengths: (*collections, document, dl) of all documents, matched or not.
+        collections: the columns that name a set of documents with statistics of its own, each with
+            the values that are searched.
         document: the column that names a document within its collection.
     """
 
     postings: DataFrame
     lengths: DataFrame
-    collection: tuple[str, ...] = ("source",)
+    collections: Collections = field(default_factory=lambda: BY_SOURCE)
     document: str = "symbol"
 
     @classmethod
-    def of_profiles(cls, gene_links: DataFrame, articles: DataFrame, keywords: Keywords, by: Sequence[str] = ()) -> LemmaIndex:
-        """Index the gene profiles that some links make of articles of `cut_into_words`."""
-        lengths = sum_lengths(gene_links, articles, by).drop("n_articles")
-        return cls(*materialize_all(profile_lemmas(gene_links, articles, keywords, by), lengths), (*by, "source"))
+    def of_profiles(
+        cls, gene_links: DataFrame, articles: DataFrame, keywords: Keywords, **split_by: Sequence
+    ) -> LemmaIndex:
+        """Index the gene profiles that some links make of articles of `cut_into_words`.
+
+        `split_by` names columns of the articles, with their values, that split each source further.
+        """
+        postings = profile_lemmas(gene_links, articles, keywords, list(split_by))
+        lengths = sum_lengths(gene_links, articles, list(split_by)).drop("n_articles")
+        return cls(*materialize_all(postings, lengths), {**split_by, **BY_SOURCE})
 
     @classmethod
-    def of_documents(cls, documents: DataFrame, keywords: Keywords, document: str) -> LemmaIndex:
-        """Index rows of `cut_into_words` that carry their own `source` and `document`."""
-        key = ["source", document]
+    def of_documents(
+        cls, documents: DataFrame, keywords: Keywords, document: str, collections: Collections = BY_SOURCE
+    ) -> LemmaIndex:
+        """Index rows of `cut_into_words` that name their own collection and document."""
+        key = [*collections, document]
+        postings = keywords.count_lemmas(each_word(documents, key), key)
         lengths = document_lengths(documents, key).drop("n_articles")
-        return cls(*materialize_all(keywords.count_lemmas(each_word(documents, key), key), lengths), document=document)
+        return cls(*materialize_all(postings, lengths), collections, document)
+
+    @property
+    def document_key(self) -> list[str]:
+        return [*self.collections, self.document]
+
+    @property
+    def lemma_key(self) -> list[str]:
+        return ["lemma", *self.collections]
 
     def with_lengths(self, rows: DataFrame) -> DataFrame:
         """Add `dl` to rows that name a document."""
-        return rows.join(self.lengths, [*self.collection, self.document])
+        return rows.join(self.lengths, self.document_key)
+
+    def frequencies(self) -> DataFrame:
+        """(lemma, *collections, df): the number of documents that hold each lemma."""
+        return self.postings.groupBy(*self.lemma_key).agg(F.count("*").alias("df"))
+
+    def sizes(self) -> DataFrame:
+        """(*collections, n_documents, avgdl) over the documents with any term; one row per collection."""
+        searched = self.lengths.where(F.col("dl") > 0)
+        for name, values in self.collections.items():
+            searched = searched.where(F.col(name).isin(list(values)))
+        documents = searched.groupBy(*self.collections)
+        return documents.agg(F.count("*").alias("n_documents"), (F.sum("dl") / F.count("*")).alias("avgdl"))
 
 
 def profile_lemmas(gene_links: DataFrame, articles: DataFrame, keywords: Keywords, by: Sequence[str] = ()) -> DataFrame:
@@ -58,22 +93,19 @@ def profile_lemmas(gene_links: DataFrame, articles: DataFrame, keywords: Keyword
     return keywords.count_lemmas(each_word(linked, key), key)
 
 
-def weigh_keywords(index: LemmaIndex, lemmas: DataFrame, by: Sequence[str] = (), bm25: Bm25 = Bm25()) -> DataFrame:
-    """Add `df`, `avgdl`, `weight` and `ceiling` to (*by, *collection, lemma, qtf).
+def weigh_keywords(
+    index: LemmaIndex, frequencies: DataFrame, lemmas: DataFrame, by: Sequence[str] = (), bm25: Bm25 = Bm25()
+) -> DataFrame:
+    """Add `df`, `avgdl`, `weight` and `ceiling` to (*by, *collections, lemma, qtf).
 
     `ceiling` is the best sum of shares that the search could reach. Lemmas that a collection lacks
     count towards it, or a source without a keyword would outscore one that has it.
     """
-    collection = list(index.collection)
-    sizes = (
-        index.lengths.where(F.col("dl") > 0)
-        .groupBy(*collection)
-        .agg(F.count("*").alias("n_documents"), (F.sum("dl") / F.count("*")).alias("avgdl"))
+    counted = lemmas.join(frequencies, index.lemma_key, "left").fillna({"df": 0})
+    weighted = counted.join(F.broadcast(index.sizes()), list(index.collections)).withColumn(
+        "weight", keyword_weight(F.col("n_documents"), F.col("df"), F.col("qtf"))
     )
-    frequencies = index.postings.groupBy(*collection, "lemma").agg(F.count("*").alias("df"))
-    known = lemmas.join(sizes, collection).join(frequencies, [*collection, "lemma"], "left").fillna({"df": 0})
-    weighted = known.withColumn("weight", keyword_weight(F.col("n_documents"), F.col("df"), F.col("qtf")))
-    ceiling = F.sum(bm25.best_share(F.col("weight"))).over(Window.partitionBy(*by, *collection))
+    ceiling = F.sum(bm25.best_share(F.col("weight"))).over(Window.partitionBy(*by, *index.collections))
     return weighted.withColumn("ceiling", ceiling).drop("n_documents")
 
 
@@ -88,8 +120,11 @@ def score_matches(matches: DataFrame, keys: Sequence[str], bm25: Bm25 = Bm25())
     return totals.select(*keys, scaled_score(F.col("total"), F.col("ceiling")).alias("rank"))
 
 
-def freetext_search(index: LemmaIndex, lemmas: DataFrame, bm25: Bm25 = Bm25()) -> DataFrame:
-    """(*collection, document, rank) for one search, given as (*collection, lemma, qtf)."""
-    weights = weigh_keywords(index, lemmas, bm25=bm25)
-    matches = index.with_lengths(index.postings).join(weights, [*index.collection, "lemma"])
-    return score_matches(matches, [*index.collection, index.document], bm25)
+def freetext_search(index: LemmaIndex, keywords: Keywords, bm25: Bm25 = Bm25()) -> DataFrame:
+    """(*collections, document, rank) of the documents that match the keywords of one search."""
+    lemmas = keywords.lemmas
+    for name, values in index.collections.items():
+        lemmas = each_of(lemmas, name, values)
+    weights = weigh_keywords(index, index.frequencies(), lemmas, bm25=bm25)
+    matches = index.postings.join(F.broadcast(weights) if keywords.are_few else weights, index.lemma_key)
+    return score_matches(index.with_lengths(matches), index.document_key, bm25)

@@ -29,7 +29,7 @@ ENTRIES_PER_BLOCK = 1_000_000
 
 
 def unit_vectors(postings: DataFrame) -> DataFrame:
-    """(symbol, term, weight): the TF-IDF vectors of one source's table of postings, at length 1.
+    """(symbol, term, weight): each gene's TF-IDF weights in a table of postings, scaled to length 1.
 
     Terms that every profile holds weigh nothing and are left out.
     """

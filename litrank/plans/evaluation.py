@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from litrank.corpus import open_corpus
 from litrank.functions.bm25 import Bm25
 from litrank.model import CURATED, FIRST_PAGE, MINED
-from litrank.operators.judgements import best_grades, discounted_gain, ideal_gains
+from litrank.operators.judgements import best_grades, discounted_gain, ideal_gains, judged_requests
 from litrank.operators.numbering import top_rows
 from litrank.operators.ranking import source_rows
 from litrank.search import RequestBatch
@@ -37,7 +37,8 @@ def evaluate_rankings(spark: SparkSession, input_dir: str, corpus_dir: str | Non
     )
     sizes = relevant.groupBy("request_id").agg(F.count("*").alias("n_relevant"))
     judged = sizes.join(ideal_gains(relevant), "request_id").join(found, "request_id", "left").fillna(0)
-    return judged.select("request_id", "n_relevant", (F.col("gain") / F.col("ideal")).alias("ndcg10"), "reciprocal_rank")
+    ndcg = F.col("gain") / F.col("ideal")
+    return judged.select("request_id", "n_relevant", ndcg.alias("ndcg10"), "reciprocal_rank")
 
 
 def tune_score_parameters(
@@ -106,5 +107,5 @@ def _judged_batch(
     inputs = InputFolder(spark, input_dir)
     requests = inputs.table("search_requests")
     relevant = materialize(best_grades(inputs.table("relevance_labels"), requests).where(F.col("grade") > 0))
-    judged = requests.join(relevant.select("request_id").distinct(), "request_id", "left_semi")
+    judged = judged_requests(requests, relevant)
     return relevant, RequestBatch(open_corpus(spark, input_dir, corpus_dir), judged, settings)

@@ -16,9 +16,9 @@ from litrank.learning.features import gene_features, link_features, relevance_fe
 from litrank.learning.themes import cluster_profiles
 from litrank.learning.thesaurus import related_lemmas
 from litrank.model import CURATED, FIRST_PAGE, MINED
-from litrank.operators.changes import sum_counts
 from litrank.operators.indexing import weigh_postings
-from litrank.operators.judgements import best_grades
+from litrank.operators.joins import key_table
+from litrank.operators.judgements import best_grades, judged_requests
 from litrank.operators.numbering import top_rows
 from litrank.operators.similarity import unit_vectors
 from litrank.search import RequestBatch
@@ -42,7 +42,7 @@ def learn_gene_reranker(
     inputs = InputFolder(spark, input_dir)
     requests = inputs.table("search_requests")
     graded = materialize(best_grades(inputs.table("relevance_labels"), requests))
-    judged = requests.join(graded.select("request_id").distinct(), "request_id", "left_semi")
+    judged = judged_requests(requests, graded)
     batch = RequestBatch(open_corpus(spark, input_dir, corpus_dir), judged, all_sources=True)
     pairs = graded.select(
         "request_id", "symbol", (F.col("grade") > 0).alias("relevant"), is_held_out("request_id").alias("held_out")
@@ -84,9 +84,9 @@ def learn_link_confidence(
     """
     corpus = open_corpus(spark, input_dir, corpus_dir)
     links = link_features(corpus, InputFolder(spark, input_dir).delivery(MINED_ANNOTATIONS).rows)
-    examples = links.join(corpus.links([CURATED]), ["gene_id", "pmid"], "left").select(
-        "gene_id", "pmid", F.col("source").isNotNull().alias("confirmed"), is_held_out("pmid").alias("held_out"), "features"
-    )
+    confirmed, held_out = F.col("source").isNotNull().alias("confirmed"), is_held_out("pmid").alias("held_out")
+    labelled = links.join(corpus.links([CURATED]), ["gene_id", "pmid"], "left")
+    examples = labelled.select("gene_id", "pmid", confirmed, held_out, "features")
     with committing(spark, model_dir) as store:
         return learn_probabilities(store, LINK_CONFIDENCE, materialize(examples), "confirmed")
 
@@ -100,13 +100,13 @@ def predict_gene_family(
     gets the largest one.
     """
     corpus = open_corpus(spark, input_dir, corpus_dir)
-    pooled = materialize(sum_counts(corpus.postings().withColumn("source", F.lit("both")), ["source", "symbol", "term"]))
+    postings = materialize(corpus.postings())
     families = known_families(InputFolder(spark, input_dir).delivery(GENE_DICTIONARY).rows)
     split = corpus.genes.groupBy("symbol").agg(is_held_out(F.min("gene_id")).alias("held_out"))
-    genes = materialize(families.join(split, "symbol").join(pooled.select("symbol").distinct(), "symbol", "left_semi"))
+    genes = materialize(families.join(split, "symbol").join(key_table(postings, "symbol"), "symbol", "left_semi"))
     examples = genes.where(~F.col("held_out")).dropna().select("symbol", "family")
 
-    vectors = unit_vectors(pooled)
+    vectors = unit_vectors(postings)
     with committing(spark, model_dir) as store:
         centroids = store.replace("family_centroids", fit_centroids(vectors, examples))
         largest = examples.agg(F.mode("family", deterministic=True)).first()[0]
@@ -124,7 +124,11 @@ def cluster_gene_profiles(
 
 
 def learn_related_keywords(
-    spark: SparkSession, input_dir: str | None, corpus_dir: str | None = None, model_dir: str | None = None, limit: int = 5
+    spark: SparkSession,
+    input_dir: str | None,
+    corpus_dir: str | None = None,
+    model_dir: str | None = None,
+    limit: int = 5,
 ) -> DataFrame:
     """Learn a thesaurus from titles and abstracts, to widen keywords beyond their inflected forms.
 

@@ -83,6 +83,12 @@ def load_mined_links(
         return store_links(store, InputFolder(spark, input_dir), MINED, strict)
 
 
+def load_word_forms(spark: SparkSession, input_dir: str, corpus_dir: str | None = None) -> DataFrame:
+    """Load the lexicon as (term, lemma). Later searches use it at once; the index needs no rebuild."""
+    with committing(spark, corpus_dir) as store:
+        return store.replace("word_forms", InputFolder(spark, input_dir).table("word_forms"))
+
+
 def load_citations(spark: SparkSession, input_dir: str, corpus_dir: str | None = None) -> DataFrame:
     """Load every version of every citation into the article table, and quarantine the other records.
 
@@ -106,22 +112,24 @@ def keep_latest_articles(spark: SparkSession, input_dir: str, corpus_dir: str |
     return store.read("articles").select(*ARTICLE_KEY, "title", "abstract_xml")
 
 
-def build_profiles(spark: SparkSession, input_dir: str, corpus_dir: str | None = None) -> DataFrame:
+def build_profiles(spark: SparkSession, input_dir: str | None, corpus_dir: str | None = None) -> DataFrame:
     """Store each gene's titles and abstracts as one text per source, in pieces of 1,000 articles.
 
-    Returns (source, symbol, piece, n_articles, text).
+    Without an input folder, the corpus's own tables are used. Returns (source, symbol, piece,
+    n_articles, text).
     """
     with committing(spark, corpus_dir) as store:
-        return derive_profiles(store, InputFolder(spark, input_dir))
+        return derive_profiles(store, input_dir)
 
 
-def build_index(spark: SparkSession, input_dir: str, corpus_dir: str | None = None) -> DataFrame:
+def build_index(spark: SparkSession, input_dir: str | None, corpus_dir: str | None = None) -> DataFrame:
     """Store the inverted index of the gene profiles, with their lengths and each source's statistics.
 
-    Returns the postings, (source, symbol, term, tf).
+    Without an input folder, the corpus's own tables are used. Returns the postings, (source, symbol,
+    term, tf).
     """
     with committing(spark, corpus_dir) as store:
-        return derive_index(store, InputFolder(spark, input_dir))
+        return derive_index(store, input_dir)
 
 
 def _accepted_citations(store: TableStore, input_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from litrank.model import FIRST_PAGE
 from litrank.operators.graph import both_ways, cocited_pairs, connected_components, nearest_starts, walk_with_restart
 from litrank.plans.searches import EXAMPLE_KEYWORDS
 from litrank.search.single import numbered_genes
+from litrank.session import empty_table
 from litrank.sources.scratch import materialize
 
 
@@ -60,7 +61,7 @@ def propagate_gene_scores(
     corpus_dir: str | None = None,
     keywords: str = EXAMPLE_KEYWORDS,
     restart: float = 0.5,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-11,
 ) -> DataFrame:
     """Spread a search's scores over the gene-article graph, so that genes studied with good matches rise.
 
@@ -74,7 +75,7 @@ def propagate_gene_scores(
     weights = materialize(genes.select("symbol", F.zeroifnull(F.col("max_rank") + 1).alias("weight")))
     total = weights.agg(F.sum("weight")).first()[0]
     if not total:
-        return spark.createDataFrame([], "symbol string, prior double, score double")
+        return empty_table(spark, "symbol string, prior double, score double")
     priors = weights.select("symbol", (F.col("weight") / total).alias("prior"))
     return walk_with_restart(mentions, priors, restart, tolerance)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litrank.corpus import open_corpus
-from litrank.model import CURATED, PROFILE_KEY, SOURCES
+from litrank.model import CURATED, PROFILE_KEY
 from litrank.operators.changes import newest_changes
 from litrank.operators.indexing import cut_into_words, each_word
 from litrank.operators.joins import each_of, replace_by_key
@@ -16,7 +16,7 @@ from litrank.operators.numbering import number_rows, top_rows
 from litrank.operators.profiles import link_genes, without_bulk_articles
 from litrank.operators.ranking import best_source_rows
 from litrank.operators.scoring import LemmaIndex, freetext_search
-from litrank.search.single import numbered_genes, prioritize, profile_scores, ranked_results
+from litrank.search.single import numbered_genes, prioritize, ranked_results
 from litrank.session import concurrently
 from litrank.sources.inputs import InputFolder
 from litrank.sources.scratch import materialize
@@ -73,7 +73,7 @@ def score_profiles(
     """Score every profile that holds any keyword in any form: (source, symbol, rank)."""
     corpus = open_corpus(spark, input_dir, corpus_dir)
     words = corpus.keywords(keywords)
-    return profile_scores(corpus.lemma_index(words), words)
+    return freetext_search(corpus.lemma_index(words), words)
 
 
 def rank_articles(
@@ -85,9 +85,9 @@ def rank_articles(
     """
     corpus = open_corpus(spark, input_dir, corpus_dir)
     words = corpus.keywords(keywords)
-    articles = corpus.article_words(only=words.literal_terms).withColumn("source", F.lit("articles"))
-    index = LemmaIndex.of_documents(articles, words, "pmid")
-    scores = freetext_search(index, each_of(words.lemmas, "source", ["articles"])).drop("source")
+    articles = corpus.article_words(only=words.literal_terms).withColumn("collection", F.lit("all"))
+    index = LemmaIndex.of_documents(articles, words, "pmid", {"collection": ["all"]})
+    scores = freetext_search(index, words).drop("collection")
     return number_rows(scores, [], [F.desc("rank"), "pmid"], "position")
 
 
@@ -109,7 +109,8 @@ def evidence_articles(
     counts = words.count_lemmas(each_word(corpus.article_words(only=words.literal_terms), ["pmid"]), ["pmid"])
     matched = counts.groupBy("pmid").agg(F.count("*").cast("int").alias("n_lemmas"), F.sum("tf").alias("n_matches"))
     candidates = corpus.gene_links().drop("gene_id").join(matched, "pmid").join(ranked, PROFILE_KEY, "left_semi")
-    best = top_rows(candidates.distinct(), PROFILE_KEY, [F.desc("n_lemmas"), F.desc("n_matches"), F.desc("pmid")], limit)
+    best_first = [F.desc("n_lemmas"), F.desc("n_matches"), F.desc("pmid")]
+    best = top_rows(candidates.distinct(), PROFILE_KEY, best_first, limit)
     return best.select("symbol", "source", "place", "pmid", "n_lemmas", "n_matches")
 
 
@@ -132,9 +133,8 @@ def rank_genes_as_of_year(
         spark, corpus.gene_links, lambda: corpus.article_words("year", only=words.literal_terms)
     )
     published = each_of(articles, "as_of_year", years).where(F.col("year") <= F.col("as_of_year"))
-    index = LemmaIndex.of_profiles(gene_links, published, words, ["as_of_year"])
-    scores = freetext_search(index, each_of(each_of(words.lemmas, "source", SOURCES), "as_of_year", years))
-    return ranked_results(scores, corpus.descriptions, ["as_of_year"])
+    index = LemmaIndex.of_profiles(gene_links, published, words, as_of_year=years)
+    return ranked_results(freetext_search(index, words), corpus.descriptions, ["as_of_year"])
 
 
 def rank_without_bulk_articles(
@@ -156,7 +156,7 @@ def rank_without_bulk_articles(
         lambda: corpus.article_words(only=words.literal_terms),
     )
     index = LemmaIndex.of_profiles(gene_links, articles, words)
-    return ranked_results(profile_scores(index, words), corpus.descriptions)
+    return ranked_results(freetext_search(index, words), corpus.descriptions)
 
 
 def ranking_shift_after_changes(

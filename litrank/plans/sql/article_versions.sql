@@ -14,7 +14,9 @@ WITH encoded AS (
         )[1] AS title,
         nullif(regexp_replace(title_xml, '<[^>]*>', '', 'g'), '') AS full_title,
         regexp_replace(
-            array_to_string(regexp_extract_all(abstract_xml, '(?s)<AbstractText[^>]*/>|<AbstractText.*?</AbstractText>'), ' '),
+            array_to_string(
+                regexp_extract_all(abstract_xml, '(?s)<AbstractText[^>]*/>|<AbstractText.*?</AbstractText>'), ' '
+            ),
             '<[^>]*>', '', 'g'
         ) AS abstract
     FROM citation_markup ANTI JOIN validate_citations USING (record_id)

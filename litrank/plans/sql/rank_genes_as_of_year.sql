@@ -1,5 +1,7 @@
 -- The main search on the literature up to each of three years.
-WITH searches AS (SELECT year AS search, year AS collection, 'cancer' AS keywords FROM unnest([2010, 2015, 2020]) AS years(year)),
+WITH searches AS (
+    SELECT year AS search, year AS collection, 'cancer' AS keywords FROM unnest([2010, 2015, 2020]) AS years(year)
+),
 postings AS (
     SELECT collection, source, symbol, term, tf
     FROM gene_articles

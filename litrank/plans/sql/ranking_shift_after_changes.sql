@@ -1,5 +1,7 @@
 -- The main search before and after the profile changes.
-WITH searches AS (SELECT moment AS search, moment AS collection, 'cancer' AS keywords FROM unnest([1, 2]) AS moments(moment)),
+WITH searches AS (
+    SELECT moment AS search, moment AS collection, 'cancer' AS keywords FROM unnest([1, 2]) AS moments(moment)
+),
 postings AS (
     SELECT 1 AS collection, * FROM build_index
     UNION ALL

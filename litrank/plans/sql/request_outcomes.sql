@@ -15,4 +15,6 @@ SELECT request_id,
         WHEN n_genes = 0 THEN 'filtered_out'
         ELSE 'answered'
     END AS outcome
-FROM (SELECT DISTINCT request_id FROM search_requests) LEFT JOIN words USING (request_id) LEFT JOIN found USING (request_id)
+FROM (SELECT DISTINCT request_id FROM search_requests)
+LEFT JOIN words USING (request_id)
+LEFT JOIN found USING (request_id)

@@ -7,7 +7,9 @@ WITH names AS (
     SELECT 3, symbol, trim(unnest(string_split(replace(alias_symbol, '"', ''), '|')), ' ') FROM gene_dictionary
 ),
 best AS (
-    SELECT way, symbol AS candidate, lower(name) AS folded FROM names QUALIFY way = min(way) OVER (PARTITION BY lower(name))
+    SELECT way, symbol AS candidate, lower(name) AS folded
+    FROM names
+    QUALIFY way = min(way) OVER (PARTITION BY lower(name))
 )
 SELECT request_id, lists.symbol AS entry,
     coalesce(['symbol', 'previous', 'alias'][min(way)], 'none') AS matched_by,

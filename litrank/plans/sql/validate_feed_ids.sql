@@ -5,7 +5,8 @@ WITH ids AS (
     UNION ALL SELECT 'curated_links', 'gene_id', gene_id FROM curated_links
     UNION ALL SELECT 'curated_links', 'pubmed_id', pubmed_id FROM curated_links
     UNION ALL SELECT 'mined_annotations', 'pmid', pmid FROM mined_annotations
-    UNION ALL SELECT 'mined_annotations', 'concept_id', unnest(string_split(coalesce(concept_id, ''), ';')) FROM mined_annotations
+    UNION ALL
+    SELECT 'mined_annotations', 'concept_id', unnest(string_split(coalesce(concept_id, ''), ';')) FROM mined_annotations
 )
 SELECT feed, field, bad_value,
     CASE WHEN bad_value = '' THEN 'missing' ELSE 'not_a_number' END AS reason,

@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame
 
 from litrank.corpus import Corpus
 from litrank.functions.bm25 import Bm25
-from litrank.model import SOURCES
-from litrank.operators.joins import each_of
 from litrank.operators.keywords import Keywords
 from litrank.operators.ranking import filter_by_gene_list, order_results, rank_scored_genes, result_rows, select_sources
 from litrank.operators.scoring import LemmaIndex, freetext_search
@@ -41,18 +39,13 @@ def prioritize(
     index, descriptions = concurrently(
         corpus.spark, lambda: corpus.lemma_index(words, select_sources(source_type)), lambda: corpus.descriptions
     )
-    scores = filter_by_gene_list(profile_scores(index, words, bm25), genes)
+    scores = filter_by_gene_list(freetext_search(index, words, bm25), genes)
     return ranked_results(scores, descriptions)
 
 
-def profile_scores(index: LemmaIndex, keywords: Keywords, bm25: Bm25 = Bm25()) -> DataFrame:
-    """(source, symbol, rank) of the matching profiles. Each source has statistics of its own."""
-    return freetext_search(index, each_of(keywords.lemmas, "source", SOURCES), bm25)
-
-
 def numbered_genes(corpus: Corpus, keywords: Keywords, index: LemmaIndex | None = None) -> DataFrame:
     """The `gene_score_stats` and `gn` of a search of all genes in both sources."""
-    scores = profile_scores(index or corpus.lemma_index(keywords), keywords)
+    scores = freetext_search(index or corpus.lemma_index(keywords), keywords)
     return rank_scored_genes(scores, corpus.descriptions)
 
 

@@ -7,20 +7,54 @@ can't tell a line's number, and overlooks lines of the wrong width once columns
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litrank.functions.text import empty_to_null
 from litrank.operators.numbering import number_as_laid_out
 from litrank.sources.layouts import FEEDS, Feed
+from litrank.sources.scratch import materialize
 
 FIELD_SEPARATOR = "\t"
 LINE_SEPARATOR = "\n"
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """One feed as it arrived.
+
+    Attributes:
+        rows: the feed's fields as strings, with `file_name` and `line_no` where they are known.
+        lines: the split lines behind the rows; None for a feed that was staged as a table.
+    """
+
+    feed: Feed
+    rows: DataFrame
+    lines: DataFrame | None = None
+
+    @classmethod
+    def of_table(cls, feed: Feed, staged: DataFrame) -> Delivery:
+        unknown = {"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")}
+        return cls(feed, staged.withColumns(unknown))
+
+    @classmethod
+    def of_lines(cls, feed: Feed, lines: DataFrame) -> Delivery:
+        """From one feed's rows of `split_feed_lines`. The good lines become rows, and keep their place."""
+        place = lines.drop("feed", "line", "status", "fields").columns
+        fields = (f"fields[{at}] AS `{field}`" for at, field in enumerate(feed.fields))
+        return cls(feed, lines.where(F.col("status") == "ok").selectExpr(*place, *fields), lines)
+
+
+def scan_feed(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Delivery:
+    """Read a feed's files, once."""
+    lines = scan_feed_lines(spark, paths, feed)
+    return Delivery.of_lines(feed, _split_by_header(lines, feed) if feed.named_fields else split_feed_lines(lines))
+
+
 def scan_feed_lines(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
-    """The lines of a feed's files: (feed, file_name, line_no, line), numbered from 1 in each file."""
+    """The lines of a feed's files: (feed, file_path, file_name, line_no, line), numbered from 1 in each."""
     lines = spark.read.text(list(paths), lineSep=LINE_SEPARATOR).select(
         "_metadata.file_path",
         "_metadata.file_name",
@@ -28,37 +62,46 @@ def scan_feed_lines(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Da
         F.make_valid_utf8("value").alias("line"),
     )
     numbered = number_as_laid_out(lines, ["file_path"], "file_block_start", "line_no")
-    return numbered.select(F.lit(feed.name).alias("feed"), "file_name", "line_no", "line")
+    return numbered.select(F.lit(feed.name).alias("feed"), "file_path", "file_name", "line_no", "line")
 
 
-def split_feed_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Add `status` to each line, and its `fields` if the status is 'ok'.
+def split_feed_lines(lines: DataFrame) -> DataFrame:
+    """Add `status` to each (feed, line_no, line), and its `fields` if the status is 'ok'.
 
     The other statuses are 'unknown_feed', 'header', 'empty' and 'wrong_width'. One trailing CR is
     dropped, nothing is trimmed or unquoted, and an empty field is null.
     """
-    feed_name = F.col("feed")
-    width = F.coalesce(*(F.when(feed_name == feed.name, len(feed.fields)) for feed in feeds))
-    has_header = feed_name.isin([feed.name for feed in feeds if feed.has_header])
+    width = F.coalesce(*(F.when(F.col("feed") == feed.name, len(feed.fields)) for feed in FEEDS))
+    return _checked(lines, width, F.col("values"))
+
+
+def _split_by_header(lines: DataFrame, feed: Feed) -> DataFrame:
+    """`split_feed_lines` in the layout of each file's own header, if that names the `named_fields`."""
+    names = F.transform(_values(), lambda name: F.translate(name, ".-", "__"))
+    is_usable = F.size(F.array_except(F.lit(list(feed.named_fields)), names)) == 0
+    fixed = F.split(F.lit(FIELD_SEPARATOR.join(feed.fields)), FIELD_SEPARATOR)
+    layout = F.when(is_usable, names).otherwise(fixed)
+    places = F.transform(fixed, lambda field: (F.array_position(layout, field) - 1).cast("int"))
+    layouts = lines.where(F.col("line_no") == 1).select("file_path", F.size(layout).alias("width"), places.alias("at"))
+    picked = F.transform("at", lambda at: F.get("values", at))
+    return _checked(lines.join(materialize(layouts), "file_path"), F.col("width"), picked).drop("width", "at")
+
+
+def _values() -> Column:
     line = F.left("line", F.length("line") - F.col("line").endswith("\r").cast("int"))
-    values = F.split(line, FIELD_SEPARATOR)
+    return F.split(line, FIELD_SEPARATOR)
+
+
+def _checked(lines: DataFrame, width: Column, fields: Column) -> DataFrame:
+    """Add `status` and `fields`, which is picked from `values`, the line as split."""
+    has_header = F.col("feed").isin([feed.name for feed in FEEDS if feed.has_header])
     status = (
         F.when(width.isNull(), "unknown_feed")
         .when(has_header & (F.col("line_no") == 1), "header")
-        .when(line == "", "empty")
-        .when(F.size(values) != width, "wrong_width")
+        .when(F.col("line").isin("", "\r"), "empty")
+        .when(F.size("values") != width, "wrong_width")
         .otherwise("ok")
     )
-    fields = F.when(F.col("status") == "ok", F.transform(values, lambda value: empty_to_null(value)))
-    return lines.withColumn("status", status).withColumn("fields", fields)
-
-
-def feed_rows(split_lines: DataFrame, feed: Feed, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
-    """The good lines of one feed, with a string column for each of its fields."""
-    good = split_lines.where((F.col("feed") == feed.name) & (F.col("status") == "ok"))
-    return good.selectExpr(*keep, *(f"fields[{at}] AS `{field}`" for at, field in enumerate(feed.fields)))
-
-
-def scan_feed(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
-    """A feed's files as its all-string table, without headers and lines of the wrong width."""
-    return feed_rows(split_feed_lines(scan_feed_lines(spark, paths, feed), [feed]), feed, keep=())
+    good_fields = F.when(F.col("status") == "ok", F.transform(fields, lambda value: empty_to_null(value)))
+    checked = lines.withColumn("values", _values()).withColumn("status", status)
+    return checked.withColumn("fields", good_fields).drop("values")

@@ -3,34 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litrank.session import concurrently
+from litrank.session import concurrently, empty_table
 from litrank.sources.citations import CITATION_FILES, scan_citation_xml
-from litrank.sources.feeds import feed_rows, scan_feed_lines, split_feed_lines
+from litrank.sources.feeds import Delivery, scan_feed, split_feed_lines
 from litrank.sources.files import Location
 from litrank.sources.layouts import TABLE_SCHEMAS, Feed
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """One feed as it arrived.
-
-    Attributes:
-        rows: the feed's fields as strings, with `file_name` and `line_no` where they are known.
-        lines: the split lines behind the rows; None for a feed that was staged as a table.
-    """
-
-    feed: Feed
-    rows: DataFrame
-    lines: DataFrame | None = None
-
-
 class InputFolder:
     """A folder of input tables, each named `<table>.parquet`.
 
@@ -72,8 +56,7 @@ class InputFolder:
 
     def later_delivery(self, feed: Feed) -> Delivery:
         """A feed's share of the table `feed_lines`. Its rows keep `line_id`, the order of arrival."""
-        lines = split_feed_lines(self.table("feed_lines").where(F.col("feed") == feed.name), [feed])
-        return Delivery(feed, feed_rows(lines, feed, keep=("line_id", "file_name", "line_no")), lines)
+        return Delivery.of_lines(feed, split_feed_lines(self.table("feed_lines").where(F.col("feed") == feed.name)))
 
     def citation_records(self) -> DataFrame:
         """The citation records, spread over all cores if the files alone would leave some idle."""
@@ -90,16 +73,12 @@ class InputFolder:
         """The lexicon of irregular forms and synonyms, which is optional."""
         if self.has_table("word_forms"):
             return self.table("word_forms")
-        nothing = pa.array([], pa.string())
-        return self.spark.createDataFrame(pa.table({"term": nothing, "lemma": nothing}))
+        return empty_table(self.spark, TABLE_SCHEMAS["word_forms"])
 
     def _read_delivery(self, feed: Feed) -> Delivery:
         if self.has_table(feed.name):
-            unknown = {"file_name": F.lit(None).cast("string"), "line_no": F.lit(None).cast("long")}
-            return Delivery(feed, self.table(feed.name).withColumns(unknown))
+            return Delivery.of_table(feed, self.table(feed.name))
         names = {*self._folder.names(f"{feed.name}*"), *self._folder.names(f"{feed.published_as}*")}
         if not names:
             raise FileNotFoundError(f"{self.path} holds no table or file of the feed {feed.name!r}")
-        paths = [f"{self.path}/{name}" for name in sorted(names)]
-        lines = split_feed_lines(scan_feed_lines(self.spark, paths, feed), [feed])
-        return Delivery(feed, feed_rows(lines, feed), lines)
+        return scan_feed(self.spark, [f"{self.path}/{name}" for name in sorted(names)], feed)

@@ -15,6 +15,8 @@ class Feed:
         fields: the fields in file order.
         id_fields: fields that hold one id.
         id_list_fields: fields that hold ids joined by `;`.
+        named_fields: for a feed whose publisher adds and moves columns, the fields that a load needs.
+            A file whose header names them all is read by its header instead of by position.
     """
 
     name: str
@@ -22,6 +24,7 @@ class Feed:
     fields: tuple[str, ...]
     id_fields: tuple[str, ...]
     id_list_fields: tuple[str, ...] = ()
+    named_fields: tuple[str, ...] = ()
     has_header: bool = True
 
     @property
@@ -44,6 +47,7 @@ GENE_DICTIONARY = Feed(
         """.split()
     ),
     id_fields=("entrez_id",),
+    named_fields=("symbol", "entrez_id"),
 )
 GENE_INFO = Feed(
     name="gene_info",

@@ -1,8 +1,9 @@
 """Intermediate tables in the cluster's shared folder, `spark.checkpoint.dir`.
 
 A result that several plans read is written once as Parquet. Unlike a cache this survives the loss
-of executors and cuts the lineage. It also tells the planner the table's true size, so Spark
-broadcasts it only when it really is small.
+of executors and cuts the lineage. It also helps joins: the planner learns the table's size, so it
+broadcasts the table only when it is small; and Spark can split a hot key of the other side, which it
+doesn't do against an aggregate on the same key.
 """
 
 from __future__ import annotations

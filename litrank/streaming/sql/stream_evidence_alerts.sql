@@ -1,6 +1,7 @@
 -- The genes of every article version that holds a form of the standing keywords, both singular.
 WITH standing AS (
-    SELECT coalesce(lemma, term) AS lemma FROM unnest(['cancer', 'tumour']) AS words(term) LEFT JOIN word_forms USING (term)
+    SELECT coalesce(lemma, term) AS lemma
+    FROM unnest(['cancer', 'tumour']) AS words(term) LEFT JOIN word_forms USING (term)
 ),
 matched AS (
     SELECT record_id, pmid, sum(tf)::BIGINT AS n_matches

@@ -72,28 +72,30 @@ def records(*xml_values, first_id=1, issued_at=JANUARY):
 
 def requests(*asked):
     """Requests from (keywords, genes, type), numbered from 1."""
-    return table("request_id sent_at keywords genes type", *((number, JANUARY, *each) for number, each in enumerate(asked, 1)))
+    rows = ((number, JANUARY, *each) for number, each in enumerate(asked, 1))
+    return table("request_id sent_at keywords genes type", *rows)
 
 
 def literature(texts_by_pmid, pmids_by_symbol):
     """Tables in which described genes have the given mined articles."""
     ids = {symbol: str(number) for number, symbol in enumerate(pmids_by_symbol, 1)}
+    links = [(str(pmid), ids[symbol]) for symbol, pmids in pmids_by_symbol.items() for pmid in pmids]
     return {
         "gene_dictionary": table("symbol entrez_id", *ids.items()),
         "gene_info": table("gene_id description", *((gene_id, f"protein {gene_id}") for gene_id in ids.values())),
-        "mined_annotations": table(
-            "pmid concept_id", *((str(pmid), ids[symbol]) for symbol, pmids in pmids_by_symbol.items() for pmid in pmids)
-        ),
+        "mined_annotations": table("pmid concept_id", *links),
         "citation_records": records(*(citation(pmid, text) for pmid, text in texts_by_pmid.items())),
     }
 
 
 SCREENED_IDS = [str(gene_id) for gene_id in range(500, 527)]
 LONGEST_ID = "9" * 18
+BAD_IDS = [None, "", " ", "-", "12.0", "+12", "1\n", "١٢", "9" * 19]
 
 
 def odd_tables():
     """Every table, with each kind of dirt that the jobs have a rule for."""
+    lemmas = {"tumour": "tumor", "tumours": "tumor", "mice": "mouse", "kidneys": "renal", "lens": "lens"}
     return {
         "gene_dictionary": _odd_dictionary(),
         "gene_info": _odd_descriptions(),
@@ -104,9 +106,7 @@ def odd_tables():
         "search_requests": _odd_requests(),
         "relevance_labels": _odd_labels(),
         "profile_changes": _odd_changes(),
-        "word_forms": table(
-            "term lemma", ("tumour", "tumor"), ("tumours", "tumor"), ("mice", "mouse"), ("kidneys", "renal"), ("lens", "lens")
-        ),
+        "word_forms": table("term lemma", *lemmas.items()),
     }
 
 
@@ -126,7 +126,7 @@ def _odd_dictionary():
         ("NOARTICLE", "8"),
         ("NOTERM", "9"),
         ("Ünï", "10"),
-        *((f"BAD{number}", value) for number, value in enumerate([None, "", " ", "-", "12.0", "+12", "1\n", "١٢", "9" * 19])),
+        *((f"BAD{number}", value) for number, value in enumerate(BAD_IDS)),
         *((f"S{gene_id}", gene_id) for gene_id in SCREENED_IDS),
     )
 
@@ -149,10 +149,11 @@ def _odd_descriptions():
 
 
 def _odd_curated_links():
-    pairs = "1:101 001:101 1:102 1:999 2:103 3:103 2:104 4:104 5:105 5:101 6:101 8:998 9:106 9:107 10:108 777:101 777:997"
+    usable = "1:101 001:101 1:102 2:103 3:103 2:104 4:104 5:105 5:101 6:101 9:106 9:107 10:108"
+    dangling = "1:999 8:998 777:101 777:997"
     return table(
         "gene_id pubmed_id",
-        *(pair.split(":") for pair in pairs.split()),
+        *(pair.split(":") for pair in usable.split() + dangling.split()),
         (LONGEST_ID, " 109"),
         (None, "101"),
         ("1", None),
@@ -182,11 +183,13 @@ def _odd_annotations():
 
 def _odd_citations():
     tied = citation(104, "Café cancer", "Kidney tumours in naïve mice; therapies.", date="<Year>2019</Year>")
-    deletion = '<DeleteCitation><PMID Version="1">102</PMID><PMID> 0102 </PMID><PMID>x</PMID><PMID>113</PMID></DeleteCitation>'
+    named = "".join(f'<PMID Version="1">{pmid}</PMID>' for pmid in ["102", " 0102 ", "x", "113"])
+    deletion = f"<DeleteCitation>{named}</DeleteCitation>"
+    marked_up = ["CO<sub>2</sub> &amp; cancers, p&lt;0.05 &amp;lt;", "", "<i>brain</i> <b>seizure</b>&#160; \n"]
     early = records(
         citation(101, "Obsolete cancer draft", version=9),
         citation(102, "Heart failure<sup>2</sup> revisited", date="<MedlineDate>1998 Dec-1999 Jan</MedlineDate>"),
-        citation(103, "", "CO<sub>2</sub> &amp; cancers, p&lt;0.05 &amp;lt;", "", "<i>brain</i> <b>seizure</b>&#160; \n"),
+        citation(103, "", *marked_up),
         tied,
         citation(" 0105 ", "<i>X</i> binds the heart", "Heart therapy and cancer_risk", version=" 02 ", date=""),
         citation(106, "Of the", abstract="<Abstract/>"),
@@ -212,7 +215,7 @@ def _odd_citations():
         citation(105, "Late, lower version of cancer"),
         citation(108, "café lens lenses", after="<OtherAbstract><AbstractText>cancer</AbstractText></OtherAbstract>"),
         citation(109, " <b>Hearts</b>", '<m:math xmlns:m="urn:m"><m:mi>x</m:mi></m:math>-ray of kidneys and hearts'),
-        citation(111, "Heart failures", after='<CommentsCorrections><PMID Version="7">999</PMID></CommentsCorrections>'),
+        citation(111, "Heart failures", after='<Comments><PMID Version="7">999</PMID></Comments>'),
         citation(112, "Brain tumour"),
         deletion,
         first_id=100,
@@ -225,8 +228,9 @@ def _odd_feed_lines():
     def description(gene_id, text):
         return "\t".join({"gene_id": gene_id, "description": text}.get(field, "-") for field in GENE_INFO.fields)
 
+    unusable = ["", "\r", "\t\t", "9\t1", "9\tx\t7", "9\t1\t7\r\r"]
     files = {
-        "curated_links": ["9\t1\t555", "9\t01\t101\r", "9\t1\t556", "9\t1\t556", "", "\r", "\t\t", "9\t1", "9\tx\t7", "9\t1\t7\r\r"],
+        "curated_links": ["9\t1\t555", "9\t01\t101\r", "9\t1\t556", "9\t1\t556", *unusable],
         "mined_annotations": ['101\tGene\t1; 9;x\t"quote\t', "101\tGene\t1\t\t\t", "999\tGene\t1\t\\\ttagger"],
         "gene_info": [
             description("1", "header"),
@@ -240,7 +244,7 @@ def _odd_feed_lines():
         ],
         "Gene_Info": ["unknown\tfeed"],
     }
-    lines = [(feed, f"{feed}.tsv", line_no, line) for feed, file in files.items() for line_no, line in enumerate(file, 1)]
+    lines = [(feed, f"{feed}.tsv", at, line) for feed, file in files.items() for at, line in enumerate(file, 1)]
     return table("line_id feed file_name line_no line", *((line_id, *line) for line_id, line in enumerate(lines, 1)))
 
 

@@ -34,17 +34,18 @@ def test_only_the_first_citation_and_its_first_own_pmid_count(spark):
     first = f'<MedlineCitation>{nested}<PMID Version="2">5</PMID><PMID Version="3">6</PMID></MedlineCitation>'
     second = f"<MedlineCitation>{nested}</MedlineCitation>"
     prolog = '<?xml version="1.0" encoding="ISO-8859-1"?><!DOCTYPE PubmedArticle>'
-    values = [f"{prolog}<PubmedArticle>{first}{second}</PubmedArticle>", f"<PubmedArticle>{second}{first}</PubmedArticle>"]
+    values = [f"{prolog}<PubmedArticle>{both}</PubmedArticle>" for both in (first + second, second + first)]
 
     records = checked(spark, values)
-    assert [(row.reason, row.pmid, row.version) for row in records.collect()] == [(None, 5, 2), ("bad_pmid", None, None)]
+    assert records.select("reason", "pmid", "version").collect() == [(None, 5, 2), ("bad_pmid", None, None)]
     assert rows_of(citation_outlines(records)) == in_order([("5", "2", 0), (None, None, 0)] * 2)
 
 
 def test_ill_formed_records_are_rejected_and_fail_no_task(spark):
     # Damaged and hostile records, made up for the test.
     external = '<!DOCTYPE PubmedArticle [<!ENTITY file SYSTEM "file:///etc/hostname">]>' + citation(1, "&file;")
-    values = [citation(1) * 2, citation(1) + "x", citation(1, "&nbsp;"), citation(1, "\x00"), citation(1, "<i>"), external]
+    bad_titles = [citation(1, title) for title in ("&nbsp;", "\x00", "<i>")]
+    values = [citation(1) * 2, citation(1) + "x", external, *bad_titles]
     assert {row.reason for row in checked(spark, values).collect()} == {"malformed"}
 
 
@@ -75,7 +76,8 @@ def test_a_folder_gives_each_record_of_its_xml_files_however_they_are_split(spar
     book = "<PubmedBookArticle><BookDocument/></PubmedBookArticle>"
     deletion = "<DeleteCitation>\n<PMID>1</PMID>\n</DeleteCitation>"
     large = [book, *(citation(pmid, "naïve " * pmid) for pmid in range(60)), "<PubmedArticle/>", citation(7), deletion]
-    packed = [citation(100), citation(100), "<Unknown a='1'>text</Unknown>", citation(101).replace("Article>", "Article >")]
+    spaced = citation(101).replace("Article>", "Article >")
+    packed = [citation(100), citation(100), "<Unknown a='1'>text</Unknown>", spaced]
     (tmp_path / "large.xml").write_text(citation_file(*large), "utf-8")
     (tmp_path / "packed.xml.gz").write_bytes(gzip.compress(citation_file(*packed).encode()))
     (tmp_path / "empty.xml").write_text(citation_file(f"<!-- {citation(200)} -->"))

@@ -32,7 +32,8 @@ def test_the_index_size_is_within_five_percent(spark, folder):
 def test_length_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
     populations = defaultdict(list)
     articles = stated(folder, "article_term_counts").aggregate("'articles', sum(tf)", "pmid").fetchall()
-    for population, length in articles + stated(folder, "profile_lengths").filter("dl > 0").select("source, dl").fetchall():
+    profiles = stated(folder, "profile_lengths").filter("dl > 0").select("source, dl").fetchall()
+    for population, length in articles + profiles:
         populations[population].append(length)
 
     rows = rows_of(estimates.approx_length_quantiles(spark, folder))

@@ -5,10 +5,10 @@ import gzip
 import pytest
 
 from litrank.corpus.loading import BadInputError
-from litrank.plans.loading import load_curated_links
+from litrank.plans.loading import load_curated_links, load_gene_dictionary
 from litrank.sources.feeds import scan_feed_lines
 from litrank.sources.inputs import InputFolder
-from litrank.sources.layouts import CURATED_LINKS, MINED_ANNOTATIONS
+from litrank.sources.layouts import CURATED_LINKS, GENE_DICTIONARY, MINED_ANNOTATIONS
 from litrank.sources.store import TableStore
 from tests.expected import in_order, rows_of, settings
 
@@ -34,6 +34,16 @@ def test_the_mined_feed_has_no_header(spark, tmp_path):
     assert read(spark, tmp_path, MINED_ANNOTATIONS) == [("1", "Gene", "2;3", None, "tagger")]
 
 
+def test_the_dictionary_is_read_by_its_header_where_that_names_the_fields(spark, tmp_path):
+    def fixed_line(symbol, gene_id):
+        return "\t".join({"symbol": symbol, "entrez_id": gene_id}.get(field, "") for field in GENE_DICTIONARY.fields)
+
+    moved = f"entrez_id\tnew\tsymbol\r\n1\tx\tMOVED\r\n{fixed_line('MISFIT', '2')}\n"
+    (tmp_path / "hgnc_complete_set.txt").write_text(moved)
+    (tmp_path / "gene_dictionary.tsv").write_text(f"another header\n{fixed_line('FIXED', '3')}\n")
+    assert rows_of(load_gene_dictionary(spark, str(tmp_path))) == [("FIXED", 3), ("MOVED", 1)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path):
     paths = [tmp_path / "a.tsv", tmp_path / "b.tsv"]
     for path in paths:
@@ -41,7 +51,7 @@ def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_pat
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
         lines = scan_feed_lines(spark, [str(path) for path in paths], CURATED_LINKS)
     expected = [(path.name, number, str(number)) for path in paths for number in range(1, 1001)]
-    assert rows_of(lines.drop("feed")) == in_order(expected)
+    assert rows_of(lines.drop("feed", "file_path")) == in_order(expected)
 
 
 def test_bad_lines_are_quarantined_with_their_place(spark, tmp_path):

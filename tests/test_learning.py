@@ -126,7 +126,8 @@ def test_the_thesaurus_finds_planted_topics(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["rerank_genes", "learn_link_confidence", "predict_gene_family", "cluster_gene_profiles", "learn_related_keywords"]
+    "name",
+    ["rerank_genes", "learn_link_confidence", "predict_gene_family", "cluster_gene_profiles", "learn_related_keywords"],
 )
 def test_no_rows_teach_nothing_and_fail_nothing(spark, empty_dir, name):
     assert getattr(learning, name)(spark, empty_dir).isEmpty()

@@ -35,10 +35,12 @@ def test_cocited_pairs_are_exact(spark, monkeypatch, salted):
     articles = defaultdict(set)
     for gene, pmid in mentions:
         articles[gene].add(pmid)
-    counted = [
-        (a, b, len(articles[a] & articles[b]), len(articles[a] | articles[b])) for a, b in combinations(sorted(articles), 2)
+    expected = [
+        (a, b, len(articles[a] & articles[b]), len(articles[a] | articles[b]))
+        for a, b in combinations(sorted(articles), 2)
+        if len(articles[a] & articles[b]) >= 2
     ]
-    assert rows_of(cocited_pairs(frame(spark, MENTIONS, mentions))) == in_order(pair for pair in counted if pair[2] >= 2)
+    assert rows_of(cocited_pairs(frame(spark, MENTIONS, mentions))) == in_order(expected)
 
 
 def test_a_screening_study_yields_no_pairs_by_itself(spark, monkeypatch):

@@ -12,7 +12,9 @@ JOBS = {name: job for name, job in available_jobs().items() if name in stated_re
 
 WRITERS = ("litrank.plans.loading", "litrank.plans.upkeep", "litrank.streaming.jobs")
 CORPUS_READERS = [
-    name for name, job in JOBS.items() if job.__module__ not in WRITERS and "corpus_dir" in inspect.signature(job).parameters
+    name
+    for name, job in JOBS.items()
+    if job.__module__ not in WRITERS and "corpus_dir" in inspect.signature(job).parameters
 ]
 
 

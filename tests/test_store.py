@@ -7,9 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from litrank import build_corpus
+from litrank.cli import available_jobs
 from litrank.corpus import StoredCorpus
 from litrank.model import SOURCES
-from litrank.plans.loading import keep_latest_articles, load_citations, load_curated_links, load_mined_links
+from litrank.plans.loading import (
+    build_index,
+    build_profiles,
+    keep_latest_articles,
+    load_citations,
+    load_curated_links,
+    load_mined_links,
+)
+from litrank.plans.searches import rank_gene_panel
 from litrank.plans.upkeep import refresh_index
 from litrank.sources.scratch import materialize, scratch_scope, shared_folder
 from litrank.sources.store import TableStore, committing
@@ -88,6 +97,15 @@ def test_loading_one_source_leaves_the_other(spark, odd_dir, tmp_path):
     assert rows_of(TableStore(spark, corpus_dir).read("links")) == [("EntrezGene", 5, 6), *mined]
 
 
+def test_single_loads_add_up_to_a_searchable_corpus(spark, odd_dir, tmp_path):
+    loads = [job for name, job in available_jobs().items() if name.startswith("load_")]
+    for load in loads:
+        load(spark, odd_dir, str(tmp_path))
+    assert_as_stated(build_profiles(spark, None, str(tmp_path)), odd_dir, "build_profiles")
+    assert_as_stated(build_index(spark, None, str(tmp_path)), odd_dir, "build_index")
+    assert_as_stated(rank_gene_panel(spark, None, str(tmp_path)), odd_dir, "rank_gene_panel")
+
+
 def test_superseded_versions_are_removed_from_a_loaded_table(spark, odd_dir, empty_dir, tmp_path):
     load_citations(spark, odd_dir, str(tmp_path))
     for _ in range(2):
