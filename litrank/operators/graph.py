@@ -10,10 +10,10 @@ import math
 from itertools import count
 
 from numpy.polynomial import Chebyshev, Polynomial
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from litrank.operators.joins import pairs_sharing
+from litrank.operators.joins import fits_broadcast, pairs_sharing
 from litrank.sources.scratch import materialize, materialize_all
 
 STEPS_PER_PASS = 4
@@ -101,29 +101,30 @@ def walk_with_restart(mentions: DataFrame, priors: DataFrame, restart: float, to
 
     A step hands each gene's value in equal shares to its articles, and each article's to its genes.
     Walking through the articles keeps the work linear in the mentions; no pair of genes is formed.
-    `priors` must hold every gene of `mentions`, and is read once per step.
+    While the genes are few enough to broadcast, the steps of a pass share one shuffle of the mentions.
+    `priors` must hold every gene of `mentions`.
     """
-    shares = materialize(
-        mentions.join(mentions.groupBy("symbol").agg(F.count("*").alias("n_articles")), "symbol")
-        .join(mentions.groupBy("pmid").agg(F.count("*").alias("n_genes")), "pmid")
-    )
-
-    def step(values: DataFrame) -> DataFrame:
-        received = F.sum(F.col("value") / F.col("n_articles")).alias("value")
-        articles = values.join(shares, "symbol").groupBy("pmid").agg(received)
-        return articles.join(shares, "pmid").select("symbol", (F.col("value") / F.col("n_genes")).alias("value"))
+    genes = materialize(priors.join(mentions.groupBy("symbol").agg(F.count("*").alias("n_articles")), "symbol"))
+    are_few = fits_broadcast(genes)
+    by_article = mentions.repartition("pmid")
 
     def scaled_priors(weight: float) -> DataFrame:
-        return priors.select("symbol", (weight * F.col("prior")).alias("value"))
+        return genes.select("symbol", "n_articles", (weight * F.col("prior")).alias("value"))
+
+    def step(values: DataFrame) -> DataFrame:
+        shares = values.select("symbol", (F.col("value") / F.col("n_articles")).alias("share"))
+        handed = by_article.join(F.broadcast(shares) if are_few else shares, "symbol")
+        return handed.select("symbol", F.avg("share").over(Window.partitionBy("pmid")).alias("value"))
 
     *weights, last_weight = _step_weights(restart, tolerance)
     values = scaled_priors(last_weight)
     for n_steps, weight in enumerate(reversed(weights), 1):
-        values = step(values).unionByName(scaled_priors(weight)).groupBy("symbol").agg(F.sum("value").alias("value"))
+        parts = scaled_priors(weight).unionByName(step(values), allowMissingColumns=True)
+        values = parts.groupBy("symbol").agg(F.max("n_articles").alias("n_articles"), F.sum("value").alias("value"))
         if n_steps % STEPS_PER_PASS == 0:
             values = materialize(values)
     score = F.greatest("value", restart * F.col("prior"))
-    return priors.join(values, "symbol").select("symbol", "prior", score.alias("score"))
+    return genes.join(values, "symbol").select("symbol", "prior", score.alias("score"))
 
 
 def _shuffled(gene: str, seed: int) -> Column:

@@ -27,7 +27,8 @@ def spread_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], sprea
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
     if fits_broadcast(partners):
-        return rows.repartition(n_tasks, *spread_by).join(F.broadcast(partners), list(keys))
+        spread = rows.repartition(n_tasks, *spread_by).sortWithinPartitions(*spread_by)
+        return spread.join(F.broadcast(partners), list(keys))
 
     grid = materialize(_stripes(rows, keys, "_row").join(_stripes(partners, keys, "_column"), list(keys)))
     cell = [*keys, "_row", "_column"]

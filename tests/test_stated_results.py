@@ -1,11 +1,13 @@
-"""Every job whose result SQL can state, against that SQL: on the sample, on odd rows and on no rows."""
+"""Every job against the SQL that states its result: on odd rows, the sample, no rows and a stored corpus."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from litrank.cli import available_jobs
 from litrank.plain_sql import standalone_sql, stated_results
+from litrank.sources.scratch import materialize
 from tests.expected import assert_as_stated, database, in_order, stated
 
 JOBS = {name: job for name, job in available_jobs().items() if name in stated_results()}
@@ -17,17 +19,36 @@ CORPUS_READERS = [
     if job.__module__ not in WRITERS and "corpus_dir" in inspect.signature(job).parameters
 ]
 
+CASES = [(inputs, name) for inputs in ("odd", "sample", "empty") for name in JOBS]
+CASES += [("stored", name) for name in CORPUS_READERS]
 
-@pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("inputs", ["odd_dir", "sample_dir", "empty_dir"])
-def test_job_gives_the_stated_result(spark, request, inputs, name):
-    folder = request.getfixturevalue(inputs)
-    assert_as_stated(JOBS[name](spark, folder), folder, name)
+
+@pytest.fixture(scope="module")
+def arguments(odd_dir, sample_dir, empty_dir, odd_corpus):
+    return {
+        "odd": {"input_dir": odd_dir},
+        "sample": {"input_dir": sample_dir},
+        "empty": {"input_dir": empty_dir},
+        "stored": {"input_dir": odd_dir, "corpus_dir": odd_corpus},
+    }
+
+
+@pytest.fixture(scope="module")
+def running(spark, request, arguments):
+    """Start all selected cases, a few at a time, because one such small job leaves most cores idle."""
+
+    def run(inputs, name):
+        return materialize(JOBS[name](spark, **arguments[inputs]))
+
+    selected = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(case["inputs"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", CORPUS_READERS)
-def test_a_stored_corpus_gives_the_same_result(spark, odd_dir, odd_corpus, name):
-    assert_as_stated(JOBS[name](spark, odd_dir, corpus_dir=odd_corpus), odd_dir, name)
+@pytest.mark.parametrize("inputs, name", CASES)
+def test_job_gives_the_stated_result(running, arguments, inputs, name):
+    assert_as_stated(running[inputs, name].result(), arguments[inputs]["input_dir"], name)
 
 
 @pytest.mark.parametrize("name", JOBS)
