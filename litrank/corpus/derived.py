@@ -72,6 +72,7 @@ class DerivedCorpus(Corpus):
     def _cut_articles(self, columns: Sequence[str], only: Sequence[str] | None) -> DataFrame:
         versions = cut_into_words(self._versions(["text", *columns]), self.rules.stop_words, only)
         articles = latest_article_versions(materialize(versions))
+        # A job that also needs the bare articles can read them here instead of parsing again.
         self._articles.setdefault((), articles.select(*ARTICLE_KEY))
         return articles
 

@@ -14,7 +14,6 @@ from litrank.functions.text import bar_items, terms
 from litrank.learning.classifier import feature_struct
 from litrank.model import SOURCES
 from litrank.operators.cleaning import mined_pairs
-from litrank.operators.ranking import gene_score_stats
 from litrank.search import RequestBatch
 from litrank.sources.scratch import materialize
 
@@ -25,7 +24,7 @@ TOOL_FLAGS = 16
 def relevance_features(batch: RequestBatch, pairs: DataFrame) -> DataFrame:
     """Add `gene_features` to a table of distinct (request_id, symbol), matched by the keywords or not."""
     searched = pairs.join(batch.requests, "request_id")
-    stats = gene_score_stats(batch.score_candidates(searched.select("search_id", "symbol").distinct()), batch.by)
+    stats = batch.score_candidates(searched.select("search_id", "symbol").distinct())
     return gene_features(batch, searched.join(stats, ["search_id", "symbol"], "left"), pairs.columns)
 
 

@@ -13,7 +13,8 @@ from numpy.polynomial import Chebyshev, Polynomial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from litrank.operators.joins import fits_broadcast, pairs_sharing
+from litrank.operators.joins import fits_broadcast
+from litrank.operators.pairs import pairs_sharing
 from litrank.sources.scratch import materialize, materialize_all
 
 STEPS_PER_PASS = 4

@@ -37,16 +37,6 @@ def spread_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], sprea
     return left.join(right.hint("merge"), cell).drop("_row", "_column")
 
 
-def pairs_sharing(members: DataFrame, key: str) -> DataFrame:
-    """(symbol_a, symbol_b, n_shared) for the symbols of a table of (symbol, key) that meet in a key.
-
-    Callers first thin the table, so that only symbols likely to belong in their result still meet.
-    """
-    first, second = (members.withColumnRenamed("symbol", name) for name in ("symbol_a", "symbol_b"))
-    pairs = spread_join(first, second, [key], spread_by=[key, "symbol_a"]).where(F.col("symbol_a") < F.col("symbol_b"))
-    return pairs.groupBy("symbol_a", "symbol_b").agg(F.count("*").alias("n_shared"))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table of numbers and strings is small in memory, found by reading it."""
     strings = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]

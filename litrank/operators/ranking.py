@@ -62,18 +62,21 @@ def describe_genes(genes: DataFrame, gene_info: DataFrame) -> DataFrame:
     return genes.join(gene_info, "gene_id").select("symbol", id_text, F.col("description").alias("title"))
 
 
-def gene_score_stats(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per gene from (*by, source, symbol, rank).
+def scores_by_source(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per gene from (*by, source, symbol, rank), with each source's score under its label."""
+    columns = (F.max(F.when(F.col("source") == source, F.col("rank"))).alias(source) for source in SOURCES)
+    return scores.groupBy(*by, "symbol").agg(*columns)
 
-    It holds `max_rank`, `avg_rank` (the mean over the matching sources, without its fraction) and
-    each source's score in a column named after the source.
-    """
-    rank = F.col("rank")
-    return scores.groupBy(*by, "symbol").agg(
-        F.max(rank).alias("max_rank"),
-        whole_quotient(F.sum(rank), F.count(rank)).cast("int").alias("avg_rank"),
-        *(F.max(F.when(F.col("source") == source, rank)).alias(source) for source in SOURCES),
-    )
+
+def n_matching_sources() -> Column:
+    """How many sources gave a row of `scores_by_source` a score."""
+    return sum(F.col(source).isNotNull().cast("int") for source in SOURCES)
+
+
+def gene_score_stats(genes: DataFrame) -> DataFrame:
+    """Add `max_rank` to `scores_by_source`, and `avg_rank`: the matching sources' mean, without its fraction."""
+    mean = whole_quotient(sum(F.zeroifnull(source) for source in SOURCES), n_matching_sources())
+    return genes.withColumns({"max_rank": F.greatest(*SOURCES), "avg_rank": mean.cast("int")})
 
 
 def number_genes(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -113,7 +116,8 @@ def result_rows(positions: DataFrame, descriptions: DataFrame, by: Sequence[str]
 
 def rank_scored_genes(scores: DataFrame, descriptions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number the genes of (*by, source, symbol, rank) that have a description."""
-    return number_genes(gene_score_stats(scores.join(descriptions, "symbol", "left_semi"), by), by)
+    rankable = scores.join(descriptions, "symbol", "left_semi")
+    return number_genes(gene_score_stats(scores_by_source(rankable, by)), by)
 
 
 def order_results(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:

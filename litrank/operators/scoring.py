@@ -114,10 +114,17 @@ def match_share(bm25: Bm25 = Bm25()) -> Column:
     return bm25.share(F.col("weight"), F.col("tf"), F.col("dl"), F.col("avgdl"))
 
 
-def score_matches(matches: DataFrame, keys: Sequence[str], bm25: Bm25 = Bm25()) -> DataFrame:
-    """(*keys, rank) from the rows that `match_share` takes; `keys` name a search and a document."""
-    totals = matches.groupBy(*keys, "ceiling").agg(F.sum(match_share(bm25)).alias("total"))
-    return totals.select(*keys, scaled_score(F.col("total"), F.col("ceiling")).alias("rank"))
+def score_genes(matches: DataFrame, by: Sequence[str], bm25: Bm25 = Bm25()) -> DataFrame:
+    """(*by, symbol) and each source's score under its label, from the rows that `match_share` takes.
+
+    A gene's two profiles are summed by one aggregate, which is most of the work of a large batch.
+    """
+
+    def score(source: str) -> Column:
+        total, ceiling = (F.when(F.col("source") == source, F.col(name)) for name in ("share", "ceiling"))
+        return scaled_score(F.sum(total), F.max(ceiling)).alias(source)
+
+    return matches.withColumn("share", match_share(bm25)).groupBy(*by, "symbol").agg(*map(score, SOURCES))
 
 
 def freetext_search(index: LemmaIndex, keywords: Keywords, bm25: Bm25 = Bm25()) -> DataFrame:
@@ -127,4 +134,5 @@ def freetext_search(index: LemmaIndex, keywords: Keywords, bm25: Bm25 = Bm25())
         lemmas = each_of(lemmas, name, values)
     weights = weigh_keywords(index, index.frequencies(), lemmas, bm25=bm25)
     matches = index.postings.join(F.broadcast(weights) if keywords.are_few else weights, index.lemma_key)
-    return score_matches(index.with_lengths(matches), index.document_key, bm25)
+    rank = scaled_score(F.sum(match_share(bm25)), F.max("ceiling"))
+    return index.with_lengths(matches).groupBy(*index.document_key).agg(rank.alias("rank"))

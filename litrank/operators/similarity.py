@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from litrank.functions.vectors import LOW_HALF, dot_products, weighted_draws
 from litrank.operators.indexing import weigh_postings
-from litrank.operators.joins import pairs_sharing
+from litrank.operators.pairs import pairs_sharing
 from litrank.session import shuffle_partitions
 from litrank.sources.scratch import materialize
 

@@ -3,7 +3,7 @@
 This is the idea of MaxScore (Turtle and Flood, "Query evaluation: strategies and optimizations",
 1995), stated as joins. Nothing is left out on a guess: a profile goes only if it provably scores
 below a bar that enough other genes are known to reach. Where one keyword dominates, that shows from
-a single posting; otherwise the profile is summed, and dropped before genes are merged and sorted.
+a single posting; otherwise the profile is summed, and dropped before the genes are sorted.
 """
 
 from __future__ import annotations
@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litrank.functions.bm25 import scaled_score
-from litrank.model import PROFILE_KEY
 from litrank.operators.numbering import top_rows
-from litrank.operators.ranking import gene_score_stats
-from litrank.operators.scoring import match_share, score_matches
+from litrank.operators.scoring import match_share
 from litrank.search.batch import RequestBatch, match_all_profiles
 from litrank.sources.scratch import materialize
 
@@ -26,9 +24,8 @@ def leading_genes(batch: RequestBatch, limit: int) -> DataFrame:
     """(search_id, place, symbol, rank) of each search's best genes, by score and then by symbol."""
     matches = match_all_profiles(batch.rankable_postings, _weights_with_bounds(batch, limit))
     best_case = scaled_score(match_share(batch.bm25) + F.col("rest_at_most"), F.col("ceiling"))
-    scores = score_matches(matches.where(best_case >= F.col("bar")), ["search_id", "bar", *PROFILE_KEY], batch.bm25)
-    contenders = scores.where(F.col("rank") >= F.col("bar"))
-    stats = gene_score_stats(contenders, batch.by).unionByName(batch.listed_gene_stats())
+    summed = batch.sum_matches(matches.where(best_case >= F.col("bar")), "bar")
+    stats = summed.where(F.col("max_rank") >= F.col("bar")).drop("bar").unionByName(batch.listed_gene_stats())
     return _best(stats, limit).select("search_id", "place", "symbol", F.col("max_rank").alias("rank"))
 
 
@@ -43,7 +40,7 @@ def _weights_with_bounds(batch: RequestBatch, limit: int) -> DataFrame:
     strongest = top_rows(asked, ["source", "lemma"], [strength.desc(), "symbol"], limit).drop("avgdl")
     matches = materialize(strongest.join(batch.open_weights, ["source", "lemma"]))
 
-    at_least = _best(gene_score_stats(batch.sum_matches(matches), batch.by), limit)
+    at_least = _best(batch.sum_matches(matches), limit)
     bars = at_least.where(F.col("place") == limit).select("search_id", F.col("max_rank").alias("bar"))
 
     # One unit more than the best share covers the last digit lost in ordering by `strength`.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import contextvars
+import uuid
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+CANCEL_EVERY_SECONDS = 0.2
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SETTINGS = {
@@ -49,10 +52,25 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
-    """Submit independent Spark actions together, so that a small one leaves no executors idle."""
+    """Submit independent Spark actions together, so that a small one leaves no executors idle.
+
+    If one step fails, the others' Spark jobs are cancelled and its error is raised.
+    """
+    tag = uuid.uuid4().hex
+
+    def run(step: Callable[[], T]) -> T:
+        spark.sparkContext.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        # Each thread gets its own copy of the caller's Spark properties and scratch scope.
         running = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step))
-            for step in steps
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(run), step) for step in steps
         ]
-        return [step.result() for step in running]
+        try:
+            for step in as_completed(running):
+                step.result()
+        finally:
+            while wait(running, timeout=CANCEL_EVERY_SECONDS).not_done:
+                spark.sparkContext.cancelJobsWithTag(tag)
+    return [step.result() for step in running]

@@ -9,6 +9,7 @@ import pytest
 
 from litrank.operators import graph, joins
 from litrank.operators.graph import both_ways, cocited_pairs, connected_components, nearest_starts
+from litrank.operators.pairs import pairs_sharing
 from litrank.plans.network import propagate_gene_scores
 from tests.expected import frame, in_order, rows_of, stated
 
@@ -47,7 +48,7 @@ def test_a_screening_study_yields_no_pairs_by_itself(spark, monkeypatch):
     proposed = []
 
     def watched(members, key):
-        proposed.append(joins.pairs_sharing(members, key))
+        proposed.append(pairs_sharing(members, key))
         return proposed[-1]
 
     monkeypatch.setattr(graph, "pairs_sharing", watched)

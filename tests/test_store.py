@@ -20,6 +20,7 @@ from litrank.plans.loading import (
 )
 from litrank.plans.searches import rank_gene_panel
 from litrank.plans.upkeep import refresh_index
+from litrank.session import concurrently
 from litrank.sources.scratch import materialize, scratch_scope, shared_folder
 from litrank.sources.store import TableStore, committing
 from tests.expected import assert_as_stated, in_order, rows_of, stated
@@ -123,6 +124,17 @@ def test_a_scope_removes_its_own_intermediate_tables_only(spark):
     assert is_there(outside) and not is_there(inside)
 
 
+def test_a_failing_step_cancels_the_steps_beside_it(spark):
+    def endless():
+        return spark.range(10**15, numPartitions=1).agg(F.max(F.xxhash64("id"))).first()
+
+    def failing():
+        raise ValueError("made to fail")
+
+    with pytest.raises(ValueError, match="made to fail"):
+        concurrently(spark, endless, failing)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(**conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
