@@ -46,6 +46,9 @@ JOB_MODULES = (
     learning,
 )
 
+# Called from Python, these jobs may store into scratch space, which wouldn't outlive a command.
+STORING_MODULES = (loading, upkeep, streams)
+
 Job = Callable[..., DataFrame]
 
 
@@ -70,8 +73,12 @@ def build_parser() -> argparse.ArgumentParser:
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
-            _add_option(command, parameter)
+        parameters = inspect.signature(job, eval_str=True).parameters
+        needed = {"keywords"}
+        if inspect.getmodule(job) in STORING_MODULES:
+            needed.add("state_dir" if "state_dir" in parameters else "corpus_dir")
+        for parameter in list(parameters.values())[1:]:
+            _add_option(command, parameter, parameter.name in needed)
         result = command.add_mutually_exclusive_group()
         result.add_argument("--save", metavar="FOLDER", help="write the result to a new folder, as Parquet")
         result.add_argument("--json", action="store_true", help="print the whole result as a JSON array")
@@ -97,16 +104,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, is_needed: bool) -> None:
     kinds = get_args(parameter.annotation) or (parameter.annotation,)
-    has_default = parameter.default is not inspect.Parameter.empty
-    option = {"default": parameter.default if has_default else None}
-    if option["default"] is not None:
-        option["help"] = "default: %(default)r"
-    if kinds[0] is bool:
-        option["action"] = argparse.BooleanOptionalAction
-    else:
-        option.update(type=kinds[0], required=not has_default and type(None) not in kinds)
+    option = {"action": argparse.BooleanOptionalAction} if kinds[0] is bool else {"type": kinds[0]}
+    if is_needed or parameter.default is inspect.Parameter.empty:
+        option["required"] = is_needed or type(None) not in kinds
+    elif parameter.default is not None:
+        option.update(default=parameter.default, help="default: %(default)r")
     if get_origin(parameter.annotation) is Sequence:
         option["nargs"] = "*"
     command.add_argument("--" + parameter.name.replace("_", "-"), **option)

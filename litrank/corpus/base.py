@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from litrank.model import PROFILE_KEY, SOURCES, TextRules
 from litrank.operators.keywords import Keywords
 from litrank.operators.profiles import link_genes
-from litrank.operators.ranking import describe_genes
 from litrank.operators.scoring import LemmaIndex
 from litrank.session import concurrently
 from litrank.sources.scratch import materialize
@@ -36,6 +34,11 @@ class Corpus(ABC):
     def gene_info(self) -> DataFrame:
         """(gene_id, description) of all species."""
 
+    @property
+    @abstractmethod
+    def descriptions(self) -> DataFrame:
+        """A table of (symbol, nbkid, title) for the genes that a search can return."""
+
     @property
     @abstractmethod
     def lexicon(self) -> DataFrame:
@@ -69,11 +72,6 @@ class Corpus(ABC):
     def lemma_index(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> LemmaIndex:
         """The part of the index that some keywords need."""
 
-    @cached_property
-    def descriptions(self) -> DataFrame:
-        """(symbol, nbkid, title) of the genes that a search can return."""
-        return materialize(describe_genes(self.genes, self.gene_info))
-
     def keywords(self, text: str | None) -> Keywords:
         """The keywords of one search, cut and widened by this corpus's rules."""
         return Keywords.of_text(text, self.lexicon, self.rules.stop_words)

@@ -14,6 +14,7 @@ from litrank.operators.cleaning import clean_curated_links, clean_gene_dictionar
 from litrank.operators.indexing import build_postings, complete_lengths, cut_into_words, each_word
 from litrank.operators.joins import union_all
 from litrank.operators.keywords import Keywords
+from litrank.operators.ranking import describe_genes
 from litrank.operators.scoring import LemmaIndex, profile_lemmas
 from litrank.sources.inputs import InputFolder
 from litrank.sources.layouts import CURATED_LINKS, GENE_DICTIONARY, GENE_INFO, MINED_ANNOTATIONS
@@ -39,6 +40,10 @@ class DerivedCorpus(Corpus):
     def gene_info(self) -> DataFrame:
         return clean_gene_info(self.inputs.delivery(GENE_INFO).rows)
 
+    @cached_property
+    def descriptions(self) -> DataFrame:
+        return materialize(describe_genes(self.genes, self.gene_info))
+
     @cached_property
     def lexicon(self) -> DataFrame:
         return self.inputs.word_forms()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,12 @@ from pyspark.sql import functions as F
 from litrank.corpus.base import Corpus
 from litrank.corpus.derived import LINK_FEEDS, DerivedCorpus
 from litrank.corpus.stored import RULES_PROPERTY, SUPERSEDED_PROPERTY, StoredCorpus
-from litrank.model import SOURCES, TextRules
+from litrank.model import CURATED, MINED, TextRules
 from litrank.operators.articles import ARTICLE_KEY, assign_article_key, check_citations, latest_article_versions
 from litrank.operators.cleaning import clean_gene_dictionary, clean_gene_info, feed_faults
 from litrank.operators.indexing import build_postings, complete_lengths, cut_into_words, source_statistics
 from litrank.operators.profiles import build_profiles
+from litrank.operators.ranking import describe_genes
 from litrank.session import concurrently
 from litrank.sources.feeds import Delivery
 from litrank.sources.inputs import InputFolder
@@ -25,7 +25,14 @@ from litrank.sources.scratch import materialize
 from litrank.sources.store import WHOLE, TableStore
 
 ARTICLE_CONTENT = ("title", "abstract_xml", "year")
-QUARANTINED = ("record_id", "file_name", "reason", "xml")
+REJECTION = ("file_name", "reason", "xml")
+
+# A piece of a profile is a megabyte or more. Parquet's defaults would buffer hundreds of them per task.
+LARGE_ROWS = {
+    "parquet.block.size": str(32 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "8",
+}
 
 
 class BadInputError(ValueError):
@@ -37,21 +44,17 @@ def store_whole_corpus(
 ) -> None:
     """Replace everything in the store by the corpus of these feeds and citation records."""
     store.start_over()
-    parsed = parse_citations(records, rules, also=["text"])
-    if profile_texts:
-        parsed = parsed.withColumn("whole_text", F.col("text"))
-    parsed, gene_links, *_ = concurrently(
+    citations, gene_links = concurrently(
         store.spark,
-        lambda: materialize(cut_into_words(parsed, rules.stop_words)),
-        lambda: _store_gene_links(store, inputs, strict),
-        lambda: store_gene_info(store, inputs, strict),
-        lambda: store.replace("word_forms", inputs.word_forms()),
+        lambda: _citations_with_words(records, rules, keep_text=profile_texts),
+        lambda: _store_feeds(store, inputs, strict),
     )
-    versions, rejected = split_citations(parsed)
-    genes, articles = store.read("genes"), latest_article_versions(versions).withColumnRenamed("whole_text", "text")
+    versions, rejected = split_citations(citations)
+    genes, articles = store.read("genes"), latest_article_versions(versions)
     steps = [
         lambda: store_index(store, genes, gene_links, articles, rules),
         lambda: store_articles(store, articles, has_superseded=False),
+        lambda: store_descriptions(store),
         lambda: store.replace("citation_quarantine", rejected),
     ]
     if profile_texts:
@@ -79,6 +82,12 @@ def store_gene_info(store: TableStore, inputs: InputFolder, strict: bool = False
     return _store_feed(store, "gene_info", clean_gene_info(delivery.rows), delivery, strict)
 
 
+def store_descriptions(store: TableStore) -> None:
+    """Replace `descriptions` after a change to its two sources. It spares searches the other species."""
+    if store.has("genes") and store.has("gene_info"):
+        store.replace("descriptions", describe_genes(store.read("genes"), store.read("gene_info")))
+
+
 def store_links(store: TableStore, inputs: InputFolder, source: str, strict: bool = False) -> DataFrame:
     """Replace one source's rows of the table `links`, and leave the other's."""
     feed, clean = LINK_FEEDS[source]
@@ -94,9 +103,9 @@ def parse_citations(records: DataFrame, rules: TextRules, also: Sequence[str] =
 
 
 def split_citations(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A table of `parse_citations` as articles of all versions, and the `QUARANTINED` rest."""
+    """A table of `parse_citations` as articles of all versions, and the rest with their `REJECTION`."""
     is_accepted = F.col("reason").isNull()
-    return parsed.where(is_accepted).drop(*QUARANTINED[1:]), parsed.where(~is_accepted).select(*QUARANTINED)
+    return parsed.where(is_accepted).drop(*REJECTION), parsed.where(~is_accepted).select("record_id", *REJECTION)
 
 
 def sort_citations(records: DataFrame, rules: TextRules) -> tuple[DataFrame, DataFrame]:
@@ -113,7 +122,7 @@ def store_articles(store: TableStore, articles: DataFrame, has_superseded: bool)
 def store_profiles(store: TableStore, genes: DataFrame, gene_links: DataFrame, articles: DataFrame) -> DataFrame:
     """Replace the table `profiles`, and drop the changes that were merged into the old one."""
     store.forget("changed_profiles")
-    return store.replace("profiles", build_profiles(genes, gene_links, articles))
+    return store.replace("profiles", build_profiles(genes, gene_links, articles), options=LARGE_ROWS)
 
 
 def store_index(
@@ -158,9 +167,24 @@ def _origin(store: TableStore, input_dir: str | None) -> Corpus:
     return DerivedCorpus(InputFolder(store.spark, input_dir), stored.rules) if input_dir else stored
 
 
-def _store_gene_links(store: TableStore, inputs: InputFolder, strict: bool) -> DataFrame:
-    link_loads = (partial(store_links, store, inputs, source, strict) for source in SOURCES)
-    concurrently(store.spark, partial(store_genes, store, inputs, strict), *link_loads)
+def _citations_with_words(records: DataFrame, rules: TextRules, keep_text: bool) -> DataFrame:
+    """`parse_citations` and `cut_into_words` as one table, so that a build reads the XML once."""
+    parsed = parse_citations(records, rules, also=["text"])
+    if keep_text:
+        parsed = parsed.withColumn("whole_text", F.col("text"))
+    return materialize(cut_into_words(parsed, rules.stop_words).withColumnRenamed("whole_text", "text"))
+
+
+def _store_feeds(store: TableStore, inputs: InputFolder, strict: bool) -> DataFrame:
+    """Store the four feeds and the lexicon, and return the links of dictionary genes."""
+    concurrently(
+        store.spark,
+        lambda: store_genes(store, inputs, strict),
+        lambda: store_gene_info(store, inputs, strict),
+        lambda: store_links(store, inputs, CURATED, strict),
+        lambda: store_links(store, inputs, MINED, strict),
+        lambda: store.replace("word_forms", inputs.word_forms()),
+    )
     return StoredCorpus(store).gene_links()
 
 

@@ -51,6 +51,10 @@ class StoredCorpus(Corpus):
     def gene_info(self) -> DataFrame:
         return self.store.read("gene_info")
 
+    @property
+    def descriptions(self) -> DataFrame:
+        return self.store.read("descriptions")
+
     @property
     def lexicon(self) -> DataFrame:
         if self.store.has("word_forms"):

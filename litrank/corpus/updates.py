@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litrank.corpus.loading import sorted_for_lookup, store_articles, store_lengths
+from litrank.corpus.loading import LARGE_ROWS, sorted_for_lookup, store_articles, store_lengths
 from litrank.corpus.stored import SUPERSEDED_PROPERTY, StoredCorpus
 from litrank.model import PROFILE_KEY
 from litrank.operators.articles import flatten_abstracts, latest_article_versions
@@ -134,7 +134,7 @@ def _rebuild_profile_texts(corpus: StoredCorpus, keys: DataFrame) -> None:
     gene_links = corpus.gene_links().join(keys, PROFILE_KEY, "left_semi")
     texts = materialize(flatten_abstracts(corpus.article_table(gene_links)).select("pmid", "text"))
     pieces = profile_pieces(gene_links, texts)
-    corpus.store.replace("profiles", replace_by_key(corpus.store.read("profiles"), keys, pieces))
+    corpus.store.replace("profiles", replace_by_key(corpus.store.read("profiles"), keys, pieces), options=LARGE_ROWS)
 
 
 def _compact_changed_postings(store: TableStore) -> None:

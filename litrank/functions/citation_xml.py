@@ -33,6 +33,7 @@ SECTION = "AbstractText"
 PUBLICATION_DATE = "Article/Journal/JournalIssue/PubDate"
 
 _PLAIN_ABSTRACT = re.compile(r"<Abstract/>|<Abstract>.*</Abstract>", re.DOTALL)
+_LOOKALIKE = re.compile(r"<(?:[!?]|Abstract\s)")
 
 # Tasks carry these few functions with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,16 +71,23 @@ def _abstract_xml(record: _Record) -> str | None:
     abstract = record.citation.find(ABSTRACT)
     if abstract is None:
         return None
-    xml = record.xml
-    if xml.count("</Abstract>") <= 1 and "<!" not in xml and "<?" not in xml:
-        written = _PLAIN_ABSTRACT.search(xml)
-        is_only_abstract = list(record.root.iter("Abstract")) == [abstract]
-        if written and is_only_abstract and "xmlns" not in xml[: written.start()]:
-            return written.group()
+    written = _PLAIN_ABSTRACT.search(record.xml)
+    if written and _is_unambiguous(record.xml) and _stands_alone(written):
+        return written.group()
     abstract.tail = None
     return ElementTree.tostring(abstract, encoding="unicode").replace("\r", "&#13;")
 
 
+def _is_unambiguous(xml: str) -> bool:
+    """Whether nothing else in a record, be it an element, comment or CDATA, can look like its Abstract."""
+    return xml.count("<Abstract>") + xml.count("<Abstract/>") == 1 and not _LOOKALIKE.search(xml)
+
+
+def _stands_alone(written: re.Match) -> bool:
+    """Whether a piece of a record does without the namespace prefixes that are declared before it."""
+    return "xmlns" not in written.string[: written.start()] or _parse(written.group()) is not None
+
+
 def _outline(citation: Element) -> tuple[str | None, str | None, int]:
     n_sections = len(citation.findall(f"{ABSTRACT}/{SECTION}"))
     return _inner_text(citation.find("PMID")), _version(citation), n_sections

@@ -17,6 +17,7 @@ from litrank.corpus.loading import (
     derive_profiles,
     sort_citations,
     store_articles,
+    store_descriptions,
     store_gene_info,
     store_genes,
     store_links,
@@ -56,7 +57,9 @@ def load_gene_dictionary(
 ) -> DataFrame:
     """Load the gene nomenclature feed as distinct (symbol, gene_id)."""
     with committing(spark, corpus_dir) as store:
-        return store_genes(store, InputFolder(spark, input_dir), strict)
+        genes = store_genes(store, InputFolder(spark, input_dir), strict)
+        store_descriptions(store)
+    return genes
 
 
 def load_gene_info(
@@ -64,7 +67,9 @@ def load_gene_info(
 ) -> DataFrame:
     """Load the gene descriptions of all species as distinct (gene_id, description)."""
     with committing(spark, corpus_dir) as store:
-        return store_gene_info(store, InputFolder(spark, input_dir), strict)
+        gene_info = store_gene_info(store, InputFolder(spark, input_dir), strict)
+        store_descriptions(store)
+    return gene_info
 
 
 def load_curated_links(

@@ -45,7 +45,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate tables made inside the block at its end, as a long stream must."""
+    """Remove the intermediate tables made inside the block at its end, as a long stream must.
+
+    Nothing that was computed inside the block, a corpus's cached tables included, can be read after it.
+    """
     folder = TemporaryFolder(Location(spark, shared_folder(spark)), "litrank")
     token = _scope.set(folder)
     try:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ DATA = "data"
 WHOLE = "all"
 MAX_FOLDERS = 16
 
+Options = Mapping[str, str] | None
+
 
 class TableStore:
     """The tables under `root` as last committed, with this object's own changes on top.
@@ -54,9 +56,9 @@ class TableStore:
         paths = map(self._path, self._table_folders(name, part))
         return self.spark.read.schema(self._tables[name]["schema"]).parquet(*paths)
 
-    def replace(self, name: str, rows: DataFrame, part: str = WHOLE) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, part: str = WHOLE, options: Options = None) -> DataFrame:
         """Make `rows` the table, or one named part of it, and return them as stored."""
-        return self._write(name, rows, part, keep=[])
+        return self._write(name, rows, part, keep=[], options=options)
 
     def append(self, name: str, rows: DataFrame, part: str = WHOLE) -> DataFrame:
         """Add `rows` to a table without rewriting it, and return them as stored."""
@@ -106,9 +108,9 @@ class TableStore:
         parts = self._tables.get(name, {}).get("parts", {})
         return parts.get(part, []) if part else [folder for folders in parts.values() for folder in folders]
 
-    def _write(self, name: str, rows: DataFrame, part: str, keep: list[str]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, part: str, keep: list[str], options: Options = None) -> DataFrame:
         folder = _unused_name(name)
-        rows.write.parquet(self._path(folder))
+        rows.write.options(**(options or {})).parquet(self._path(folder))
         table = self._tables.setdefault(name, {"parts": {}})
         table["schema"] = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         table["parts"][part] = [*keep, folder]

@@ -65,6 +65,12 @@ def test_a_stored_abstract_is_well_formed_and_flattens_to_the_same_text(spark):
     assert {ElementTree.fromstring(row.abstract_xml).tag for row in articles.collect()} == {"Abstract"}
 
 
+def test_an_abstract_that_stands_alone_is_stored_as_it_was_written(spark):
+    formula = '<m:mi xmlns:m="urn:m">x</m:mi>'
+    abstract = f"<Abstract><AbstractText>3&apos; {formula}</AbstractText></Abstract>"
+    assert checked(spark, [citation(1, formula, abstract=abstract)], "abstract_xml").first().abstract_xml == abstract
+
+
 def test_all_versions_are_loaded_under_ids_of_their_own(spark, odd_dir):
     articles = load_citations(spark, odd_dir)
     expected = stated(odd_dir, "article_versions").select("record_id, pmid, version, title, abstract_xml").fetchall()

@@ -5,18 +5,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from litrank.cli import available_jobs
+from litrank.cli import STORING_MODULES, available_jobs
 from litrank.plain_sql import standalone_sql, stated_results
 from litrank.sources.scratch import materialize
 from tests.expected import assert_as_stated, database, in_order, stated
 
 JOBS = {name: job for name, job in available_jobs().items() if name in stated_results()}
 
-WRITERS = ("litrank.plans.loading", "litrank.plans.upkeep", "litrank.streaming.jobs")
 CORPUS_READERS = [
     name
     for name, job in JOBS.items()
-    if job.__module__ not in WRITERS and "corpus_dir" in inspect.signature(job).parameters
+    if inspect.getmodule(job) not in STORING_MODULES and "corpus_dir" in inspect.signature(job).parameters
 ]
 
 CASES = [(inputs, name) for inputs in ("odd", "sample", "empty") for name in JOBS]
