@@ -21,19 +21,12 @@ from litrank.session import concurrently
 from litrank.sources.feeds import Delivery
 from litrank.sources.inputs import InputFolder
 from litrank.sources.layouts import GENE_DICTIONARY, GENE_INFO
-from litrank.sources.scratch import materialize
+from litrank.sources.scratch import LARGE_ROWS, materialize
 from litrank.sources.store import WHOLE, TableStore
 
 ARTICLE_CONTENT = ("title", "abstract_xml", "year")
 REJECTION = ("file_name", "reason", "xml")
 
-# A piece of a profile is a megabyte or more. Parquet's defaults would buffer hundreds of them per task.
-LARGE_ROWS = {
-    "parquet.block.size": str(32 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "8",
-}
-
 
 class BadInputError(ValueError):
     """A strict load met an id that is no number, or a line of the wrong width."""

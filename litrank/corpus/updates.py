@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litrank.corpus.loading import LARGE_ROWS, sorted_for_lookup, store_articles, store_lengths
+from litrank.corpus.loading import sorted_for_lookup, store_articles, store_lengths
 from litrank.corpus.stored import SUPERSEDED_PROPERTY, StoredCorpus
 from litrank.model import PROFILE_KEY
 from litrank.operators.articles import flatten_abstracts, latest_article_versions
@@ -18,7 +18,7 @@ from litrank.operators.indexing import build_postings, cut_into_words, sum_lengt
 from litrank.operators.joins import key_table, replace_by_key
 from litrank.operators.profiles import link_genes, profile_pieces
 from litrank.session import concurrently
-from litrank.sources.scratch import materialize
+from litrank.sources.scratch import LARGE_ROWS, materialize
 from litrank.sources.store import TableStore
 
 

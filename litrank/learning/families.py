@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litrank.functions.text import bar_items, empty_to_null
+from litrank.operators.indexing import weigh_postings
 from litrank.operators.numbering import top_rows
+from litrank.sources.scratch import materialize
 
 TERMS_PER_FAMILY = 200
 
@@ -20,6 +22,14 @@ def known_families(dictionary: DataFrame) -> DataFrame:
     return dictionary.groupBy("symbol").agg(F.min(empty_to_null(bar_items("gene_family")[0])).alias("family"))
 
 
+def unit_vectors(postings: DataFrame) -> DataFrame:
+    """(symbol, term, weight): each gene's TF-IDF weights in a table of postings, scaled to length 1."""
+    weighted = weigh_postings(postings).where(F.col("weight") > 0)
+    norms = weighted.groupBy("symbol").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    scaled = weighted.join(materialize(norms), "symbol")
+    return scaled.select("symbol", "term", (F.col("weight") / F.col("norm")).alias("weight"))
+
+
 def fit_centroids(vectors: DataFrame, examples: DataFrame, n_terms: int = TERMS_PER_FAMILY) -> DataFrame:
     """The model for `unit_vectors` and (symbol, family): the strongest terms of each family's mean vector."""
     sums = vectors.join(examples, "symbol").groupBy("family", "term").agg(F.sum("weight").alias("weight"))

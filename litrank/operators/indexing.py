@@ -103,5 +103,5 @@ def weigh_postings(postings: DataFrame) -> DataFrame:
     idf = frequencies.join(sizes, "source").select(
         "source", "term", F.log(F.col("n_profiles") / F.col("df")).alias("idf")
     )
-    weighted = postings.join(materialize(idf), ["source", "term"])
+    weighted = postings.join(materialize(idf), ["term", "source"])
     return weighted.select(*POSTING_KEY, "tf", (F.col("tf") * F.col("idf")).alias("weight"))

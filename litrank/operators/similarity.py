@@ -15,7 +15,7 @@ from litrank.functions.vectors import LOW_HALF, dot_products, weighted_draws
 from litrank.operators.indexing import weigh_postings
 from litrank.operators.pairs import pairs_sharing
 from litrank.session import shuffle_partitions
-from litrank.sources.scratch import materialize
+from litrank.sources.scratch import LARGE_ROWS, materialize
 
 # Profiles with a cosine of 0.5 agree in about a quarter of their draws, and unrelated ones in under
 # a hundredth. Bands of two then propose 98% of the former pairs and 0.5% of the latter.
@@ -27,36 +27,42 @@ SEED = 20240101
 PROFILES_PER_BLOCK = 2048
 ENTRIES_PER_BLOCK = 1_000_000
 
+COSINE_DECIMALS = 6
 
-def unit_vectors(postings: DataFrame) -> DataFrame:
-    """(symbol, term, weight): each gene's TF-IDF weights in a table of postings, scaled to length 1.
 
-    Terms that every profile holds weigh nothing and are left out.
-    """
-    weighted = weigh_postings(postings).where(F.col("weight") > 0)
-    norms = weighted.groupBy("symbol").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    scaled = weighted.join(materialize(norms), "symbol")
-    return scaled.select("symbol", "term", (F.col("weight") / F.col("norm")).alias("weight"))
-
-
-def similar_pairs(vectors: DataFrame, min_cosine: float, bands: int = BANDS) -> DataFrame:
-    """(symbol_a, symbol_b, cosine) for nearly all pairs of `unit_vectors` that reach `min_cosine`.
+def similar_pairs(postings: DataFrame, min_cosine: float, bands: int = BANDS) -> DataFrame:
+    """(symbol_a, symbol_b, cosine) for nearly all pairs whose TF-IDF vectors reach `min_cosine`.
 
-    The cosines are exact. More `bands` miss fewer pairs, and are needed for a threshold below 0.5.
+    `postings` is a table of one source. The cosines are exact to `COSINE_DECIMALS`. More `bands` miss
+    fewer pairs, and are needed for a threshold below 0.5.
     """
-    n_profiles, n_entries = vectors.agg(F.approx_count_distinct("symbol"), F.count("*")).first()
+    n_profiles, n_entries = postings.agg(F.approx_count_distinct("symbol"), F.count("*")).first()
     n_blocks = max(1, math.ceil(n_profiles / PROFILES_PER_BLOCK))
     n_slices = max(1, math.ceil(n_entries / n_blocks / ENTRIES_PER_BLOCK))
+    slices = materialize(_sliced_vectors(postings, n_slices), LARGE_ROWS)
+
+    dots = _dot_products(materialize(_proposed_pairs(slices, bands)), slices, n_blocks, n_slices)
+    norms = slices.groupBy("symbol").agg(F.sqrt(F.sum("squares")))
+    for side in "ab":
+        dots = dots.join(norms.toDF(f"symbol_{side}", f"norm_{side}"), f"symbol_{side}")
+    cosine = F.least(F.round(F.col("dot") / F.col("norm_a") / F.col("norm_b"), COSINE_DECIMALS), F.lit(1.0))
+    return dots.select("symbol_a", "symbol_b", cosine.alias("cosine")).where(F.col("cosine") >= min_cosine)
+
 
-    entries = vectors.select("symbol", F.xxhash64("term").alias("feature"), F.col("weight").cast("float"))
-    slices = materialize(
+def _sliced_vectors(postings: DataFrame, n_slices: int) -> DataFrame:
+    """(symbol, slice, features, weights, squares), without the terms that weigh nothing."""
+    weight = F.col("weight")
+    entries = weigh_postings(postings).where(weight > 0).select("symbol", F.xxhash64("term").alias("feature"), weight)
+    return (
         entries.withColumn("slice", F.pmod("feature", F.lit(n_slices)).cast("int"))
         .repartition("symbol", "slice")
         .groupBy("symbol", "slice")
-        .agg(F.collect_list("feature").alias("features"), F.collect_list("weight").alias("weights"))
+        .agg(
+            F.collect_list("feature").alias("features"),
+            F.collect_list(weight.cast("float")).alias("weights"),
+            F.sum(weight * weight).alias("squares"),
+        )
     )
-    cosines = _cosines(materialize(_proposed_pairs(slices, bands)), slices, n_blocks, n_slices)
-    return cosines.where(F.col("cosine") >= min_cosine)
 
 
 def _proposed_pairs(slices: DataFrame, bands: int) -> DataFrame:
@@ -76,7 +82,7 @@ def _proposed_pairs(slices: DataFrame, bands: int) -> DataFrame:
     return pairs_sharing(materialize(buckets.select("symbol", "bucket")), "bucket").drop("n_shared")
 
 
-def _cosines(pairs: DataFrame, slices: DataFrame, n_blocks: int, n_slices: int) -> DataFrame:
+def _dot_products(pairs: DataFrame, slices: DataFrame, n_blocks: int, n_slices: int) -> DataFrame:
     """Group the pairs into tiles of two blocks, so a vector travels once per tile, not once per pair."""
 
     def block(symbol: str) -> Column:
@@ -89,4 +95,4 @@ def _cosines(pairs: DataFrame, slices: DataFrame, n_blocks: int, n_slices: int)
     at_hand = slices.join(materialize(needed), "symbol")
     dots = wanted.groupBy("tile", "slice").cogroup(at_hand.groupBy("tile", "slice"))
     parts = dots.applyInArrow(dot_products, "symbol_a string, symbol_b string, dot double")
-    return parts.groupBy("symbol_a", "symbol_b").agg(F.least(F.round(F.sum("dot"), 6), F.lit(1.0)).alias("cosine"))
+    return parts.groupBy("symbol_a", "symbol_b").agg(F.sum("dot").alias("dot"))

@@ -12,7 +12,7 @@ from litrank.model import MINED
 from litrank.operators.cleaning import curated_pairs, mined_pairs
 from litrank.operators.indexing import document_lengths, linked_words, sum_lengths, word_list
 from litrank.operators.joins import for_both_sources
-from litrank.operators.similarity import BANDS, similar_pairs, unit_vectors
+from litrank.operators.similarity import BANDS, similar_pairs
 from litrank.sources.inputs import InputFolder
 from litrank.sources.layouts import CURATED_LINKS, MINED_ANNOTATIONS
 from litrank.sources.scratch import materialize
@@ -114,7 +114,7 @@ def approx_similar_genes(
     The cosines of the TF-IDF vectors are exact; about one pair in a hundred may be missed.
     """
     postings = materialize(open_corpus(spark, input_dir, corpus_dir).postings([source]))
-    return similar_pairs(unit_vectors(postings), min_cosine, bands)
+    return similar_pairs(postings, min_cosine, bands)
 
 
 def _distinct_estimate(values: Column, bits: int = SKETCH_BITS) -> Column:

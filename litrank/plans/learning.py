@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from litrank.corpus import open_corpus
 from litrank.learning.classifier import is_held_out, learn_probabilities, load_classifier, with_probability
-from litrank.learning.families import fit_centroids, known_families, nearest_families
+from litrank.learning.families import fit_centroids, known_families, nearest_families, unit_vectors
 from litrank.learning.features import gene_features, link_features, relevance_features
 from litrank.learning.themes import cluster_profiles
 from litrank.learning.thesaurus import related_lemmas
@@ -20,7 +20,6 @@ from litrank.operators.indexing import weigh_postings
 from litrank.operators.joins import key_table
 from litrank.operators.judgements import best_grades, judged_requests
 from litrank.operators.numbering import top_rows
-from litrank.operators.similarity import unit_vectors
 from litrank.search import RequestBatch
 from litrank.sources.inputs import InputFolder
 from litrank.sources.layouts import GENE_DICTIONARY, MINED_ANNOTATIONS

@@ -56,11 +56,11 @@ def test_every_common_word_is_reported_and_no_rare_one(spark, folder):
     assert all(shares[term] >= 0.04 and abs(share - shares[term]) <= 0.01 for term, share in reported.items())
 
 
-@pytest.mark.parametrize("inputs, tiled", [("odd", False), ("sample", False), ("sample", True)])
-def test_nearly_all_similar_pairs_are_found_with_their_exact_cosines(spark, request, monkeypatch, inputs, tiled):
-    if tiled:
-        monkeypatch.setattr(similarity, "PROFILES_PER_BLOCK", 200)
-        monkeypatch.setattr(similarity, "ENTRIES_PER_BLOCK", 10_000)
+@pytest.mark.parametrize("inputs, block", [("sample", None), ("sample", (200, 10_000)), ("odd", (10, 3))])
+def test_nearly_all_similar_pairs_are_found_with_their_exact_cosines(spark, request, monkeypatch, inputs, block):
+    if block:
+        monkeypatch.setattr(similarity, "PROFILES_PER_BLOCK", block[0])
+        monkeypatch.setattr(similarity, "ENTRIES_PER_BLOCK", block[1])
     symbols, vectors = mined_vectors(request.getfixturevalue(f"{inputs}_dir"))
     cosines = np.triu(vectors @ vectors.T, 1)
     exact = {(symbols[a], symbols[b]): cosines[a, b] for a, b in np.argwhere(cosines >= 0.4999)}
