@@ -72,6 +72,9 @@ class Corpus(ABC):
     def lemma_index(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> LemmaIndex:
         """The part of the index that some keywords need."""
 
+    def prepare_index(self) -> None:
+        """Do now whatever `lemma_index` needs for many keywords, whichever they are. A stored index needs nothing."""
+
     def keywords(self, text: str | None) -> Keywords:
         """The keywords of one search, cut and widened by this corpus's rules."""
         return Keywords.of_text(text, self.lexicon, self.rules.stop_words)

@@ -74,6 +74,9 @@ class DerivedCorpus(Corpus):
     def lemma_index(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> LemmaIndex:
         return LemmaIndex.of_profiles(*self.links_and_words(sources, keywords.literal_terms), keywords)
 
+    def prepare_index(self) -> None:
+        self.links_and_words()
+
     def _cut_articles(self, columns: Sequence[str], only: Sequence[str] | None) -> DataFrame:
         versions = cut_into_words(self._versions(["text", *columns]), self.rules.stop_words, only)
         articles = latest_article_versions(materialize(versions))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -85,7 +86,7 @@ def _is_unambiguous(xml: str) -> bool:
 
 def _stands_alone(written: re.Match) -> bool:
     """Whether a piece of a record does without the namespace prefixes that are declared before it."""
-    return "xmlns" not in written.string[: written.start()] or _parse(written.group()) is not None
+    return "xmlns" not in written.string[: written.start()] or _parse_with_namespaces(written.group()) is not None
 
 
 def _outline(citation: Element) -> tuple[str | None, str | None, int]:
@@ -111,12 +112,33 @@ _FIELDS = {
 
 
 def _parse(xml: str | None) -> Element | None:
+    """The root of a well-formed record. Its namespace prefixes may have been declared by its file or DTD."""
+    root = _parse_with_namespaces(xml or "")
+    return _parse_without_namespaces(xml or "") if root is None else root
+
+
+def _parse_with_namespaces(xml: str) -> Element | None:
     try:
-        return ElementTree.fromstring(xml or "")
+        return ElementTree.fromstring(xml)
     except ElementTree.ParseError:
         return None
 
 
+def _parse_without_namespaces(xml: str) -> Element | None:
+    parser, tree = expat.ParserCreate(), ElementTree.TreeBuilder()
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
+    parser.ExternalEntityRefHandler = parser.SkippedEntityHandler = _refuse_entity
+    try:
+        parser.Parse(xml, True)
+    except expat.ExpatError:
+        return None
+    return tree.close()
+
+
+def _refuse_entity(*_) -> None:
+    raise expat.ExpatError("undefined entity")
+
+
 def record_fields(xml: Column | str, names: Sequence[str]) -> Column:
     """A struct of the named fields of a record, all null if the record isn't well-formed.
 

@@ -66,13 +66,16 @@ def _sliced_vectors(postings: DataFrame, n_slices: int) -> DataFrame:
 
 
 def _proposed_pairs(slices: DataFrame, bands: int) -> DataFrame:
-    """The pairs that agree in all draws of some band."""
+    """The pairs that agree in all draws of some band.
+
+    The explode is an outer one because for a plain one Spark would draw twice, once to test for emptiness.
+    """
     draws = weighted_draws("features", "weights", bands * DRAWS_PER_BAND, SEED)
     winners = (
         slices.repartition(shuffle_partitions(slices.sparkSession), "symbol", "slice")
         .select("symbol", draws.alias("draws"))
         .repartition("symbol")
-        .select("symbol", F.posexplode("draws").alias("draw", "outcome"))
+        .select("symbol", F.posexplode_outer("draws").alias("draw", "outcome"))
         .groupBy("symbol", "draw")
         .agg(F.min("outcome").bitwiseAND(LOW_HALF).alias("winner"))
     )

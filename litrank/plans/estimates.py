@@ -17,7 +17,7 @@ from litrank.sources.inputs import InputFolder
 from litrank.sources.layouts import CURATED_LINKS, MINED_ANNOTATIONS
 from litrank.sources.scratch import materialize
 
-# A HyperLogLog sketch with 2^14 registers has a standard error of 0.8%, and is exact while small.
+# A HyperLogLog sketch with 2^14 registers has a standard error of 0.8%, and next to none while small.
 SKETCH_BITS = 14
 
 # With 2^18 registers the standard error is 0.2%, a fifth of the margin that is allowed for it.

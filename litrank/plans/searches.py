@@ -14,7 +14,7 @@ from litrank.operators.indexing import cut_into_words, each_word
 from litrank.operators.joins import each_of, replace_by_key
 from litrank.operators.numbering import number_rows, top_rows
 from litrank.operators.profiles import link_genes, without_bulk_articles
-from litrank.operators.ranking import best_source_rows
+from litrank.operators.ranking import best_source_rows, rank_scored_genes
 from litrank.operators.scoring import LemmaIndex, freetext_search
 from litrank.search.single import numbered_genes, prioritize, ranked_results
 from litrank.session import concurrently
@@ -182,7 +182,7 @@ def ranking_shift_after_changes(
     )
 
     def ranking(index: LemmaIndex, moment: str) -> DataFrame:
-        genes = numbered_genes(corpus, words, index)
+        genes = rank_scored_genes(freetext_search(index, words), corpus.descriptions)
         return genes.select("symbol", F.col("gn").alias(f"gn_{moment}"), F.col("max_rank").alias(f"rank_{moment}"))
 
     return ranking(before, "before").join(ranking(after, "after"), "symbol", "full")

@@ -22,11 +22,16 @@ KEYWORD = ["search_id", "source", "lemma"]
 
 def leading_genes(batch: RequestBatch, limit: int) -> DataFrame:
     """(search_id, place, symbol, rank) of each search's best genes, by score and then by symbol."""
+    stats = batch.gene_stats(score_open=lambda: _contenders(batch, limit))
+    return _best(stats, limit).select("search_id", "place", "symbol", F.col("max_rank").alias("rank"))
+
+
+def _contenders(batch: RequestBatch, limit: int) -> DataFrame:
+    """The genes that reach their search's bar. Of their `gene_score_stats` only `max_rank` is complete."""
     matches = match_all_profiles(batch.rankable_postings, _weights_with_bounds(batch, limit))
     best_case = scaled_score(match_share(batch.bm25) + F.col("rest_at_most"), F.col("ceiling"))
     summed = batch.sum_matches(matches.where(best_case >= F.col("bar")), "bar")
-    stats = summed.where(F.col("max_rank") >= F.col("bar")).drop("bar").unionByName(batch.listed_gene_stats())
-    return _best(stats, limit).select("search_id", "place", "symbol", F.col("max_rank").alias("rank"))
+    return summed.where(F.col("max_rank") >= F.col("bar")).drop("bar")
 
 
 def _weights_with_bounds(batch: RequestBatch, limit: int) -> DataFrame:

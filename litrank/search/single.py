@@ -10,7 +10,7 @@ from litrank.corpus import Corpus
 from litrank.functions.bm25 import Bm25
 from litrank.operators.keywords import Keywords
 from litrank.operators.ranking import filter_by_gene_list, order_results, rank_scored_genes, result_rows, select_sources
-from litrank.operators.scoring import LemmaIndex, freetext_search
+from litrank.operators.scoring import freetext_search
 from litrank.session import concurrently
 
 
@@ -35,18 +35,22 @@ def prioritize(
     Raises:
         ValueError: if `keywords` is null or blank.
     """
-    words = corpus.keywords(keywords)
-    index, descriptions = concurrently(
-        corpus.spark, lambda: corpus.lemma_index(words, select_sources(source_type)), lambda: corpus.descriptions
-    )
-    scores = filter_by_gene_list(freetext_search(index, words, bm25), genes)
-    return ranked_results(scores, descriptions)
+    positions = numbered_genes(corpus, corpus.keywords(keywords), genes, source_type, bm25)
+    return order_results(result_rows(positions, corpus.descriptions))
 
 
-def numbered_genes(corpus: Corpus, keywords: Keywords, index: LemmaIndex | None = None) -> DataFrame:
-    """The `gene_score_stats` and `gn` of a search of all genes in both sources."""
-    scores = freetext_search(index or corpus.lemma_index(keywords), keywords)
-    return rank_scored_genes(scores, corpus.descriptions)
+def numbered_genes(
+    corpus: Corpus,
+    keywords: Keywords,
+    genes: str | Sequence[str] | None = None,
+    source_type: str | None = None,
+    bm25: Bm25 = Bm25(),
+) -> DataFrame:
+    """The `gene_score_stats` and `gn` behind `prioritize`, with one row per gene."""
+    index, descriptions = concurrently(
+        corpus.spark, lambda: corpus.lemma_index(keywords, select_sources(source_type)), lambda: corpus.descriptions
+    )
+    return rank_scored_genes(filter_by_gene_list(freetext_search(index, keywords, bm25), genes), descriptions)
 
 
 def ranked_results(scores: DataFrame, descriptions: DataFrame, by: Sequence[str] = ()) -> DataFrame:

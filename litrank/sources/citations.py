@@ -15,9 +15,12 @@ _ARTICLE_END = f"</{ARTICLE}>"
 _FRAME = rf"<!--.*?(?:-->|\z)|<[?!][^>]*>|</?{ARTICLE}Set\b[^>]*>"
 
 # A record ends at its closing tag. One that was cut off ends where the next record starts, so that
-# it doesn't take a sound neighbour with it.
+# it doesn't take a sound neighbour with it. Tags that are only quoted count as neither.
+_OWN_END = r"</\2\s*>"
 _NEXT_RECORD = rf"<(?:{ARTICLE}|{BOOK}|{DELETION})[\s/>]"
-_RECORD = rf"(<([^\s<>/!?]++)(?:[^<>]*/>|.*?(?:(?=<)(?:</\2\s*>|(?={_NEXT_RECORD}))|\z)))"
+_QUOTED = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+_CONTENT = rf"(?:[^<]++|{_QUOTED}|(?!{_OWN_END}|{_NEXT_RECORD})<)*+"
+_RECORD = rf"(<([^\s<>/!?]++)(?:[^<>]*/>|{_CONTENT}(?:{_OWN_END})?))"
 
 
 def scan_citation_xml(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,15 +59,14 @@ class InputFolder:
         return Delivery.of_lines(feed, split_feed_lines(self.table("feed_lines").where(F.col("feed") == feed.name)))
 
     def citation_records(self) -> DataFrame:
-        """The citation records, spread over all cores if the files alone would leave some idle."""
+        """The citation records, spread over all cores if the files alone might leave some idle."""
         if self.has_table("citation_records"):
             records = self.table("citation_records")
         elif self._folder.last_name(CITATION_FILES):
             records = scan_citation_xml(self.spark, self.path)
         else:
             raise FileNotFoundError(f"{self.path} holds no citation table or *.xml file")
-        cores = self.spark.sparkContext.defaultParallelism
-        return records.repartition(cores, "record_id") if records.rdd.getNumPartitions() < cores else records
+        return _spread_over_cores(records)
 
     def word_forms(self) -> DataFrame:
         """The lexicon of irregular forms and synonyms, which is optional."""
@@ -82,3 +81,10 @@ class InputFolder:
         if not names:
             raise FileNotFoundError(f"{self.path} holds no table or file of the feed {feed.name!r}")
         return scan_feed(self.spark, [f"{self.path}/{name}" for name in sorted(names)], feed)
+
+
+def _spread_over_cores(records: DataFrame) -> DataFrame:
+    """Shuffle an input of a few small files, each of which may be one task. Large inputs stay as they are."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    is_small = records.rdd.getNumPartitions() <= cores and len(records.inputFiles()) < cores
+    return records.repartition(cores, "record_id") if is_small else records

@@ -71,6 +71,12 @@ def test_an_abstract_that_stands_alone_is_stored_as_it_was_written(spark):
     assert checked(spark, [citation(1, formula, abstract=abstract)], "abstract_xml").first().abstract_xml == abstract
 
 
+def test_a_prefix_that_only_the_file_declares_costs_no_article(spark):
+    articles = checked(spark, [citation(1, "T", "<mml:mi>x</mml:mi> &amp; y")], "title", "abstract_xml", "text")
+    assert articles.select("reason", "text").collect() == [(None, "T x & y ")]
+    assert flatten_abstracts(articles.drop("text")).first().text == "T x & y "
+
+
 def test_all_versions_are_loaded_under_ids_of_their_own(spark, odd_dir):
     articles = load_citations(spark, odd_dir)
     expected = stated(odd_dir, "article_versions").select("record_id, pmid, version, title, abstract_xml").fetchall()
@@ -83,7 +89,9 @@ def test_a_folder_gives_each_record_of_its_xml_files_however_they_are_split(spar
     deletion = "<DeleteCitation>\n<PMID>1</PMID>\n</DeleteCitation>"
     large = [book, *(citation(pmid, "naïve " * pmid) for pmid in range(60)), "<PubmedArticle/>", citation(7), deletion]
     spaced = citation(101).replace("Article>", "Article >")
-    packed = [citation(100), citation(100), "<Unknown a='1'>text</Unknown>", spaced]
+    quoting = citation(102, "<![CDATA[<PubmedArticle>]]><!-- <DeleteCitation> -->")
+    many_tags = citation(103, "Long", "<i>x</i> " * 50_000)
+    packed = [citation(100), citation(100), "<Unknown a='1'>text</Unknown>", spaced, quoting, many_tags]
     (tmp_path / "large.xml").write_text(citation_file(*large), "utf-8")
     (tmp_path / "packed.xml.gz").write_bytes(gzip.compress(citation_file(*packed).encode()))
     (tmp_path / "empty.xml").write_text(citation_file(f"<!-- {citation(200)} -->"))
@@ -98,6 +106,7 @@ def test_a_folder_gives_each_record_of_its_xml_files_however_they_are_split(spar
 
 
 def test_a_cut_off_record_does_not_take_its_neighbour_with_it(spark, tmp_path):
+    # The damage is made up for the test.
     (tmp_path / "cut.xml").write_text(citation_file(citation(1, "Cut")[:-40], citation(2, "Sound")))
     records = check_citations(scan_citation_xml(spark, str(tmp_path)))
     assert rows_of(records.select("reason", "pmid")) == [("malformed", None), (None, 2)]

@@ -1,4 +1,4 @@
-"""Tab-separated feed files."""
+"""Tab-separated feed files. All lines, the damaged ones too, are made up for the tests."""
 
 import gzip
 
