@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from litrank.model import PROFILE_KEY, SOURCES, TextRules
+from litrank.operators.joins import spread_join
 from litrank.operators.keywords import Keywords
 from litrank.operators.profiles import link_genes
 from litrank.operators.scoring import LemmaIndex
@@ -89,7 +90,8 @@ class Corpus(ABC):
     def gene_articles(self) -> DataFrame:
         """(source, symbol, gene_id, pmid, record_id): every link paired with its current records."""
         gene_links, articles = concurrently(self.spark, self.gene_links, self.articles)
-        return gene_links.join(articles, "pmid").select(*PROFILE_KEY, "gene_id", "pmid", "record_id")
+        pairs = spread_join(articles.select("pmid", "record_id"), gene_links, ["pmid"], spread_by=["record_id"])
+        return pairs.select(*PROFILE_KEY, "gene_id", "pmid", "record_id")
 
     def cited_links(self) -> DataFrame:
         """The `gene_links` whose article exists, each once however many records are tied."""

@@ -23,14 +23,15 @@ def spread_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], sprea
 
     Spark sizes tasks by their input, which says little when each row meets thousands of partners.
     If `partners` is measured to be small it is broadcast to `rows`, which are partitioned by
-    `spread_by`. Otherwise both sides are salted. Both are read more than once, so pass tables.
+    `spread_by`. Otherwise the hot keys are salted. Both sides are read more than once, so pass tables.
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
     if fits_broadcast(partners):
         spread = rows.repartition(n_tasks, *spread_by).sortWithinPartitions(*spread_by)
         return spread.join(F.broadcast(partners), list(keys))
 
-    grid = materialize(_stripes(rows, keys, "_row").join(_stripes(partners, keys, "_column"), list(keys)))
+    stripes = _stripes(rows, keys, "_row").join(_stripes(partners, keys, "_column"), list(keys))
+    grid = materialize(stripes.where(F.col("_row") * F.col("_column") > 1))
     cell = [*keys, "_row", "_column"]
     left = _salted(rows, grid, keys, own="_row", other="_column").repartition(n_tasks, *cell)
     right = _salted(partners, grid, keys, own="_column", other="_row").repartition(n_tasks, *cell)
@@ -76,7 +77,8 @@ def _stripes(side: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 def _salted(side: DataFrame, grid: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
     """Put each row in one stripe of its own side, and copy it to every stripe of the other."""
-    return side.join(grid, list(keys)).select(
+    striped = side.join(grid, list(keys), "left").fillna(1, [own, other])
+    return striped.select(
         *side.columns,
         F.pmod(F.xxhash64(*side.columns), F.col(own)).alias(own),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other),
