@@ -66,7 +66,11 @@ class InputFolder:
             records = scan_citation_xml(self.spark, self.path)
         else:
             raise FileNotFoundError(f"{self.path} holds no citation table or *.xml file")
-        return _spread_over_cores(records)
+        return self._spread_if_small(records, records)
+
+    def citation_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The `stream` of citation records, spread over all cores unless it starts with a large backlog."""
+        return self._spread_if_small(self.stream("citation_records", files_per_batch), self.table("citation_records"))
 
     def word_forms(self) -> DataFrame:
         """The lexicon of irregular forms and synonyms, which is optional."""
@@ -82,9 +86,8 @@ class InputFolder:
             raise FileNotFoundError(f"{self.path} holds no table or file of the feed {feed.name!r}")
         return scan_feed(self.spark, [f"{self.path}/{name}" for name in sorted(names)], feed)
 
-
-def _spread_over_cores(records: DataFrame) -> DataFrame:
-    """Shuffle an input of a few small files, each of which may be one task. Large inputs stay as they are."""
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    is_small = records.rdd.getNumPartitions() <= cores and len(records.inputFiles()) < cores
-    return records.repartition(cores, "record_id") if is_small else records
+    def _spread_if_small(self, records: DataFrame, at_hand: DataFrame) -> DataFrame:
+        """Shuffle `records` if those `at_hand` are a few small files, each of which may be one task."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = at_hand.rdd.getNumPartitions() <= cores and len(at_hand.inputFiles()) < cores
+        return records.repartition(cores, "record_id") if is_small else records
