@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from litrank.session import concurrently
+from litrank.session import concurrently, session_setting
 from litrank.sources.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Write options for rows of a megabyte or more, of which Spark reads up to a whole row group at once.
 LARGE_ROWS = {
@@ -80,6 +81,19 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Run a computation of many steps and keep only its result, as a table.
+
+    Each step's shuffle files go once its table is written, and those tables go at the end. So the
+    disk holds the largest shuffle at most, not the sum of them.
+    """
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark), session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _application_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(Location(spark, parent), "litrank")
