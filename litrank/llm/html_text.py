@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from litrank.llm.batches import map_texts
 from litrank.llm.html_blocks import HEADINGS, TEXT_TAGS, TagPath, read_page
 
-# How much more a path counts inside `article` or `main`, and again where it shares a region with the headline.
+# How much more a path counts inside `article` or `main`, and again in or just below the region of a headline.
 LANDMARK_WEIGHT = 3.0
 
 # What is left of a region's score with each step down to a path inside it.
@@ -94,7 +94,8 @@ class _PathTree:
         self._headed = {self.region[path] for path in self.paths if path.tag == "h1"}
 
     def weight(self, path: TagPath) -> float:
-        is_headed = self.region[path] in self._headed or self._article[path] in self._with_landmark
+        region = self.region[path]
+        is_headed = not self._headed.isdisjoint((region, region.parent)) or self._article[path] in self._with_landmark
         return LANDMARK_WEIGHT ** ((path in self._marked) + is_headed)
 
     def smooth(self, scores: dict[TagPath, float]) -> dict[TagPath, float]:
