@@ -1,37 +1,144 @@
-"""Folders of large citation XML files."""
+"""Folders of large citation XML files.
+
+The bytes of a file are cut at every end tag of an article, so a large file is split over tasks. Where
+such a tag was only quoted, in a comment, CDATA or a processing instruction, the chunks are joined again.
+The pieces are then decoded and searched for records. A UTF-16 file holds no such bytes, and is one piece.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litrank.functions.citation_xml import ARTICLE, BOOK, DELETION
+from litrank.functions.xml_bytes import ROOT, decode_piece, file_encoding
+from litrank.operators.numbering import number_as_laid_out
+from litrank.sources.files import Location
+from litrank.sources.scratch import materialize, materialize_all
 
+PLAIN_FILES = "*.xml"
 CITATION_FILES = "*.{xml,xml.gz}"
 
 _ARTICLE_END = f"</{ARTICLE}>"
 
-# Markup between records: comments, declarations and the tags of the enclosing set.
-_FRAME = rf"<!--.*?(?:-->|\z)|<[?!][^>]*>|</?{ARTICLE}Set\b[^>]*>"
+# The markup that starts a quotation, the quotations themselves, and the one that a text leaves open.
+_OPENERS = ("<!--", "<![CDATA[", "<?")
+_OPENER = r"<!--|<!\[CDATA\[|<\?"
+_QUOTED = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+_LEFT_OPEN = rf"(?s)\A(?:[^<]++|{_QUOTED}|(?!{_OPENER})<)*+({_OPENER})?"
+_QUOTE_MARK = rf"{_OPENER}|-->|\]\]>|\?>"
+
+# Markup between records: quotations, declarations and the tags of the enclosing set.
+_FRAME = rf"{_QUOTED}|(?:{_OPENER}).*|<![^<>]*>?|</?{ROOT}\b[^>]*>"
 
 # A record ends at its closing tag. One that was cut off ends where the next record starts, so that
 # it doesn't take a sound neighbour with it. Tags that are only quoted count as neither.
 _OWN_END = r"</\2\s*>"
 _NEXT_RECORD = rf"<(?:{ARTICLE}|{BOOK}|{DELETION})[\s/>]"
-_QUOTED = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 _CONTENT = rf"(?:[^<]++|{_QUOTED}|(?!{_OWN_END}|{_NEXT_RECORD})<)*+"
 _RECORD = rf"(<([^\s<>/!?]++)(?:[^<>]*/>|{_CONTENT}(?:{_OWN_END})?))"
 
 
 def scan_citation_xml(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record in the `*.xml` and `*.xml.gz` files of a folder: (record_id, file_name, xml).
+    """One row per record in the `*.xml` files of a folder: (record_id, file_name, xml).
+
+    A `*.xml.gz` file stands in for an `*.xml` file that isn't there. A damaged file gives all its records,
+    of which only the damaged ones are ill-formed. `record_id` is a hash of the file's name, the record and
+    its place, so repeats have ids of their own and reading a file again gives the same ids.
+    """
+    names = _file_names(spark, folder, gzipped=True)
+    return _records(_decoded_pieces(_read_chunks(spark, folder, names))).drop("place")
+
+
+def scan_sound_files(spark: SparkSession, folder: str, gzipped: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The records of those `*.xml` files that are sound as a whole, and (file_name, reason) of the others.
 
-    The files are read as text that breaks at the end of every article, so a large file is split
-    over tasks and never held whole. `record_id` is a hash of the file's name and the record: reading
-    a file again gives the same ids, and exact repeats within one file are separate rows with one id.
+    The records are as in `scan_citation_xml`, with a `place` that orders them within their file. Only with
+    `gzipped` do `*.xml.gz` files count as they do there.
     """
+    names = _file_names(spark, folder, gzipped)
+    pieces = materialize(_decoded_pieces(_read_chunks(spark, folder, names)))
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    read = pieces.groupBy("file_name").agg(F.min("fault").alias("fault"), F.lit(True).alias("has_bytes"))
+    reason = F.when(F.col("has_bytes"), F.col("fault")).otherwise("empty_file").alias("reason")
+    unreadable = materialize(listed.join(read, "file_name", "left").select("file_name", reason).dropna())
+    return _records(pieces.join(unreadable, "file_name", "left_anti")), unreadable
+
+
+def with_unreadable_files(rejected: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """Rejected (record_id, file_name, reason, xml), and one such row without XML for each unreadable file."""
+    files = unreadable.withColumn("record_id", F.xxhash64("file_name", "reason"))
+    return rejected.unionByName(files, allowMissingColumns=True)
+
+
+def _file_names(spark: SparkSession, folder: str, gzipped: bool) -> list[str]:
+    names = set(Location(spark, folder).names(CITATION_FILES if gzipped else PLAIN_FILES))
+    return sorted(names - {f"{name}.gz" for name in names})
+
+
+def _read_chunks(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
+    """(file_name, file_block_start, value), whose values hold the bytes as they are, whatever their encoding."""
     chunks = spark.read.text(folder, lineSep=_ARTICLE_END, pathGlobFilter=CITATION_FILES)
-    markup = F.concat(F.make_valid_utf8("value"), F.lit(_ARTICLE_END))
+    located = chunks.select("_metadata.file_name", "_metadata.file_block_start", F.col("value").cast("binary"))
+    return located.where(F.col("file_name").isin(names))
+
+
+def _decoded_pieces(chunks: DataFrame) -> DataFrame:
+    """(file_name, piece, markup, fault). A piece is numbered like its first chunk."""
+    numbered = number_as_laid_out(chunks, ["file_name"], "file_block_start", "number")
+    encoding = F.max(F.when(F.col("number") == 1, file_encoding(F.col("value")))).alias("encoding")
+    files, rejoined = materialize_all(
+        numbered.groupBy("file_name").agg(F.max("number").alias("n_chunks"), encoding), _quoted_cuts(numbered)
+    )
+
+    is_last = F.col("number") == F.col("n_chunks")
+    content = F.when(is_last, F.col("value")).otherwise(F.concat("value", F.lit(_ARTICLE_END.encode())))
+    placed = numbered.join(files, "file_name").join(rejoined, ["file_name", "number"], "left")
+    parts = placed.select(
+        "file_name", "encoding", "piece", "number", content.alias("content"), is_last.alias("is_last")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("number", "content")))["content"]
+    joined = parts.dropna(subset="piece").groupBy("file_name", "encoding", "piece").agg(
+        F.aggregate(in_order, F.lit(b""), lambda head, tail: F.concat(head, tail)).alias("content"),
+        F.max("is_last").alias("is_last"),
+    )
+    whole = parts.where(F.col("piece").isNull()).drop("piece").withColumnRenamed("number", "piece")
+    decoded = decode_piece(F.col("content"), F.col("encoding"), F.col("piece") == 1, F.col("is_last"))
+    return whole.unionByName(joined).select("file_name", "piece", F.inline(F.array(decoded)))
+
+
+def _quoted_cuts(numbered: DataFrame) -> DataFrame:
+    """(file_name, number, piece) for the chunks that a quotation runs into or out of.
+
+    Each chunk says, for whichever quotation it may begin in, which one it ends in. Only these few words,
+    and only of chunks that open or close anything, are then followed through their file.
+    """
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    states = F.lit(["", *_OPENERS])
+    ends_in = F.transform(states, lambda state: F.regexp_extract(F.concat(state, text), _LEFT_OPEN, 1))
+    marked = numbered.where(text.rlike(_QUOTE_MARK)).select("file_name", "number", ends_in.alias("ends_in"))
+    files = marked.groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("number", "ends_in"))).alias("steps"))
+
+    def walk(state: Column, piece: Column, pieces: Column) -> Column:
+        return F.struct(state.alias("state"), piece.alias("piece"), pieces.alias("pieces"))
+
+    def follow(at: Column, step: Column) -> Column:
+        state = F.map_from_arrays(states, step["ends_in"])[at["state"]]
+        piece = F.when(at["state"] == "", step["number"]).otherwise(at["piece"])
+        closed = F.array_append(at["pieces"], F.array(piece, step["number"]))
+        return walk(state, piece, F.when((at["state"] != "") & (state == ""), closed).otherwise(at["pieces"]))
+
+    start = walk(F.lit(""), F.lit(0).cast("long"), F.array().cast("array<array<long>>"))
+    spans = files.select("file_name", F.explode(F.aggregate("steps", start, follow)["pieces"]).alias("span"))
+    first, last = F.col("span")[0], F.col("span")[1]
+    return spans.select("file_name", F.explode(F.sequence(first, last)).alias("number"), first.alias("piece"))
+
+
+def _records(pieces: DataFrame) -> DataFrame:
+    # The end tag is added for a file that ends with it, where the reader drops it. Elsewhere it is ignored.
+    markup = F.concat("markup", F.lit(_ARTICLE_END))
     records = F.array_remove(F.regexp_extract_all(markup, F.lit(f"(?s){_FRAME}|{_RECORD}"), 1), "")
-    rows = chunks.select("_metadata.file_name", F.explode(records).alias("xml"))
-    return rows.select(F.xxhash64("file_name", "xml").alias("record_id"), "file_name", "xml")
+    rows = pieces.select("file_name", "piece", F.posexplode(records).alias("index", "xml"))
+    place = F.struct("piece", "index").alias("place")
+    return rows.select(F.xxhash64("file_name", "piece", "index", "xml").alias("record_id"), "file_name", "xml", place)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,12 +15,15 @@ from litrank.sources.feeds import Delivery, scan_feed, split_feed_lines
 from litrank.sources.files import Location
 from litrank.sources.layouts import TABLE_SCHEMAS, Feed
 
+# A part number or date, a text format and a compression, each optional. Backups and checksums don't match.
+FEED_FILE_ENDING = r"([-_][0-9]+)*(\.txt|\.tsv)?(\.gz|\.bz2)?"
+
 
 class InputFolder:
     """A folder of input tables, each named `<table>.parquet`.
 
     The four feeds may instead be tab-separated files, and the citations `*.xml` files, as they are
-    downloaded. A feed's files are those whose names start with its table name or published name.
+    downloaded. A feed's files are named by its table name or published name and a `FEED_FILE_ENDING`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,6 +35,9 @@ class InputFolder:
     def has_table(self, name: str) -> bool:
         return (self._folder / f"{name}.parquet").exists()
 
+    def has_feed(self, feed: Feed) -> bool:
+        return self.has_table(feed.name) or bool(self._feed_files(feed))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
@@ -59,14 +66,13 @@ class InputFolder:
         return Delivery.of_lines(feed, split_feed_lines(self.table("feed_lines").where(F.col("feed") == feed.name)))
 
     def citation_records(self) -> DataFrame:
-        """The citation records, spread over all cores if the files alone might leave some idle."""
+        """The citation records. A small table is spread over all cores, which its files alone might leave idle."""
         if self.has_table("citation_records"):
             records = self.table("citation_records")
-        elif self._folder.last_name(CITATION_FILES):
-            records = scan_citation_xml(self.spark, self.path)
-        else:
+            return self._spread_if_small(records, records)
+        if not self._folder.last_name(CITATION_FILES):
             raise FileNotFoundError(f"{self.path} holds no citation table or *.xml file")
-        return self._spread_if_small(records, records)
+        return scan_citation_xml(self.spark, self.path)
 
     def citation_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The `stream` of citation records, spread over all cores unless it starts with a large backlog."""
@@ -81,10 +87,16 @@ class InputFolder:
     def _read_delivery(self, feed: Feed) -> Delivery:
         if self.has_table(feed.name):
             return Delivery.of_table(feed, self.table(feed.name))
-        names = {*self._folder.names(f"{feed.name}*"), *self._folder.names(f"{feed.published_as}*")}
+        names = self._feed_files(feed)
         if not names:
             raise FileNotFoundError(f"{self.path} holds no table or file of the feed {feed.name!r}")
-        return scan_feed(self.spark, [f"{self.path}/{name}" for name in sorted(names)], feed)
+        return scan_feed(self.spark, [f"{self.path}/{name}" for name in names], feed)
+
+    def _feed_files(self, feed: Feed) -> list[str]:
+        """The names of a feed's files. A compressed one is left out if it also lies there unpacked."""
+        pattern = re.compile(f"({feed.name}|{feed.published_as}){FEED_FILE_ENDING}")
+        names = set(filter(pattern.fullmatch, self._folder.names(f"{{{feed.name},{feed.published_as}}}*")))
+        return sorted(names - {name + packed for name in names for packed in (".gz", ".bz2")})
 
     def _spread_if_small(self, records: DataFrame, at_hand: DataFrame) -> DataFrame:
         """Shuffle `records` if those `at_hand` are a few small files, each of which may be one task."""

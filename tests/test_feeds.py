@@ -22,7 +22,8 @@ def read(spark, folder, feed):
 def test_fields_are_taken_as_they_are_written(spark, tmp_path):
     (tmp_path / "curated_links_1.tsv").write_bytes(f'{HEADER}"open\t \\ \t#é\r\n\t\t\n\na\rb\tNULL\t\n'.encode())
     (tmp_path / "gene2pubmed.gz").write_bytes(gzip.compress(f"{HEADER}{HEADER}1\t2\t3".encode()))
-    (tmp_path / "notes.txt").write_text("x\ty\tz\nx\ty\tz\n")
+    for stray in ("notes.txt", "gene2pubmed.bak", "gene2pubmed.gz.md5", "gene2pubmed_old", "curated_links_1.tsv.gz"):
+        (tmp_path / stray).write_text("x\ty\tz\nx\ty\tz\n")
 
     assert read(spark, tmp_path, CURATED_LINKS) == in_order(
         [('"open', " \\ ", "#é"), (None, None, None), ("a\rb", "NULL", None), tuple(HEADER.split()), ("1", "2", "3")]
