@@ -5,5 +5,6 @@ from litrank.functions.bm25 import Bm25
 from litrank.operators.ranking import results_to_json
 from litrank.plans.loading import build_corpus
 from litrank.search import prioritize, prioritize_batch
+from litrank.sources.scratch import scratch_scope
 
-__all__ = ["Bm25", "build_corpus", "open_corpus", "prioritize", "prioritize_batch", "results_to_json"]
+__all__ = ["Bm25", "build_corpus", "open_corpus", "prioritize", "prioritize_batch", "results_to_json", "scratch_scope"]

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litrank.corpus.base import Corpus
 from litrank.corpus.derived import LINK_FEEDS, DerivedCorpus
-from litrank.corpus.stored import RULES_PROPERTY, SUPERSEDED_PROPERTY, StoredCorpus
+from litrank.corpus.stored import RULES_PROPERTY, SUPERSEDED_PROPERTY, StoredCorpus, detached
 from litrank.model import CURATED, MINED, TextRules
 from litrank.operators.articles import ARTICLE_KEY, assign_article_key, check_citations, latest_article_versions
 from litrank.operators.cleaning import clean_gene_dictionary, clean_gene_info, feed_faults
-from litrank.operators.indexing import build_postings, complete_lengths, cut_into_words, source_statistics
+from litrank.operators.indexing import build_postings, complete_lengths, cut_into_words, each_word, source_statistics
 from litrank.operators.profiles import build_profiles
 from litrank.operators.ranking import describe_genes
 from litrank.session import concurrently
+from litrank.sources.citations import scan_sound_files, with_unreadable_files
 from litrank.sources.feeds import Delivery
 from litrank.sources.inputs import InputFolder
 from litrank.sources.layouts import GENE_DICTIONARY, GENE_INFO
@@ -47,6 +49,7 @@ def store_whole_corpus(
     steps = [
         lambda: store_index(store, genes, gene_links, articles, rules),
         lambda: store_articles(store, articles, has_superseded=False),
+        lambda: store_article_index(store, articles),
         lambda: store_descriptions(store),
         lambda: store.replace("citation_quarantine", rejected),
     ]
@@ -106,6 +109,18 @@ def sort_citations(records: DataFrame, rules: TextRules) -> tuple[DataFrame, Dat
     return split_citations(materialize(parse_citations(records, rules)))
 
 
+def sort_citation_files(
+    spark: SparkSession, folder: str, rules: TextRules, gzipped: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """`sort_citations` for the sound `*.xml` files of a folder, with each article's `text`.
+
+    Each unreadable file is rejected as one record without XML.
+    """
+    records, unreadable = scan_sound_files(spark, folder, gzipped)
+    articles, rejected = split_citations(materialize(parse_citations(records, rules, also=["text"])))
+    return articles, with_unreadable_files(rejected, unreadable)
+
+
 def store_articles(store: TableStore, articles: DataFrame, has_superseded: bool) -> DataFrame:
     """Replace the table `articles` by rows of `sort_citations`."""
     store.properties[SUPERSEDED_PROPERTY] = has_superseded
@@ -113,16 +128,21 @@ def store_articles(store: TableStore, articles: DataFrame, has_superseded: bool)
 
 
 def store_profiles(store: TableStore, genes: DataFrame, gene_links: DataFrame, articles: DataFrame) -> DataFrame:
-    """Replace the table `profiles`, and drop the changes that were merged into the old one."""
-    store.forget("changed_profiles")
+    """Replace the table `profiles`. Changes to the old one are dropped, unless they are in force in the index."""
+    store.forget("revised_pieces", "revised_profiles")
+    if not store.has("indexed_changes"):
+        store.forget("changed_profiles")
     return store.replace("profiles", build_profiles(genes, gene_links, articles), options=LARGE_ROWS)
 
 
 def store_index(
     store: TableStore, genes: DataFrame, gene_links: DataFrame, articles: DataFrame, rules: TextRules
 ) -> DataFrame:
-    """Replace `postings`, `profile_lengths` and `corpus_stats` from articles of `cut_into_words`."""
-    store.forget("posting_deltas", "changed_postings", "indexed_changes")
+    """Replace `postings`, `profile_lengths` and `corpus_stats` from articles of `cut_into_words`.
+
+    All profile changes are dropped, from the texts as well.
+    """
+    store.forget("posting_deltas", "changed_postings", "indexed_changes", "changed_profiles")
     store.properties[RULES_PROPERTY] = asdict(rules)
     stored_postings, _ = concurrently(
         store.spark,
@@ -132,16 +152,31 @@ def store_index(
     return stored_postings
 
 
+def article_index(articles: DataFrame) -> dict[str, DataFrame]:
+    """The tables that spare later jobs the XML: each record's words, and every occurrence sorted by term."""
+    return {
+        "article_words": articles.select(*ARTICLE_KEY, "year", "words", "dl"),
+        "article_terms": each_word(articles, ARTICLE_KEY).drop("tf").sortWithinPartitions("term"),
+    }
+
+
+def store_article_index(store: TableStore, articles: DataFrame) -> None:
+    """Replace the `article_index` of the store's articles, given as rows of `cut_into_words`."""
+    concurrently(store.spark, *(partial(store.replace, name, rows) for name, rows in article_index(articles).items()))
+
+
 def derive_profiles(store: TableStore, input_dir: str | None) -> DataFrame:
     """`store_profiles` straight from an input folder, or without one from the store's own tables."""
-    corpus = _origin(store, input_dir)
+    corpus = _origin(store, "profiles", input_dir)
     gene_links, articles = concurrently(store.spark, corpus.gene_links, lambda: corpus.articles("text"))
     return store_profiles(store, corpus.genes, gene_links, articles)
 
 
 def derive_index(store: TableStore, input_dir: str | None) -> DataFrame:
     """`store_index` straight from an input folder, or without one from the store's own tables."""
-    corpus = _origin(store, input_dir)
+    corpus = _origin(store, "postings", input_dir)
+    if not input_dir and not store.has("article_words"):
+        store_article_index(store, corpus.article_words("year"))
     return store_index(store, corpus.genes, *corpus.links_and_words(), corpus.rules)
 
 
@@ -155,7 +190,9 @@ def sorted_for_lookup(postings: DataFrame) -> DataFrame:
     return postings.sortWithinPartitions("term", "source")
 
 
-def _origin(store: TableStore, input_dir: str | None) -> Corpus:
+def _origin(store: TableStore, table: str, input_dir: str | None) -> Corpus:
+    """The corpus that a table is to be built from. The store notes if that isn't its own."""
+    store.properties[detached(table)] = bool(input_dir)
     stored = StoredCorpus(store)
     return DerivedCorpus(InputFolder(store.spark, input_dir), stored.rules) if input_dir else stored
 

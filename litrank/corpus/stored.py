@@ -3,8 +3,10 @@
 Updates don't rewrite the articles or the postings. They add small tables beside them, and the methods
 here put the two together:
 
-- `articles` may hold superseded versions after an update;
-- `posting_deltas` holds the signed changes that new citations made to `postings`;
+- `articles` and `article_words` may hold superseded versions after an update;
+- `posting_deltas` holds the signed changes that new citations and links made to `postings`;
+- `revised_pieces` holds the profile pieces that they made anew. `revised_profiles` says how many
+  leading pieces each revision kept, and hides the older pieces after them;
 - `changed_postings` holds the terms of replaced profiles. `indexed_changes` says which change of a
   profile is in force, and hides that profile's rows in `postings`;
 - `changed_profiles` holds the replacements and deletions that apply to `profiles`.
@@ -12,7 +14,7 @@ here put the two together:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from litrank.model import POSTING_KEY, PROFILE_KEY, SOURCES, TextRules
 from litrank.operators.articles import ARTICLE_KEY, flatten_abstracts, latest_article_versions
 from litrank.operators.changes import apply_deltas, newest_changes
 from litrank.operators.indexing import cut_into_words
-from litrank.operators.joins import for_both_sources, key_table, replace_by_key, union_all
+from litrank.operators.joins import for_both_sources, key_table, only_with_keys, replace_by_key, union_all
 from litrank.operators.keywords import Keywords
 from litrank.operators.scoring import LemmaIndex
 from litrank.session import empty_table
@@ -32,6 +34,21 @@ from litrank.sources.store import TableStore
 
 RULES_PROPERTY = "text_rules"
 SUPERSEDED_PROPERTY = "has_superseded_articles"
+REVISION_PROPERTY = "profile_revision"
+
+# The tables that are built from genes, links and articles, each with the job that builds it.
+BUILT_BY = {"postings": "build_index", "profiles": "build_profiles"}
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def detached(table: str) -> str:
+    """The property that marks a table as built straight from an input folder."""
+    return f"{table}_built_from_inputs"
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class StoredCorpus(Corpus):
@@ -64,19 +81,48 @@ class StoredCorpus(Corpus):
     def links(self, sources: Sequence[str] = SOURCES) -> DataFrame:
         return self.store.read("links").where(F.col("source").isin(*sources))
 
+    def followers(self) -> list[str]:
+        """Those tables of `BUILT_BY` that were built from this corpus's own tables, and so can follow them."""
+        return [name for name in BUILT_BY if self.store.has(name) and not self.store.properties.get(detached(name))]
+
+    def require_followers(self) -> list[str]:
+        """`followers`, for an update that must reach every built table."""
+        for name, job in BUILT_BY.items():
+            if self.store.has(name) and name not in self.followers():
+                raise ValueError(f"{name} wasn't built from this corpus's tables; run {job} without an input folder")
+        return self.followers()
+
     def article_table(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows of the stored article table, or of the pmids in `wanted`, with all columns."""
         rows = self.store.read("articles")
         if wanted is not None:
-            rows = rows.join(key_table(wanted, "pmid"), "pmid", "left_semi")
-        return latest_article_versions(rows) if self.store.properties.get(SUPERSEDED_PROPERTY) else rows
+            rows = only_with_keys(rows, key_table(wanted, "pmid"))
+        return self._current(rows)
 
     def articles(self, *columns: str) -> DataFrame:
         return flatten_abstracts(self.article_table()).select(*ARTICLE_KEY, *columns)
 
+    def article_profiles(self) -> DataFrame:
+        """(source, symbol, piece, n_articles, text) as the articles make them, before any replacement."""
+        built = self.store.read("profiles")
+        if not self.store.has("revised_pieces"):
+            return built
+        pieces = built.withColumn("revision", F.lit(0)).unionByName(self.store.read("revised_pieces"))
+        later = self.store.read("revised_profiles")
+        is_outdated = [later["revision"] > pieces["revision"], later["n_kept"] < pieces["piece"]]
+        same_profile = [later[name] == pieces[name] for name in PROFILE_KEY]
+        return pieces.join(later, same_profile + is_outdated, "left_anti").drop("revision")
+
+    def revised_since(self, earlier: StoredCorpus) -> DataFrame:
+        """The (source, symbol) whose pieces were written anew after an earlier, uncompacted state."""
+        if not self.store.has("revised_profiles"):
+            return empty_table(self.spark, "source string, symbol string")
+        is_later = F.col("revision") > earlier.store.properties.get(REVISION_PROPERTY, 0)
+        return self.store.read("revised_profiles").where(is_later).select(*PROFILE_KEY)
+
     def profiles(self) -> DataFrame:
         """(source, symbol, piece, n_articles, text, seq). A replaced profile is one piece with a `seq`."""
-        built = self.store.read("profiles").withColumn("seq", F.lit(None).cast("long"))
+        built = self.article_profiles().withColumn("seq", F.lit(None).cast("long"))
         if not self.store.has("changed_profiles"):
             return built
         changes = newest_changes(self.store.read("changed_profiles"))
@@ -89,11 +135,14 @@ class StoredCorpus(Corpus):
         in_force = changed.join(self.store.read("indexed_changes"), [*PROFILE_KEY, "seq"], "left_semi")
         return in_force.select(*POSTING_KEY, "tf", "seq")
 
-    def article_postings(self) -> DataFrame:
-        """(source, symbol, term, tf) of the profiles that still follow their articles."""
-        postings = self.store.read("postings")
+    def article_postings(self, narrow: Narrowing = _whole) -> DataFrame:
+        """(source, symbol, term, tf) of the profiles that still follow their articles.
+
+        `narrow` picks the wanted keys from each stored table, before the tables are added up.
+        """
+        postings = narrow(self.store.read("postings"))
         if self.store.has("posting_deltas"):
-            postings = apply_deltas(postings, self.store.read("posting_deltas"))
+            postings = apply_deltas(postings, narrow(self.store.read("posting_deltas")))
         return self.without_changed_profiles(postings)
 
     def without_changed_profiles(self, rows: DataFrame) -> DataFrame:
@@ -102,12 +151,12 @@ class StoredCorpus(Corpus):
             return rows
         return rows.join(self.store.read("indexed_changes"), PROFILE_KEY, "left_anti")
 
-    def all_postings(self) -> DataFrame:
+    def all_postings(self, narrow: Narrowing = _whole) -> DataFrame:
         """`postings`, including those that a change filed under a source that isn't searched."""
         if not self.store.has("changed_postings"):
-            return self.article_postings()
-        changed = self.changed_postings().drop("seq")
-        return self.article_postings().unionByName(changed) if self.store.has("postings") else changed
+            return self.article_postings(narrow)
+        changed = narrow(self.changed_postings().drop("seq"))
+        return self.article_postings(narrow).unionByName(changed) if self.store.has("postings") else changed
 
     def postings(self, sources: Sequence[str] = SOURCES) -> DataFrame:
         return self.all_postings().where(F.col("source").isin(*sources))
@@ -119,7 +168,13 @@ class StoredCorpus(Corpus):
         return self.postings().select("source", "term").distinct()
 
     def lemma_postings(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> DataFrame:
-        return keywords.count_lemmas(self.postings(sources), PROFILE_KEY)
+        def of_keywords(postings: DataFrame) -> DataFrame:
+            asked = postings.where(keywords.scan_filter & F.col("source").isin(*sources))
+            if self.store.has("posting_deltas") and keywords.literal_terms is None and keywords.are_few:
+                return asked.join(F.broadcast(keywords.forms), "term", "left_semi")
+            return asked
+
+        return keywords.count_lemmas(self.all_postings(of_keywords), PROFILE_KEY)
 
     def lemma_index(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> LemmaIndex:
         lengths = self.profile_lengths().where(F.col("source").isin(*sources)).drop("n_articles")
@@ -137,10 +192,22 @@ class StoredCorpus(Corpus):
             "profile_lengths": self.profile_lengths,
             "corpus_stats": lambda: self.store.read("corpus_stats"),
         }
-        return union_all(self._sizes(name, read()) for name, read in readers.items() if self.store.has(name))
+        sizes = (self._sizes(name, read()) for name, read in readers.items() if self.store.has(name))
+        return union_all([empty_table(self.spark, "table_name string, source string, n_rows long"), *sizes])
 
     def _cut_articles(self, columns: Sequence[str], only: Sequence[str] | None) -> DataFrame:
-        return materialize(cut_into_words(self.articles("text", *columns), self.rules.stop_words, only))
+        """Read the words that the index build stored. A few terms are looked up, and no text is read."""
+        if not self.store.has("article_words"):
+            return materialize(cut_into_words(self.articles("text", *columns), self.rules.stop_words, only))
+        articles = self._current(self.store.read("article_words"))
+        if only is not None:
+            found = self.store.read("article_terms").where(F.col("term").isin(list(only))).groupBy(*ARTICLE_KEY)
+            words = found.agg(F.array_join(F.sort_array(F.collect_list("term")), " ").alias("words"))
+            articles = articles.drop("words").join(words, list(ARTICLE_KEY), "left").fillna({"words": ""})
+        return articles.select(*ARTICLE_KEY, *columns, "words", "dl", F.lit(1).alias("copies"))
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return latest_article_versions(versions) if self.store.properties.get(SUPERSEDED_PROPERTY) else versions
 
     def _sizes(self, name: str, rows: DataFrame) -> DataFrame:
         if "source" in rows.columns:

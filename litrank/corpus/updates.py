@@ -1,55 +1,97 @@
 """Steps that bring a stored corpus up to date. The job or stream that calls them commits.
 
-Repeating a step changes nothing. Articles and postings are only added to, so the cost of writing
-follows the size of the update; `compact` rewrites them when the owner chooses.
+Repeating a step changes nothing, and each keeps the profile texts and the index in step. The large
+tables are only added to, so the cost of writing follows the size of the update; `compact` rewrites
+them when the owner chooses.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litrank.corpus.loading import sorted_for_lookup, store_articles, store_lengths
-from litrank.corpus.stored import SUPERSEDED_PROPERTY, StoredCorpus
+from litrank.corpus.loading import (
+    article_index,
+    derive_index,
+    derive_profiles,
+    sorted_for_lookup,
+    store_article_index,
+    store_articles,
+    store_descriptions,
+    store_lengths,
+)
+from litrank.corpus.stored import REVISION_PROPERTY, SUPERSEDED_PROPERTY, StoredCorpus
 from litrank.model import PROFILE_KEY
-from litrank.operators.articles import flatten_abstracts, latest_article_versions
+from litrank.operators.articles import ARTICLE_KEY, flatten_abstracts, latest_article_versions
 from litrank.operators.changes import newer_than, newest_changes, settle_versions, sum_counts
 from litrank.operators.indexing import build_postings, cut_into_words, sum_lengths, term_counts
-from litrank.operators.joins import key_table, replace_by_key
-from litrank.operators.profiles import link_genes, profile_pieces
+from litrank.operators.joins import key_table, only_with_keys, replace_by_key
+from litrank.operators.profiles import empty_pieces, link_genes, profile_keys, profile_pieces, unchanged_heads
 from litrank.session import concurrently
-from litrank.sources.scratch import LARGE_ROWS, materialize
+from litrank.sources.scratch import LARGE_ROWS, materialize, materialize_all
 from litrank.sources.store import TableStore
 
 
-def change_profiles(store: TableStore, changes: DataFrame) -> None:
-    """Insert, replace and delete stored profile texts. The highest `seq` of a profile wins."""
-    store.append("changed_profiles", newest_changes(changes))
-    if store.is_fragmented("changed_profiles"):
-        _compact_changed_profiles(store)
-
-
-def index_changes(store: TableStore, changes: DataFrame) -> None:
-    """Make the index follow changed profiles. An older change never undoes a newer one or a delete."""
-    fresh = newest_changes(changes)
-    if store.has("indexed_changes"):
-        fresh = newer_than(fresh, store.read("indexed_changes"))
-    fresh = materialize(cut_into_words(fresh, StoredCorpus(store).rules.stop_words))
-
-    def upserted(name: str, rows: DataFrame) -> DataFrame:
-        return replace_by_key(store.read(name), fresh.select(*PROFILE_KEY), rows) if store.has(name) else rows
-
-    no_articles = F.lit(0).cast("long").alias("n_articles")
-    lengths = fresh.dropna(subset="dl").select(*PROFILE_KEY, no_articles, F.col("dl").cast("long"))
-    postings = term_counts(fresh, [*PROFILE_KEY, "seq"])
-    concurrently(
-        store.spark,
-        lambda: store.append("changed_postings", sorted_for_lookup(postings)),
-        lambda: store.replace("indexed_changes", upserted("indexed_changes", fresh.select(*PROFILE_KEY, "seq"))),
-        lambda: store_lengths(store, upserted("profile_lengths", lengths)),
-    )
-    if store.is_fragmented("changed_postings"):
-        _compact_changed_postings(store)
+def apply_changes(store: TableStore, changes: DataFrame) -> None:
+    """Insert, replace and delete profiles, in the texts and the index. The highest `seq` of a profile wins.
+
+    A store with neither starts an index. One with only an index keeps the changes' texts for a later build.
+    """
+    if store.has("postings") or store.has("changed_postings") or not store.has("profiles"):
+        _index_changes(store, changes)
+    if store.has("postings") or store.has("profiles"):
+        store.append("changed_profiles", newest_changes(changes))
+        if store.is_fragmented("changed_profiles"):
+            _compact_changed_profiles(store)
+
+
+def reindex(store: TableStore, input_dir: str | None) -> None:
+    """`derive_index`, with the profile changes that are in force applied again."""
+    changes = store.read("changed_profiles") if store.has("changed_profiles") else None
+    derive_index(store, input_dir)
+    if changes is not None:
+        apply_changes(store, changes)
+
+
+def follow_replaced_articles(store: TableStore) -> None:
+    """Build again what was built from the store's articles, once all of them have been replaced."""
+    followers = StoredCorpus(store).followers()
+    store.forget("article_words", "article_terms")
+    if "postings" in followers:
+        reindex(store, None)
+    if "profiles" in followers:
+        derive_profiles(store, None)
+
+
+@contextmanager
+def replacing_feeds(store: TableStore) -> Iterator[None]:
+    """After a block that replaces genes, descriptions or links, make all that was built from them follow.
+
+    Only the links that differ are worked on, so a new release costs what it changes.
+    """
+    before = StoredCorpus(store)
+    old = (before.genes, link_genes(before.genes, before.links())) if before.followers() else None
+    yield
+    store_descriptions(store)
+    if old:
+        corpus, (old_genes, old_links) = StoredCorpus(store), old
+        new_links = link_genes(corpus.genes, corpus.links())
+        gene_links, keys = materialize_all(
+            _signed_difference(old_links, new_links),
+            _signed_difference(profile_keys(old_genes), profile_keys(corpus.genes)),
+        )
+        _add_to_profiles(corpus, gene_links, _linked_articles(corpus, gene_links), keys)
+
+
+def unknown_articles(store: TableStore, arrived: DataFrame) -> DataFrame:
+    """One of the arrived records for each pmid, version and `text` that no stored article has."""
+    identity = ["pmid", "version", "text"]
+    held = flatten_abstracts(only_with_keys(store.read("articles"), key_table(arrived, "pmid", "version")))
+    firsts = arrived.groupBy(*identity).agg(F.min("record_id").alias("record_id")).join(held, identity, "left_anti")
+    return materialize(arrived.join(firsts, "record_id", "left_semi").drop("text"))
 
 
 def merge_articles(store: TableStore, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -59,82 +101,178 @@ def merge_articles(store: TableStore, arrived: DataFrame) -> tuple[DataFrame, Da
     else:
         added, superseded = latest_article_versions(arrived), arrived.limit(0)
     store.properties[SUPERSEDED_PROPERTY] = True
-    return store.append("articles", added), superseded
+    return store.add_batch("articles", added), superseded
 
 
-def index_articles(store: TableStore, added: DataFrame, superseded: DataFrame) -> DataFrame:
-    """Make the index and the profiles follow `merge_articles`, and return the signed changes of `tf`."""
+def index_articles(store: TableStore, added: DataFrame, superseded: DataFrame) -> DataFrame | None:
+    """Make the index and the profiles follow `merge_articles`. Returns the signed changes of `tf`, if any index."""
     corpus = StoredCorpus(store)
-    words = materialize(_words(corpus, added).unionByName(_words(corpus, superseded).withColumn("copies", F.lit(-1))))
-    links = corpus.links().join(key_table(words, "pmid"), "pmid", "left_semi")
+    if not corpus.require_followers():
+        return None
+    leaving = _words(corpus, superseded).withColumn("copies", F.lit(-1))
+    words = materialize(_words(corpus, added).unionByName(leaving))
+    if store.has("article_words"):
+        for name, rows in article_index(words.where(F.col("copies") > 0)).items():
+            store.add_batch(name, rows)
+    links = only_with_keys(corpus.links(), key_table(words, "pmid"))
     return _add_to_profiles(corpus, materialize(link_genes(corpus.genes, links)), words)
 
 
 def merge_links(store: TableStore, source: str, links: DataFrame) -> DataFrame:
     """Insert those of a table of one source's distinct links that aren't stored yet, and return them."""
     pair = ["pmid", "gene_id"]
-    known = store.read("links", source).join(links, pair, "left_semi")
-    return store.append("links", links.join(known, pair, "left_anti").select(*links.columns), source)
+    known = only_with_keys(store.read("links", source), links.select(*pair))
+    return store.add_batch("links", links.join(known, pair, "left_anti").select(*links.columns), source)
 
 
-def index_links(store: TableStore, added: DataFrame) -> DataFrame:
-    """Make the index and the profiles follow `merge_links`, and return the changes of `tf`."""
+def index_links(store: TableStore, added: DataFrame) -> None:
+    """Make the index and the profiles follow `merge_links`."""
     corpus = StoredCorpus(store)
-    gene_links = materialize(link_genes(corpus.genes, added))
-    return _add_to_profiles(corpus, gene_links, materialize(_words(corpus, corpus.article_table(gene_links))))
+    if corpus.require_followers():
+        gene_links = materialize(link_genes(corpus.genes, added))
+        _add_to_profiles(corpus, gene_links, _linked_articles(corpus, gene_links))
 
 
 def quarantine_citations(store: TableStore, rejected: DataFrame) -> None:
     """Add records that are no articles to `citation_quarantine`, unless it holds them already."""
     if store.has("citation_quarantine"):
         rejected = rejected.join(store.read("citation_quarantine"), "record_id", "left_anti")
-    store.append("citation_quarantine", rejected)
+    store.add_batch("citation_quarantine", rejected)
 
 
 def remove_superseded_articles(store: TableStore) -> None:
-    """Rewrite the article table with its current rows only."""
-    store_articles(store, StoredCorpus(store).article_table(), has_superseded=False)
+    """Rewrite the article table, and the articles' words, with their current rows only."""
+    corpus = StoredCorpus(store)
+    if store.has("article_words"):
+        store_article_index(store, corpus.article_words("year"))
+    store_articles(store, corpus.article_table(), has_superseded=False)
 
 
 def compact(store: TableStore) -> None:
-    """Fold all updates into as few files as possible. What readers see stays the same."""
-    if store.properties.get(SUPERSEDED_PROPERTY):
-        remove_superseded_articles(store)
-    if store.has("posting_deltas"):
-        store.replace("postings", sorted_for_lookup(StoredCorpus(store).article_postings()))
-        store.forget("posting_deltas")
-    if store.has("changed_postings"):
+    """Fold all updates into the tables, and each table into one folder. What readers see stays the same.
+
+    Only the newest change of each replaced or deleted profile is kept, since it must outrank late ones.
+    """
+    corpus = StoredCorpus(store)
+
+    def fold_articles() -> None:
+        if store.properties.get(SUPERSEDED_PROPERTY):
+            remove_superseded_articles(store)
+
+    def fold_postings() -> None:
+        if store.has("postings") and (store.has("posting_deltas") or store.has("indexed_changes")):
+            store.replace("postings", sorted_for_lookup(corpus.article_postings()))
+            store.forget("posting_deltas")
+        if store.has("changed_postings"):
+            _compact_changed_postings(store)
+
+    def fold_profiles() -> None:
+        if store.has("revised_pieces"):
+            store.replace("profiles", corpus.article_profiles(), options=LARGE_ROWS)
+            store.forget("revised_pieces", "revised_profiles")
+        if store.has("changed_profiles"):
+            _compact_changed_profiles(store)
+
+    concurrently(store.spark, fold_articles, fold_postings, fold_profiles)
+    store.merge_batches()
+
+
+def _index_changes(store: TableStore, changes: DataFrame) -> None:
+    fresh = newest_changes(changes)
+    if store.has("indexed_changes"):
+        fresh = newer_than(fresh, store.read("indexed_changes"))
+    fresh = materialize(cut_into_words(fresh, StoredCorpus(store).rules.stop_words))
+
+    def upserted(name: str, rows: DataFrame) -> DataFrame:
+        return replace_by_key(store.read(name), fresh.select(*PROFILE_KEY), rows) if store.has(name) else rows
+
+    no_articles = F.lit(0).cast("long").alias("n_articles")
+    lengths = fresh.dropna(subset="dl").select(*PROFILE_KEY, no_articles, F.col("dl").cast("long"))
+    postings = term_counts(fresh, [*PROFILE_KEY, "seq"])
+    concurrently(
+        store.spark,
+        lambda: store.append("changed_postings", sorted_for_lookup(postings)),
+        lambda: store.replace("indexed_changes", upserted("indexed_changes", fresh.select(*PROFILE_KEY, "seq"))),
+        lambda: store_lengths(store, upserted("profile_lengths", lengths)),
+    )
+    if store.is_fragmented("changed_postings"):
         _compact_changed_postings(store)
-    if store.has("changed_profiles"):
-        _compact_changed_profiles(store)
+
+
+def _signed_difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that only one of two distinct tables has, with a `sign` of 1 if it is the new one, else -1."""
+    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+    return sum_counts(signed, old.columns).where(F.col("sign") != 0)
 
 
 def _words(corpus: StoredCorpus, articles: DataFrame) -> DataFrame:
-    return cut_into_words(flatten_abstracts(articles).select("pmid", "text"), corpus.rules.stop_words)
+    return cut_into_words(flatten_abstracts(articles).select(*ARTICLE_KEY, "year", "text"), corpus.rules.stop_words)
+
+
+def _linked_articles(corpus: StoredCorpus, gene_links: DataFrame) -> DataFrame:
+    return materialize(_words(corpus, corpus.article_table(gene_links)))
 
 
-def _add_to_profiles(corpus: StoredCorpus, gene_links: DataFrame, words: DataFrame) -> DataFrame:
-    """Add linked articles, or with negative `copies` take them out. Replaced profiles stay as they are."""
+def _add_to_profiles(
+    corpus: StoredCorpus, gene_links: DataFrame, words: DataFrame, keys: DataFrame | None = None
+) -> DataFrame | None:
+    """Add linked articles, or with negative `copies` or a link's negative `sign` take them out.
+
+    `keys` are the profiles that come or go, with their `sign`. Returns the changes of `tf`, if any index.
+    """
+    followers = corpus.followers()
+    deltas, _ = concurrently(
+        corpus.spark,
+        lambda: _add_to_index(corpus, gene_links, words, keys) if "postings" in followers else None,
+        lambda: _revise_texts(corpus, gene_links, words, keys) if "profiles" in followers else None,
+    )
+    return deltas
+
+
+def _add_to_index(corpus: StoredCorpus, gene_links: DataFrame, words: DataFrame, keys: DataFrame | None) -> DataFrame:
+    """Replaced profiles no longer follow their articles, and stay as they are."""
     store = corpus.store
     following = corpus.without_changed_profiles(gene_links)
     postings = build_postings(following, words).where(F.col("tf") != 0)
     lengths = sum_counts(corpus.profile_lengths().unionByName(sum_lengths(following, words)), PROFILE_KEY)
+    if keys is not None:
+        marked = lengths.join(corpus.without_changed_profiles(keys), PROFILE_KEY, "full").fillna(0)
+        lengths = marked.where(F.col("sign") >= 0).drop("sign")
     deltas, _ = concurrently(
         store.spark,
-        lambda: store.append("posting_deltas", sorted_for_lookup(postings)),
+        lambda: store.add_batch("posting_deltas", sorted_for_lookup(postings)),
         lambda: store_lengths(store, lengths),
     )
-    if store.has("profiles"):
-        _rebuild_profile_texts(corpus, key_table(sum_lengths(gene_links, words), *PROFILE_KEY))
     return deltas
 
 
-def _rebuild_profile_texts(corpus: StoredCorpus, keys: DataFrame) -> None:
-    """One new article shifts all later pieces of its profile, so this table alone is rewritten."""
-    gene_links = corpus.gene_links().join(keys, PROFILE_KEY, "left_semi")
-    texts = materialize(flatten_abstracts(corpus.article_table(gene_links)).select("pmid", "text"))
-    pieces = profile_pieces(gene_links, texts)
-    corpus.store.replace("profiles", replace_by_key(corpus.store.read("profiles"), keys, pieces), options=LARGE_ROWS)
+def _revise_texts(corpus: StoredCorpus, gene_links: DataFrame, words: DataFrame, keys: DataFrame | None) -> None:
+    """Write anew the pieces of the touched profiles, from the first piece that an article shifts."""
+    store = corpus.store
+    touches = gene_links.join(words, "pmid", "left_semi").select(*PROFILE_KEY, "pmid")
+    if keys is not None:
+        touches = touches.unionByName(keys.select(*PROFILE_KEY, F.lit(0).alias("pmid")))
+    touched = materialize(touches.groupBy(*PROFILE_KEY).agg(F.min("pmid").alias("changed_pmid")))
+    if touched.isEmpty():
+        return
+
+    genes = materialize(corpus.genes.join(touched, "symbol"))
+    links = materialize(corpus.links().join(genes, ["source", "gene_id"]))
+    articles = corpus.article_table(links)
+    heads = materialize(unchanged_heads(links.where(F.col("pmid") < F.col("changed_pmid")), articles))
+    revised = materialize(touched.join(heads, PROFILE_KEY, "left").fillna(0))
+
+    tails = links.join(revised.select(*PROFILE_KEY, "next_pmid", "n_earlier"), PROFILE_KEY)
+    tails = tails.where(F.col("pmid") >= F.col("next_pmid"))
+    texts = materialize(flatten_abstracts(corpus.article_table(tails)).select("pmid", "text"))
+    remaining = genes.select(*PROFILE_KEY).distinct()
+    pieces = profile_pieces(tails, texts).unionByName(empty_pieces(remaining, tails, texts))
+
+    store.properties[REVISION_PROPERTY] = revision = store.properties.get(REVISION_PROPERTY, 0) + 1
+    marks = revised.select(*PROFILE_KEY, "n_kept", F.lit(revision).alias("revision"))
+    store.add_batch("revised_profiles", marks)
+    new_pieces = pieces.join(marks, PROFILE_KEY).where(F.col("piece") > F.col("n_kept")).drop("n_kept")
+    store.add_batch("revised_pieces", new_pieces, options=LARGE_ROWS)
 
 
 def _compact_changed_postings(store: TableStore) -> None:

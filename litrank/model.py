@@ -22,6 +22,9 @@ LINK_KEY = ["source", "gene_id", "pmid"]
 
 FIRST_PAGE = 10
 
+# What a job searches for unless it is told otherwise.
+EXAMPLE_KEYWORDS = "cancer"
+
 
 @dataclass(frozen=True)
 class TextRules:

@@ -63,10 +63,12 @@ def latest_article_versions(articles: DataFrame) -> DataFrame:
     """The rows with the highest version of their pmid. Rows tied at that version all stay.
 
     The maximum is an aggregate rather than a window, so that it is combined before the shuffle and
-    Spark can split the join for a pmid with very many records. `articles` is read twice.
+    Spark can split the join for a pmid with very many records. The only join key is the pmid, so that
+    later steps by pmid can share the shuffle. `articles` is read twice.
     """
-    newest = articles.groupBy("pmid").agg(F.max("version").alias("version"))
-    return articles.join(newest, ["pmid", "version"], "left_semi").select(*articles.columns)
+    newest = articles.groupBy(F.col("pmid").alias("newest_pmid")).agg(F.max("version").alias("newest"))
+    is_newest = (F.col("pmid") == F.col("newest_pmid")) & (F.col("version") >= F.col("newest"))
+    return articles.join(newest, is_newest, "left_semi")
 
 
 def flatten_abstracts(articles: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Every article's text ends in a space, so a profile's word counts are the sums of its articles'
 counts. Each article is cut into words once, and no profile's text is ever needed in one place.
 
-`by` names columns of the articles that split them into collections with an index each.
+`by` names columns of the articles that split them into collections with an index each. A link with
+a `sign` of -1 takes its article out, as does an article with negative `copies`.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from litrank.functions.text import STOP_WORDS, terms
 from litrank.model import POSTING_KEY, PROFILE_KEY
-from litrank.operators.joins import for_both_sources
+from litrank.operators.joins import for_both_sources, join_by_article
 from litrank.operators.profiles import profile_keys
 from litrank.sources.scratch import materialize
 
@@ -51,7 +52,8 @@ def term_counts(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 def linked_words(gene_links: DataFrame, articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(*by, source, symbol, pmid, words, copies) per link. Copies of a record are merged beforehand."""
     merged = articles.where(F.col("words") != "").groupBy(*by, "pmid", "words").agg(F.sum("copies").alias("copies"))
-    return merged.join(gene_links.select(*PROFILE_KEY, "pmid"), "pmid")
+    linked = join_by_article(merged, _signed(gene_links), counted=articles)
+    return linked.withColumn("copies", F.col("copies") * F.col("sign")).drop("sign")
 
 
 def cluster_by_profile(linked: DataFrame) -> DataFrame:
@@ -77,8 +79,9 @@ def document_lengths(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def sum_lengths(gene_links: DataFrame, articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(*by, source, symbol, n_articles, dl) of the profiles that have articles."""
-    linked = gene_links.join(document_lengths(articles, [*by, "pmid"]), "pmid")
-    return linked.groupBy(*by, *PROFILE_KEY).agg(F.sum("n_articles").alias("n_articles"), F.sum("dl").alias("dl"))
+    linked = _signed(gene_links).join(document_lengths(articles, [*by, "pmid"]), "pmid")
+    sums = (F.sum(F.col(name) * F.col("sign")).alias(name) for name in ("n_articles", "dl"))
+    return linked.groupBy(*by, *PROFILE_KEY).agg(*sums)
 
 
 def complete_lengths(genes: DataFrame, gene_links: DataFrame, articles: DataFrame) -> DataFrame:
@@ -105,3 +108,7 @@ def weigh_postings(postings: DataFrame) -> DataFrame:
     )
     weighted = postings.join(materialize(idf), ["term", "source"])
     return weighted.select(*POSTING_KEY, "tf", (F.col("tf") * F.col("idf")).alias("weight"))
+
+
+def _signed(gene_links: DataFrame) -> DataFrame:
+    return gene_links.select(*PROFILE_KEY, "pmid", "sign" if "sign" in gene_links.columns else F.lit(1).alias("sign"))

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from litrank.model import SOURCES
 from litrank.session import shuffle_partitions
-from litrank.sources.scratch import materialize
+from litrank.sources.scratch import materialize, materialize_all
 
 BROADCAST_BYTES = 32 << 20
 
 # The rows that each side gives to one cell of a salted join, which so yields about a million pairs.
 CELL_SIDE = 1024
 
+# Up to this many records of one article may meet its links in one task.
+FEW_RECORDS = 32
+
 
 def spread_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """An inner many-to-many join whose output is spread over all tasks, even for one hot key.
@@ -38,6 +41,21 @@ def spread_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], sprea
     return left.join(right.hint("merge"), cell).drop("_row", "_column")
 
 
+def join_by_article(records: DataFrame, links: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Pair records with links by `pmid`. Nearly every article has one record; those with many are spread.
+
+    `counted` is a table with at least as many rows of each pmid, if `records` is costly to read twice.
+    """
+    counts = (records if counted is None else counted).groupBy("pmid").count()
+    crowded = counts.where(F.col("count") > FEW_RECORDS).select("pmid")
+    if crowded.count() == 0:
+        return records.join(links, "pmid")
+    crowded = materialize(crowded)
+    sides = materialize_all(*(side.join(crowded, "pmid", "left_semi") for side in (records, links)))
+    spread = spread_join(*sides, ["pmid"], spread_by=records.columns)
+    return records.join(crowded, "pmid", "left_anti").join(links, "pmid").unionByName(spread)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table of numbers and strings is small in memory, found by reading it."""
     strings = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
@@ -50,6 +68,12 @@ def key_table(rows: DataFrame, *keys: str) -> DataFrame:
     return materialize(rows.select(*keys).distinct())
 
 
+def only_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of the table `keys`. While that is measured to be small, they aren't shuffled."""
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return rows.join(wanted, keys.columns, "left_semi").select(rows.columns)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, with columns matched by name."""
     return reduce(DataFrame.unionByName, tables)

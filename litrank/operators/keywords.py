@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litrank.functions.text import STOP_WORDS, regular_forms, singular, terms
@@ -38,11 +38,12 @@ class Keywords:
     @classmethod
     def of_text(cls, text: str | None, lexicon: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Keywords:
         """Expand the keywords of one search, which must not be null or blank."""
-        if text is None or not text.strip():
-            raise ValueError("keywords must not be null or blank")
-        spark = lexicon.sparkSession
-        search = spark.range(1, numPartitions=1).select(F.lit(text).alias("keywords"))
-        forms = lemma_forms(keyword_lemmas(search, [], lexicon, stop_words), lexicon)
+        return cls.of_lemmas(keyword_lemmas(one_search(lexicon.sparkSession, text), [], lexicon, stop_words), lexicon)
+
+    @classmethod
+    def of_lemmas(cls, lemmas: DataFrame, lexicon: DataFrame) -> Keywords:
+        """Expand the (lemma, qtf) of one search."""
+        spark, forms = lexicon.sparkSession, lemma_forms(lemmas, lexicon)
         few = forms.limit(MAX_LITERAL_FORMS + 1).toArrow()
         if few.num_rows > MAX_LITERAL_FORMS:
             forms = materialize(forms)
@@ -66,10 +67,18 @@ class Keywords:
         """Whether `forms` is small enough to broadcast."""
         return self.literal_terms is not None or fits_broadcast(self.forms)
 
+    @cached_property
+    def scan_filter(self) -> Column:
+        """A condition on `term` that a scan of a stored index can use, unless the forms are too many for that."""
+        few = self.literal_terms
+        if few is None:
+            few = self.forms.select("term").limit(MAX_LITERAL_FORMS + 1).toArrow()["term"].to_pylist()
+        return F.col("term").isin(few) if len(few) <= MAX_LITERAL_FORMS else F.lit(True)
+
     def count_lemmas(self, occurrences: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Sum (*keys, term, tf) to (*keys, lemma, tf), pooling a lemma's forms and dropping other terms."""
         if self.literal_terms is not None:
-            occurrences = occurrences.where(F.col("term").isin(self.literal_terms))
+            occurrences = occurrences.where(self.scan_filter)
         if self.are_few:
             matched = occurrences.join(F.broadcast(self.forms), "term")
         else:
@@ -77,6 +86,13 @@ class Keywords:
         return matched.groupBy(*keys, "lemma").agg(F.sum("tf").alias("tf"))
 
 
+def one_search(spark: SparkSession, text: str | None) -> DataFrame:
+    """A table of one row, with `keywords`."""
+    if text is None or not text.strip():
+        raise ValueError("keywords must not be null or blank")
+    return spark.range(1, numPartitions=1).select(F.lit(text).alias("keywords"))
+
+
 def with_lemma(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add the `lemma` of each row's `term`: the lexicon's if it lists the term, else the singular."""
     listed = rows.join(lexicon, "term", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litrank.model import PROFILE_KEY, SOURCES
-from litrank.operators.joins import each_of
+from litrank.operators.joins import each_of, join_by_article
 from litrank.operators.numbering import number_rows
 from litrank.sources.scratch import materialize
 
@@ -29,32 +29,54 @@ def profile_keys(genes: DataFrame) -> DataFrame:
     return each_of(genes.select("symbol").distinct(), "source", SOURCES).select(*PROFILE_KEY)
 
 
-def profile_pieces(gene_links: DataFrame, articles: DataFrame, piece_size: int = ARTICLES_PER_PIECE) -> DataFrame:
+def profile_pieces(gene_links: DataFrame, articles: DataFrame, piece_size: int | None = None) -> DataFrame:
     """The texts of the profiles that have articles: (source, symbol, piece, n_articles, text).
 
     A profile joins its articles' texts by pmid, then text. It has no size limit, so it is cut into
     pieces of `piece_size` articles. Only narrow rows are numbered; the text then travels once, to
-    its piece.
+    its piece. Links with `n_earlier` continue a profile after that many articles.
     """
     ordered = articles.select("pmid", "text").repartitionByRange("pmid", "text").sortWithinPartitions("pmid", "text")
     texts = materialize(ordered.withColumn("ordinal", F.monotonically_increasing_id()))
-    entries = gene_links.join(texts, "pmid").select(*PROFILE_KEY, "ordinal")
-    numbered = number_rows(entries, PROFILE_KEY, ["ordinal"], "position")
-    placed = numbered.withColumn("piece", F.ceil(F.col("position") / piece_size).cast("int"))
+    n_earlier = "n_earlier" if "n_earlier" in gene_links.columns else F.lit(0).alias("n_earlier")
+    entries = join_by_article(texts.select("pmid", "ordinal"), gene_links.select(*PROFILE_KEY, "pmid", n_earlier))
+    numbered = number_rows(entries.drop("pmid"), PROFILE_KEY, ["ordinal"], "position")
+    piece = F.ceil((F.col("n_earlier") + F.col("position")) / (piece_size or ARTICLES_PER_PIECE))
     in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
     return (
-        placed.join(texts, "ordinal")
-        .groupBy(*PROFILE_KEY, "piece")
+        numbered.join(texts, "ordinal")
+        .groupBy(*PROFILE_KEY, piece.cast("int").alias("piece"))
         .agg(F.count("*").cast("int").alias("n_articles"), F.array_join(in_order["text"], "").alias("text"))
     )
 
 
+def empty_pieces(keys: DataFrame, gene_links: DataFrame, articles: DataFrame) -> DataFrame:
+    """One empty piece for each of some profiles that has no article."""
+    filled = gene_links.join(articles.select("pmid").distinct(), "pmid", "left_semi").select(*PROFILE_KEY).distinct()
+    empty = {"piece": F.lit(1), "n_articles": F.lit(0), "text": F.lit("")}
+    return keys.join(filled, PROFILE_KEY, "left_anti").withColumns(empty)
+
+
 def build_profiles(
-    genes: DataFrame, gene_links: DataFrame, articles: DataFrame, piece_size: int = ARTICLES_PER_PIECE
+    genes: DataFrame, gene_links: DataFrame, articles: DataFrame, piece_size: int | None = None
 ) -> DataFrame:
     """`profile_pieces`, and one empty piece for every symbol and source without articles."""
-    filled = gene_links.join(articles.select("pmid").distinct(), "pmid", "left_semi").select(*PROFILE_KEY).distinct()
-    empty = profile_keys(genes).join(filled, PROFILE_KEY, "left_anti").withColumns(
-        {"piece": F.lit(1), "n_articles": F.lit(0), "text": F.lit("")}
-    )
+    empty = empty_pieces(profile_keys(genes), gene_links, articles)
     return profile_pieces(gene_links, articles, piece_size).unionByName(empty)
+
+
+def unchanged_heads(earlier_links: DataFrame, articles: DataFrame) -> DataFrame:
+    """Where to take up each profile again, given its links that come before any change.
+
+    Returns (source, symbol, n_kept, next_pmid, n_earlier): so many pieces stay, the next one begins with
+    a record of that pmid, and so many articles have a lower one. Profiles that keep no piece have no row.
+    """
+    entries = join_by_article(articles.select("pmid", "record_id"), earlier_links.select(*PROFILE_KEY, "pmid"))
+    n_kept = F.floor((F.count("*") - 1) / ARTICLES_PER_PIECE).alias("n_kept")
+    long_ones = materialize(entries.groupBy(*PROFILE_KEY).agg(n_kept).where(F.col("n_kept") > 0))
+    numbered = number_rows(entries.join(long_ones, PROFILE_KEY), PROFILE_KEY, ["pmid"], "position")
+    spans = numbered.groupBy(*PROFILE_KEY, "n_kept", F.col("pmid").alias("next_pmid")).agg(
+        (F.min("position") - 1).alias("n_earlier"), F.max("position").alias("last")
+    )
+    kept = F.col("n_kept") * ARTICLES_PER_PIECE
+    return spans.where((F.col("n_earlier") <= kept) & (F.col("last") > kept)).drop("last")

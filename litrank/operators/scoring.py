@@ -85,12 +85,15 @@ class LemmaIndex:
 
 
 def profile_lemmas(gene_links: DataFrame, articles: DataFrame, keywords: Keywords, by: Sequence[str] = ()) -> DataFrame:
-    """(*by, source, symbol, lemma, tf) of the keywords, from articles of `cut_into_words`."""
-    linked = linked_words(gene_links, articles, by)
-    if keywords.literal_terms is None:
-        linked = cluster_by_profile(linked)
+    """(*by, source, symbol, lemma, tf) of the keywords, from articles of `cut_into_words`.
+
+    A few keywords are counted per article first, so that an article's records meet its links as one.
+    """
     key = [*by, *PROFILE_KEY]
-    return keywords.count_lemmas(each_word(linked, key), key)
+    if keywords.literal_terms is None:
+        return keywords.count_lemmas(each_word(cluster_by_profile(linked_words(gene_links, articles, by)), key), key)
+    per_article = keywords.count_lemmas(each_word(articles, [*by, "pmid"]), [*by, "pmid"])
+    return per_article.join(gene_links, "pmid").groupBy(*key, "lemma").agg(F.sum("tf").alias("tf"))
 
 
 def weigh_keywords(

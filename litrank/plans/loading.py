@@ -3,6 +3,8 @@
 Every job publishes its tables in one commit at its end. A stopped job leaves the corpus as it was,
 and running it again gives the same tables. With `strict`, an id that is no number fails the job
 instead of sending its row to the table `feed_quarantine`.
+
+A single load into a built corpus brings its index and profile texts up to date in the same commit.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from litrank.corpus.loading import (
     store_links,
     store_whole_corpus,
 )
-from litrank.corpus.updates import remove_superseded_articles
+from litrank.corpus.updates import follow_replaced_articles, remove_superseded_articles, replacing_feeds
 from litrank.functions.text import STOP_WORDS
 from litrank.model import CURATED, MINED, TextRules
 from litrank.operators.articles import ARTICLE_KEY, latest_article_versions
@@ -56,10 +58,8 @@ def load_gene_dictionary(
     spark: SparkSession, input_dir: str, corpus_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the gene nomenclature feed as distinct (symbol, gene_id)."""
-    with committing(spark, corpus_dir) as store:
-        genes = store_genes(store, InputFolder(spark, input_dir), strict)
-        store_descriptions(store)
-    return genes
+    with committing(spark, corpus_dir) as store, replacing_feeds(store):
+        return store_genes(store, InputFolder(spark, input_dir), strict)
 
 
 def load_gene_info(
@@ -76,7 +76,7 @@ def load_curated_links(
     spark: SparkSession, input_dir: str, corpus_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the curators' links as distinct (source, gene_id, pmid). Stored mined links stay."""
-    with committing(spark, corpus_dir) as store:
+    with committing(spark, corpus_dir) as store, replacing_feeds(store):
         return store_links(store, InputFolder(spark, input_dir), CURATED, strict)
 
 
@@ -84,7 +84,7 @@ def load_mined_links(
     spark: SparkSession, input_dir: str, corpus_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the text-mined annotations as distinct (source, gene_id, pmid). Stored curated links stay."""
-    with committing(spark, corpus_dir) as store:
+    with committing(spark, corpus_dir) as store, replacing_feeds(store):
         return store_links(store, InputFolder(spark, input_dir), MINED, strict)
 
 
@@ -101,6 +101,7 @@ def load_citations(spark: SparkSession, input_dir: str, corpus_dir: str | None =
     """
     with committing(spark, corpus_dir) as store:
         articles = store_articles(store, _accepted_citations(store, input_dir), has_superseded=True)
+        follow_replaced_articles(store)
     return articles.select("record_id", "id", "pmid", "version", "title", "abstract_xml")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +22,7 @@ MANIFESTS = "manifests"
 DATA = "data"
 WHOLE = "all"
 MAX_FOLDERS = 16
+BATCHES_PER_MERGE = 8
 
 Options = Mapping[str, str] | None
 
@@ -39,9 +41,8 @@ class TableStore:
         self.spark = spark
         self._root = Location(spark, root or scratch_path(spark, "store"))
         self.root = self._root.path
-        newest = (self._root / MANIFESTS).last_name("*.json")
-        manifest = json.loads((self._root / MANIFESTS / newest).read_text()) if newest else {}
-        self._version: int = manifest.get("version", 0)
+        self._version = self._newest_version()
+        manifest = json.loads(self._manifest(self._version).read_text()) if self._version else {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self._folders: dict[str, str] = manifest.get("folders", {})
         self.properties: dict = manifest.get("properties", {})
@@ -53,8 +54,7 @@ class TableStore:
         """A table, or one named part of it."""
         if not self.has(name, part):
             raise FileNotFoundError(f"{self.root} holds no table {name!r}")
-        paths = map(self._path, self._table_folders(name, part))
-        return self.spark.read.schema(self._tables[name]["schema"]).parquet(*paths)
+        return self._read_folders(name, self._table_folders(name, part))
 
     def replace(self, name: str, rows: DataFrame, part: str = WHOLE, options: Options = None) -> DataFrame:
         """Make `rows` the table, or one named part of it, and return them as stored."""
@@ -64,6 +64,29 @@ class TableStore:
         """Add `rows` to a table without rewriting it, and return them as stored."""
         return self._write(name, rows, part, keep=self._table_folders(name, part))
 
+    def add_batch(self, name: str, rows: DataFrame, part: str = WHOLE, options: Options = None) -> DataFrame:
+        """`append` for a table that only grows. Its folders stay few however many batches come.
+
+        Every few batches are merged into one folder, every few of those into one again, and so on. So a
+        row is rewritten a logarithmic number of times, and what was stored by `replace` never.
+        """
+        n_batches = self._tables.get(name, {}).get("n_batches", {}).get(part, 0) + 1
+        stored = self._write(name, rows, part, self._table_folders(name, part), options, n_batches)
+        n_merged = BATCHES_PER_MERGE
+        while n_batches % n_merged == 0:
+            folders = self._table_folders(name, part)
+            newest = self._read_folders(name, folders[-BATCHES_PER_MERGE:])
+            self._write(name, newest, part, folders[:-BATCHES_PER_MERGE], options, n_batches)
+            n_merged *= BATCHES_PER_MERGE
+        return stored
+
+    def merge_batches(self) -> None:
+        """Rewrite every table, or part of one, that lies in several folders."""
+        for name, table in self._tables.items():
+            for part, folders in table["parts"].items():
+                if len(folders) > 1:
+                    self.replace(name, self.read(name, part), part)
+
     def is_fragmented(self, name: str) -> bool:
         """Whether a table has been appended to so often that it is due to be rewritten."""
         return len(self._table_folders(name)) > MAX_FOLDERS
@@ -94,8 +117,7 @@ class TableStore:
             "folders": self._folders,
             "properties": self.properties,
         }
-        file = self._root / MANIFESTS / f"{manifest['version']:012d}.json"
-        file.publish_text(json.dumps(manifest, indent=2))
+        self._manifest(self._version + 1).publish_text(json.dumps(manifest, indent=2))
         self._version += 1
 
     def unused_folders(self) -> list[str]:
@@ -108,12 +130,28 @@ class TableStore:
         parts = self._tables.get(name, {}).get("parts", {})
         return parts.get(part, []) if part else [folder for folders in parts.values() for folder in folders]
 
-    def _write(self, name: str, rows: DataFrame, part: str, keep: list[str], options: Options = None) -> DataFrame:
+    def _manifest(self, version: int) -> Location:
+        return self._root / MANIFESTS / f"{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Manifests are numbered from 1 without gaps, so a few probes find the last, with no listing."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        return bisect(range(1, beyond), False, beyond // 2, key=lambda version: not self._manifest(version).exists())
+
+    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._tables[name]["schema"]).parquet(*map(self._path, folders))
+
+    def _write(
+        self, name: str, rows: DataFrame, part: str, keep: list[str], options: Options = None, n_batches: int = 0
+    ) -> DataFrame:
         folder = _unused_name(name)
         rows.write.options(**(options or {})).parquet(self._path(folder))
         table = self._tables.setdefault(name, {"parts": {}})
         table["schema"] = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         table["parts"][part] = [*keep, folder]
+        table.setdefault("n_batches", {})[part] = n_batches
         return self.spark.read.schema(rows.schema).parquet(self._path(folder))
 
     def _path(self, folder: str) -> str:

@@ -1,12 +1,15 @@
 """Hot keys give whole results and are spread over tasks, and searches read only what they need."""
 
 import random
+import re
+import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from litrank import open_corpus
+from litrank import open_corpus, prioritize, scratch_scope
 from litrank.cli import available_jobs
 from litrank.model import MINED
 from litrank.operators import joins
@@ -14,7 +17,9 @@ from litrank.operators.articles import extract_articles
 from litrank.operators.indexing import cluster_by_profile, linked_words
 from litrank.operators.numbering import number_rows
 from litrank.plans.requests import top_genes_per_request
+from litrank.search import RequestBatch
 from litrank.sources.inputs import InputFolder
+from litrank.sources.scratch import shared_folder
 from tests.expected import assert_as_stated, frame, in_order, rows_of, settings
 from tests.tables import citation, literature, records, requests, write_tables
 
@@ -71,6 +76,20 @@ def test_the_pairs_of_one_hot_key_are_spread_over_tasks(spark, monkeypatch, caps
     assert largest_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
+def test_the_pairs_of_one_much_revised_article_are_spread_over_tasks(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "CELL_SIDE", 20)
+    texts = [(2, "alone", 1), *((1, f"text{number}", 1) for number in range(300))]
+    links = [(MINED, f"G{number}", pmid) for number in range(300) for pmid in (1, 2)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        linked = linked_words(
+            frame(spark, "source string, symbol string, pmid long", links),
+            frame(spark, "pmid long, words string, copies int", texts),
+        )
+        assert linked.count() == 301 * 300 and largest_share(linked) < 0.25
+
+
 def test_rows_are_numbered_across_tasks(spark):
     values = random.Random(5).sample(range(10**15), 3000)
     groups = {"hot": values[:2990], "small": values[2990:2999], "single": values[2999:]}
@@ -90,6 +109,31 @@ def test_a_stored_search_filters_the_scan_and_stays_in_the_jvm(spark, odd_corpus
     assert "Python" not in plan
 
 
+def test_a_small_batch_filters_the_scans_of_the_index_and_its_updates(spark, odd_corpus, tmp_path, capsys):
+    corpus = open_corpus(spark, corpus_dir=str(shutil.copytree(odd_corpus, tmp_path / "corpus")))
+    corpus.store.append("posting_deltas", corpus.postings().limit(1))
+    asked = frame(spark, "request_id long, keywords string, genes string, type string", [(1, "cancer", None, None)])
+    plan = plan_of(corpus.lemma_postings(RequestBatch(corpus, asked).keywords), capsys)
+    assert len(re.findall(r"PushedFilters.*In\(term, \[cancer,cancers\]\).*In\(source", plan)) == 2
+
+
+def test_a_search_of_stored_articles_looks_its_terms_up(spark, odd_corpus, capsys):
+    plan = plan_of(open_corpus(spark, corpus_dir=odd_corpus).article_words("year", only=["heart", "brain"]), capsys)
+    assert "In(term, [brain,heart])" in plan
+    assert "Python" not in plan and "words:string" not in plan
+
+
+def test_searches_in_a_scope_leave_no_tables_behind(spark, odd_corpus):
+    def scratch_tables():
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("table-*"))
+
+    corpus, before = open_corpus(spark, corpus_dir=odd_corpus), scratch_tables()
+    for keywords in ("cancer", "heart"):
+        with scratch_scope(spark):
+            assert prioritize(corpus, keywords).collect() and scratch_tables() > before
+    assert scratch_tables() == before
+
+
 def test_a_record_is_parsed_once_and_a_feed_is_read_by_column(spark, odd_dir, capsys):
     articles = extract_articles(InputFolder(spark, odd_dir).citation_records(), ["text", "year"])
     assert plan_of(articles.where("year > 2000"), capsys).count(") ArrowEvalPython") == 1

@@ -21,6 +21,7 @@ from litrank.plans.loading import (
 from litrank.plans.searches import rank_gene_panel
 from litrank.plans.upkeep import refresh_index
 from litrank.session import concurrently
+from litrank.sources import store as store_module
 from litrank.sources.scratch import materialize, scratch_scope, shared_folder
 from litrank.sources.store import TableStore, committing
 from tests.expected import assert_as_stated, in_order, rows_of, stated
@@ -59,6 +60,23 @@ def test_the_later_of_two_overlapping_commits_fails(spark, tmp_path):
         second.commit()
 
 
+def test_many_batches_leave_few_folders_and_the_first_rows_where_they_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "BATCHES_PER_MERGE", 3)
+    with committing(spark, str(tmp_path)) as store:
+        first_files = store.replace("numbers", spark.range(1)).inputFiles()
+    for number in range(1, 14):
+        with committing(spark, str(tmp_path)) as store:
+            store.add_batch("numbers", spark.range(number, number + 1))
+
+    def folders():
+        assert rows_of(store.read("numbers")) == in_order(zip(range(14)))
+        return {Path(file).parent for file in store.read("numbers").inputFiles()}
+
+    assert len(folders()) == 4 and Path(first_files[0]).parent in folders()
+    store.merge_batches()
+    assert len(folders()) == 1
+
+
 def test_a_build_replaces_an_older_corpus_and_its_updates_and_spares_other_files(spark, odd_dir, tmp_path):
     corpus_dir = str(tmp_path / "corpus")
     build_corpus(spark, write_tables(tmp_path / "older", **literature({1: "Older"}, {"OLD": [1]})), corpus_dir)
