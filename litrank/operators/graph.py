@@ -7,47 +7,81 @@ so their plans stay short and a lost executor costs at most one pass.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import count
 
 from numpy.polynomial import Chebyshev, Polynomial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from litrank.operators.joins import fits_broadcast
+from litrank.operators.joins import fits_broadcast, spread_join
+from litrank.operators.numbering import number_rows
 from litrank.operators.pairs import pairs_sharing
 from litrank.sources.scratch import materialize, materialize_all
 
 STEPS_PER_PASS = 4
 
 
-def cocited_pairs(mentions: DataFrame) -> DataFrame:
-    """(symbol_a, symbol_b, n_shared, n_either) for the genes that share at least two articles.
+class Cocitation:
+    """Finds the genes that share at least two articles, and at least one in `one_shared_in` of their articles.
 
-    A screening study names thousands of genes, and nearly all of its pairs share nothing else. So
-    this is a prefix filter (Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006):
-    every gene holds back its most crowded article. Two genes with two shared articles still meet in
-    the less crowded one. Only the less crowded of their two held-back articles can be shared too,
-    and one lookup settles that, so the counts are exact.
+    A screening study names thousands of genes, and nearly all of its pairs share little else. So this is
+    a prefix filter (Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006): a gene that needs
+    k shared articles holds back its k - 1 most crowded ones, and two genes that share enough still meet
+    in another. What else they share lies among the held-back articles of the gene that starts holding
+    back first, so a few lookups make the counts exact.
     """
-    crowds = mentions.groupBy("pmid").agg(F.count("*").alias("n_genes"))
-    sized = mentions.join(crowds, "pmid")
-    genes = materialize(
-        sized.groupBy("symbol").agg(F.count("*").alias("n_articles"), F.max(F.struct("n_genes", "pmid")).alias("held"))
-    )
-    offered = sized.join(genes, "symbol").where((F.col("pmid") != F.col("held.pmid")) & (F.col("n_genes") > 1))
-    pairs = pairs_sharing(materialize(offered.select("symbol", "pmid")), "pmid")
-
-    for side in "ab":
-        pairs = pairs.join(genes.toDF(*(f"{name}_{side}" for name in genes.columns)), f"symbol_{side}")
-    to_look_up = {
-        "pmid": F.least("held_a", "held_b")["pmid"],
-        "symbol": F.when(F.col("held_a") < F.col("held_b"), F.col("symbol_b")).otherwise(F.col("symbol_a")),
-    }
-    looked_up = pairs.withColumns(to_look_up).join(mentions.withColumn("n_held", F.lit(1)), ["symbol", "pmid"], "left")
-    n_shared = F.col("n_shared") + F.zeroifnull("n_held")
-    n_either = F.col("n_articles_a") + F.col("n_articles_b") - n_shared
-    counted = looked_up.select("symbol_a", "symbol_b", n_shared.alias("n_shared"), n_either.alias("n_either"))
-    return counted.where(F.col("n_shared") >= 2)
+
+    def __init__(self, mentions: DataFrame, one_shared_in: int | None = None):
+        self._mentions, self._one_shared_in = mentions, one_shared_in
+        crowds = mentions.groupBy("pmid").agg(F.struct(F.count("*").alias("n_genes"), "pmid").alias("crowd"))
+        sizes = mentions.groupBy("symbol").agg(F.count("*").alias("n_articles"))
+        placed = number_rows(mentions.join(crowds, "pmid"), ["symbol"], [F.desc("crowd")], "place")
+        needed = F.greatest(F.ceil(F.col("n_articles") / one_shared_in), F.lit(2)) if one_shared_in else 2
+        marked = materialize(placed.join(sizes, "symbol").withColumn("is_held", F.col("place") < needed))
+        self._held = marked.where("is_held")
+        self._offered = marked.where(~F.col("is_held") & (F.col("crowd.n_genes") > 1)).select("symbol", "pmid")
+        self._genes = materialize(self._held.groupBy("symbol", "n_articles").agg(F.min("crowd").alias("first_held")))
+
+    def pairs(self) -> DataFrame:
+        """All (symbol_a, symbol_b, n_shared, n_either), with the first symbol before the second."""
+        return self._confirm(pairs_sharing(self._offered, "pmid"))
+
+    def neighbours(self, frontier: DataFrame, reached: DataFrame) -> DataFrame:
+        """(symbol, neighbour) from the genes of `frontier` to those not `reached`. No other pair is formed."""
+        ours, theirs = materialize_all(
+            self._offered.join(frontier, "symbol", "left_semi").toDF("symbol_a", "pmid"),
+            self._offered.join(reached, "symbol", "left_anti").toDF("symbol_b", "pmid"),
+        )
+        met = spread_join(theirs, ours, ["pmid"], spread_by=["symbol_b", "pmid"])
+        pairs = self._confirm(met.groupBy("symbol_a", "symbol_b").agg(F.count("*").alias("n_shared")))
+        return pairs.select(F.col("symbol_a").alias("symbol"), F.col("symbol_b").alias("neighbour"))
+
+    def _confirm(self, pairs: DataFrame) -> DataFrame:
+        """Complete the counts of (symbol_a, symbol_b, n_shared) among offered articles, and keep the ties."""
+        for side in "ab":
+            pairs = pairs.join(self._genes.toDF(*(f"{name}_{side}" for name in self._genes.columns)), f"symbol_{side}")
+        sizes = F.col("n_articles_a"), F.col("n_articles_b")
+        a_holds_first = F.col("first_held_a") < F.col("first_held_b")
+        sides = F.when(a_holds_first, F.array("symbol_a", "symbol_b")).otherwise(F.array("symbol_b", "symbol_a"))
+        possible = pairs.where(self._is_enough(F.least(*sizes), F.greatest(*sizes))).withColumns(
+            {"n_both": sum(sizes), "holder": sides[0], "symbol": sides[1]}
+        )
+        lookups = possible.join(self._held.select(F.col("symbol").alias("holder"), "pmid"), "holder")
+        found = lookups.join(self._mentions.withColumn("is_shared", F.lit(True)), ["symbol", "pmid"], "left")
+        counted = found.groupBy("symbol_a", "symbol_b", "n_both").agg(
+            (F.max("n_shared") + F.count("is_shared")).alias("n_shared")
+        )
+        complete = counted.withColumn("n_either", F.col("n_both") - F.col("n_shared")).drop("n_both")
+        return complete.where(self._is_enough(F.col("n_shared"), F.col("n_either")))
+
+    def _is_enough(self, n_shared: Column, n_either: Column) -> Column:
+        return (n_shared >= 2) & (self._one_shared_in * n_shared >= n_either if self._one_shared_in else True)
+
+
+def cocited_pairs(mentions: DataFrame, one_shared_in: int | None = None) -> DataFrame:
+    """(symbol_a, symbol_b, n_shared, n_either) for all pairs of `Cocitation`."""
+    return Cocitation(mentions, one_shared_in).pairs()
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -80,14 +114,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return leaders
 
 
-def nearest_starts(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """(symbol, hops, gn) for the genes that `both_ways` edges connect to any (symbol, gn) of `starts`.
+def nearest_starts(neighbours: Callable[[DataFrame, DataFrame], DataFrame], starts: DataFrame) -> DataFrame:
+    """(symbol, hops, gn) for the genes that are connected to any (symbol, gn) of `starts`.
 
-    A breadth-first search from all starts at once; of equally near starts, the lowest `gn` wins.
+    A breadth-first search from all starts at once; of equally near starts, the lowest `gn` wins. Each hop
+    asks `neighbours`, such as that of `Cocitation`, only for the edges that it needs.
     """
-    edges, frontier = materialize_all(edges, starts.select("symbol", "gn", F.lit(0).alias("hops")))
-    reached = frontier
+    reached = frontier = materialize(starts.select("symbol", "gn", F.lit(0).alias("hops")))
     for hops in count(1):
+        edges = neighbours(frontier, reached)
         offers = frontier.join(edges, "symbol").groupBy(F.col("neighbour").alias("symbol")).agg(F.min("gn").alias("gn"))
         frontier = materialize(offers.join(reached, "symbol", "left_anti").withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():

@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litrank.corpus import Corpus, open_corpus
-from litrank.model import FIRST_PAGE
-from litrank.operators.graph import both_ways, cocited_pairs, connected_components, nearest_starts, walk_with_restart
-from litrank.plans.searches import EXAMPLE_KEYWORDS
+from litrank.model import EXAMPLE_KEYWORDS, FIRST_PAGE
+from litrank.operators.graph import (
+    Cocitation,
+    both_ways,
+    cocited_pairs,
+    connected_components,
+    nearest_starts,
+    walk_with_restart,
+)
 from litrank.search.single import numbered_genes
 from litrank.session import empty_table
 from litrank.sources.scratch import materialize
@@ -29,7 +35,7 @@ def gene_modules(
     (symbol, module, module_size) for every gene with articles; a module is named by its first symbol.
     """
     mentions = _mentions(open_corpus(spark, input_dir, corpus_dir))
-    ties = cocited_pairs(mentions).where(one_shared_in * F.col("n_shared") >= F.col("n_either"))
+    ties = cocited_pairs(mentions, one_shared_in)
     genes = mentions.select("symbol").distinct().join(connected_components(both_ways(ties)), "symbol", "left")
     members = materialize(genes.withColumn("leader", F.coalesce("leader", "symbol")))
     modules = members.groupBy("leader").agg(F.min("symbol").alias("module"), F.count("*").alias("module_size"))
@@ -51,7 +57,7 @@ def gene_distance_to_hits(
     ranked = numbered_genes(corpus, corpus.keywords(keywords))
     starts = materialize(ranked.where(F.col("gn") <= n_starts).select("symbol", "gn"))
     mentions = _mentions(corpus)
-    reached = nearest_starts(both_ways(cocited_pairs(mentions)), starts).join(starts.toDF("nearest", "gn"), "gn")
+    reached = nearest_starts(Cocitation(mentions).neighbours, starts).join(starts.toDF("nearest", "gn"), "gn")
     return mentions.select("symbol").distinct().join(reached, "symbol", "left").select("symbol", "hops", "nearest")
 
 

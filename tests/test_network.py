@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from litrank.operators import graph, joins
-from litrank.operators.graph import both_ways, cocited_pairs, connected_components, nearest_starts
+from litrank.operators.graph import Cocitation, both_ways, cocited_pairs, connected_components, nearest_starts
 from litrank.operators.pairs import pairs_sharing
 from litrank.plans.network import propagate_gene_scores
 from tests.expected import frame, in_order, rows_of, stated
@@ -41,17 +41,38 @@ def test_cocited_pairs_are_exact(spark, monkeypatch, salted):
         for a, b in combinations(sorted(articles), 2)
         if len(articles[a] & articles[b]) >= 2
     ]
-    assert rows_of(cocited_pairs(frame(spark, MENTIONS, mentions))) == in_order(expected)
+    table = frame(spark, MENTIONS, mentions)
+    assert rows_of(cocited_pairs(table)) == in_order(expected)
+    assert rows_of(cocited_pairs(table, 4)) == in_order(pair for pair in expected if 4 * pair[2] >= pair[3])
 
+    frontier, reached = {"HUB", "G1"}, {"HUB", "G1", "G3"}
+    directed = [edge for a, b, *_ in expected for edge in ((a, b), (b, a))]
+    edges = [(a, b) for a, b in directed if a in frontier and b not in reached]
+    found = Cocitation(table).neighbours(*(frame(spark, "symbol string", zip(genes)) for genes in (frontier, reached)))
+    assert rows_of(found) == in_order(edges)
 
-def test_a_screening_study_yields_no_pairs_by_itself(spark, monkeypatch):
-    proposed = []
+
+@pytest.fixture
+def proposed(monkeypatch):
+    """The tables of candidate pairs that the prefix filter lets through."""
+    tables = []
 
     def watched(members, key):
-        proposed.append(pairs_sharing(members, key))
-        return proposed[-1]
+        tables.append(pairs_sharing(members, key))
+        return tables[-1]
 
     monkeypatch.setattr(graph, "pairs_sharing", watched)
+    return tables
+
+
+def test_two_screening_studies_yield_no_pairs_that_are_too_weak_for_a_module(spark, proposed):
+    screened = [(f"G{gene}", pmid) for gene in range(2000) for pmid in (1, 2, *range(100 * gene + 10, 100 * gene + 50))]
+    tied = [(gene, pmid) for gene in ("G1", "G2") for pmid in (3, 4, 5)]
+    assert rows_of(cocited_pairs(frame(spark, MENTIONS, screened + tied), 20)) == [("G1", "G2", 5, 85)]
+    assert sum(each.count() for each in proposed) == 1
+
+
+def test_a_screening_study_yields_no_pairs_by_itself(spark, proposed):
     screened = [(f"G{number}", pmid) for number in range(2000) for pmid in (1, 10 + number)]
     pairs = cocited_pairs(frame(spark, MENTIONS, [*screened, ("G1", 2), ("G2", 2)]))
 
@@ -73,7 +94,8 @@ def test_the_nearest_start_wins_and_then_the_best_placed(spark):
     edges = both_ways(frame(spark, PAIRS, [*pairwise(chain), ("X", "Y")]))
     starts = frame(spark, "symbol string, gn long", [(chain[0], 2), (chain[-1], 1), ("ALONE", 3)])
     expected = [(symbol, min(at, 12 - at), 2 if at < 6 else 1) for at, symbol in enumerate(chain)]
-    assert rows_of(nearest_starts(edges, starts).select("symbol", "hops", "gn")) == [("ALONE", 0, 3), *expected]
+    reached = nearest_starts(lambda frontier, reached: edges, starts)
+    assert rows_of(reached.select("symbol", "hops", "gn")) == [("ALONE", 0, 3), *expected]
 
 
 @pytest.mark.parametrize("inputs, restart", [("odd", 0.25), ("sample", 0.5)])
