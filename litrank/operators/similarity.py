@@ -17,9 +17,6 @@ from litrank.operators.pairs import pairs_sharing
 from litrank.session import shuffle_partitions
 from litrank.sources.scratch import LARGE_ROWS, materialize
 
-# Profiles with a cosine of 0.5 agree in about a quarter of their draws, and unrelated ones in under
-# a hundredth. Bands of two then propose 98% of the former pairs and 0.5% of the latter.
-BANDS = 64
 DRAWS_PER_BAND = 2
 SEED = 20240101
 
@@ -30,12 +27,26 @@ ENTRIES_PER_BLOCK = 1_000_000
 COSINE_DECIMALS = 6
 
 
-def similar_pairs(postings: DataFrame, min_cosine: float, bands: int = BANDS) -> DataFrame:
+def bands_needed(min_cosine: float, recall: float) -> int:
+    """The bands that propose a pair at `min_cosine` with the chance `recall`, whatever its weights.
+
+    The squared weights of such a pair differ by sqrt(1 - cosine ** 2) in total variation at most, and
+    two distributions at a distance d agree in at least (1 - d) / (1 + d) of their draws.
+    """
+    if not (0 < min_cosine <= 1 and 0 < recall < 1):
+        raise ValueError("min_cosine must lie in (0, 1] and recall in (0, 1)")
+    distance = math.sqrt(1 - min_cosine**2)
+    missed = 1 - ((1 - distance) / (1 + distance)) ** DRAWS_PER_BAND
+    return math.ceil(math.log(1 - recall, missed)) if missed else 1
+
+
+def similar_pairs(postings: DataFrame, min_cosine: float, recall: float) -> DataFrame:
     """(symbol_a, symbol_b, cosine) for nearly all pairs whose TF-IDF vectors reach `min_cosine`.
 
-    `postings` is a table of one source. The cosines are exact to `COSINE_DECIMALS`. More `bands` miss
-    fewer pairs, and are needed for a threshold below 0.5.
+    `postings` is a table of one source. The cosines are exact to `COSINE_DECIMALS`. `recall` is the least
+    chance that any one pair is found.
     """
+    bands = bands_needed(min_cosine, recall)
     n_profiles, n_entries = postings.agg(F.approx_count_distinct("symbol"), F.count("*")).first()
     n_blocks = max(1, math.ceil(n_profiles / PROFILES_PER_BLOCK))
     n_slices = max(1, math.ceil(n_entries / n_blocks / ENTRIES_PER_BLOCK))

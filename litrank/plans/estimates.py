@@ -12,7 +12,7 @@ from litrank.model import MINED
 from litrank.operators.cleaning import curated_pairs, mined_pairs
 from litrank.operators.indexing import document_lengths, linked_words, sum_lengths, word_list
 from litrank.operators.joins import for_both_sources
-from litrank.operators.similarity import BANDS, similar_pairs
+from litrank.operators.similarity import similar_pairs
 from litrank.sources.inputs import InputFolder
 from litrank.sources.layouts import CURATED_LINKS, MINED_ANNOTATIONS
 from litrank.sources.scratch import materialize
@@ -107,14 +107,15 @@ def approx_similar_genes(
     corpus_dir: str | None = None,
     source: str = MINED,
     min_cosine: float = 0.5,
-    bands: int = BANDS,
+    recall: float = 0.92,
 ) -> DataFrame:
     """Find pairs of genes whose literature reads alike: (symbol_a, symbol_b, cosine).
 
-    The cosines of the TF-IDF vectors are exact; about one pair in a hundred may be missed.
+    The cosines of the TF-IDF vectors are exact. `recall` is the chance of finding a pair right at
+    `min_cosine` whose weights are the least favourable; most pairs are found far more surely.
     """
     postings = materialize(open_corpus(spark, input_dir, corpus_dir).postings([source]))
-    return similar_pairs(postings, min_cosine, bands)
+    return similar_pairs(postings, min_cosine, recall)
 
 
 def _distinct_estimate(values: Column, bits: int = SKETCH_BITS) -> Column:

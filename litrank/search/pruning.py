@@ -1,9 +1,10 @@
-"""The best genes of many searches, dropping early the profiles that can't be among them.
+"""The best genes of many searches, without reading the postings that can't lead to one of them.
 
 This is the idea of MaxScore (Turtle and Flood, "Query evaluation: strategies and optimizations",
-1995), stated as joins. Nothing is left out on a guess: a profile goes only if it provably scores
-below a bar that enough other genes are known to reach. Where one keyword dominates, that shows from
-a single posting; otherwise the profile is summed, and dropped before the genes are sorted.
+1995), stated as joins. The few strongest postings of each lemma give every search a bar that enough
+genes are known to reach. The bar is dealt out among the keywords, so that a profile can only reach it
+by giving some keyword its quota. Postings are banded by saturation, and a keyword meets only the bands
+that can fill its quota. The genes found there are scored in full. Nothing is left out on a guess.
 """
 
 from __future__ import annotations
@@ -11,48 +12,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litrank.functions.bm25 import scaled_score
+from litrank.functions.bm25 import TOP_SCORE
+from litrank.operators.joins import spread_join
 from litrank.operators.numbering import top_rows
 from litrank.operators.scoring import match_share
-from litrank.search.batch import RequestBatch, match_all_profiles
+from litrank.search.batch import RequestBatch
 from litrank.sources.scratch import materialize
 
 KEYWORD = ["search_id", "source", "lemma"]
 
+SATURATION_BANDS = 64
+
 
 def leading_genes(batch: RequestBatch, limit: int) -> DataFrame:
     """(search_id, place, symbol, rank) of each search's best genes, by score and then by symbol."""
-    stats = batch.gene_stats(score_open=lambda: _contenders(batch, limit))
+    stats = batch.gene_stats(score_open=lambda: batch.score_candidates(contenders(batch, limit).distinct()))
     return _best(stats, limit).select("search_id", "place", "symbol", F.col("max_rank").alias("rank"))
 
 
-def _contenders(batch: RequestBatch, limit: int) -> DataFrame:
-    """The genes that reach their search's bar. Of their `gene_score_stats` only `max_rank` is complete."""
-    matches = match_all_profiles(batch.rankable_postings, _weights_with_bounds(batch, limit))
-    best_case = scaled_score(match_share(batch.bm25) + F.col("rest_at_most"), F.col("ceiling"))
-    summed = batch.sum_matches(matches.where(best_case >= F.col("bar")), "bar")
-    return summed.where(F.col("max_rank") >= F.col("bar")).drop("bar")
+def contenders(batch: RequestBatch, limit: int) -> DataFrame:
+    """(search_id, symbol) for each posting that a search without a gene list has to meet."""
+    mean_lengths = batch.open_weights.select("source", "lemma", "avgdl").distinct()
+    saturation = batch.bm25.saturation(F.col("tf"), F.col("dl"), F.col("avgdl"))
+    asked = batch.rankable_postings.join(mean_lengths, ["source", "lemma"]).withColumn("saturation", saturation)
+    postings = materialize(asked.drop("avgdl").withColumn("band", F.floor(F.col("saturation") * SATURATION_BANDS)))
+
+    # Two units less than the quota cover the rounding of a share and of the best share.
+    least = (F.col("quota") - 2) / F.greatest(batch.bm25.best_share(F.col("weight")), F.lit(1))
+    lowest = F.least(F.greatest(F.floor(least * SATURATION_BANDS), F.lit(0)), "top_band")
+    wanted = _quotas(batch, postings, limit).select(*KEYWORD, F.explode(F.sequence(lowest, "top_band")).alias("band"))
+    band = ["lemma", "source", "band"]
+    met = spread_join(postings.select(*band, "symbol"), materialize(wanted), band, spread_by=["symbol"])
+    return met.select("search_id", "symbol")
 
 
-def _weights_with_bounds(batch: RequestBatch, limit: int) -> DataFrame:
-    """Add `bar`, a score that `limit` genes reach, and the most that the other keywords can add.
+def _quotas(batch: RequestBatch, postings: DataFrame, limit: int) -> DataFrame:
+    """The weights of the keywords that can fill their `quota`, with the `top_band` of their postings.
 
-    Both come from the few strongest postings of each lemma.
+    The most common keywords take as much of the bar as they could ever give, and so drop out.
     """
-    mean_lengths = batch.open_weights.select("source", "lemma", "avgdl").distinct()
-    strength = batch.bm25.saturation(F.col("tf"), F.col("dl"), F.col("avgdl"))
-    asked = batch.rankable_postings.join(mean_lengths, ["source", "lemma"])
-    strongest = top_rows(asked, ["source", "lemma"], [strength.desc(), "symbol"], limit).drop("avgdl")
+    strongest = top_rows(postings, ["source", "lemma"], [F.desc("saturation"), "symbol"], limit)
     matches = materialize(strongest.join(batch.open_weights, ["source", "lemma"]))
-
     at_least = _best(batch.sum_matches(matches), limit)
     bars = at_least.where(F.col("place") == limit).select("search_id", F.col("max_rank").alias("bar"))
 
-    # One unit more than the best share covers the last digit lost in ordering by `strength`.
-    peaks = matches.groupBy(*KEYWORD).agg((F.max(match_share(batch.bm25)) + 1).alias("peak"))
-    rest = F.sum("peak").over(Window.partitionBy("search_id", "source")) - F.col("peak")
-    bounds = peaks.select(*KEYWORD, rest.alias("rest_at_most"))
-    return materialize(batch.open_weights.join(bounds, KEYWORD).join(bars, "search_id", "left").fillna({"bar": 0}))
+    # No share reaches the peak: two units more cover the last digit lost in ordering by saturation.
+    peak = (F.max(match_share(batch.bm25)) + 2).alias("peak")
+    peaks = matches.groupBy(*KEYWORD, "weight", "ceiling").agg(peak, F.max("band").alias("top_band"))
+    common_first = Window.partitionBy("search_id", "source").orderBy("weight", "lemma")
+    needed = F.floor(F.zeroifnull("bar") * F.col("ceiling") / TOP_SCORE)
+    quota = needed - (F.sum("peak").over(common_first) - F.col("peak"))
+    return peaks.join(bars, "search_id", "left").withColumn("quota", quota).where(F.col("quota") < F.col("peak"))
 
 
 def _best(stats: DataFrame, limit: int) -> DataFrame:

@@ -5,10 +5,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from litrank import open_corpus
 from litrank.operators import similarity
 from litrank.plans import estimates
 from litrank.plans.requests import approx_top_genes
-from tests.expected import in_order, mined_vectors, rows_of, stated
+from litrank.search import RequestBatch
+from litrank.search.pruning import contenders
+from litrank.sources.inputs import InputFolder
+from tests.expected import frame, in_order, mined_vectors, rows_of, stated
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir", "empty_dir"])
@@ -71,6 +75,13 @@ def test_nearly_all_similar_pairs_are_found_with_their_exact_cosines(spark, requ
     assert all(cosine == pytest.approx(exact[a, b], abs=1e-5) for a, b, cosine in found)
 
 
+def test_pairs_with_unequal_weights_are_found_too(spark):
+    entries = [("A", "x", 7), ("A", "y", 2), ("B", "x", 2), ("B", "y", 7)]
+    rows = [("PubTator", f"{gene}{pair}", f"{term}{pair}", tf) for pair in range(300) for gene, term, tf in entries]
+    postings = frame(spark, "source string, symbol string, term string, tf long", rows)
+    assert similarity.similar_pairs(postings, 0.5, 0.92).count() >= 0.97 * 300
+
+
 def test_no_genes_are_similar_without_literature(spark, empty_dir):
     assert estimates.approx_similar_genes(spark, empty_dir).isEmpty()
 
@@ -86,3 +97,9 @@ def test_pruning_keeps_the_best_genes_and_their_scores(spark, folder, limit):
         for place, (negated, symbol) in enumerate(sorted(genes)[:limit], 1)
     ]
     assert rows_of(approx_top_genes(spark, folder, limit=limit)) == in_order(expected)
+
+
+def test_pruning_meets_a_small_part_of_the_postings(spark, sample_dir, sample_corpus):
+    requests = InputFolder(spark, sample_dir).table("search_requests")
+    batch = RequestBatch(open_corpus(spark, corpus_dir=sample_corpus), requests)
+    assert 5 * contenders(batch, 10).count() < batch.weights.where("NOT has_list").groupBy().sum("df").first()[0]
