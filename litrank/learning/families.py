@@ -6,16 +6,15 @@ join, so neither the vocabulary nor a profile has to fit in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litrank.functions.text import bar_items, empty_to_null
 from litrank.operators.indexing import weigh_postings
+from litrank.operators.joins import spread_join
 from litrank.operators.numbering import top_rows
 from litrank.sources.scratch import materialize
 
-TERMS_PER_FAMILY = 200
-
 
 def known_families(dictionary: DataFrame) -> DataFrame:
     """(symbol, family): each dictionary row names its first family, and the first of those counts."""
@@ -24,23 +23,24 @@ def known_families(dictionary: DataFrame) -> DataFrame:
 
 def unit_vectors(postings: DataFrame) -> DataFrame:
     """(symbol, term, weight): each gene's TF-IDF weights in a table of postings, scaled to length 1."""
-    weighted = weigh_postings(postings).where(F.col("weight") > 0)
-    norms = weighted.groupBy("symbol").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    scaled = weighted.join(materialize(norms), "symbol")
-    return scaled.select("symbol", "term", (F.col("weight") / F.col("norm")).alias("weight"))
+    return _unit_length(weigh_postings(postings).where(F.col("weight") > 0), "symbol")
 
 
-def fit_centroids(vectors: DataFrame, examples: DataFrame, n_terms: int = TERMS_PER_FAMILY) -> DataFrame:
-    """The model for `unit_vectors` and (symbol, family): the strongest terms of each family's mean vector."""
+def fit_centroids(vectors: DataFrame, examples: DataFrame) -> DataFrame:
+    """The model for `unit_vectors` and (symbol, family): each family's mean vector, with all its terms."""
     sums = vectors.join(examples, "symbol").groupBy("family", "term").agg(F.sum("weight").alias("weight"))
-    strongest = top_rows(sums, ["family"], [F.desc("weight"), "term"], n_terms)
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("family")))
-    return strongest.select("family", "term", (F.col("weight") / norm).alias("weight"))
+    return _unit_length(materialize(sums), "family")
 
 
 def nearest_families(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
-    """(symbol, predicted_family) for the vectors that share a term with any centroid."""
-    shared = vectors.join(centroids.withColumnRenamed("weight", "family_weight"), "term")
+    """(symbol, predicted_family) for those of a table of vectors that share a term with any centroid."""
+    shared = spread_join(vectors, centroids.withColumnRenamed("weight", "family_weight"), ["term"], ["symbol"])
     cosines = shared.groupBy("symbol", "family").agg(F.sum(F.col("weight") * F.col("family_weight")).alias("cosine"))
     nearest = top_rows(cosines, ["symbol"], [F.desc("cosine"), "family"], 1)
     return nearest.select("symbol", F.col("family").alias("predicted_family"))
+
+
+def _unit_length(entries: DataFrame, owner: str) -> DataFrame:
+    norms = entries.groupBy(owner).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    scaled = entries.join(materialize(norms), owner)
+    return scaled.select(owner, "term", (F.col("weight") / F.col("norm")).alias("weight"))

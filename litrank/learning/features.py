@@ -14,6 +14,7 @@ from litrank.functions.text import bar_items, terms
 from litrank.learning.classifier import feature_struct
 from litrank.model import SOURCES
 from litrank.operators.cleaning import mined_pairs
+from litrank.operators.joins import each_of
 from litrank.search import RequestBatch
 from litrank.sources.scratch import materialize
 
@@ -97,12 +98,15 @@ def _annotation_facts(annotations: DataFrame) -> DataFrame:
 
 
 def _symbol_counts(corpus: Corpus, links: DataFrame, articles: DataFrame) -> DataFrame:
-    """(gene_id, pmid, in_text, in_title): the occurrences of the first word of the gene's symbol."""
-    stop_words = corpus.rules.stop_words
-    names = materialize(corpus.genes.select("gene_id", F.get(terms("symbol", stop_words), 0).alias("term")))
-    parts = articles.select("pmid", F.posexplode(F.array("text", "title")).alias("part", "words"))
-    is_title = (F.col("part") == 1).alias("is_title")
-    words = parts.select("pmid", is_title, F.explode(terms("words", stop_words)).alias("term"))
+    """(gene_id, pmid, in_text, in_title): the occurrences of all words of the gene's symbol in a row."""
+    spelled = terms("symbol", stop_words=())
+    names = materialize(corpus.genes.select("gene_id", F.array_join(spelled, " ").alias("term")))
+    widths = names.agg(F.collect_set(F.size(F.split("term", " ")))).first()[0] or [1]
+    parts = articles.select("pmid", F.posexplode(F.array("text", "title")).alias("part", "text"))
+    cut = parts.select("pmid", (F.col("part") == 1).alias("is_title"), terms("text", stop_words=()).alias("words"))
+    runs = each_of(cut.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words")))), "width", widths)
+    run = F.array_join(F.slice("words", F.col("at") + 1, "width"), " ").alias("term")
+    words = runs.where(F.col("at") + F.col("width") <= F.size("words")).select("pmid", "is_title", run)
     counts = words.join(names, "term", "left_semi").groupBy("pmid", "term").agg(
         F.count_if(~F.col("is_title")).alias("in_text"), F.count_if("is_title").alias("in_title")
     )

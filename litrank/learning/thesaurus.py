@@ -5,50 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from litrank.corpus import Corpus
 from litrank.operators.indexing import word_list
 from litrank.operators.keywords import with_lemma
 from litrank.operators.numbering import top_rows
 from litrank.sources.scratch import materialize
 
-# Each word is paired with this many that follow it, so the work is linear in the text.
+# Each occurrence of a word is paired with this many that follow it, so the work is linear in the text.
 REACH = 8
 
-# A pair must be seen in this many articles. A word in more than this share of them says nothing.
+# A pair must be seen in this many articles.
 MIN_ARTICLES = 2
-MAX_ARTICLE_SHARE = 0.1
 
+RELATED_PER_LEMMA = 5
 
-def related_lemmas(corpus: Corpus, limit: int, max_share: float = MAX_ARTICLE_SHARE) -> DataFrame:
+
+def related_lemmas(articles: DataFrame, lexicon: DataFrame, limit: int = RELATED_PER_LEMMA) -> DataFrame:
     """(lemma, place, related, n_articles, strength): the `limit` most related lemmas of each lemma.
 
-    `n_articles` counts the articles in which the two first appear within `REACH` telling words of
-    each other. `strength` is the log-likelihood ratio of that count against chance, which unlike
-    plain mutual information doesn't favour rare words (Dunning, "Accurate Methods for the
-    Statistics of Surprise and Coincidence", 1993).
+    `articles` are rows of `cut_into_words`; copies of a record count once. `n_articles` counts those in
+    which the two lemmas stand anywhere within `REACH` words of each other. `strength` is the log-likelihood
+    ratio of that count against chance, which favours neither rare words nor common ones (Dunning, "Accurate
+    Methods for the Statistics of Surprise and Coincidence", 1993).
     """
-    texts = corpus.article_words().select("pmid", "words")
-    words = texts.select(F.xxhash64("pmid", "words").alias("article"), F.posexplode(word_list()).alias("at", "term"))
-    firsts = materialize(with_lemma(words, corpus.lexicon).groupBy("article", "lemma").agg(F.min("at").alias("at")))
-    n_articles = firsts.where(F.col("at") == 0).count()
-    frequencies = firsts.groupBy("lemma").agg(F.count("*").alias("df"))
-    telling = materialize(frequencies.where(F.col("df").between(MIN_ARTICLES, max_share * n_articles)))
-    n_words = telling.agg(F.sum("df")).first()[0] or 1
-
-    pairs = _near_pairs(firsts.join(telling, "lemma", "left_semi"))
-    counted = pairs.join(telling, "lemma").join(telling.toDF("related", "related_df"), "related")
-    seen, expected = F.col("n_articles"), 2.0 * REACH * F.col("df") * F.col("related_df") / n_words
+    texts = articles.select(F.xxhash64("pmid", "words").alias("article"), "words").distinct()
+    occurrences = texts.select("article", F.posexplode(word_list()).alias("at", "term"))
+    words = materialize(with_lemma(occurrences, lexicon).drop("term"))
+    n_words, n_articles = words.agg(F.count("*"), F.count_if(F.col("at") == 0)).first()
+    counts = materialize(words.groupBy("lemma").agg(F.count("*").alias("tf"), F.count_distinct("article").alias("df")))
+
+    counted = _near_pairs(words).join(counts, "lemma").join(counts.toDF("related", "other_tf", "other_df"), "related")
+    # By chance, so many articles hold both words, and so many meetings fall on them at random.
+    with_both = F.col("df") / n_articles * F.col("other_df")
+    meetings = 2 * REACH * (F.col("tf") / n_words) * F.col("other_tf")
+    seen, expected = F.col("n_articles"), -with_both * F.expm1(-meetings / with_both)
     strength = 2 * (seen * F.log(seen / expected) - seen + expected)
     scored = counted.where(seen > expected).withColumn("strength", strength)
     best = top_rows(scored, ["lemma"], [F.desc("strength"), "related"], limit)
     return best.select("lemma", "place", "related", "n_articles", "strength")
 
 
-def _near_pairs(firsts: DataFrame) -> DataFrame:
-    """(lemma, related, n_articles) in both directions, from (article, lemma, at)."""
+def _near_pairs(words: DataFrame) -> DataFrame:
+    """(lemma, related, n_articles) in both directions, from (article, at, lemma)."""
     in_text = Window.partitionBy("article").orderBy("at")
     following = F.array(*(F.lead("lemma", distance).over(in_text) for distance in range(1, REACH + 1)))
-    near = firsts.select("lemma", following.alias("following")).select("lemma", F.explode("following").alias("other"))
-    pairs = near.dropna().groupBy(F.least("lemma", "other").alias("a"), F.greatest("lemma", "other").alias("b"))
-    repeated = pairs.agg(F.count("*").alias("n_articles")).where(F.col("n_articles") >= MIN_ARTICLES)
+    near = words.withColumn("following", following).withColumn("other", F.explode("following"))
+    ends = F.least("lemma", "other").alias("a"), F.greatest("lemma", "other").alias("b")
+    pairs = near.where(F.col("lemma") != F.col("other")).select("article", *ends).distinct()
+    repeated = pairs.groupBy("a", "b").agg(F.count("*").alias("n_articles")).where(F.col("n_articles") >= MIN_ARTICLES)
     return repeated.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("lemma", "related"), "n_articles")

@@ -14,11 +14,13 @@ from litrank.learning.classifier import is_held_out, learn_probabilities, load_c
 from litrank.learning.families import fit_centroids, known_families, nearest_families, unit_vectors
 from litrank.learning.features import gene_features, link_features, relevance_features
 from litrank.learning.themes import cluster_profiles
-from litrank.learning.thesaurus import related_lemmas
+from litrank.learning.thesaurus import RELATED_PER_LEMMA, related_lemmas
+from litrank.learning.widening import THESAURUS, store_derived_lexicon
 from litrank.model import CURATED, FIRST_PAGE, MINED
 from litrank.operators.indexing import weigh_postings
 from litrank.operators.joins import key_table
 from litrank.operators.judgements import best_grades, judged_requests
+from litrank.operators.keywords import with_lemma
 from litrank.operators.numbering import top_rows
 from litrank.search import RequestBatch
 from litrank.sources.inputs import InputFolder
@@ -59,8 +61,8 @@ def rerank_genes(
 ) -> DataFrame:
     """Give each request's first page by the stored reranker, which is trained first if there is none.
 
-    Every gene that either source finds, and the gene list allows, is rated. Returns (request_id,
-    place, symbol, probability).
+    The genes are those of `rank_genes_batch`, but each is rated on the evidence of both sources. Returns
+    (request_id, place, symbol, probability).
     """
     store = TableStore(spark, model_dir)
     if store.folder(RERANKER) is None:
@@ -68,7 +70,8 @@ def rerank_genes(
     model = load_classifier(TableStore(spark, store.root), RERANKER)
     requests = InputFolder(spark, input_dir).table("search_requests")
     batch = RequestBatch(open_corpus(spark, input_dir, corpus_dir), requests, all_sources=True)
-    rated = with_probability(gene_features(batch, batch.gene_stats(), ["search_id", "symbol"]), model)
+    found = batch.found_as_asked(batch.gene_stats())
+    rated = with_probability(gene_features(batch, found, ["search_id", "symbol"]), model)
     best = top_rows(rated, ["search_id"], [F.desc("probability"), "symbol"], limit)
     return batch.per_request(best.select("search_id", "place", "symbol", "probability"))
 
@@ -105,7 +108,7 @@ def predict_gene_family(
     genes = materialize(families.join(split, "symbol").join(key_table(postings, "symbol"), "symbol", "left_semi"))
     examples = genes.where(~F.col("held_out")).dropna().select("symbol", "family")
 
-    vectors = unit_vectors(postings)
+    vectors = materialize(unit_vectors(postings))
     with committing(spark, model_dir) as store:
         centroids = store.replace("family_centroids", fit_centroids(vectors, examples))
         largest = examples.agg(F.mode("family", deterministic=True)).first()[0]
@@ -127,11 +130,26 @@ def learn_related_keywords(
     input_dir: str | None,
     corpus_dir: str | None = None,
     model_dir: str | None = None,
-    limit: int = 5,
+    limit: int = RELATED_PER_LEMMA,
 ) -> DataFrame:
     """Learn a thesaurus from titles and abstracts, to widen keywords beyond their inflected forms.
 
     Stores and returns (lemma, place, related, n_articles, strength); see `related_lemmas`.
     """
+    corpus = open_corpus(spark, input_dir, corpus_dir)
+    with committing(spark, model_dir) as store:
+        return store.replace(THESAURUS, related_lemmas(corpus.article_words(), corpus.lexicon, limit))
+
+
+def derive_word_forms(
+    spark: SparkSession, input_dir: str | None, corpus_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Derive a lexicon of plurals and verb forms from the literature itself, and store it for widened searches.
+
+    Returns (term, lemma, listed_lemma) for every word of the articles. `listed_lemma` is what a plain
+    search takes the word for, by `word_forms` if there is one; it has no part in `lemma`.
+    """
+    corpus = open_corpus(spark, input_dir, corpus_dir)
     with committing(spark, model_dir) as store:
-        return store.replace("thesaurus", related_lemmas(open_corpus(spark, input_dir, corpus_dir), limit))
+        derived = store_derived_lexicon(store, corpus)
+    return with_lemma(derived.toDF("term", "derived"), corpus.lexicon).toDF("term", "lemma", "listed_lemma")

@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litrank.corpus import open_corpus
-from litrank.model import CURATED, PROFILE_KEY
+from litrank.learning.widening import Widening, searched_words
+from litrank.model import CURATED, EXAMPLE_KEYWORDS, PROFILE_KEY, RESULT_COLUMNS
 from litrank.operators.changes import newest_changes
 from litrank.operators.indexing import cut_into_words, each_word
 from litrank.operators.joins import each_of, replace_by_key
+from litrank.operators.keywords import Keywords
 from litrank.operators.numbering import number_rows, top_rows
 from litrank.operators.profiles import link_genes, without_bulk_articles
-from litrank.operators.ranking import best_source_rows, rank_scored_genes
+from litrank.operators.ranking import best_source_rows, order_results, rank_scored_genes
 from litrank.operators.scoring import LemmaIndex, freetext_search
 from litrank.search.single import numbered_genes, prioritize, ranked_results
-from litrank.session import concurrently
+from litrank.session import concurrently, empty_table
 from litrank.sources.inputs import InputFolder
+from litrank.sources.layouts import TABLE_SCHEMAS
 from litrank.sources.scratch import materialize
 
-EXAMPLE_KEYWORDS = "cancer"
-
 # A candidate list as users paste one: mixed case and line ends, repeats, a comma, an unknown name.
 EXAMPLE_PANEL = " kanj4\r\nGURBRAJ12\n\nZUJ1\nzuj1\nTOPLIQ2, VREW9\nPINW9\t\nKEQ8\nNOSUCH1"
 
@@ -34,12 +35,45 @@ def rank_genes(
     keywords: str = EXAMPLE_KEYWORDS,
     genes: str | None = None,
     source_type: str | None = None,
+    widen: bool = False,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Rank genes by how well their literature matches free-text keywords. This is the main search.
 
-    Returns (gn, geneName, sourcetype, nbkid, title, rank) in order of `gn`; see `prioritize`.
+    Returns (gn, geneName, sourcetype, nbkid, title, rank) in order of `gn`; see `prioritize`. With `widen`,
+    the keywords are widened as in `rank_genes_widened`.
     """
-    return prioritize(open_corpus(spark, input_dir, corpus_dir), keywords, genes, source_type)
+    corpus = open_corpus(spark, input_dir, corpus_dir)
+    if not widen:
+        return prioritize(corpus, keywords, genes, source_type)
+    widening = Widening.stored(corpus, model_dir)
+    return prioritize(corpus, widening.keywords(widening.lemmas(corpus, keywords)), genes, source_type)
+
+
+def rank_genes_widened(
+    spark: SparkSession,
+    input_dir: str | None,
+    corpus_dir: str | None = None,
+    keywords: str = "regulate seizures",
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Rank genes with the keywords widened to their verb forms and related words, and show what that adds.
+
+    It uses the lexicon of `derive_word_forms` and the thesaurus of `learn_related_keywords` in `model_dir`,
+    which are learned first if they aren't there, and no hand-made lexicon. Returns the columns of
+    `rank_genes`, then `plain_rank` (the score for the keywords and their regular plurals alone, if they
+    match) and `searched` (each searched word's forms, joined by `|`).
+    """
+    corpus = open_corpus(spark, input_dir, corpus_dir)
+    plain = Keywords.of_text(keywords, empty_table(spark, TABLE_SCHEMAS["word_forms"]), corpus.rules.stop_words)
+    widening = Widening.stored(corpus, model_dir)
+    lemmas = widening.lemmas(corpus, keywords)
+    widened = widening.keywords(lemmas)
+    results, plain_index = concurrently(spark, lambda: prioritize(corpus, widened), lambda: corpus.lemma_index(plain))
+    plain_ranks = freetext_search(plain_index, plain).toDF("sourcetype", "geneName", "plain_rank")
+    searched = F.lit(searched_words(lemmas, widened)).cast("array<string>").alias("searched")
+    compared = results.join(plain_ranks, ["sourcetype", "geneName"], "left")
+    return order_results(compared.select(*RESULT_COLUMNS, "plain_rank", searched))
 
 
 def rank_genes_one_source(

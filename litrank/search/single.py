@@ -16,7 +16,7 @@ from litrank.session import concurrently
 
 def prioritize(
     corpus: Corpus,
-    keywords: str,
+    keywords: str | Keywords,
     genes: str | Sequence[str] | None = None,
     source_type: str | None = None,
     bm25: Bm25 = Bm25(),
@@ -24,7 +24,8 @@ def prioritize(
     """Rank genes by how well their literature matches free-text keywords.
 
     Args:
-        keywords: a bag of words. A profile matches if it holds any of them in any form.
+        keywords: a bag of words. A profile matches if it holds any of them in any form. Pass
+            expanded `Keywords` instead to search for other forms or related words too.
         genes: the candidates, as a list or as text with one symbol per line; case doesn't matter.
             The list applies after scoring and before numbering, so it never changes a score.
         source_type: exactly 'EntrezGene' or 'PubTator' for one kind of evidence, anything else both.
@@ -35,7 +36,8 @@ def prioritize(
     Raises:
         ValueError: if `keywords` is null or blank.
     """
-    positions = numbered_genes(corpus, corpus.keywords(keywords), genes, source_type, bm25)
+    expanded = keywords if isinstance(keywords, Keywords) else corpus.keywords(keywords)
+    positions = numbered_genes(corpus, expanded, genes, source_type, bm25)
     return order_results(result_rows(positions, corpus.descriptions))
 
 

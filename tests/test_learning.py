@@ -6,7 +6,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from litrank import open_corpus
+from litrank.learning.features import link_features
 from litrank.plans import learning
+from litrank.sources.inputs import InputFolder
 from litrank.sources.store import TableStore
 from tests.expected import database, in_order, mined_vectors, rows_of, stated
 from tests.tables import literature, odd_tables, write_tables
@@ -29,6 +32,8 @@ def test_the_reranker_beats_chance_and_serves_later_searches(spark, sample_dir,
     assert area_under_roc(rows[rows.held_out], "relevant") >= 0.7
 
     pages = learning.rerank_genes(spark, sample_dir, sample_corpus, str(tmp_path)).toPandas()
+    returned = set(stated(sample_dir, "rank_genes_batch").select("request_id, geneName").fetchall())
+    assert set(zip(pages.request_id, pages.symbol)) <= returned
     both = pages.merge(rows, on=["request_id", "symbol"])
     assert len(both) > 100
     np.testing.assert_allclose(both.probability_x, both.probability_y)
@@ -55,7 +60,9 @@ def test_families_are_predicted_far_better_than_chance(spark, sample_dir, sample
     assert set(rows.predicted_family) <= set(rows.family[~rows.held_out].dropna())
     known = rows[rows.held_out].dropna()
     assert (known.family == known.predicted_family).mean() >= 0.5
-    assert TableStore(spark, str(tmp_path)).has("family_centroids")
+    examples = rows[~rows.held_out].dropna().merge(stated(sample_dir, "build_index").df())
+    n_entries = len(examples[["family", "term"]].drop_duplicates())
+    assert TableStore(spark, str(tmp_path)).read("family_centroids").count() == n_entries
 
 
 def with_other_held_out_labels():
@@ -122,7 +129,23 @@ def test_the_thesaurus_finds_planted_topics(spark, tmp_path):
     planted = [f"topic{topic}word{number}" for topic in range(20) for number in range(6)]
     same_topic = [other.startswith(word[:-1]) for word in planted for other in related[word]]
     assert len(same_topic) == 5 * len(planted) and np.mean(same_topic) >= 0.95
-    assert "everywhere" not in related
+    assert not any("everywhere" in related[word] for word in planted)
+
+
+def test_the_thesaurus_reads_every_occurrence_and_keeps_common_words(spark, tmp_path):
+    def text(pmid):
+        between = " ".join(f"filler{pmid}x{at}" for at in range(30))
+        return f"therapy {between} therapy dose" if pmid % 2 else between
+
+    folder = write_tables(tmp_path, **literature({pmid: text(pmid) for pmid in range(12)}, {}))
+    related = learning.learn_related_keywords(spark, folder).select("lemma", "related", "n_articles")
+    assert rows_of(related) == [("dose", "therapy", 6), ("therapy", "dose", 6)]
+
+
+def test_a_symbol_is_counted_only_where_all_of_it_stands(spark, tmp_path):
+    folder = write_tables(tmp_path, **literature({1: "HLA-A, hla a and HLA"}, {"HLA-A": [1], "HLA-B": [1], "HLA": [1]}))
+    features = link_features(open_corpus(spark, folder), InputFolder(spark, folder).table("mined_annotations"))
+    assert rows_of(features.selectExpr("gene_id", "round(expm1(features.n_in_text))")) == [(1, 2), (2, 0), (3, 3)]
 
 
 @pytest.mark.parametrize(
