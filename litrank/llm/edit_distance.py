@@ -21,7 +21,7 @@ def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
         raise ValueError(f"max_edits must lie between 0 and {MAX_BAND_EDITS}")
 
     def of_middles(ends: Column) -> Column:
-        middles = F.array(*(_code_units(without_ends(text, ends)) for text in (a, b)))
+        middles = F.array(*(code_units(without_ends(text, ends)) for text in (a, b)))
         return let(middles, lambda both: _walk_band(both[0], both[1], max_edits))
 
     within_reach = F.abs(F.length(a) - F.length(b)) <= max_edits
@@ -62,17 +62,22 @@ def may_be_within(a: Column, b: Column, max_edits: int) -> Column:
     return (characters <= 2 * max_edits) & (pairs <= 4 * max_edits)
 
 
-def _code_units(text: Column) -> Column:
-    """Four bytes per character, so that any character is reached at once."""
+def code_units(text: Column) -> Column:
+    """A text with four bytes per character. Any character is then reached at once, not by reading up to it."""
     return F.encode(text, "UTF-32")
 
 
-def _n_characters(units: Column) -> Column:
+def n_characters(units: Column) -> Column:
     return F.shiftright(F.length(units), 2)
 
 
+def stretch(units: Column, start: Column, size: Column | int) -> Column:
+    """The units of `size` characters after the first `start`."""
+    return units.substr(4 * start + 1, 4 * F.lit(size))
+
+
 def _character(units: Column, number: Column) -> Column:
-    return F.when(number >= 1, units.substr(4 * number - 3, F.lit(4)))
+    return F.when(number >= 1, stretch(units, number - 1, 1))
 
 
 def _shifted(bits: Column, by: Column) -> Column:
@@ -83,23 +88,23 @@ def _common_head(a: Column, b: Column) -> Column:
     """The length of the common prefix, by binary search."""
 
     def search(both: Column) -> Column:
-        shorter = F.least(_n_characters(both[0]), _n_characters(both[1]))
+        shorter = F.least(n_characters(both[0]), n_characters(both[1]))
 
         def extend(known: Column, stride: Column) -> Column:
-            ahead = [both[side].substr(4 * known + 1, 4 * stride) for side in (0, 1)]
+            ahead = [stretch(both[side], known, stride) for side in (0, 1)]
             return F.when((known + stride <= shorter) & (ahead[0] == ahead[1]), known + stride).otherwise(known)
 
         powers = F.sequence(F.log2(shorter + 1).cast("int"), F.lit(0))
         return F.aggregate(F.transform(powers, lambda power: _shifted(F.lit(1), power)), F.lit(0), extend)
 
-    return let(F.array(_code_units(a), _code_units(b)), search)
+    return let(F.array(code_units(a), code_units(b)), search)
 
 
 def _walk_band(rows: Column, columns: Column, max_edits: int) -> Column:
     """Follow the diagonal that ends in the last cell. In column j, bit i stands for row j - max_edits + i."""
     width = 2 * max_edits + 1
     band, above_first_row = (1 << width) - 1, (1 << max_edits) - 1
-    gap = _n_characters(rows) - _n_characters(columns)
+    gap = n_characters(rows) - n_characters(columns)
     followed = _shifted(F.lit(1).cast("long"), max_edits + gap)
 
     def state(rises: Column, falls: Column, edits: Column) -> Column:
@@ -126,5 +131,5 @@ def _walk_band(rows: Column, columns: Column, max_edits: int) -> Column:
         return F.when(at["edits"] > max_edits, at).otherwise(let(let(matches, free_diagonals), advance))
 
     start = state(F.lit(band - above_first_row), F.lit(above_first_row), F.abs(gap))
-    walked = F.aggregate(F.sequence(F.lit(1), _n_characters(columns)), start, next_column, lambda at: at["edits"])
+    walked = F.aggregate(F.sequence(F.lit(1), n_characters(columns)), start, next_column, lambda at: at["edits"])
     return F.when(F.length(columns) > 0, walked).otherwise(gap)

@@ -17,7 +17,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litrank.llm.edit_distance import banded_distance, common_ends, may_be_within, parity_sketch, without_ends
+from litrank.llm.edit_distance import (
+    banded_distance,
+    code_units,
+    common_ends,
+    may_be_within,
+    n_characters,
+    parity_sketch,
+    stretch,
+    without_ends,
+)
 from litrank.operators.joins import each_of, union_all
 from litrank.sources.scratch import materialize
 
@@ -37,13 +46,13 @@ def lines_sharing_segments(lines: DataFrame, max_edits: int) -> DataFrame:
 
     All others have no partner. Only hashes are shuffled, and no pairs are formed.
     """
-    measured = lines.withColumn("length", F.length("line"))
+    measured, units = lines.withColumn("units", code_units(F.col("line"))), F.col("units")
     own, probed = _own_cuts(max_edits), _probing_cuts(range(max_edits + 1), max_edits)
 
     def key(cut: Cut) -> Column:
-        length = F.col("length") - cut.gap
+        length = n_characters(units) - cut.gap
         start, size = _segment_bounds(length, F.lit(cut.segment), max_edits)
-        return F.xxhash64(length, F.lit(cut.segment), F.col("line").substr(start + cut.shift + 1, size))
+        return F.xxhash64(length, F.lit(cut.segment), stretch(units, start + cut.shift, size))
 
     names = {cut: f"key{number}" for number, cut in enumerate(probed)}
     keys = materialize(measured.select("line_hash", *(key(cut).alias(names[cut]) for cut in probed)).distinct())
