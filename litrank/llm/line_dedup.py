@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from litrank.llm.edit_join import BUCKET_LIMIT, lines_sharing_segments, near_repeats
 from litrank.llm.frames import document_key, let, with_findings
+from litrank.operators.joins import fits_broadcast
 from litrank.sources.scratch import materialize, materialize_result
 
 # Two 64-bit hashes stand for a line where equal lines are matched.
@@ -71,7 +72,7 @@ def _find_repeats(texts: DataFrame, max_edits: int, min_chars: int, bucket_limit
     repeated = occurrences.join(firsts.where(F.col("n") > 1), _FINGERPRINT)
     exact = repeated.where(F.col("place") != F.col("first")).select("place.*", F.lit(True).alias("is_exact"))
 
-    wanted = firsts.join(suspects, "line_hash").select("first.*")
+    wanted = materialize(firsts.join(suspects, "line_hash").select("first.*"))
     near = near_repeats(_fetch_lines(texts, wanted), max_edits, bucket_limit)
     removed = exact.distinct().unionByName(near.select("place.*", F.lit(False).alias("is_exact")))
     return removed.groupBy("key").agg(
@@ -82,8 +83,10 @@ def _find_repeats(texts: DataFrame, max_edits: int, min_chars: int, bucket_limit
 
 
 def _fetch_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(place, line) for the wanted (key, number)."""
-    numbers = materialize(wanted.groupBy("key").agg(F.collect_list("number").alias("numbers")))
+    """(place, line) for a table of wanted (key, number). While that is small, the texts aren't shuffled."""
+    numbers = wanted.groupBy("key").agg(F.collect_list("number").alias("numbers"))
+    if fits_broadcast(wanted.select("key.*", "number")):
+        numbers = F.broadcast(numbers)
 
     def pick(lines: Column) -> Column:
         def placed(number: Column) -> Column:
