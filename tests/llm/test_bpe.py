@@ -13,7 +13,7 @@ from litrank.llm.jobs import read_table, tokenize_documents
 from litrank.llm.vocabulary import DEFAULT_FILE, Vocabulary
 from tests.llm.rows import by_id, documents, prose
 
-PARTS = ["a", "the", "ing", " ", "  ", "\n", "\t", "'", "'s", "'ll", "l", "é", "😀", "漢", "1", "00", "=", "<|endoftext|>", "<|"]
+PARTS = [" ", "  ", "\n", "\t", *"a the ing ' 's 'll l é 😀 漢 1 00 = <|endoftext|> <|".split()]
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +75,8 @@ def test_leaves_of_many_texts_find_their_own_trees(spark, vocabulary, tokenizer)
 
 def test_broken_ids_decode_as_in_the_library(spark, vocabulary, tokenizer):
     half = at_once(tokenizer, "😀")[:1]
-    rows = spark.createDataFrame(enumerate([half, [64, 99_999, 50_256], [None, -1, 64], None]), "doc_id int, ids array<int>")
+    broken = [half, [64, 99_999, 50_256], [None, -1, 64], None]
+    rows = spark.createDataFrame(enumerate(broken), "doc_id int, ids array<int>")
     expected = [tokenizer.decode(half), tokenizer.decode([64, 99_999, 50_256], skip_special_tokens=False), "a", ""]
     assert by_id(decode_ids(rows, vocabulary), "decoded") == expected
 

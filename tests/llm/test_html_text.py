@@ -5,7 +5,7 @@ import pytest
 from litrank.llm.html_text import article_text
 from litrank.llm.jobs import extract_page_texts, read_table
 
-FIRST = "The river rose, slowly at first, and then all at once. By noon, the lower streets were closed; nobody was hurt."
+FIRST = "The river rose, slowly at first, and then all at once. By noon, the streets were closed; nobody was hurt."
 SECOND = "Engineers, who had warned of it, spent the night at the dam. They expect the water to fall, little by little."
 STORY = f"<p>{FIRST}</p><h2>What next</h2><ul><li>Sandbags</li><li>Pumps</li></ul><p>{SECOND}</p><p>Yes</p>"
 TEXT = f"Flood {FIRST} What next Sandbags Pumps {SECOND} Yes"
@@ -26,7 +26,8 @@ LAYOUTS = {
         f"<div class='comment-list'>{REMARK * 30}</div></div>"
     ),
     "unnamed": (
-        f"<div class='qa'>{MENU}</div><div class='qb'>{NOTICE}</div><div class='qc'><h1>Flood</h1><div>{STORY}</div></div>"
+        f"<div class='qa'>{MENU}</div><div class='qb'>{NOTICE}</div>"
+        f"<div class='qc'><h1>Flood</h1><div>{STORY}</div></div>"
         f"<div class='qd'>{f'<div><b>Ann</b>{REMARK}</div>' * 30}</div><div class='qe'>All rights reserved.</div>"
     ),
     "table": f"<table><tr><td class='l'>{MENU}<td class='r'><h1>Flood</h1>{STORY}<tr><td>All rights reserved.</table>",

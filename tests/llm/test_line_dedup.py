@@ -79,7 +79,7 @@ def test_lines_of_one_template_are_not_paired_out(spark, monkeypatch):
 
     monkeypatch.setattr(edit_join, "_confirm", counted)
     rng = random.Random(2)
-    texts = [f"This page was made for you by our servers under the number {rng.getrandbits(64):016x}" for _ in range(3000)]
+    texts = [f"This page was made by our servers under the number {rng.getrandbits(64):016x}" for _ in range(3000)]
     texts += [text[:-9] + "!" + text[-8:] for text in texts[:2000:100]]
 
     cleaned = drop_repeated_lines(documents(spark, texts), bucket_limit=100)

@@ -28,7 +28,7 @@ def plain_counts(text):
 
 def test_the_counts_equal_a_plain_count(spark):
     rng = random.Random(1)
-    parts = ["a", "b", "ab", "\x01", "é#", "😀", " ", " ", " ", " ", "\n", "\r\n", "\t", "\x0b", "1"]
+    parts = ["a", "b", "ab", "\x01", "é#", "😀", "\u00a0", " ", " ", " ", "\n", "\r\n", "\t", "\x0b", "1"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 300))) for _ in range(300)] + ["a a a", "a a a a", "\n\n"]
     columns = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
     assert by_id(measure_texts(documents(spark, texts)), *columns) == [*map(plain_counts, texts)]

@@ -34,8 +34,8 @@ def plain_spans(text):
 def test_one_pass_finds_what_each_expression_finds(scanner):
     rng = random.Random(1)
     parts = (
-        "token|ToKeN=|passwd:|api_key|apikey|secret|=|:| |'|\"|AKIA|ABCDEFGH01|0123456789ab|f|é|😀|\n|.|toKen|eyJabcdefghij|"
-        ".eyJ|ghp_|xoxb-|Bearer |://me:|@|-----BEGIN PRIVATE KEY-----|-----END KEY-----"
+        "token|ToKeN=|passwd:|api_key|apikey|secret|=|:| |'|\"|AKIA|ABCDEFGH01|0123456789ab|f|é|😀|\n|.|to\u212aen|"
+        "eyJabcdefghij|.eyJ|ghp_|xoxb-|Bearer |://me:|@|-----BEGIN PRIVATE KEY-----|-----END KEY-----"
     ).split("|")
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 120))) for _ in range(1500)]
     expected = [*map(plain_spans, texts)]

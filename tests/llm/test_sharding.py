@@ -36,7 +36,8 @@ def test_a_new_shard_takes_its_share_from_all_others_and_nothing_else_moves(spar
 
 
 def test_slots_have_no_gaps_and_do_not_depend_on_the_partitions(spark):
-    rows = frame(spark, "doc_id string, slot string", [(key, "old") for key in [*map(str, range(3000)), "7", None, None]])
+    keys = [*map(str, range(3000)), "7", None, None]
+    rows = frame(spark, "doc_id string, slot string", [(key, "old") for key in keys])
     placed = rows_of(assign_shards(rows, 7).select("doc_id", "shard", "slot"))
     slots = defaultdict(list)
     for _, shard, slot in placed:
