@@ -1,4 +1,4 @@
-"""Proposes pairs of similar sets by the chosen-path method (Christiani, Pagh and Sivertsen, 2018).
+"""Finds similar sets by the chosen-path method (Christiani, Pagh and Sivertsen, 2018).
 
 Every set starts at the root of each of several random trees. A node selects 1 / similarity positions
 of the sketch on average, and sends each set to the children named by its tokens there. So two sets at
@@ -8,21 +8,23 @@ The aim is connected groups, not every link. So sets that are known to be connec
 again, and a node is small once few of its members lie outside its largest group. A node of near copies
 thus costs time in proportion to its size.
 
-Tables: `sets` is (doc, n_shingles, sketch), `members` is (node, doc) and pairs are (high, low).
+Tables: `sets` is (doc, n_shingles, sketch), `shingles` is (doc, shingles), `members` is (node, doc),
+`groups` is (doc, group), and pairs are (high, low).
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
-from itertools import count, pairwise
-from typing import NamedTuple
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from litrank.llm.batches import pieces
 from litrank.llm.minhash import N_TOKENS, scramble
 from litrank.operators.joins import union_all
 from litrank.sources.scratch import materialize
@@ -39,6 +41,11 @@ LAST_DEPTH = 30
 # The standard deviations by which a pair's sketches may fall short of the threshold and still be proposed.
 SKETCH_MARGIN = 4.0
 
+# A block of a node has about this many shingles at most, so long texts come in smaller blocks.
+BLOCK_SHINGLES = 1 << 20
+
+_RESULT_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -72,15 +79,10 @@ class Forest:
         """The standard deviation of the similarity that two sketches suggest, at the threshold."""
         return math.sqrt(self.similarity * (1 - self.similarity) / N_TOKENS)
 
-
-class _Cell(NamedTuple):
-    """The members of a node, or of a part of one, that a task compares."""
-
-    doc: np.ndarray
-    n_shingles: np.ndarray
-    group: np.ndarray
-    asks: np.ndarray
-    tokens: np.ndarray
+    def is_similar(self, n_shared: np.ndarray | Column, n_in_both: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether two sets reach the threshold, from their overlap and their summed sizes, in whole numbers."""
+        above, below = Fraction(self.similarity).limit_denominator().as_integer_ratio()
+        return n_shared * (above + below) >= n_in_both * above
 
 
 def shared_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
@@ -100,32 +102,42 @@ def likeliest_pairs(members: DataFrame, sets: DataFrame, forest: Forest) -> Data
 
     `members` is the result of `shared_nodes`. A large node is cut into random blocks.
     """
-    blocked = members.select("node", "doc", F.array(_own_block("size", forest)).alias("cell"))
-    alone = blocked.withColumns({"group": F.col("doc"), "asks": F.lit(True)})
-    pairs = _compare_cells(alone, sets, forest, partial(_likeliest, forest=forest))
+    cell = F.xxhash64("node", _own_block(F.ceil(F.col("size") / forest.node_limit))).alias("cell")
+    alone = _with_tokens(members.select(cell, "doc", F.col("doc").alias("group"), F.lit(True).alias("asks")), sets)
+    pairs = _map_cells(alone, partial(_likeliest, forest), "doc long, partner long, estimate double")
     closest = F.min_by("partner", F.struct(-F.col("estimate"), "partner"))
     first_safe = F.min(F.when(_is_safe(F.col("estimate"), forest), F.col("partner")))
     chosen = pairs.groupBy("doc").agg(F.array_compact(F.array(closest, first_safe)).alias("partners"))
-    return _ordered(chosen.select("doc", F.explode("partners").alias("partner")))
+    links = chosen.select("doc", F.explode("partners").alias("partner"))
+    return links.select(F.greatest("doc", "partner").alias("high"), F.least("doc", "partner").alias("low")).distinct()
+
 
+def links_between_groups(
+    members: DataFrame, sets: DataFrame, shingles: DataFrame, groups: DataFrame, forest: Forest
+) -> DataFrame:
+    """Confirmed pairs that connect all groups with similar sets in some small node.
 
-def pairs_between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, forest: Forest) -> DataFrame:
-    """All plausible pairs that meet in a small node and aren't in one of the known `groups` (doc, group)."""
-    found = []
+    The sketches tell which members of a node have a plausible partner there. Only their full sets are
+    fetched, once per cell rather than per pair, and a cell gives fewer links than it has members.
+    """
+    cells = _with_tokens(union_all(_small_nodes(members, sets, groups, forest)), sets)
+    contenders = _map_cells(cells, partial(_contenders, forest), "cell long, doc long, group long, asks boolean")
+    with_sets = materialize(contenders).join(shingles, "doc")
+    return _map_cells(with_sets, partial(_connect, forest), "high long, low long").distinct()
+
+
+def _small_nodes(members: DataFrame, sets: DataFrame, groups: DataFrame, forest: Forest) -> Iterator[DataFrame]:
+    """Pass by pass, the cells of the nodes that have become small. The others branch on."""
     for depth in count(LEVELS_PER_PASS, LEVELS_PER_PASS):
-        mixed = materialize(_mixed_nodes(members, groups))
+        mixed = materialize(_mixed_nodes(members, sets, groups))
         is_small = (F.col("n_outsiders") <= forest.node_limit) | F.lit(depth >= LAST_DEPTH)
-        found.append(_compare_cells(_deal_into_cells(mixed.where(is_small), forest), sets, forest, _all_of))
+        yield _deal_into_cells(mixed.where(is_small), forest)
         large = mixed.where(~is_small)
         if large.isEmpty():
-            return _ordered(union_all(found))
+            return
         members = _descend(large.groupBy("doc").agg(F.collect_list("node").alias("nodes")).join(sets, "doc"), forest)
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.greatest("doc", "partner").alias("high"), F.least("doc", "partner").alias("low")).distinct()
-
-
 def _descend(sets: DataFrame, forest: Forest) -> DataFrame:
     """(node, doc) for the nodes that each set reaches from its `nodes` in one pass."""
     chances = forest.branch_chances
@@ -155,76 +167,101 @@ def _children(rows: np.ndarray, nodes: np.ndarray, tokens: np.ndarray, chances:
     return np.concatenate(child_rows), np.concatenate(child_nodes)
 
 
-def _mixed_nodes(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """(node, doc, group, size, main_group, n_outsiders) for the nodes that hold more than one group."""
-    known = members.join(groups, "doc", "left")
-    labelled = materialize(known.select("node", "doc", F.coalesce("group", "doc").alias("group")))
-    largest = F.max(F.struct("count", "group"))
-    per_group = labelled.groupBy("node", "group").count()
+def _mixed_nodes(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of nodes with several groups, with their `group` and the sizes of the node and its outsiders."""
+    known = sets.join(groups, "doc", "left").select("doc", F.coalesce("group", "doc").alias("group"), "n_shingles")
+    labelled = materialize(members.select("node", "doc").join(known, "doc"))
+    per_group = labelled.groupBy("node", "group").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("weight"))
+    largest = F.max(F.struct("size", "group", "weight"))
     nodes = per_group.groupBy("node").agg(
-        F.sum("count").alias("size"),
         largest["group"].alias("main_group"),
-        (F.sum("count") - largest["count"]).alias("n_outsiders"),
+        F.sum("size").alias("n_members"),
+        F.sum("weight").alias("member_shingles"),
+        (F.sum("size") - largest["size"]).alias("n_outsiders"),
+        (F.sum("weight") - largest["weight"]).alias("outsider_shingles"),
     )
     return labelled.join(materialize(nodes.where(F.col("n_outsiders") > 0)), "node")
 
 
-def _n_blocks(size: str, forest: Forest) -> Column:
-    return F.ceil(F.col(size) / forest.node_limit)
-
-
-def _own_block(size: str, forest: Forest) -> Column:
-    return F.pmod(F.xxhash64("node", "doc"), _n_blocks(size, forest))
+def _own_block(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "doc"), n_blocks)
 
 
 def _deal_into_cells(mixed: DataFrame, forest: Forest) -> DataFrame:
-    """Put each block of a node's outsiders, who ask, in one cell with each block of all its members."""
-    own_row, own_column = _own_block("n_outsiders", forest), _own_block("size", forest)
-    rows, columns = (F.sequence(F.lit(0), _n_blocks(size, forest) - 1) for size in ("n_outsiders", "size"))
+    """(cell, doc, group, asks): each block of a node's outsiders, who ask, meets each block of all its members."""
+    n_rows, n_columns = (
+        F.ceil(F.greatest(F.col(size) / forest.node_limit, F.least(F.col(weight) / BLOCK_SHINGLES, F.col(size))))
+        for size, weight in (("n_outsiders", "outsider_shingles"), ("n_members", "member_shingles"))
+    )
+    own_row, own_column = _own_block(n_rows), _own_block(n_columns)
+    answering = F.transform(F.sequence(F.lit(0), n_rows - 1), lambda row: F.array(row, own_column))
+    asking = F.transform(F.sequence(F.lit(0), n_columns - 1), lambda column: F.array(own_row, column))
     is_outsider = F.col("group") != F.col("main_group")
-    answering = F.transform(rows, lambda row: F.array(row, own_column))
-    asking = F.transform(columns, lambda column: F.array(own_row, column))
-    cells = F.when(is_outsider, F.array_union(answering, asking)).otherwise(answering)
-    return mixed.withColumn("cell", F.explode(cells)).withColumn("asks", is_outsider & (F.col("cell")[0] == own_row))
-
-
-def _compare_cells(members: DataFrame, sets: DataFrame, forest: Forest, choose: Callable) -> DataFrame:
-    """(doc, partner, estimate): what each member who asks chooses of the plausible partners in its cell."""
-    low_bytes = sets.select("doc", "n_shingles", F.substring("sketch", 1, N_TOKENS).alias("tokens"))
-    cells = members.join(low_bytes, "doc").groupBy("node", "cell").agg(F.collect_list(F.struct(*_Cell._fields)))
+    places = F.when(is_outsider, F.array_union(answering, asking)).otherwise(answering)
+    placed = mixed.withColumn("at", F.explode(places))
+    asks = is_outsider & (F.col("at")[0] == own_row)
+    return placed.select(F.xxhash64("node", "at").alias("cell"), "doc", "group", asks.alias("asks"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            *numbers, tokens = batch[0].flatten().flatten()
-            columns = [*(values.to_numpy(zero_copy_only=False) for values in numbers), _as_matrix(tokens, N_TOKENS)]
-            pairs = []
-            for start, end in pairwise(batch[0].offsets.to_pylist()):
-                pairs += _plausible_pairs(_Cell(*(values[start:end] for values in columns)), forest, choose)
-                if pairs and (len(pairs) >= forest.node_limit or end == len(tokens)):
-                    yield pa.record_batch([*map(np.concatenate, zip(*pairs))], ["doc", "partner", "estimate"])
-                    pairs = []
 
-    return cells.drop("node", "cell").toDF("members").mapInArrow(compare, "doc long, partner long, estimate double")
+def _with_tokens(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The low byte of each token is enough to estimate a similarity."""
+    return members.join(sets.select("doc", "n_shingles", F.substring("sketch", 1, N_TOKENS).alias("tokens")), "doc")
 
 
-def _plausible_pairs(cell: _Cell, forest: Forest, choose: Callable) -> Iterator[tuple]:
-    least_estimate = forest.similarity - SKETCH_MARGIN * forest.estimate_error
-    for row in np.flatnonzero(cell.asks):
-        estimates = np.bitwise_count((cell.tokens == cell.tokens[row]).view(np.uint64)).sum(axis=1) / N_TOKENS
-        sizes = cell.n_shingles, cell.n_shingles[row]
-        sizes_allow = np.minimum(*sizes) + 1 > forest.similarity * np.maximum(*sizes)
-        others = np.flatnonzero((estimates >= least_estimate) & sizes_allow & (cell.group != cell.group[row]))
-        if len(others):
-            others = others[choose(cell.doc[others], estimates[others])]
-            yield np.full(len(others), cell.doc[row]), cell.doc[others], estimates[others]
+def _map_cells(members: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Apply a function to the members of each `cell`. Most cells are tiny, so many travel in one batch."""
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (function(pa.RecordBatch.from_struct_array(cell.values)) for batch in batches for cell in batch[0])
+        return map(pa.concat_batches, pieces(filter(len, results), _RESULT_ROWS))
 
-def _all_of(partners: np.ndarray, estimates: np.ndarray) -> slice:
-    return slice(None)
+    cells = members.groupBy("cell").agg(F.collect_list(F.struct(*members.columns)).alias("members"))
+    return cells.select("members").mapInArrow(apply, schema)
 
 
-def _likeliest(partners: np.ndarray, estimates: np.ndarray, forest: Forest) -> list[int]:
-    return [np.lexsort((partners, order))[0] for order in (-estimates, ~_is_safe(estimates, forest))]
+def _plausible_partners(forest: Forest, cell: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each member who asks and has any: its row, the rows of its plausible partners, and their estimates."""
+    least_estimate = forest.similarity - SKETCH_MARGIN * forest.estimate_error
+    tokens, sizes, group = _as_matrix(cell["tokens"], N_TOKENS), cell["n_shingles"].to_numpy(), cell["group"].to_numpy()
+    for row in np.flatnonzero(cell["asks"]):
+        estimates = np.bitwise_count((tokens == tokens[row]).view(np.uint64)).sum(axis=1) / N_TOKENS
+        sizes_allow = np.minimum(sizes, sizes[row]) + 1 > forest.similarity * np.maximum(sizes, sizes[row])
+        others = np.flatnonzero((estimates >= least_estimate) & sizes_allow & (group != group[row]))
+        if len(others):
+            yield row, others, estimates[others]
+
+
+def _likeliest(forest: Forest, cell: pa.RecordBatch) -> pa.RecordBatch:
+    docs, chosen = cell["doc"].to_numpy(), []
+    for row, others, estimates in _plausible_partners(forest, cell):
+        for best in {np.lexsort((docs[others], order))[0] for order in (-estimates, ~_is_safe(estimates, forest))}:
+            chosen.append({"doc": docs[row], "partner": docs[others[best]], "estimate": estimates[best]})
+    return pa.RecordBatch.from_pylist(chosen)
+
+
+def _contenders(forest: Forest, cell: pa.RecordBatch) -> pa.RecordBatch:
+    is_wanted = np.zeros(len(cell), bool)
+    for row, others, _ in _plausible_partners(forest, cell):
+        is_wanted[row] = is_wanted[others] = True
+    return cell.select(["cell", "doc", "group", "asks"]).filter(pa.array(is_wanted))
+
+
+def _connect(forest: Forest, cell: pa.RecordBatch) -> pa.RecordBatch:
+    """Compare the full set of each member who asks with all others, and keep the links that join two groups."""
+    docs, group = cell["doc"].to_numpy(), cell["group"].to_numpy().copy()
+    sizes = cell["shingles"].value_lengths().to_numpy().astype(np.int64)
+    starts = sizes.cumsum() - sizes
+    distinct, codes = np.unique(cell["shingles"].flatten(), return_inverse=True)
+    links = []
+    for row in np.flatnonzero(cell["asks"]):
+        is_own = np.zeros(len(distinct), bool)
+        is_own[codes[starts[row] : starts[row] + sizes[row]]] = True
+        n_shared = np.add.reduceat(is_own.take(codes), starts, dtype=np.int64)
+        similar = np.flatnonzero(forest.is_similar(n_shared, sizes + sizes[row]) & (group != group[row]))
+        joined, firsts = np.unique(group[similar], return_index=True)
+        links += ({"high": max(docs[row], other), "low": min(docs[row], other)} for other in docs[similar[firsts]])
+        group[np.isin(group, joined)] = group[row]
+    return pa.RecordBatch.from_pylist(links)
 
 
 def _is_safe(estimate: np.ndarray | Column, forest: Forest) -> np.ndarray | Column:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litrank.llm.chosen_path import Forest, likeliest_pairs, pairs_between_groups, shared_nodes
+from litrank.llm.chosen_path import Forest, likeliest_pairs, links_between_groups, shared_nodes
 from litrank.llm.components import smallest_reachable
 from litrank.llm.frames import document_key, with_findings
 from litrank.llm.minhash import shingles_of, sketch_of
@@ -67,15 +66,13 @@ def _link_sets(sets: DataFrame, texts: DataFrame, forest: Forest, shingle_words:
     involved = texts.join(key_table(members, "doc"), "doc").select("doc", "text").distinct()
     shingles = materialize(involved.select("doc", shingles_of("text", shingle_words).alias("shingles")), LARGE_ROWS)
 
-    groups = smallest_reachable(_confirm(likeliest_pairs(members, sets, forest), shingles, forest.similarity))
-    others = pairs_between_groups(members, sets, groups.toDF("doc", "group"), forest)
-    return smallest_reachable(groups.unionByName(_confirm(others, shingles, forest.similarity)))
+    groups = smallest_reachable(_confirm(materialize(likeliest_pairs(members, sets, forest)), shingles, forest))
+    others = links_between_groups(members, sets, shingles, groups.toDF("doc", "group"), forest)
+    return smallest_reachable(groups.unionByName(others))
 
 
-def _confirm(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose full sets reach the similarity, in whole-number arithmetic."""
-    above, below = Fraction(similarity).limit_denominator().as_integer_ratio()
-    both = materialize(pairs).join(shingles.toDF("high", "ours"), "high").join(shingles.toDF("low", "theirs"), "low")
-    shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
-    total = F.size("ours").cast("long") + F.size("theirs")
-    return both.where(shared * (above + below) >= total * above).select("high", "low")
+def _confirm(pairs: DataFrame, shingles: DataFrame, forest: Forest) -> DataFrame:
+    """The pairs whose full sets reach the similarity."""
+    both = pairs.join(shingles.toDF("high", "ours"), "high").join(shingles.toDF("low", "theirs"), "low")
+    n_shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
+    return both.where(forest.is_similar(n_shared, F.size("ours").cast("long") + F.size("theirs"))).select("high", "low")

@@ -6,12 +6,13 @@ from itertools import combinations, pairwise
 import duckdb
 import pytest
 
-from litrank.llm import chosen_path, near_duplicates
+from litrank.llm import chosen_path
 from litrank.llm.chosen_path import Forest
 from litrank.llm.components import smallest_reachable
 from litrank.llm.jobs import find_near_duplicates
 from litrank.llm.near_duplicates import group_near_duplicates
 from litrank.llm.statements import NEAR_DUPLICATE_COMPONENTS
+from litrank.sources.scratch import materialize
 from tests.expected import frame, in_order, rows_of
 from tests.llm.rows import by_id, documents, prose, words
 
@@ -39,7 +40,7 @@ def mixed_texts():
     texts = [edited(base, rng, rng.randint(0, 6)) for _ in range(120)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     texts += [f"{prose(3, 80)} {prose(100 + number, rng.randint(8, 60))}" for number in range(80)]
-    texts += ["One two", "one\tTWO", "one two three", "École", "école", "a b", "a b", "", " "]
+    texts += ["One two", "one\tTWO", "one two three", "École", "école", "a\u00a0b", "a b", "", " "]
     return rng.sample(texts, len(texts))
 
 
@@ -60,21 +61,23 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     assert kept == [True, False, True, True] * 200
 
 
-def test_a_large_group_of_near_copies_is_not_paired_out(spark, monkeypatch):
-    confirm, n_pairs = near_duplicates._confirm, []
+def test_a_large_group_and_its_near_misses_are_not_paired_out(spark, monkeypatch):
+    map_cells, sizes = chosen_path._map_cells, []
 
-    def counted(pairs, *others):
-        n_pairs.append(pairs.count())
-        return confirm(pairs, *others)
+    def counted(members, *others):
+        result = materialize(map_cells(members, *others))
+        sizes.append((members.count(), result.count()))
+        return result
 
-    monkeypatch.setattr(near_duplicates, "_confirm", counted)
-    rng, base = random.Random(2), words(1, 200)
-    texts = [edited(base, rng, 1) for _ in range(1500)] + [prose(2, 30)] * 1500
+    monkeypatch.setattr(chosen_path, "_map_cells", counted)
+    base = words(1, 104)
+    near = [" ".join([*base, f"end{number}"]) for number in range(1000)]
+    misses = [" ".join([*base[:89], *(f"own{number}.{at}" for at in range(15))]) for number in range(100)]
 
-    grouped = group_near_duplicates(documents(spark, texts), Forest(node_limit=200))
+    grouped = group_near_duplicates(documents(spark, near + misses + [prose(2, 30)] * 1000), Forest(node_limit=200))
 
-    assert by_id(grouped, "component_id") == [0] * 1500 + [1500] * 1500
-    assert sum(n_pairs) <= 2 * 1500
+    assert by_id(grouped, "component_id") == [*[0] * 1000, *range(1000, 1100), *[1100] * 1000]
+    assert all(n_results <= 2 * n_members for n_members, n_results in sizes)
 
 
 def test_components_follow_chains_in_any_order(spark):
