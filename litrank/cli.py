@@ -10,7 +10,7 @@ import argparse
 import inspect
 import json
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.errors import PySparkException
@@ -62,10 +62,10 @@ def available_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="litrank", description="Rank genes by their literature, on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in available_jobs().items():
+    for name, job in (jobs or available_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -86,12 +86,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job. The exit status is 0 only if the job finished and its tables are published."""
-    options = vars(build_parser().parse_args(argv))
+    jobs = jobs or available_jobs()
+    options = vars(build_parser(jobs).parse_args(argv))
     name, folder, as_json, n_rows = (options.pop(key) for key in ("job", "save", "json", "show"))
     try:
-        result = available_jobs()[name](build_session(), **options)
+        result = jobs[name](build_session(), **options)
         if folder:
             write_table(result, folder)
         elif as_json:
