@@ -177,8 +177,11 @@ class StoredCorpus(Corpus):
         return keywords.count_lemmas(self.all_postings(of_keywords), PROFILE_KEY)
 
     def lemma_index(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> LemmaIndex:
-        lengths = self.profile_lengths().where(F.col("source").isin(*sources)).drop("n_articles")
-        return LemmaIndex(materialize(self.lemma_postings(keywords, sources)), lengths)
+        is_searched = F.col("source").isin(*sources)
+        lengths = self.profile_lengths().where(is_searched).drop("n_articles")
+        statistics = self.store.read("corpus_stats").where(is_searched & (F.col("n_profiles") > 0))
+        sizes = statistics.select("source", F.col("n_profiles").alias("n_documents"), "avgdl")
+        return LemmaIndex(materialize(self.lemma_postings(keywords, sources)), lengths, known_sizes=sizes)
 
     def table_sizes(self) -> DataFrame:
         """(table_name, source, n_rows) of the main tables that are stored; 'all' stands for no source."""

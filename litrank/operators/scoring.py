@@ -30,12 +30,14 @@ class LemmaIndex:
         collections: the columns that name a set of documents with statistics of its own, each with
             the values that are searched.
         document: the column that names a document within its collection.
+        known_sizes: the result of `sizes`, if it is stored.
     """
 
     postings: DataFrame
     lengths: DataFrame
     collections: Collections = field(default_factory=lambda: BY_SOURCE)
     document: str = "symbol"
+    known_sizes: DataFrame | None = None
 
     @classmethod
     def of_profiles(
@@ -77,6 +79,8 @@ class LemmaIndex:
 
     def sizes(self) -> DataFrame:
         """(*collections, n_documents, avgdl) over the documents with any term; one row per collection."""
+        if self.known_sizes is not None:
+            return self.known_sizes
         searched = self.lengths.where(F.col("dl") > 0)
         for name, values in self.collections.items():
             searched = searched.where(F.col(name).isin(list(values)))
