@@ -119,6 +119,23 @@ def find_benchmark_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        judge_quality,
+        shard_documents,
+        find_near_duplicates,
+        predict_languages,
+        scan_secrets,
+        scan_personal_data,
+        tokenize_documents,
+        deduplicate_lines,
+        extract_page_texts,
+        find_benchmark_passages,
+    )
+}
+
+
 def is_held_out(id_col: str) -> Column:
     """A fixed quarter of the ids, from which no language is learned."""
     return F.crc32(F.col(id_col).cast("string")) % 4 == 2

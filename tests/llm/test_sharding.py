@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from litrank.llm.jobs import shard_documents
+from litrank.cli import main
+from litrank.llm.jobs import JOBS, shard_documents
 from litrank.llm.sharding import assign_shards, jump_hash, moved_rows
 from tests.expected import frame, rows_of
 from tests.llm.rows import by_id, documents
@@ -53,6 +54,13 @@ def test_the_job_reports_sizes_and_checksums(spark, tmp_path):
     assert reported == [(16, 0, "key"), (16, 0, "key"), (22, zlib.crc32("naïve".encode()), "key")]
 
 
+def test_the_job_runs_as_a_command(spark, tmp_path):
+    documents(spark, ["text"] * 50).write.parquet(str(tmp_path / "documents.parquet"))
+    command = f"shard_documents --input-dir {tmp_path} --n-shards 3 --save {tmp_path}/shards"
+    assert main(command.split(), JOBS) == 0
+    assert set(by_id(spark.read.parquet(f"{tmp_path}/shards"), "shard")) == {0, 1, 2}
+
+
 def test_there_must_be_a_shard(spark):
     with pytest.raises(ValueError, match="n_shards"):
         assign_shards(spark.range(1), 0, "id")
