@@ -46,7 +46,7 @@ _ENDS_OPEN = {
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_NAME = re.compile(r"\b(?:has|no|with)[-_]\S*")
+_DESCRIBING_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -155,7 +155,7 @@ class _Reader(HTMLParser):
             self._n_open[self._open.pop().tag] -= 1
 
     def _enter(self, parent: TagPath, tag: str, given: dict[str, str]) -> TagPath:
-        names = _LAYOUT_NAME.sub("", f"{given.get('class', '')} {given.get('id', '')}")
+        names = _DESCRIBING_NAME.sub("", f"{given.get('class', '')} {given.get('id', '')}")
         words = frozenset(word.lower() for word in _NAME_WORD.findall(names))
         key = parent, tag, words
         if key not in self.paths:

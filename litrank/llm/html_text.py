@@ -122,4 +122,5 @@ class _PathTree:
         if not path.looks_like_furniture:
             return False
         wraps_page = 2 * self._chars_below[path] > self._chars_below[self.paths[0]]
-        return not (path in self._with_landmark and (wraps_page or path.parent in self._marked))
+        is_in_article = path.tag == "article" or path.parent in self._marked
+        return not (path in self._with_landmark and (wraps_page or is_in_article))

@@ -30,6 +30,10 @@ LAYOUTS = {
         f"<div class='qc'><h1>Flood</h1><div>{STORY}</div></div>"
         f"<div class='qd'>{f'<div><b>Ann</b>{REMARK}</div>' * 30}</div><div class='qe'>All rights reserved.</div>"
     ),
+    "misnamed": (
+        f"<div class='tag-ads'><article class='sponsored'><h1>Flood</h1>{STORY}</article></div>"
+        f"<div id='replies'>{REMARK * 30}</div>"
+    ),
     "table": f"<table><tr><td class='l'>{MENU}<td class='r'><h1>Flood</h1>{STORY}<tr><td>All rights reserved.</table>",
     "one form": f"<form><div>{MENU}</div><div class='c'><h1>Flood</h1>{STORY}</div></form>",
 }
