@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from litrank.corpus import Corpus
 from litrank.functions.text import regular_forms, singular, terms
 from litrank.learning.thesaurus import related_lemmas
-from litrank.learning.word_forms import derive_lexicon
+from litrank.learning.word_forms import derive_lexicon, extend_lexicon
 from litrank.operators.indexing import each_word
 from litrank.operators.keywords import Keywords, one_search, with_lemma
 from litrank.operators.numbering import top_rows
@@ -48,10 +48,12 @@ class Widening:
 
     def lemmas(self, corpus: Corpus, text: str | None) -> DataFrame:
         """(lemma, order) for the keywords, as they were written, and then for their related words."""
-        words = one_search(corpus.spark, text).select(F.posexplode(terms("keywords", corpus.rules.stop_words)))
+        split = F.posexplode(terms("keywords", corpus.rules.stop_words)).alias("at", "term")
+        words = one_search(corpus.spark, text).select(split)
         # The forms of a plain search come last, in case the lexicon files one of them under another lemma.
-        plain = words.select(F.col("pos") + len(text), F.explode(regular_forms(singular(F.col("col")))))
-        placed = with_lemma(words.union(plain).toDF("at", "term"), self.lexicon)
+        plain = words.select(F.col("at") + len(text), F.explode(regular_forms(singular(F.col("term")))))
+        placed = with_lemma(words, extend_lexicon(self.lexicon, words))
+        placed = placed.unionByName(plain.toDF("at", "term").join(self.lexicon, "term"))
         own = materialize(placed.groupBy("lemma").agg(F.min("at").alias("at")))
         confirmed = self._confirmed(corpus, materialize(self._suggested(own)))
         related = top_rows(confirmed, ["lemma"], [F.desc("strength"), "related"], self.n_related)

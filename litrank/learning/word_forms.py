@@ -41,6 +41,20 @@ LIKELY_ENDINGS = (
 
 def derive_lexicon(vocabulary: DataFrame) -> DataFrame:
     """(term, lemma) for every row of a table of distinct terms. No rule touches an accent."""
+    options = materialize(_suggestions(vocabulary))
+    evidence = options.groupBy("lemma").agg(F.count("*").alias("n_forms"))
+    best = F.min_by("lemma", F.struct(-F.col("n_forms"), "order")).alias("lemma")
+    return options.join(evidence, "lemma").groupBy("term").agg(best)
+
+
+def extend_lexicon(lexicon: DataFrame, words: DataFrame) -> DataFrame:
+    """Add those of some further terms that look like a form of a lemma which the lexicon has."""
+    unlisted = _suggestions(words.join(lexicon, "term", "left_anti")).join(lexicon, "lemma", "left_semi")
+    return lexicon.unionByName(unlisted.groupBy("term").agg(F.min_by("lemma", "order").alias("lemma")))
+
+
+def _suggestions(vocabulary: DataFrame) -> DataFrame:
+    """(term, lemma, order) for every lemma that a term may have, with the most trusted rule first."""
     term = F.col("term")
     sure, likely = (
         [F.nullif(F.regexp_replace(term, rf"{ending}\z", base), term) for ending, base in endings]
@@ -49,8 +63,4 @@ def derive_lexicon(vocabulary: DataFrame) -> DataFrame:
     # The term itself stands between the two kinds, and so wins against a likely lemma without evidence.
     suggested = vocabulary.select(term, F.posexplode(F.array(*sure, term, *likely)).alias("order", "lemma"))
     plausible = suggested.where((F.length("lemma") >= SHORTEST_LEMMA) | (F.col("lemma") == term))
-    options = materialize(plausible.groupBy("term", "lemma").agg(F.min("order").alias("order")))
-
-    evidence = options.groupBy("lemma").agg(F.count("*").alias("n_forms"))
-    best = F.min_by("lemma", F.struct(-F.col("n_forms"), "order")).alias("lemma")
-    return options.join(evidence, "lemma").groupBy("term").agg(best)
+    return plausible.groupBy("term", "lemma").agg(F.min("order").alias("order"))

@@ -66,5 +66,5 @@ def test_widening_finds_genes_that_the_plain_search_misses(spark, tmp_path):
     expected = [(1, "PLAIN", plain.rank), (2, "RELATED", None), (3, "VERB", None)]
     assert [(row.gn, row.geneName, row.plain_rank) for row in rows] == expected
     assert rows[0].searched == ["regulate|regulated|regulates", "seizure|seizures", "convulsion|convulsions"]
-    as_option = rank_genes(spark, None, corpus_dir, keywords, widen=True, model_dir=model_dir)
+    as_option = rank_genes(spark, None, corpus_dir, "regulating a seizure", widen=True, model_dir=model_dir)
     assert as_option.collect() == [row[:-2] for row in rows]
