@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,9 +70,7 @@ class InputFolder:
         if self.has_table("citation_records"):
             records = self.table("citation_records")
             return self._spread_if_small(records, records)
-        if not self._folder.last_name(CITATION_FILES):
-            raise FileNotFoundError(f"{self.path} holds no citation table or *.xml file")
-        return scan_citation_xml(self.spark, self.path)
+        return self._records_of_files
 
     def citation_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The `stream` of citation records, spread over all cores unless it starts with a large backlog."""
@@ -84,6 +82,12 @@ class InputFolder:
             return self.table("word_forms")
         return empty_table(self.spark, TABLE_SCHEMAS["word_forms"])
 
+    @cached_property
+    def _records_of_files(self) -> DataFrame:
+        if not self._folder.last_name(CITATION_FILES):
+            raise FileNotFoundError(f"{self.path} holds no citation table or *.xml file")
+        return scan_citation_xml(self.spark, self.path)
+
     def _read_delivery(self, feed: Feed) -> Delivery:
         if self.has_table(feed.name):
             return Delivery.of_table(feed, self.table(feed.name))
