@@ -3,16 +3,26 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # The text that is worked on at once. Working arrays are several times as large.
 PIECE_BYTES = 1 << 20
 
+# What Spark hands to Python at once. Its default of 64 MB is held several times over, outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def map_texts(text: Column | str, function: Callable[[list[bytes]], Sequence], result: pa.DataType) -> Column:
-    """The results of a function that takes UTF-8 texts and gives one value for each. Null is the empty text."""
+    """The results of a function that takes UTF-8 texts and gives one value for each. Null is the empty text.
+
+    Unless the session has a value of its own for `BATCH_BYTES_SETTING`, it gets `BATCH_BYTES` from now on.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
     def map_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
