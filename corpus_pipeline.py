@@ -53,7 +53,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, lang, source, ids, n_tokens, round_trips): whether the ids decode to the text, null being empty."""
     vocabulary = Vocabulary.load()
     hashed = docs.withColumn("text_hash", F.xxhash64(text_or_empty("text")))
-    return decode_ids(encode_texts(hashed, vocabulary), vocabulary).select(
+    # The ids are stored before they are checked, so that no task needs two Python workers at once.
+    encoded = materialize(encode_texts(hashed, vocabulary).select("doc_id", "lang", "source", "ids", "text_hash"))
+    return decode_ids(encoded, vocabulary).select(
         "doc_id",
         "lang",
         "source",
