@@ -44,7 +44,11 @@ SKETCH_MARGIN = 4.0
 # A block of a node has about this many shingles at most, so long texts come in smaller blocks.
 BLOCK_SHINGLES = 1 << 20
 
+# A cell with more plausible pairs than this for each member in them is dense.
+PAIRS_PER_CONTENDER = 4
+
 _RESULT_ROWS = 10_000
+_CONTENDERS = "cell long, doc long, group long, asks boolean, partner long"
 
 
 @dataclass(frozen=True)
@@ -97,8 +101,8 @@ def shared_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
     return members.join(materialize(distinct.select("node", "size")), "node")
 
 
-def likeliest_pairs(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """At most two pairs per set, which connect most groups: its closest partner and its first safe one.
+def likeliest_links(members: DataFrame, sets: DataFrame, shingles: DataFrame, forest: Forest) -> DataFrame:
+    """At most two confirmed pairs per set, which connect most groups: its closest partner and its first safe one.
 
     `members` is the result of `shared_nodes`. A large node is cut into random blocks.
     """
@@ -108,8 +112,7 @@ def likeliest_pairs(members: DataFrame, sets: DataFrame, forest: Forest) -> Data
     closest = F.min_by("partner", F.struct(-F.col("estimate"), "partner"))
     first_safe = F.min(F.when(_is_safe(F.col("estimate"), forest), F.col("partner")))
     chosen = pairs.groupBy("doc").agg(F.array_compact(F.array(closest, first_safe)).alias("partners"))
-    links = chosen.select("doc", F.explode("partners").alias("partner"))
-    return links.select(F.greatest("doc", "partner").alias("high"), F.least("doc", "partner").alias("low")).distinct()
+    return _confirm(chosen.select("doc", F.explode("partners").alias("partner")), shingles, forest)
 
 
 def links_between_groups(
@@ -117,13 +120,23 @@ def links_between_groups(
 ) -> DataFrame:
     """Confirmed pairs that connect all groups with similar sets in some small node.
 
-    The sketches tell which members of a node have a plausible partner there. Only their full sets are
-    fetched, once per cell rather than per pair, and a cell gives fewer links than it has members.
+    The sketches tell which pairs of a node are plausible. Where they are few, each is confirmed once for
+    all trees. A dense cell instead fetches each full set once, and gives fewer links than it has members.
     """
     cells = _with_tokens(union_all(_small_nodes(members, sets, groups, forest)), sets)
-    contenders = _map_cells(cells, partial(_contenders, forest), "cell long, doc long, group long, asks boolean")
-    with_sets = materialize(contenders).join(shingles, "doc")
-    return _map_cells(with_sets, partial(_connect, forest), "high long, low long").distinct()
+    contenders = materialize(_map_cells(cells, partial(_contenders, forest), _CONTENDERS))
+    dense = materialize(contenders.where(F.col("partner").isNull()).drop("partner"))
+    connected = _map_cells(dense.join(shingles, "doc"), partial(_connect, forest), "high long, low long")
+    return _confirm(contenders.dropna(subset="partner"), shingles, forest).unionByName(connected)
+
+
+def _confirm(pairs: DataFrame, shingles: DataFrame, forest: Forest) -> DataFrame:
+    """Those (doc, partner) whose full sets reach the similarity, each once."""
+    ends = F.greatest("doc", "partner").alias("high"), F.least("doc", "partner").alias("low")
+    ours = materialize(pairs.select(*ends).distinct()).join(shingles.toDF("high", "ours"), "high")
+    both = ours.join(shingles.toDF("low", "theirs"), "low")
+    n_shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
+    return both.where(forest.is_similar(n_shared, F.size("ours").cast("long") + F.size("theirs"))).select("high", "low")
 
 
 def _small_nodes(members: DataFrame, sets: DataFrame, groups: DataFrame, forest: Forest) -> Iterator[DataFrame]:
@@ -240,10 +253,16 @@ def _likeliest(forest: Forest, cell: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _contenders(forest: Forest, cell: pa.RecordBatch) -> pa.RecordBatch:
-    is_wanted = np.zeros(len(cell), bool)
+    """A cell's plausible pairs, or if it is dense the members in them, with a null partner."""
+    is_plausible = np.zeros((len(cell), len(cell)), bool)
     for row, others, _ in _plausible_partners(forest, cell):
-        is_wanted[row] = is_wanted[others] = True
-    return cell.select(["cell", "doc", "group", "asks"]).filter(pa.array(is_wanted))
+        is_plausible[row, others] = True
+    rows = np.flatnonzero(is_plausible.any(axis=0) | is_plausible.any(axis=1))
+    partners = pa.nulls(len(rows), pa.int64())
+    if is_plausible.sum() <= PAIRS_PER_CONTENDER * len(rows):
+        rows, others = is_plausible.nonzero()
+        partners = cell["doc"].take(others)
+    return cell.select(["cell", "doc", "group", "asks"]).take(rows).append_column("partner", partners)
 
 
 def _connect(forest: Forest, cell: pa.RecordBatch) -> pa.RecordBatch:

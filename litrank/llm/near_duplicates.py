@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litrank.llm.chosen_path import Forest, likeliest_pairs, links_between_groups, shared_nodes
+from litrank.llm.chosen_path import Forest, likeliest_links, links_between_groups, shared_nodes
 from litrank.llm.components import smallest_reachable
 from litrank.llm.frames import document_key, with_findings
 from litrank.llm.minhash import shingles_of, sketch_of
-from litrank.operators.joins import key_table
+from litrank.operators.joins import key_table, only_with_keys
 from litrank.sources.scratch import LARGE_ROWS, materialize, materialize_result
 
 
@@ -63,16 +63,9 @@ def _find_components(texts: DataFrame, forest: Forest, shingle_words: int) -> Da
 def _link_sets(sets: DataFrame, texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
     """(high, low) from each linked set to the first of its component."""
     members = materialize_result(sets.sparkSession, partial(shared_nodes, sets, forest))
-    involved = texts.join(key_table(members, "doc"), "doc").select("doc", "text").distinct()
+    involved = only_with_keys(texts.select("doc", "text"), key_table(members, "doc")).distinct()
     shingles = materialize(involved.select("doc", shingles_of("text", shingle_words).alias("shingles")), LARGE_ROWS)
 
-    groups = smallest_reachable(_confirm(materialize(likeliest_pairs(members, sets, forest)), shingles, forest))
+    groups = smallest_reachable(likeliest_links(members, sets, shingles, forest))
     others = links_between_groups(members, sets, shingles, groups.toDF("doc", "group"), forest)
     return smallest_reachable(groups.unionByName(others))
-
-
-def _confirm(pairs: DataFrame, shingles: DataFrame, forest: Forest) -> DataFrame:
-    """The pairs whose full sets reach the similarity."""
-    both = pairs.join(shingles.toDF("high", "ours"), "high").join(shingles.toDF("low", "theirs"), "low")
-    n_shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
-    return both.where(forest.is_similar(n_shared, F.size("ours").cast("long") + F.size("theirs"))).select("high", "low")
