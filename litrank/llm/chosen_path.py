@@ -142,7 +142,7 @@ def _confirm(pairs: DataFrame, shingles: DataFrame, forest: Forest) -> DataFrame
 def _small_nodes(members: DataFrame, sets: DataFrame, groups: DataFrame, forest: Forest) -> Iterator[DataFrame]:
     """Pass by pass, the cells of the nodes that have become small. The others branch on."""
     for depth in count(LEVELS_PER_PASS, LEVELS_PER_PASS):
-        mixed = materialize(_mixed_nodes(members, sets, groups))
+        mixed = _mixed_nodes(members, sets, groups)
         is_small = (F.col("n_outsiders") <= forest.node_limit) | F.lit(depth >= LAST_DEPTH)
         yield _deal_into_cells(mixed.where(is_small), forest)
         large = mixed.where(~is_small)

@@ -17,24 +17,28 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     while not _is_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize(_small_star(_large_star(links)))
     return links
 
 
-def _parents(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("high").agg(F.min("low").alias("parent")))
+def _with_parent(links: DataFrame, end: str) -> DataFrame:
+    """Add `parent`, the smallest of the smaller neighbours of each link's `end`, if it has any.
+
+    The join key is wrapped so that it differs from the aggregate's. Only then can Spark split a hub's links.
+    """
+    parents = links.groupBy("high").agg(F.min("low").alias("parent")).select(F.array("high").alias("id"), "parent")
+    return links.withColumn("id", F.array(end)).join(parents, "id", "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that end's smallest neighbour."""
-    moved = links.join(_parents(links).toDF("low", "parent"), "low", "left")
-    return moved.select("high", F.coalesce("parent", "low").alias("low"))
+    return _with_parent(links, "low").select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each id, and all its smaller neighbours, to the smallest of them."""
     high = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return links.join(_parents(links), "high").select(high.alias("high"), F.col("parent").alias("low")).distinct()
+    return _with_parent(links, "high").select(high.alias("high"), F.col("parent").alias("low")).distinct()
 
 
 def _is_stars(links: DataFrame) -> bool:
