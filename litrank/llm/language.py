@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from litrank.llm.batches import map_texts
 from litrank.llm.frames import with_fields
 from litrank.llm.gru import PAD, Weights, label_positions, train
-from litrank.operators.numbering import top_rows
 
 UNDETERMINED = "und"
 
@@ -76,8 +75,10 @@ def fit_language_model(
     room = F.greatest(F.length("bytes") - SEGMENT_BYTES + 1, F.lit(1))
     starts = (F.pmod(F.hash("draw", F.lit(number)), room) + 1 for number in range(SEGMENTS_PER_SAMPLED_DOC))
     segments = F.array(*(F.col("bytes").substr(start, F.lit(SEGMENT_BYTES)) for start in starts))
-    drawn = usable.select("lang", "draw", segments.alias("segments"))
-    sample = top_rows(drawn, ["lang"], ["draw"], docs_per_language).orderBy("place", "lang").limit(max_docs).collect()
+    # Each document competes for one slot of its language, so no language's documents meet in one task.
+    slot = F.pmod("draw", F.lit(docs_per_language)).alias("slot")
+    slots = usable.select("lang", slot, "draw", segments.alias("segments")).groupBy("slot", "lang")
+    sample = slots.agg(F.min_by("segments", "draw").alias("segments")).orderBy("slot", "lang").limit(max_docs).collect()
     if not sample:
         return LanguageModel((), None)
 
