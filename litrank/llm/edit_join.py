@@ -60,7 +60,8 @@ def lines_sharing_segments(lines: DataFrame, max_edits: int) -> DataFrame:
     def entries(cuts: Sequence[Cut]) -> DataFrame:
         return keys.select("line_hash", F.explode(F.array(*(names[cut] for cut in cuts))).alias("bucket"))
 
-    index = entries(own).groupBy("bucket").agg(F.min("line_hash").alias("first"))
+    # As a table, so that Spark can split the probes of a hot bucket.
+    index = materialize(entries(own).groupBy("bucket").agg(F.min("line_hash").alias("first")))
     met = entries(probed).join(index, "bucket").where(F.col("line_hash") != F.col("first"))
     return met.select(F.explode(F.array("line_hash", "first")).alias("line_hash")).distinct()
 
