@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from litrank.llm.batches import map_texts, pieces
 from litrank.llm.frames import text_or_empty, with_findings
 from litrank.llm.vocabulary import Vocabulary, is_inside_character
+from litrank.sources.scratch import LARGE_ROWS, materialize
 
 LEAF_BYTES = 1 << 15
 
@@ -44,7 +45,8 @@ def encode_texts(
     leaves = trees.select("key", F.posexplode_outer("leaves").alias("number", "leaf")).distinct()
     encoded = leaves.select("key", F.struct("number", encode("leaf").alias("ids")).alias("leaf"))
     gathered = encoded.groupBy("key").agg(F.sort_array(F.collect_list("leaf"))["ids"].alias("leaves"))
-    joined = gathered.select("key", _concatenate("leaves", vocabulary).alias("ids"))
+    # As a table, so that Spark can split the rows of a much-copied text when they fetch their ids.
+    joined = materialize(gathered.select("key", _concatenate("leaves", vocabulary).alias("ids")), LARGE_ROWS)
 
     long_ones = with_findings(docs.where(is_long), key, joined, lambda found: found)
     return docs.where(~is_long).withColumn("ids", encode(text_col)).unionByName(long_ones)
