@@ -29,11 +29,15 @@ _UNREAD_ROLES = frozenset("alert alertdialog banner complementary contentinfo di
 
 # Words in a class or id that suggest page furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies reply share sidebar signup social sponsor sponsored subscribe topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
+    "comments consent cookie cookies copyright disclaimer disqus foot footer gdpr header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply respond share sharebar sharing "
+    "sidebar signup social sponsor sponsored subscribe topbar widget".split()
 )
 
+# A block up to this long can be the name and date above a reader's post.
+BYLINE_CHARS = 48
+
 # The open elements that a start tag ends, besides a paragraph or a heading.
 _ENDS_OPEN = {
     "li": {"li"},
@@ -46,18 +50,23 @@ _ENDS_OPEN = {
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]{3,}\b")
 _DESCRIBING_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
 class TagPath:
-    """All elements with the same tags and classes from the root down, and sums over the text directly in them."""
+    """All elements with the same tags and names from the root down, and sums over the text directly in them.
+
+    `n_signed` counts the elements that open with a byline.
+    """
 
     parent: TagPath | None
     tag: str
     looks_like_furniture: bool = False
     n_elements: int = 0
+    n_signed: int = 0
     n_blocks: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
@@ -71,9 +80,27 @@ class Page(NamedTuple):
     blocks: list[tuple[TagPath, str]]
 
 
+@dataclass(eq=False)
+class _Box:
+    """An element that isn't inline. It holds the page's blocks from `start` up to `end`."""
+
+    parent: _Box | None
+    tag: str
+    given: dict[str, str]
+    start: int = 0
+    end: int = 0
+    has_headline: bool = False
+
+
+class _Block(NamedTuple):
+    box: _Box
+    text: str
+    n_link_chars: int
+
+
 class _Element(NamedTuple):
     tag: str
-    path: TagPath
+    box: _Box
     block_depth: int
     is_unread: bool
     is_link: bool
@@ -85,19 +112,58 @@ def read_page(html: str) -> Page:
     # The parser can fail on unknown marked sections, which a browser reads as comments.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
-    reader.end_block()
-    return Page(list(reader.paths.values()), reader.blocks)
+
+    paths: dict[tuple, TagPath] = {}
+    path_of: dict[_Box | None, TagPath | None] = {None: None}
+    for box in reader.boxes:
+        names, looks_like_furniture = _identify(box)
+        step = path_of[box.parent], box.tag, looks_like_furniture
+        path = path_of[box] = paths.setdefault((step, names), TagPath(*step))
+        path.n_elements += 1
+        path.n_signed += box.end - box.start > 1 and _is_byline(*reader.blocks[box.start : box.start + 2])
+    for box, text, n_link_chars in reader.blocks:
+        path = path_of[box]
+        path.n_blocks += 1
+        path.n_chars += len(text)
+        path.n_link_chars += n_link_chars
+        path.n_punctuation += len(_PUNCTUATION.findall(text))
+    return Page(list(paths.values()), [(path_of[block.box], block.text) for block in reader.blocks])
+
+
+def _identify(box: _Box) -> tuple[tuple, bool]:
+    """What tells an element from its siblings with the same tag, and whether it looks like furniture.
+
+    Serial numbers, and the ids of sections and paragraphs, only count the parts of one whole. Where no
+    class tells regions apart, the headline does.
+    """
+    classes, own_id = (_DESCRIBING_NAME.sub("", box.given.get(name, "")) for name in ("class", "id"))
+    words = {word.lower() for word in _NAME_WORD.findall(f"{classes} {own_id}")}
+    is_named_so = box.tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)
+    is_part = box.tag == "section" or box.tag in TEXT_TAGS
+    is_like_siblings = box.tag != "article" and (classes or (is_part and not own_id))
+    names = (
+        frozenset(_SERIAL_NUMBER.sub("", classes).split()),
+        () if is_part else tuple(_NAME_WORD.findall(own_id)),
+        box.has_headline and not is_like_siblings,
+    )
+    return names, is_named_so or box.tag in ("form", "header")
+
+
+def _is_byline(block: _Block, following: _Block) -> bool:
+    """Whether a block is a short line, but no heading, that is set apart from the text after it."""
+    own, other = ((one.box.tag, one.box.given.get("class")) for one in (block, following))
+    return len(block.text) <= BYLINE_CHARS and block.box.tag not in HEADINGS and own != other
 
 
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
-        root = TagPath(None, "", n_elements=1)
-        self.paths: dict[tuple, TagPath] = {(): root}
-        self.blocks: list[tuple[TagPath, str]] = []
-        self._open = [_Element("", root, 0, False, False)]
+        self.boxes = [_Box(None, "", {})]
+        self.blocks: list[_Block] = []
+        self._open = [_Element("", self.boxes[0], 0, False, False)]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
+        self._n_link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -108,7 +174,7 @@ class _Reader(HTMLParser):
         # Blocks inside a control or a drawing, which isn't read, leave the line around it whole.
         is_inline = tag in _INLINE or (self._open[-1].is_unread and not self._innermost_block().is_unread)
         if not is_inline:
-            self.end_block()
+            self._end_block()
             while self._innermost_block().tag in {"p", "head", *HEADINGS, *_ENDS_OPEN.get(tag, ())}:
                 self._close_to(self._open[-1].block_depth)
         outer = self._open[-1]
@@ -116,7 +182,7 @@ class _Reader(HTMLParser):
         self._open.append(
             _Element(
                 tag,
-                outer.path if is_inline else self._enter(outer.path, tag, given),
+                outer.box if is_inline else self._enter(outer.box, tag, given),
                 outer.block_depth if is_inline else len(self._open),
                 outer.is_unread or _is_unread(tag, given),
                 outer.is_link or (tag == "a" and "href" in given),
@@ -128,41 +194,41 @@ class _Reader(HTMLParser):
             depth = next(depth for depth in reversed(range(len(self._open))) if self._open[depth].tag == tag)
             self._close_to(depth)
         elif tag == "p":
-            self.end_block()
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
         if not element.is_unread:
             self._parts.append(data)
-            element.path.n_link_chars += len(" ".join(data.split())) if element.is_link else 0
+            self._n_link_chars += len(" ".join(data.split())) if element.is_link else 0
+
+    def close(self) -> None:
+        super().close()
+        self._end_block()
+        self._close_to(1)
 
-    def end_block(self) -> None:
-        text, path = " ".join("".join(self._parts).split()), self._open[-1].path
-        self._parts.clear()
+    def _end_block(self) -> None:
+        text, box = " ".join("".join(self._parts).split()), self._open[-1].box
         if text:
-            self.blocks.append((path, text))
-            path.n_blocks += 1
-            path.n_chars += len(text)
-            path.n_punctuation += len(_PUNCTUATION.findall(text))
+            self.blocks.append(_Block(box, text, self._n_link_chars))
+            box.has_headline |= box.tag == "h1"
+        self._parts, self._n_link_chars = [], 0
 
     def _innermost_block(self) -> _Element:
         return self._open[self._open[-1].block_depth]
 
     def _close_to(self, depth: int) -> None:
         if depth <= self._open[-1].block_depth:
-            self.end_block()
+            self._end_block()
         while len(self._open) > depth:
-            self._n_open[self._open.pop().tag] -= 1
-
-    def _enter(self, parent: TagPath, tag: str, given: dict[str, str]) -> TagPath:
-        names = _DESCRIBING_NAME.sub("", f"{given.get('class', '')} {given.get('id', '')}")
-        words = frozenset(word.lower() for word in _NAME_WORD.findall(names))
-        key = parent, tag, words
-        if key not in self.paths:
-            is_named_so = tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)
-            self.paths[key] = TagPath(parent, tag, is_named_so or tag in ("form", "header"))
-        self.paths[key].n_elements += 1
-        return self.paths[key]
+            closed = self._open.pop()
+            self._n_open[closed.tag] -= 1
+            closed.box.end = len(self.blocks)
+            self._open[-1].box.has_headline |= closed.box.has_headline
+
+    def _enter(self, parent: _Box, tag: str, given: dict[str, str]) -> _Box:
+        self.boxes.append(_Box(parent, tag, given, start=len(self.blocks)))
+        return self.boxes[-1]
 
 
 def _is_unread(tag: str, given: dict[str, str]) -> bool:

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from litrank.llm.batches import map_texts
-from litrank.llm.html_blocks import HEADINGS, TEXT_TAGS, TagPath, read_page
+from litrank.llm.html_blocks import BYLINE_CHARS, HEADINGS, TEXT_TAGS, TagPath, read_page
 
 # How much more a path counts inside `article` or `main`, and again in or just below the region of a headline.
 LANDMARK_WEIGHT = 3.0
@@ -30,6 +31,9 @@ SMOOTHING_DECAY = 0.95
 # A path with less of its text outside links is a list of links, and gains nothing from its neighbours.
 MIN_PROSE_SHARE = 0.3
 
+# Elements that hold readers' posts, if several of them all open with a byline.
+POST_TAGS = ("article", "div", "li")
+
 
 def extract_articles(pages: DataFrame, threshold: float = 0.5, html_col: str = "html") -> DataFrame:
     """Add `text`: the article's blocks in page order, joined by one space.
@@ -55,13 +59,26 @@ def article_text(html: str, threshold: float = 0.5) -> str:
     fused = {path: tree.weight(path) * _fuse(path, tree.region[path]) for path in tree.paths if path.n_blocks}
     smoothed = tree.smooth(fused)
     bar = threshold * max(fused.values(), default=0)
-    return " ".join(text for path, text in blocks if path in fused and smoothed[path] >= bar > 0)
+    chosen = [at for at, (path, _) in enumerate(blocks) if path in fused and smoothed[path] >= bar > 0]
+    if chosen and chosen[0] > 0 and tree.is_headline_of(blocks[chosen[0] - 1][0], blocks[chosen[0]][0]):
+        chosen.insert(0, chosen[0] - 1)
+    return " ".join(blocks[at][1] for at in chosen)
 
 
 def _prose_share(path: TagPath) -> float:
     return max(1 - path.n_link_chars / path.n_chars, 0)
 
 
+def _is_link_list(path: TagPath) -> bool:
+    return path.tag not in HEADINGS and _prose_share(path) < MIN_PROSE_SHARE
+
+
+def _lineage(path: TagPath | None) -> Iterator[TagPath]:
+    while path:
+        yield path
+        path = path.parent
+
+
 def _fuse(path: TagPath, region: TagPath) -> float:
     """The geometric mean of length and punctuation, each per block and per region, less the share of links."""
     return _prose_share(path) * math.sqrt(path.n_chars * (path.n_punctuation + 1) / (path.n_blocks * region.n_elements))
@@ -78,6 +95,9 @@ class _PathTree:
             self._chars_below[path.parent] += self._chars_below[path]
             if path in self._with_landmark and path.parent:
                 self._with_landmark.add(path.parent)
+        story = (path for path in paths if path.tag == "h1" or (path.tag == "p" and path.n_chars > BYLINE_CHARS))
+        self._with_story = {path.parent for path in story}
+        self._has_lead_article = any(path.tag == "article" for path in self._with_landmark)
 
         root = paths[0]
         self.paths = [root]
@@ -109,18 +129,41 @@ class _PathTree:
             just_below[region.parent] = max(just_below[region.parent], score)
         for path in self.paths[1:]:
             around[path] = max(around[path], SMOOTHING_DECAY * around[path.parent])
+        with_prose = {path for path in scores if path.tag not in HEADINGS - {"h1"} and not _is_link_list(path)}
+        for path in reversed(self.paths):
+            if path in with_prose:
+                with_prose.add(path.parent)
         smoothed = {}
         for path, score in scores.items():
+            region = self.region[path]
             # A headline often stands just above the region of its text.
-            reaching = max(around[path], just_below[self.region[path]] if path.tag == "h1" else 0)
-            is_link_list = path.tag not in HEADINGS and _prose_share(path) < MIN_PROSE_SHARE
-            smoothed[path] = score if is_link_list else max(score, reaching)
+            reaching = max(around[path], just_below[region] if path.tag == "h1" else 0)
+            heads_furniture = region not in with_prose and self._chars_below[region] > path.n_chars
+            smoothed[path] = score if _is_link_list(path) or heads_furniture else max(score, reaching)
         return smoothed
 
-    def _is_furniture(self, path: TagPath) -> bool:
-        """Looks deceive where an element wraps most of the page, or holds the headline of an article."""
-        if not path.looks_like_furniture:
+    def is_headline_of(self, path: TagPath, opening: TagPath) -> bool:
+        """Whether a block that stands apart, right before a text without a heading, is that text's headline.
+
+        The name of a site instead lies in furniture, and shares no element with the text but the body.
+        """
+        if path.tag != "h1" or opening.tag in HEADINGS:
             return False
-        wraps_page = 2 * self._chars_below[path] > self._chars_below[self.paths[0]]
-        is_in_article = path.tag == "article" or path.parent in self._marked
-        return not (path in self._with_landmark and (wraps_page or is_in_article))
+        shared = set(_lineage(path)).intersection(_lineage(opening))
+        return path in self.region or any(outer.tag not in ("", "html", "body") for outer in shared)
+
+    def _is_furniture(self, path: TagPath) -> bool:
+        """Whether a path looks so, or holds signed posts or the articles beside the one with the headline.
+
+        Looks deceive where an element wraps most of the page, or holds the headline of an article.
+        """
+        if path in self._with_landmark:
+            wraps_page = 2 * self._chars_below[path] > self._chars_below[self.paths[0]]
+            is_in_article = path.tag == "article" or path.parent in self._marked
+            return path.looks_like_furniture and not (wraps_page or is_in_article)
+        are_posts = path.tag in POST_TAGS and path.n_signed == path.n_elements > 1 and not self._is_in_story(path)
+        return path.looks_like_furniture or are_posts or (path.tag == "article" and self._has_lead_article)
+
+    def _is_in_story(self, path: TagPath) -> bool:
+        """Whether a path may be the text itself, like the turns of an interview: it lies by the headline or prose."""
+        return not self._with_landmark or self.region[path.parent] in self._with_story

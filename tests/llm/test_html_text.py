@@ -13,6 +13,9 @@ TEXT = f"Flood {FIRST} What next Sandbags Pumps {SECOND} Yes"
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(30)) + "</ul>"
 NOTICE = "<p>We use cookies to improve this site, and you agree to that.</p>"
 REMARK = "<p>I was there, and I must say that it was not so bad at all. Really, it was not.</p>"
+POSTS = "<h2>Your say</h2>" + f"<div class='qp'><span>Ann, 3 May</span>{REMARK * 5}</div>" * 2
+RAIL = f"<h3>About us</h3>{NOTICE}{MENU}"
+TEASER = f"<article><h2><a href='/next'>Drought</a></h2>{REMARK * 9}</article>"
 
 LAYOUTS = {
     "semantic": (
@@ -36,6 +39,20 @@ LAYOUTS = {
     ),
     "table": f"<table><tr><td class='l'>{MENU}<td class='r'><h1>Flood</h1>{STORY}<tr><td>All rights reserved.</table>",
     "one form": f"<form><div>{MENU}</div><div class='c'><h1>Flood</h1>{STORY}</div></form>",
+    "numbered classes": f"<div class='c1'><h2>Flood</h2>{STORY}</div><div class='c2'>{RAIL}</div>",
+    "no classes": f"<div>{MENU}</div><div><div><h1>Flood</h1>{STORY}</div><div>{RAIL}</div></div><div>{NOTICE}</div>",
+    "bare cells": f"<table><tr><td>{MENU}<td><h1>Flood</h1>{STORY}<td>{RAIL}</table>",
+    "sections with ids": (
+        f"<div><h1>Flood</h1><section id='rise'>{STORY.removesuffix('<p>Yes</p>')}</section>"
+        f"<section id='fall'><p>Yes</p></section></div><div>{RAIL}</div>"
+    ),
+    "posts in the article": f"<article><h1>Flood</h1>{STORY}<section>{POSTS}</section></article>",
+    "posts beside it": f"<div class='qa'><h1>Flood</h1>{STORY}</div><div class='qb'>{POSTS}</div>",
+    "links in the article": f"<article><h1>Flood</h1>{STORY}<div><h3>Read on</h3>{MENU}</div></article>",
+    "other articles": f"<main><article><h1>Flood</h1>{STORY}<article>{REMARK}</article></article>{TEASER * 2}</main>",
+    "headline in a header": f"<div><div class='entry-header'><h1>Flood</h1></div><div class='qa'>{STORY}</div></div>",
+    "headline apart": f"<div class='qa'><h1>Flood</h1></div><div class='qb'>{STORY}</div>",
+    "site name above": f"<header><h1>Site</h1></header><div><p>Flood</p>{STORY}</div>",
 }
 
 
@@ -45,6 +62,11 @@ def test_the_article_is_taken_whole_and_alone(layout):
     assert article_text(f"{head}<body class='menu-open'>{LAYOUTS[layout]}") == TEXT
 
 
+def test_the_turns_of_an_interview_are_not_taken_for_posts():
+    turns = f"<div><b>Ann</b><p>{FIRST}</p></div><div><b>Ben</b><p>{SECOND}</p></div>"
+    assert article_text(f"<article><h1>Flood</h1>{turns}</article>") == f"Flood Ann {FIRST} Ben {SECOND}"
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
