@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from litrank.llm.frames import let, with_fields
-from litrank.operators.numbering import number_by_score
+from litrank.operators.numbering import number_by_score, number_rows
+from litrank.sources.scratch import materialize
 
 # The published algorithm's random generator: state * MULTIPLIER + 1, modulo 2**64.
 MULTIPLIER = 2862933555777941757
@@ -21,6 +22,9 @@ MAX_JUMPS = 128
 # A shard's slots are numbered in up to 2**BLOCK_BITS blocks, each of which can be a task.
 BLOCK_BITS = 12
 
+# No task numbers a block of more rows than this, which one much-repeated key can fill.
+BLOCK_ROWS = 1 << 20
+
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -53,7 +57,8 @@ def assign_shards(rows: DataFrame, n_shards: int, key_col: str = "doc_id") -> Da
     """Add each row's `shard`, and its `slot`: its place in the shard, from 0 and without gaps.
 
     Slots follow a hash of the key, so a shard is shuffled and its rows keep their order when shards are
-    added. Rows with the same key, or none, share a shard and take neighbouring slots in no set order.
+    added. Rows with the same key, or none, share a shard and take neighbouring slots in no set order,
+    and are split over tasks if they are many.
     """
     keyed = rows.select(
         F.struct("*").alias("row"),
@@ -61,7 +66,12 @@ def assign_shards(rows: DataFrame, n_shards: int, key_col: str = "doc_id") -> Da
         F.xxhash64(F.lit("slot"), key_col).alias("order"),
     )
     blocked = keyed.withColumn("block", F.shiftrightunsigned("order", 64 - BLOCK_BITS))
-    numbered = number_by_score(blocked, ["shard"], "block", ["order"], "place")
+    if blocked.groupBy("shard", "block").count().where(F.col("count") > BLOCK_ROWS).isEmpty():
+        numbered = number_by_score(blocked, ["shard"], "block", ["order"], "place")
+    else:
+        # As a table, so that a repeated task tells equal rows apart as its first attempt did.
+        distinct = materialize(blocked.withColumn("origin", F.monotonically_increasing_id()))
+        numbered = number_rows(distinct, ["shard"], [F.desc("block"), "order", "origin"], "place")
     own = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("place") - 1)
     return numbered.select(own.alias("row")).select("row.*")
 

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from litrank.cli import main
+from litrank.llm import sharding
 from litrank.llm.jobs import JOBS, shard_documents
 from litrank.llm.sharding import assign_shards, jump_hash, moved_rows
-from tests.expected import frame, rows_of
+from tests.expected import frame, rows_of, settings
 from tests.llm.rows import by_id, documents
 
 
@@ -48,6 +49,16 @@ def test_slots_have_no_gaps_and_do_not_depend_on_the_partitions(spark):
     assert rows_of(assign_shards(rows.repartition(5), 7).select("doc_id", "shard", "slot")) == placed
 
 
+def test_a_much_repeated_key_is_numbered_by_many_tasks_to_the_same_slots(spark, monkeypatch):
+    rows = frame(spark, "doc_id long", zip([*range(2000), *[7] * 2000, *[None] * 50]))
+    expected = rows_of(assign_shards(rows, 5))
+    monkeypatch.setattr(sharding, "BLOCK_ROWS", 100)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = assign_shards(rows, 5)
+        assert rows_of(placed) == expected
+        assert placed.where("doc_id = 7").select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_the_job_reports_sizes_and_checksums(spark, tmp_path):
     documents(spark, [None, "", "naïve"]).write.parquet(str(tmp_path / "documents.parquet"))
     reported = by_id(shard_documents(spark, str(tmp_path)), "size", "text_crc32", "law")
