@@ -11,6 +11,8 @@ Call `measure_texts` and keep its result, then `calibrate_cutoffs` and `apply_cu
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ PROPOSING_ONE_IN = 4
 # The multiples of the proposed cutoffs that are tested.
 LADDER = tuple(1 + step / 10 for step in range(31))
 
+_TERMS_PER_RUN = 512
+
 
 def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the counts that the rules read, over the whole text, and `base_failed`.
@@ -119,14 +123,23 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, stratum_col: str = "l
 
 def binomial_p_value(k: Column, n: Column, rate: float) -> Column:
     """The exact chance of at most `k` events in `n` trials at `rate`; 1 unless `k` is below its mean."""
-    terms = F.when(k > 0, F.sequence(F.lit(1), k)).otherwise(F.array())
-    log_choose = F.aggregate(terms, F.lit(0.0), lambda total, i: total + F.log((n - i + 1) / i))
+    log_choose = _fold_up_to(k, 0.0, lambda total, i: total + F.log((n - i + 1) / i))
     last_term = F.exp(log_choose + k * F.log(F.lit(rate)) + (n - k) * F.log1p(F.lit(-rate)))
     # The sum as a multiple of its last and largest term, so that nothing underflows on the way.
-    multiple = F.aggregate(terms, F.lit(1.0), lambda total, i: 1 + total * i * (1 - rate) / ((n - i + 1) * rate))
+    multiple = _fold_up_to(k, 1.0, lambda total, i: 1 + total * i * (1 - rate) / ((n - i + 1) * rate))
     return F.when(k < n * rate, last_term * multiple).otherwise(1.0)
 
 
+def _fold_up_to(last: Column, start: float, step: Callable[[Column, Column], Column]) -> Column:
+    """Apply `step` to a running value and each of 1 to `last`, holding one run of those numbers at a time."""
+
+    def fold_run(total: Column, first: Column) -> Column:
+        return F.aggregate(F.sequence(first, F.least(first + _TERMS_PER_RUN - 1, last)), total, step)
+
+    firsts = F.when(last > 0, F.sequence(F.lit(1), last, F.lit(_TERMS_PER_RUN))).otherwise(F.array())
+    return F.aggregate(firsts, F.lit(start), fold_run)
+
+
 def _counts(text: Column, words: Column) -> Column:
     def with_lines(lines: Column) -> Column:
         counts = {

@@ -35,7 +35,7 @@ def test_the_counts_equal_a_plain_count(spark):
 
 
 def test_the_binomial_tail_is_exact(spark):
-    cases = [(0, 1), (0, 90), (3, 200), (49, 1000), (900, 20_000), (50, 1000)]
+    cases = [(0, 1), (0, 90), (3, 200), (49, 1000), (512, 11_000), (513, 11_000), (900, 20_000), (50, 1000)]
     rate = Fraction(1, 20)
 
     def tail(k, n):
