@@ -62,11 +62,16 @@ def assign_article_key(articles: DataFrame) -> DataFrame:
 def latest_article_versions(articles: DataFrame) -> DataFrame:
     """The rows with the highest version of their pmid. Rows tied at that version all stay.
 
-    The maximum is an aggregate rather than a window, so that it is combined before the shuffle and
-    Spark can split the join for a pmid with very many records. `articles` is read twice.
+    Only the pmids with several versions are looked up, in an aggregate of the narrow keys. The join is on
+    `pmid` alone, so a later join to the links needs no further shuffle. `articles` is read twice.
     """
-    newest = articles.groupBy("pmid").agg(F.max("version").alias("version"))
-    return articles.join(newest, ["pmid", "version"], "left_semi").select(*articles.columns)
+    # Grouped by a wrapped key, since Spark splits no hot key against an aggregate on the join's own.
+    versions = articles.groupBy(F.array("pmid").alias("key")).agg(
+        F.min("version").alias("oldest"), F.max("version").alias("newest")
+    )
+    revised = versions.where(F.col("oldest") < F.col("newest")).select(F.col("key")[0].alias("revised"), "newest")
+    is_superseded = (F.col("pmid") == F.col("revised")) & (F.col("version") < F.col("newest"))
+    return articles.join(revised, is_superseded, "left_anti")
 
 
 def flatten_abstracts(articles: DataFrame) -> DataFrame:

@@ -50,9 +50,14 @@ def term_counts(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def linked_words(gene_links: DataFrame, articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(*by, source, symbol, pmid, words, copies) per link. Copies of a record are merged beforehand."""
-    merged = articles.where(F.col("words") != "").groupBy(*by, "pmid", "words").agg(F.sum("copies").alias("copies"))
-    linked = join_by_article(merged, _signed(gene_links), counted=articles)
+    """(*by, source, symbol, pmid, words, copies) per link. Where a record has many copies, they are merged first."""
+    content = [*by, "pmid", "words"]
+
+    def merge_copies(records: DataFrame) -> DataFrame:
+        return records.groupBy(*content).agg(F.sum("copies").alias("copies"))
+
+    with_words = articles.where(F.col("words") != "").select(*content, "copies")
+    linked = join_by_article(with_words, _signed(gene_links), counted=articles, merge=merge_copies)
     return linked.withColumn("copies", F.col("copies") * F.col("sign")).drop("sign")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -41,19 +41,26 @@ def spread_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], sprea
     return left.join(right.hint("merge"), cell).drop("_row", "_column")
 
 
-def join_by_article(records: DataFrame, links: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+def join_by_article(
+    records: DataFrame,
+    links: DataFrame,
+    counted: DataFrame | None = None,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Pair records with links by `pmid`. Nearly every article has one record; those with many are spread.
 
     `counted` is a table with at least as many rows of each pmid, if `records` is costly to read twice.
+    `merge` makes the records of such crowded articles fewer before they are paired.
     """
     counts = (records if counted is None else counted).groupBy("pmid").count()
     crowded = counts.where(F.col("count") > FEW_RECORDS).select("pmid")
     if crowded.count() == 0:
         return records.join(links, "pmid")
     crowded = materialize(crowded)
-    sides = materialize_all(*(side.join(crowded, "pmid", "left_semi") for side in (records, links)))
+    many, their_links = (only_with_keys(side, crowded) for side in (records, links))
+    sides = materialize_all(merge(many) if merge else many, their_links)
     spread = spread_join(*sides, ["pmid"], spread_by=records.columns)
-    return records.join(crowded, "pmid", "left_anti").join(links, "pmid").unionByName(spread)
+    return records.join(_broadcast_if_small(crowded), "pmid", "left_anti").join(links, "pmid").unionByName(spread)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -70,8 +77,7 @@ def key_table(rows: DataFrame, *keys: str) -> DataFrame:
 
 def only_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a row of the table `keys`. While that is measured to be small, they aren't shuffled."""
-    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
-    return rows.join(wanted, keys.columns, "left_semi").select(rows.columns)
+    return rows.join(_broadcast_if_small(keys), keys.columns, "left_semi").select(rows.columns)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -95,6 +101,10 @@ def for_both_sources(counts: DataFrame) -> DataFrame:
     return sources.join(counts, "source", "left").fillna(0)
 
 
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def _stripes(side: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return side.groupBy(*keys).agg(F.ceil(F.count("*") / CELL_SIDE).alias(name))
 

@@ -13,7 +13,7 @@ from litrank import open_corpus, prioritize, scratch_scope
 from litrank.cli import available_jobs
 from litrank.model import MINED
 from litrank.operators import joins
-from litrank.operators.articles import extract_articles
+from litrank.operators.articles import extract_articles, latest_article_versions
 from litrank.operators.indexing import cluster_by_profile, linked_words
 from litrank.operators.numbering import number_rows
 from litrank.plans.requests import top_genes_per_request
@@ -62,6 +62,27 @@ def test_a_hot_profile_is_counted_by_many_tasks(spark, skewed_dir):
         assert largest_share(cluster_by_profile(linked)) < 0.25
 
 
+def test_one_shuffle_of_the_words_serves_versions_and_links(spark, sample_dir, capsys):
+    gene_links, articles = open_corpus(spark, sample_dir).links_and_words()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(linked_words(gene_links, articles), capsys)
+    assert len(re.findall(r"\) Exchange\nInput.*words#", plan)) == 1
+
+
+def test_the_versions_of_a_hot_article_are_settled_by_many_tasks(spark):
+    versions = spark.range(400_000, numPartitions=10).select(
+        F.when(F.col("id") % 10_000 == 1, F.col("id")).otherwise(0).alias("pmid"),
+        (F.col("id") % 7 > 0).cast("int").alias("version"),
+    )
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, small_tasks):
+        assert largest_share(latest_article_versions(versions)) < 0.25
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1])
 def test_the_pairs_of_one_hot_key_are_spread_over_tasks(spark, monkeypatch, capsys, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
