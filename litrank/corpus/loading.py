@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from litrank.corpus.base import Corpus
 from litrank.corpus.derived import LINK_FEEDS, DerivedCorpus
-from litrank.corpus.stored import RULES_PROPERTY, SUPERSEDED_PROPERTY, StoredCorpus, detached
+from litrank.corpus.stored import BUCKETS_PROPERTY, RULES_PROPERTY, SUPERSEDED_PROPERTY, StoredCorpus, detached
+from litrank.functions.text import term_bucket
 from litrank.model import CURATED, MINED, TextRules
 from litrank.operators.articles import ARTICLE_KEY, assign_article_key, check_citations, latest_article_versions
 from litrank.operators.cleaning import clean_gene_dictionary, clean_gene_info, feed_faults
 from litrank.operators.indexing import build_postings, complete_lengths, cut_into_words, each_word, source_statistics
 from litrank.operators.profiles import build_profiles
 from litrank.operators.ranking import describe_genes
-from litrank.session import concurrently
+from litrank.session import concurrently, shuffle_partitions
 from litrank.sources.citations import scan_sound_files, with_unreadable_files
 from litrank.sources.feeds import Delivery
 from litrank.sources.inputs import InputFolder
@@ -29,6 +30,10 @@ from litrank.sources.store import WHOLE, TableStore
 ARTICLE_CONTENT = ("title", "abstract_xml", "year")
 REJECTION = ("file_name", "reason", "xml")
 
+# An index that more tasks than this write is filed by term.
+MAX_UNBUCKETED_FILES = 256
+FILES_PER_BUCKET = 8
+
 
 class BadInputError(ValueError):
     """A strict load met an id that is no number, or a line of the wrong width."""
@@ -146,12 +151,29 @@ def store_index(
     store.properties[RULES_PROPERTY] = asdict(rules)
     stored_postings, _ = concurrently(
         store.spark,
-        lambda: store.replace("postings", sorted_for_lookup(build_postings(gene_links, articles))),
+        lambda: store_postings(store, build_postings(gene_links, articles)),
         lambda: store_lengths(store, complete_lengths(genes, gene_links, articles)),
     )
     return stored_postings
 
 
+def store_postings(store: TableStore, postings: DataFrame) -> DataFrame:
+    """Replace the table `postings`, and return it as stored.
+
+    A search opens every file that may hold its terms. Where those would be many, one more shuffle files
+    the postings under a hash bucket of their term, so that a search opens only the files of its buckets.
+    """
+    n_tasks = shuffle_partitions(store.spark)
+    n_buckets = n_tasks // FILES_PER_BUCKET if n_tasks > MAX_UNBUCKETED_FILES else None
+    store.properties[BUCKETS_PROPERTY] = n_buckets
+    if not n_buckets:
+        return store.replace("postings", sorted_for_lookup(postings))
+    n_files = n_buckets * FILES_PER_BUCKET
+    filed = postings.repartitionById(n_files, term_bucket(n_files)).withColumn("bucket", term_bucket(n_buckets))
+    ordered = filed.sortWithinPartitions("bucket", "term", "source")
+    return store.replace("postings", ordered, partition_by=["bucket"]).drop("bucket")
+
+
 def article_index(articles: DataFrame) -> dict[str, DataFrame]:
     """The tables that spare later jobs the XML: each record's words, and every occurrence sorted by term."""
     return {

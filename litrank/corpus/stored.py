@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litrank.corpus.base import Corpus
+from litrank.functions.text import term_bucket
 from litrank.model import POSTING_KEY, PROFILE_KEY, SOURCES, TextRules
 from litrank.operators.articles import ARTICLE_KEY, flatten_abstracts, latest_article_versions
 from litrank.operators.changes import apply_deltas, newest_changes
@@ -35,6 +36,7 @@ from litrank.sources.store import TableStore
 RULES_PROPERTY = "text_rules"
 SUPERSEDED_PROPERTY = "has_superseded_articles"
 REVISION_PROPERTY = "profile_revision"
+BUCKETS_PROPERTY = "n_term_buckets"
 
 # The tables that are built from genes, links and articles, each with the job that builds it.
 BUILT_BY = {"postings": "build_index", "profiles": "build_profiles"}
@@ -135,12 +137,13 @@ class StoredCorpus(Corpus):
         in_force = changed.join(self.store.read("indexed_changes"), [*PROFILE_KEY, "seq"], "left_semi")
         return in_force.select(*POSTING_KEY, "tf", "seq")
 
-    def article_postings(self, narrow: Narrowing = _whole) -> DataFrame:
+    def article_postings(self, narrow: Narrowing = _whole, terms: DataFrame | None = None) -> DataFrame:
         """(source, symbol, term, tf) of the profiles that still follow their articles.
 
-        `narrow` picks the wanted keys from each stored table, before the tables are added up.
+        `narrow` picks the wanted keys from each stored table, before the tables are added up. If it keeps
+        only some `terms`, a table of them spares reading the other buckets.
         """
-        postings = narrow(self.store.read("postings"))
+        postings = narrow(self._built_postings(terms))
         if self.store.has("posting_deltas"):
             postings = apply_deltas(postings, narrow(self.store.read("posting_deltas")))
         return self.without_changed_profiles(postings)
@@ -151,12 +154,12 @@ class StoredCorpus(Corpus):
             return rows
         return rows.join(self.store.read("indexed_changes"), PROFILE_KEY, "left_anti")
 
-    def all_postings(self, narrow: Narrowing = _whole) -> DataFrame:
+    def all_postings(self, narrow: Narrowing = _whole, terms: DataFrame | None = None) -> DataFrame:
         """`postings`, including those that a change filed under a source that isn't searched."""
         if not self.store.has("changed_postings"):
-            return self.article_postings(narrow)
+            return self.article_postings(narrow, terms)
         changed = narrow(self.changed_postings().drop("seq"))
-        return self.article_postings(narrow).unionByName(changed) if self.store.has("postings") else changed
+        return self.article_postings(narrow, terms).unionByName(changed) if self.store.has("postings") else changed
 
     def postings(self, sources: Sequence[str] = SOURCES) -> DataFrame:
         return self.all_postings().where(F.col("source").isin(*sources))
@@ -174,7 +177,7 @@ class StoredCorpus(Corpus):
                 return asked.join(F.broadcast(keywords.forms), "term", "left_semi")
             return asked
 
-        return keywords.count_lemmas(self.all_postings(of_keywords), PROFILE_KEY)
+        return keywords.count_lemmas(self.all_postings(of_keywords, keywords.forms), PROFILE_KEY)
 
     def lemma_index(self, keywords: Keywords, sources: Sequence[str] = SOURCES) -> LemmaIndex:
         is_searched = F.col("source").isin(*sources)
@@ -198,6 +201,13 @@ class StoredCorpus(Corpus):
         sizes = (self._sizes(name, read()) for name, read in readers.items() if self.store.has(name))
         return union_all([empty_table(self.spark, "table_name string, source string, n_rows long"), *sizes])
 
+    def _built_postings(self, terms: DataFrame | None) -> DataFrame:
+        postings, n_buckets = self.store.read("postings"), self.store.properties.get(BUCKETS_PROPERTY)
+        if n_buckets and terms is not None:
+            buckets = terms.select(term_bucket(n_buckets)).distinct().collect()
+            postings = postings.where(F.col("bucket").isin([bucket for (bucket,) in buckets]))
+        return postings.drop("bucket")
+
     def _cut_articles(self, columns: Sequence[str], only: Sequence[str] | None) -> DataFrame:
         """Read the words that the index build stored. A few terms are looked up, and no text is read."""
         if not self.store.has("article_words"):

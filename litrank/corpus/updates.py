@@ -22,6 +22,7 @@ from litrank.corpus.loading import (
     store_articles,
     store_descriptions,
     store_lengths,
+    store_postings,
 )
 from litrank.corpus.stored import REVISION_PROPERTY, SUPERSEDED_PROPERTY, StoredCorpus
 from litrank.model import PROFILE_KEY
@@ -161,7 +162,7 @@ def compact(store: TableStore) -> None:
 
     def fold_postings() -> None:
         if store.has("postings") and (store.has("posting_deltas") or store.has("indexed_changes")):
-            store.replace("postings", sorted_for_lookup(corpus.article_postings()))
+            store_postings(store, corpus.article_postings())
             store.forget("posting_deltas")
         if store.has("changed_postings"):
             _compact_changed_postings(store)

@@ -61,3 +61,8 @@ def empty_to_null(text: Column | str) -> Column:
 
 def _without_last(text: Column, count: int) -> Column:
     return F.left(text, F.length(text) - count)
+
+
+def term_bucket(n_buckets: int, term: Column | str = "term") -> Column:
+    """The bucket of a term, from 0."""
+    return F.pmod(F.hash(term), F.lit(n_buckets))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +56,14 @@ class TableStore:
             raise FileNotFoundError(f"{self.root} holds no table {name!r}")
         return self._read_folders(name, self._table_folders(name, part))
 
-    def replace(self, name: str, rows: DataFrame, part: str = WHOLE, options: Options = None) -> DataFrame:
-        """Make `rows` the table, or one named part of it, and return them as stored."""
-        return self._write(name, rows, part, keep=[], options=options)
+    def replace(
+        self, name: str, rows: DataFrame, part: str = WHOLE, options: Options = None, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make `rows` the table, or one named part of it, and return them as stored.
+
+        A table that is partitioned by some columns can't be added to, only replaced again.
+        """
+        return self._write(name, rows, part, keep=[], options=options, partition_by=partition_by)
 
     def append(self, name: str, rows: DataFrame, part: str = WHOLE) -> DataFrame:
         """Add `rows` to a table without rewriting it, and return them as stored."""
@@ -144,10 +149,17 @@ class TableStore:
         return self.spark.read.schema(self._tables[name]["schema"]).parquet(*map(self._path, folders))
 
     def _write(
-        self, name: str, rows: DataFrame, part: str, keep: list[str], options: Options = None, n_batches: int = 0
+        self,
+        name: str,
+        rows: DataFrame,
+        part: str,
+        keep: list[str],
+        options: Options = None,
+        n_batches: int = 0,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         folder = _unused_name(name)
-        rows.write.options(**(options or {})).parquet(self._path(folder))
+        rows.write.options(**(options or {})).parquet(self._path(folder), partitionBy=list(partition_by) or None)
         table = self._tables.setdefault(name, {"parts": {}})
         table["schema"] = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         table["parts"][part] = [*keep, folder]

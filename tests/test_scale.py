@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from litrank import open_corpus, prioritize, scratch_scope
 from litrank.cli import available_jobs
+from litrank.corpus import loading
 from litrank.model import MINED
 from litrank.operators import joins
 from litrank.operators.articles import extract_articles, latest_article_versions
 from litrank.operators.indexing import cluster_by_profile, linked_words
 from litrank.operators.numbering import number_rows
+from litrank.plans.loading import build_index
 from litrank.plans.requests import top_genes_per_request
 from litrank.search import RequestBatch
 from litrank.sources.inputs import InputFolder
@@ -138,6 +140,21 @@ def test_a_small_batch_filters_the_scans_of_the_index_and_its_updates(spark, odd
     assert len(re.findall(r"PushedFilters.*In\(term, \[cancer,cancers\]\).*In\(source", plan)) == 2
 
 
+def test_a_large_index_is_filed_by_term_and_searched_in_a_few_buckets(
+    spark, odd_dir, odd_corpus, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(loading, "MAX_UNBUCKETED_FILES", 4)
+    monkeypatch.setattr(loading, "FILES_PER_BUCKET", 2)
+    folder = str(shutil.copytree(odd_corpus, tmp_path / "corpus"))
+    assert_as_stated(build_index(spark, None, corpus_dir=folder), odd_dir, "build_index")
+    assert [len(list(bucket.glob("*.parquet"))) for bucket in tmp_path.rglob("bucket=*")] == [2] * 4
+
+    filed, plain = (open_corpus(spark, corpus_dir=corpus_dir) for corpus_dir in (folder, odd_corpus))
+    plan = plan_of(filed.lemma_postings(filed.keywords("cancer")), capsys)
+    assert re.search(r"PartitionFilters: .*bucket", plan) and "In(term, [cancer,cancers])" in plan
+    assert prioritize(filed, "cancer heart").collect() == prioritize(plain, "cancer heart").collect() != []
+
+
 def test_a_search_of_stored_articles_looks_its_terms_up(spark, odd_corpus, capsys):
     plan = plan_of(open_corpus(spark, corpus_dir=odd_corpus).article_words("year", only=["heart", "brain"]), capsys)
     assert "In(term, [brain,heart])" in plan
