@@ -18,6 +18,7 @@ from litrank.functions.text import STOP_WORDS, terms
 from litrank.model import POSTING_KEY, PROFILE_KEY
 from litrank.operators.joins import for_both_sources, join_by_article
 from litrank.operators.profiles import profile_keys
+from litrank.session import shuffle_partitions
 from litrank.sources.scratch import materialize
 
 
@@ -51,28 +52,25 @@ def term_counts(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def linked_words(gene_links: DataFrame, articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(*by, source, symbol, pmid, words, copies) per link. Where a record has many copies, they are merged first."""
-    content = [*by, "pmid", "words"]
-
-    def merge_copies(records: DataFrame) -> DataFrame:
-        return records.groupBy(*content).agg(F.sum("copies").alias("copies"))
-
-    with_words = articles.where(F.col("words") != "").select(*content, "copies")
-    linked = join_by_article(with_words, _signed(gene_links), counted=articles, merge=merge_copies)
-    return linked.withColumn("copies", F.col("copies") * F.col("sign")).drop("sign")
+    return _link_words(_signed(gene_links), articles, by).drop("offset")
 
 
-def cluster_by_profile(linked: DataFrame) -> DataFrame:
-    """Bring a profile's `linked_words` together, so that its counts are summed before they are shuffled.
+def words_by_profile(gene_links: DataFrame, articles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`linked_words` with a profile's rows together, so that its counts are summed before they are shuffled.
 
-    The ranges hold equally many rows: a small profile stays in one task, and a hot one fills several.
+    The narrow links are cut into ranges of equal size, and each article's words then follow its links. A
+    small profile stays in one task and a hot one fills several. The records of a crowded article go to all.
     """
-    ranged = linked.repartitionByRange("symbol", "source", "pmid", F.hash("words"))
-    return ranged.sortWithinPartitions("symbol", "source")
+    n_tasks = shuffle_partitions(articles.sparkSession)
+    ranged = _signed(gene_links).repartitionByRange(n_tasks, "symbol", "source", "pmid")
+    linked = _link_words(materialize(ranged.withColumn("range", F.spark_partition_id())), articles, by)
+    task = F.pmod(F.col("range") + F.col("offset"), F.lit(n_tasks)).cast("int")
+    return linked.repartitionById(n_tasks, task).sortWithinPartitions("symbol", "source").drop("range", "offset")
 
 
 def build_postings(gene_links: DataFrame, articles: DataFrame) -> DataFrame:
     """(source, symbol, term, tf) from articles of `cut_into_words`."""
-    return term_counts(cluster_by_profile(linked_words(gene_links, articles)), PROFILE_KEY)
+    return term_counts(words_by_profile(gene_links, articles), PROFILE_KEY)
 
 
 def document_lengths(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,5 +113,18 @@ def weigh_postings(postings: DataFrame) -> DataFrame:
     return weighted.select(*POSTING_KEY, "tf", (F.col("tf") * F.col("idf")).alias("weight"))
 
 
+def _link_words(signed_links: DataFrame, articles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Join words to links, with an `offset` that is 0 unless it tells the records of a crowded article apart."""
+    content = [*by, "pmid", "words"]
+
+    def merge_copies(records: DataFrame) -> DataFrame:
+        merged = records.groupBy(*content).agg(F.sum("copies").alias("copies"))
+        return merged.withColumn("offset", F.hash("words").cast("long"))
+
+    with_words = articles.where(F.col("words") != "").select(*content, "copies", F.lit(0).alias("offset"))
+    linked = join_by_article(with_words, signed_links, counted=articles, merge=merge_copies)
+    return linked.withColumn("copies", F.col("copies") * F.col("sign")).drop("sign")
+
+
 def _signed(gene_links: DataFrame) -> DataFrame:
     return gene_links.select(*PROFILE_KEY, "pmid", "sign" if "sign" in gene_links.columns else F.lit(1).alias("sign"))

@@ -15,7 +15,7 @@ from litrank.corpus import loading
 from litrank.model import MINED
 from litrank.operators import joins
 from litrank.operators.articles import extract_articles, latest_article_versions
-from litrank.operators.indexing import cluster_by_profile, linked_words
+from litrank.operators.indexing import linked_words, words_by_profile
 from litrank.operators.numbering import number_rows
 from litrank.plans.loading import build_index
 from litrank.plans.requests import top_genes_per_request
@@ -57,11 +57,11 @@ def test_hot_keys_give_whole_results_without_automatic_broadcasts(spark, skewed_
         assert_as_stated(available_jobs()[name](spark, skewed_dir), skewed_dir, name)
 
 
-def test_a_hot_profile_is_counted_by_many_tasks(spark, skewed_dir):
+@pytest.mark.parametrize("symbol", ["HOT", "G1"], ids=["many articles", "many records of one"])
+def test_a_hot_profile_is_counted_by_many_tasks(spark, skewed_dir, symbol):
     corpus = open_corpus(spark, skewed_dir)
-    linked = linked_words(corpus.gene_links().where("symbol = 'HOT'"), corpus.article_words())
-    with settings(spark, UNCOALESCED):
-        assert largest_share(cluster_by_profile(linked)) < 0.25
+    gene_links = corpus.gene_links().where(F.col("symbol") == symbol)
+    assert largest_share(words_by_profile(gene_links, corpus.article_words())) < 0.25
 
 
 def test_one_shuffle_of_the_words_serves_versions_and_links(spark, sample_dir, capsys):
