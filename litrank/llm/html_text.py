@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -129,17 +129,12 @@ class _PathTree:
             just_below[region.parent] = max(just_below[region.parent], score)
         for path in self.paths[1:]:
             around[path] = max(around[path], SMOOTHING_DECAY * around[path.parent])
-        with_prose = {path for path in scores if path.tag not in HEADINGS - {"h1"} and not _is_link_list(path)}
-        for path in reversed(self.paths):
-            if path in with_prose:
-                with_prose.add(path.parent)
+        over_furniture = self._headings_of_furniture(scores)
         smoothed = {}
         for path, score in scores.items():
-            region = self.region[path]
             # A headline often stands just above the region of its text.
-            reaching = max(around[path], just_below[region] if path.tag == "h1" else 0)
-            heads_furniture = region not in with_prose and self._chars_below[region] > path.n_chars
-            smoothed[path] = score if _is_link_list(path) or heads_furniture else max(score, reaching)
+            reaching = max(around[path], just_below[self.region[path]] if path.tag == "h1" else 0)
+            smoothed[path] = score if _is_link_list(path) or path in over_furniture else max(score, reaching)
         return smoothed
 
     def is_headline_of(self, path: TagPath, opening: TagPath) -> bool:
@@ -152,6 +147,17 @@ class _PathTree:
         shared = set(_lineage(path)).intersection(_lineage(opening))
         return path in self.region or any(outer.tag not in ("", "html", "body") for outer in shared)
 
+    def _headings_of_furniture(self, with_text: Collection[TagPath]) -> set[TagPath]:
+        """The subheadings of regions that hold nothing else but furniture or lists of links."""
+        headings = {path for path in with_text if path.tag in HEADINGS and path.tag != "h1"}
+        heading_chars = Counter({path: path.n_chars for path in headings})
+        n_prose = Counter(path for path in with_text if path not in headings and not _is_link_list(path))
+        for path in reversed(self.paths):
+            heading_chars[path.parent] += heading_chars[path]
+            n_prose[path.parent] += n_prose[path]
+        regions = ((path, self.region[path]) for path in headings)
+        return {path for path, own in regions if not n_prose[own] and self._chars_below[own] > heading_chars[own]}
+
     def _is_furniture(self, path: TagPath) -> bool:
         """Whether a path looks so, or holds signed posts or the articles beside the one with the headline.
 

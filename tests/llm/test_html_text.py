@@ -52,6 +52,9 @@ LAYOUTS = {
     "other articles": f"<main><article><h1>Flood</h1>{STORY}<article>{REMARK}</article></article>{TEASER * 2}</main>",
     "headline in a header": f"<div><div class='entry-header'><h1>Flood</h1></div><div class='qa'>{STORY}</div></div>",
     "headline apart": f"<div class='qa'><h1>Flood</h1></div><div class='qb'>{STORY}</div>",
+    "two headings": f"<article><h1>Flood</h1>{STORY}</article>".replace(
+        "<h2>What next</h2>", "<div><h2>What</h2><h3>next</h3></div>"
+    ),
     "site name above": f"<header><h1>Site</h1></header><div><p>Flood</p>{STORY}</div>",
 }
 
