@@ -76,6 +76,17 @@ def assign_shards(rows: DataFrame, n_shards: int, key_col: str = "doc_id") -> Da
     return numbered.select(own.alias("row")).select("row.*")
 
 
+def write_shards(rows: DataFrame, n_shards: int, folder: str, key_col: str = "doc_id") -> None:
+    """Write the rows of `assign_shards` to a new folder, as Parquet with a sub-folder `shard=N` for each shard.
+
+    A large shard is written by many tasks; its files hold the slots in the order of their numbers. A shard
+    without rows has no sub-folder.
+    """
+    placed = materialize(assign_shards(rows, n_shards, key_col))
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)
+
+
 def moved_rows(rows: DataFrame, n_shards: int, new_n_shards: int, key_col: str = "doc_id") -> DataFrame:
     """Only the rows that a change in the number of shards moves, with their `shard` and `new_shard`."""
     shards = F.struct(shard_of(key_col, n_shards).alias("shard"), shard_of(key_col, new_n_shards).alias("new_shard"))

@@ -4,13 +4,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from litrank.cli import main
 from litrank.llm import sharding
 from litrank.llm.jobs import JOBS, shard_documents
-from litrank.llm.sharding import assign_shards, jump_hash, moved_rows
+from litrank.llm.sharding import assign_shards, jump_hash, moved_rows, write_shards
 from tests.expected import frame, rows_of, settings
 from tests.llm.rows import by_id, documents
 
@@ -59,6 +60,16 @@ def test_a_much_repeated_key_is_numbered_by_many_tasks_to_the_same_slots(spark,
         assert placed.where("doc_id = 7").select(F.spark_partition_id()).distinct().count() >= 4
 
 
+def test_the_files_of_a_shard_hold_its_rows_in_the_order_of_their_slots(spark, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(spark.range(900), 2, str(tmp_path / "shards"), "id")
+    placed = assign_shards(spark.range(900), 2, "id").orderBy("slot").collect()
+    for shard in range(2):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        stored = [key for file in files for key in pq.read_table(file)["id"].to_pylist()]
+        assert len(files) > 1 and stored == [row.id for row in placed if row.shard == shard]
+
+
 def test_the_job_reports_sizes_and_checksums(spark, tmp_path):
     documents(spark, [None, "", "naïve"]).write.parquet(str(tmp_path / "documents.parquet"))
     reported = by_id(shard_documents(spark, str(tmp_path)), "size", "text_crc32", "law")
