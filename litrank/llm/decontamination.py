@@ -2,12 +2,17 @@
 
 The benchmark's word windows are broadcast as a hash table. Every window of every document probes it
 by a 64-bit hash, and a hit counts only if the words are equal too. Only the hits are shuffled.
+
+Of a benchmark too large for that, only the set of hashes is broadcast, as a Bloom filter. The few windows
+that pass it are then verified by a join, to the same result.
 """
 
 from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +24,13 @@ from litrank.sources.scratch import materialize, materialize_result
 # A word is a run of ASCII letters and digits and of any characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# What a window takes in a broadcast table besides its text.
+# What a row takes in a broadcast table besides its text.
 ENTRY_BYTES = 48
 
+# A Bloom filter that is this full lets about one clean window in 200 pass.
+WINDOWS_PER_BLOCK = 4
+BITS_PER_WINDOW = 5
+
 
 def find_contamination(
     docs: DataFrame,
@@ -39,8 +48,8 @@ def find_contamination(
     item_ids      the items that have such a window, sorted
     contaminated  whether any word is hit
 
-    A window is `window_words` consecutive words of an item, or all the words of a shorter item. Windows
-    beyond `broadcast_bytes` are split into several tables of that size, with one scan for each.
+    A window is `window_words` consecutive words of an item, or all the words of a shorter item. No
+    broadcast exceeds `broadcast_bytes`; at the default, one scan of the documents serves 2.8 million windows.
 
     Null and empty texts have no words, on either side. An item without an id hits but isn't listed.
     Repeated items count once; repeated documents, and those without an id, are answered like any other.
@@ -123,19 +132,44 @@ def _find_windows(texts: DataFrame, windows: DataFrame, broadcast_bytes: int) ->
     """(key, start, end, window) for every occurrence of a window."""
     entries = materialize(windows.select("width", "hash", "window").distinct())
     widths, size = entries.agg(F.collect_set("width"), F.sum(F.octet_length("window") + ENTRY_BYTES)).first()
-    n_tables = math.ceil((size or 1) / broadcast_bytes)
 
     end = F.col("start") + F.col("width")
     places = each_of(_each_start(texts), "width", sorted(widths) or [1]).where(end <= F.size("words"))
-    # As a plain equality this would become a join key, and be computed for the misses too.
-    has_same_words = F.array_contains(F.array("window"), F.array_join(_in_window("words"), " "))
+    places = places.withColumn("own_hash", F.xxhash64(_in_window("hashes")))
+    own_hash, own_words = F.col("own_hash"), F.array_join(_in_window("words"), " ")
+
+    def probe(table: DataFrame, is_hit: Column) -> DataFrame:
+        found = places.join(F.broadcast(table), is_hit)
+        return materialize(found.select("key", "start", end.alias("end"), own_words.alias("window")))
+
+    if (size or 0) <= broadcast_bytes:
+        # As a plain equality this would become a join key, and be computed for the misses too.
+        has_same_words = F.array_contains(F.array("window"), own_words)
+        return probe(entries.select("hash", "window"), (own_hash == F.col("hash")) & has_same_words)
+    suspects = union_all(probe(*one) for one in _bloom_filters(entries, own_hash, broadcast_bytes))
+    return suspects.join(entries, "window", "left_semi")
+
+
+def _bloom_filters(entries: DataFrame, probing: Column, broadcast_bytes: int) -> Iterator[tuple[DataFrame, Column]]:
+    """The entries' hashes as tables of at most `broadcast_bytes`, each with the condition that `probing` may be in it.
+
+    A hash sets a few bits of one block of 64 (Putze, Sanders and Singler, 2007).
+    """
+    blocks_per_table = max(broadcast_bytes // ENTRY_BYTES, 1)
+    n_tables = math.ceil(entries.count() / (blocks_per_table * WINDOWS_PER_BLOCK))
+
+    def block(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6 * BITS_PER_WINDOW), F.lit(blocks_per_table * n_tables))
 
-    def probe(number: int) -> DataFrame:
-        table = entries.where(F.pmod("hash", F.lit(n_tables)) == number).select("hash", "window")
-        found = places.join(F.broadcast(table), (F.xxhash64(_in_window("hashes")) == F.col("hash")) & has_same_words)
-        return materialize(found.select("key", "start", end.alias("end"), "window"))
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(value, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_WINDOW))
+        ones = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return reduce(lambda earlier, one: earlier.bitwiseOR(one), ones)
 
-    return union_all(map(probe, range(n_tables)))
+    held = F.col("hash")
+    blocks = entries.groupBy(block(held).alias("block")).agg(F.bit_or(bits(held)).alias("bits"))
+    may_be_held = (block(probing) == F.col("block")) & (bits(probing).bitwiseAND(F.bitwise_not("bits")) == 0)
+    return ((blocks.where(F.col("block") % n_tables == number), may_be_held) for number in range(n_tables))
 
 
 def _merge_hits(hits: DataFrame) -> DataFrame:
