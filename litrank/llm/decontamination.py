@@ -21,8 +21,10 @@ from litrank.llm.frames import document_key, let, text_or_empty, with_findings
 from litrank.operators.joins import BROADCAST_BYTES, each_of, union_all
 from litrank.sources.scratch import materialize, materialize_result
 
-# A word is a run of ASCII letters and digits and of any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of any characters beyond ASCII. The separators are listed
+# one by one, since Java looks single characters up in a table but tries ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 # What a row takes in a broadcast table besides its text.
 ENTRY_BYTES = 48
