@@ -4,7 +4,6 @@ import random
 import re
 import shutil
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,8 +19,8 @@ from litrank.operators.numbering import number_rows
 from litrank.plans.loading import build_index
 from litrank.plans.requests import top_genes_per_request
 from litrank.search import RequestBatch
+from litrank.sources import scratch
 from litrank.sources.inputs import InputFolder
-from litrank.sources.scratch import shared_folder
 from tests.expected import assert_as_stated, frame, in_order, rows_of, settings
 from tests.tables import citation, literature, records, requests, write_tables
 
@@ -161,9 +160,12 @@ def test_a_search_of_stored_articles_looks_its_terms_up(spark, odd_corpus, capsy
     assert "Python" not in plan and "words:string" not in plan
 
 
-def test_searches_in_a_scope_leave_no_tables_behind(spark, odd_corpus):
+def test_searches_in_a_scope_leave_no_tables_behind(spark, odd_corpus, tmp_path, monkeypatch):
+    # A folder that no other application writes to.
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+
     def scratch_tables():
-        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("table-*"))
+        return set(tmp_path.rglob("table-*"))
 
     corpus, before = open_corpus(spark, corpus_dir=odd_corpus), scratch_tables()
     for keywords in ("cancer", "heart"):
