@@ -14,7 +14,7 @@ from litrank.llm.bpe import decode_ids, encode_texts
 from litrank.llm.decontamination import drop_contaminated, find_contamination
 from litrank.llm.frames import text_or_empty
 from litrank.llm.jobs import is_held_out, read_table
-from litrank.llm.language import fit_language_model, identify_languages
+from litrank.llm.language import fit_language_model, has_letter, identify_languages
 from litrank.llm.line_dedup import drop_repeated_lines
 from litrank.llm.near_duplicates import group_near_duplicates
 from litrank.llm.vocabulary import Vocabulary
@@ -26,10 +26,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one of the languages that the corpus is labelled with.
 
-    A document needs no label of its own. Null texts and texts without a letter go, and so does everything
-    if there is no label to learn from.
+    A document needs no label of its own. Null texts and texts without a letter go. If there is no label
+    to learn from, nothing speaks against the others, and they all stay.
     """
     model = fit_language_model(docs.where(~is_held_out("doc_id")))
+    if not model.languages:
+        return docs.where(has_letter("text"))
     return _unpack(identify_languages(_pack(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE), docs)
 
 

@@ -67,7 +67,7 @@ def fit_language_model(
     by a hash, so it doesn't depend on the order of the rows. Rows without a language or without a letter
     are ignored; if none is left, the model knows no language.
     """
-    usable = labelled.where(F.col(lang_col).isNotNull() & _has_letter(text_col)).select(
+    usable = labelled.where(F.col(lang_col).isNotNull() & has_letter(text_col)).select(
         F.col(lang_col).alias("lang"),
         F.xxhash64(id_col, text_col).alias("draw"),
         F.col(text_col).cast("binary").alias("bytes"),
@@ -101,12 +101,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
             return UNDETERMINED, 0.0, []
         return model.languages[shares.argmax()], shares.max(), [*zip(model.languages, shares)]
 
-    readable = F.when(_has_letter(text_col), F.col(text_col))
+    readable = F.when(has_letter(text_col), F.col(text_col))
     predictions = map_texts(readable, lambda texts: [*map(describe, model.probabilities(texts))], _PREDICTION)
     return with_fields(docs, predictions)
 
 
-def _has_letter(text_col: str) -> Column:
+def has_letter(text_col: str) -> Column:
+    """Whether a text can have a language at all."""
     return F.col(text_col).rlike(r"\p{L}")
 
 

@@ -51,6 +51,12 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert len(tokens) == len(left) + 1 and all(row.round_trips and row.n_tokens == len(row.ids) > 0 for row in tokens)
 
 
-@pytest.mark.parametrize("docs", [[], [(1, ("no label to learn from", None))]], ids=["empty", "unlabelled"])
+def test_a_corpus_without_labels_loses_only_its_texts_without_a_letter(spark):
+    texts = ["no label to learn from", "12345 !!!", "", None]
+    docs = frame(spark, "doc_id long, text string, lang string", [(doc, text, None) for doc, text in enumerate(texts)])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").collect() == [(0, texts[0], None)]
+
+
+@pytest.mark.parametrize("docs", [[], [(1, ("12345 !!!", None)), (2, (None, "xa"))]], ids=["empty", "no letters"])
 def test_a_run_without_usable_documents_gives_no_rows(spark, tmp_path, docs):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, docs)).isEmpty()
