@@ -20,7 +20,8 @@ from litrank.llm.frames import let, text_or_empty, with_fields, with_findings
 from litrank.operators.joins import each_of
 from litrank.sources.scratch import materialize, materialize_result
 
-WORD = r"[^\x20\x09-\x0D]+"
+# White space is listed, since Java looks single characters up in a table but tries ranges in turn.
+WORD = r"[^\x20\x09\x0A\x0B\x0C\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 CAPITAL = r"\p{Lu}"
 
@@ -46,6 +47,9 @@ LADDER = tuple(1 + step / 10 for step in range(31))
 
 _TERMS_PER_RUN = 512
 
+# A window is sorted as one long, with its start in these low bits and its hash in the others.
+_START_BITS = 31
+
 
 def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add the counts that the rules read, over the whole text, and `base_failed`.
@@ -157,26 +161,33 @@ def _counts(text: Column, words: Column) -> Column:
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """Sort the windows, each followed by a tab and its position, so that equal ones become neighbours."""
-    n_windows = F.size(words) - REPEAT_WINDOW + 1
-    entries = F.transform(
-        F.sequence(F.lit(1), n_windows),
-        lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW), F.lit("\t"), start.cast("string")),
-    )
+    """Sort the windows by a hash, and compare the words of only those that share theirs with another."""
+
+    def hash_and_start(start: Column) -> Column:
+        window_hash = F.xxhash64(*(words[start + offset] for offset in range(REPEAT_WINDOW)))
+        return F.shiftleft(window_hash, _START_BITS) + start
+
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("text"), start.alias("start"))
+
+    entries = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hash_and_start)
+    suspects = _with_twins(entries, lambda entry: F.shiftright(entry, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled_out), lambda window: window["text"])
+    covered = F.transform(repeated, lambda window: F.sequence(window["start"], window["start"] + REPEAT_WINDOW - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
 
-    def window(entry: Column) -> Column:
-        return F.substring_index(entry, "\t", 1)
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of an array that share their `key`, by which they sort first, with another."""
 
-    def positions(entry: Column) -> Column:
-        start = F.substring_index(entry, " ", -1).cast("int")
-        return F.sequence(start, start + REPEAT_WINDOW - 1)
+    def of_sorted(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
 
-    def count_covered(ordered: Column) -> Column:
-        twins = F.filter(F.sequence(F.lit(1), n_windows - 1), lambda i: window(ordered[i]) == window(ordered[i - 1]))
-        covered = F.transform(twins, lambda i: F.concat(positions(ordered[i - 1]), positions(ordered[i])))
-        return F.size(F.array_distinct(F.flatten(covered)))
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(entries), count_covered)
+    return let(F.sort_array(entries), of_sorted)
 
 
 def _stratum_key(stratum_col: str) -> Column:

@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from litrank.llm import quality
 from litrank.llm.jobs import judge_quality, read_table
 from litrank.llm.quality import apply_cutoffs, binomial_p_value, calibrate_cutoffs, measure_texts
 from tests.expected import frame
@@ -26,7 +27,10 @@ def plain_counts(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
-def test_the_counts_equal_a_plain_count(spark):
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_the_counts_equal_a_plain_count(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(quality, "_START_BITS", 62)
     rng = random.Random(1)
     parts = ["a", "b", "ab", "\x01", "é#", "😀", "\u00a0", " ", " ", " ", "\n", "\r\n", "\t", "\x0b", "1"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 300))) for _ in range(300)] + ["a a a", "a a a a", "\n\n"]
