@@ -17,7 +17,7 @@ from litrank.operators.articles import extract_articles, latest_article_versions
 from litrank.operators.indexing import linked_words, words_by_profile
 from litrank.operators.numbering import number_rows
 from litrank.plans.loading import build_index
-from litrank.plans.requests import top_genes_per_request
+from litrank.plans.requests import export_responses, rank_genes_batch, top_genes_per_request
 from litrank.search import RequestBatch
 from litrank.sources import scratch
 from litrank.sources.inputs import InputFolder
@@ -174,6 +174,13 @@ def test_searches_in_a_scope_leave_no_tables_behind(spark, odd_corpus, tmp_path,
     assert scratch_tables() == before
 
 
+@pytest.mark.parametrize("job", [rank_genes_batch, export_responses])
+def test_a_written_batch_leaves_only_its_result_behind(spark, odd_dir, odd_corpus, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    results = job(spark, odd_dir, odd_corpus)
+    assert list(tmp_path.rglob("table-*")) == [] and results.collect()
+
+
 def test_a_record_is_parsed_once_and_a_feed_is_read_by_column(spark, odd_dir, capsys):
     articles = extract_articles(InputFolder(spark, odd_dir).citation_records(), ["text", "year"])
     assert plan_of(articles.where("year > 2000"), capsys).count(") ArrowEvalPython") == 1
