@@ -29,7 +29,8 @@ def drop_repeated_lines(
     Lines end at LF and are ordered by their document's id and their position. A line goes if any earlier
     line, in its own document or another, is within `max_edits` insertions, deletions and substitutions of
     code points. It is an exact repeat if an earlier line equals it. Lines of fewer than `min_chars` code
-    points take no part, since short lines are alike by chance.
+    points are a few edits apart by chance, so they match only their equals. Those of them that hold nothing
+    but ASCII white space are paragraph breaks, and stay.
 
     A null text stays null and has no lines, and a text that loses all its lines becomes empty. Null ids
     come first. Rows with the same id and text are one document and get the same result; different texts
@@ -59,13 +60,14 @@ def drop_repeated_lines(
 def _find_repeats(texts: DataFrame, max_edits: int, min_chars: int, bucket_limit: int) -> DataFrame:
     """(key, numbers, n_exact_repeats, n_near_repeats) for the documents that lose lines."""
     split = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    lines = split.where(F.substr("line", F.lit(min_chars), F.lit(1)) != "").select(
+    is_long = F.substr("line", F.lit(min_chars), F.lit(1)) != ""
+    lines = split.where(is_long | F.col("line").rlike(r"\S")).select(
         F.struct("key", "number").alias("place"),
         "line",
         F.xxhash64("line").alias("line_hash"),
         F.xxhash64(F.lit(1), "line").alias("second_hash"),
     )
-    suspects = materialize_result(texts.sparkSession, partial(lines_sharing_segments, lines, max_edits))
+    suspects = materialize_result(texts.sparkSession, partial(lines_sharing_segments, lines.where(is_long), max_edits))
 
     occurrences = materialize(lines.drop("line"))
     firsts = materialize(occurrences.groupBy(*_FINGERPRINT).agg(F.min("place").alias("first"), F.count("*").alias("n")))

@@ -33,12 +33,13 @@ def plain_dedup(texts, max_edits, min_chars):
     for text in texts:
         kept, n_exact, n_near = [], 0, 0
         for line in text.split("\n"):
-            if len(line) < min_chars:
+            is_long = len(line) >= min_chars
+            if not is_long and not line.encode().strip():
                 kept.append(line)
                 continue
             if line in seen:
                 n_exact += 1
-            elif any(is_within(line, other, max_edits) for other in seen):
+            elif is_long and any(len(other) >= min_chars and is_within(line, other, max_edits) for other in seen):
                 n_near += 1
             else:
                 kept.append(line)
@@ -70,6 +71,16 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, max_edits, bucket_limit
     assert by_id(cleaned, "text", "n_exact_repeats", "n_near_repeats") == plain_dedup(texts, max_edits, 6)
 
 
+def test_short_lines_go_only_if_equal_and_paragraph_breaks_stay(spark):
+    texts = ["Read more\n\n \nx\nx", "Read more\n\n \nRead more!", "x\nRead more!"]
+    cleaned = drop_repeated_lines(documents(spark, texts))
+    assert by_id(cleaned, "text", "n_exact_repeats", "n_near_repeats") == [
+        ("Read more\n\n \nx", 1, 0),
+        ("\n \nRead more!", 1, 0),
+        ("", 2, 0),
+    ]
+
+
 def test_lines_of_one_template_are_not_paired_out(spark, monkeypatch):
     confirm, n_meetings = edit_join._confirm, []
 
