@@ -51,6 +51,12 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert len(tokens) == len(left) + 1 and all(row.round_trips and row.n_tokens == len(row.ids) > 0 for row in tokens)
 
 
+def test_a_copy_with_a_short_line_leaves_no_stub(spark):
+    text = f"{prose(1, 30)}\n\nThe end.\n{prose(2, 30)}"
+    docs = frame(spark, "doc_id long, text string, n_chars long", [(doc, text, len(text)) for doc in range(2)])
+    assert corpus_pipeline.remove_repeated_lines(spark, docs, "").collect() == [(0, text, len(text))]
+
+
 def test_a_corpus_without_labels_loses_only_its_texts_without_a_letter(spark):
     texts = ["no label to learn from", "12345 !!!", "", None]
     docs = frame(spark, "doc_id long, text string, lang string", [(doc, text, None) for doc, text in enumerate(texts)])
