@@ -28,6 +28,9 @@ _TELLTALE = re.compile(r"[0-9@]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"@?\w+(?:[.@/+-]\w+)*")
 
+# What may stand between two groups of one number: a space, a bracket, a dash or slash, or a bank's four letters.
+_GROUP_GAP = re.compile(r"[\x20\u00a0\u2009\u202f()/-]{1,3}(?:[A-Z]{4}[\x20\u00a0\u2009\u202f])?")
+
 _WORDS = pa.list_(pa.string())
 _MENTION = pa.struct([*SPAN_FIELDS, ("value", pa.string()), ("before", _WORDS), ("after", _WORDS)])
 
@@ -35,7 +38,8 @@ _MENTION = pa.struct([*SPAN_FIELDS, ("value", pa.string()), ("before", _WORDS),
 def mentions_of(text: Column | str) -> Column:
     """A text's (kind, start, end, value, before, after), with the nearest words on either side, nearest first.
 
-    The kind is one of `SEED_KINDS`, or null for any other long word with a digit or an at sign.
+    The kind is one of `SEED_KINDS`, or null for any other long word with a digit or an at sign, and for any
+    long run of adjacent words that each have a digit.
     """
     return map_texts(text, lambda texts: [_mentions(one.decode()) for one in texts], pa.list_(_MENTION))
 
@@ -67,11 +71,21 @@ def _mentions(text: str) -> list[tuple]:
     seeds = seed_spans(text)
     taken = {number for _, start, end in seeds for number in covered(start, end)}
     telling = {number for sign in _TELLTALE.finditer(text) for number in covered(*sign.span())}
-    others = (words[number] for number in sorted(telling - taken))
-    unknown = ((None, *word.span()) for word in others if len(word[0]) >= MIN_IDENTIFIER_CHARS)
+    others = [words[number] for number in sorted(telling - taken)]
+    candidates = sorted({*(word.span() for word in others), *_digit_runs(text, others)})
+    unknown = ((None, start, end) for start, end in candidates if end - start >= MIN_IDENTIFIER_CHARS)
     return [mention(*span) for span in (*seeds, *unknown)]
 
 
+def _digit_runs(text: str, words: list[re.Match]) -> list[tuple[int, int]]:
+    """The spans of the longest runs of adjacent words with a digit, such as the groups of an account number."""
+    runs = []
+    for start, end in (word.span() for word in words if _DIGIT.search(word[0])):
+        continues = runs and _GROUP_GAP.fullmatch(text, runs[-1][1], start)
+        runs.append((runs.pop()[0] if continues else start, end))
+    return runs
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Find each domain first, and then read its mailbox backwards."""
     free_from = 0

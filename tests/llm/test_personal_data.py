@@ -71,6 +71,24 @@ def test_trusted_patterns_discover_identifiers_step_by_step(spark, n_passes, sec
     assert 0.75 <= discovered.confidence < 1
 
 
+def test_identifiers_in_spaced_groups_are_discovered_whole(spark):
+    # The numbers and accounts are made up for the test.
+    cases = {
+        "reach me 555 010 0123 today": ["555 010 0123"],
+        "seen as 555 010 0123": ["555 010 0123"],
+        "reach me (555) 010 0124": ["555) 010 0124"],
+        "reach me XX00 BANK 1234 5678 90, or not": ["XX00 BANK 1234 5678 90"],
+        "reach me AB-123456": ["AB-123456"],
+        "seen as 7 AB-123456 8": ["AB-123456"],
+        "reach me 10.0.0.1 24 7": ["10.0.0.1"],
+        "reach me 555\n010 0125": [],
+        "order 555 010 0126": [],
+    }
+    texts = [*(f"reach me user{number}@example.org" for number in range(100)), *cases]
+    rows = by_id(find_personal_data(documents(spark, texts)), "text", "personal_data")
+    assert {text: [text[span.start : span.end] for span in spans] for text, spans in rows[100:]} == cases
+
+
 def test_the_job_orders_spans_by_start_and_kind(spark, tmp_path):
     texts = ["é +1 (555) 010-0199, 1.2.3.4@example.org, 4111 1111 1111 1111", None]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
