@@ -13,10 +13,12 @@ Tables: `sets` is (doc, n_shingles, sketch), `shingles` is (doc, shingles), `mem
 """
 
 import math
-from collections.abc import Callable, Iterator
+import sys
+from bisect import bisect_left
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -32,7 +34,7 @@ from litrank.sources.scratch import materialize
 # The levels that a set descends between two shuffles.
 LEVELS_PER_PASS = 3
 
-# The recall is planned for pairs that meet in a small node by this depth; nearly all do at the first pass.
+# The first trees are planned for pairs that meet in a small node by this depth; nearly all do at the first pass.
 PLANNED_DEPTH = 9
 
 # A node that is still large here is compared block by block, however large it is.
@@ -73,10 +75,20 @@ class Forest:
 
     @property
     def n_trees(self) -> int:
+        return self.trees_for(PLANNED_DEPTH)
+
+    def trees_for(self, depth: int) -> int:
+        """The trees that keep a pair at the threshold together down to `depth`, with the chance `recall`.
+
+        All trees read the same sketches, so the chance is a mean over the plausible shares of equal tokens.
+        """
+        shares = np.arange(N_TOKENS + 1) / N_TOKENS
+        weights = reduce(np.convolve, [[1 - self.similarity, self.similarity]] * N_TOKENS)
+        weights *= (shares > 0) & (shares >= self.similarity - SKETCH_MARGIN * self.estimate_error)
         parted = 0.0
-        for _ in range(PLANNED_DEPTH):
-            parted = math.prod(1 - chance * self.similarity * (1 - parted) for chance in self.branch_chances)
-        return math.ceil(math.log(1 - self.recall) / math.log(parted)) if parted else 1
+        for _ in range(depth):
+            parted = math.prod(1 - chance * shares * (1 - parted) for chance in self.branch_chances)
+        return bisect_left(range(sys.maxsize), self.recall, key=lambda n: 1 - np.average(parted**n, weights=weights))
 
     @property
     def estimate_error(self) -> float:
@@ -89,12 +101,12 @@ class Forest:
         return n_shared * (above + below) >= n_in_both * above
 
 
-def shared_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
-    """(node, doc, size) for the nodes of the first pass that hold several sets.
+def shared_nodes(sets: DataFrame, forest: Forest, trees: range) -> DataFrame:
+    """(node, doc, size) for the nodes of some trees' first pass that hold several sets.
 
     Of small nodes with the same members one is enough.
     """
-    members = materialize(_descend(sets.withColumn("nodes", F.lit(list(range(forest.n_trees)))), forest))
+    members = materialize(_descend(sets.withColumn("nodes", F.sequence(F.lit(trees[0]), F.lit(trees[-1]))), forest))
     nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc")).alias("content"))
     identity = F.when(F.col("size") <= forest.node_limit, F.col("content")).otherwise(F.col("node"))
     distinct = nodes.where(F.col("size") > 1).groupBy("size", identity).agg(F.min("node").alias("node"))
@@ -140,14 +152,25 @@ def _confirm(pairs: DataFrame, shingles: DataFrame, forest: Forest) -> DataFrame
 
 
 def _small_nodes(members: DataFrame, sets: DataFrame, groups: DataFrame, forest: Forest) -> Iterator[DataFrame]:
-    """Pass by pass, the cells of the nodes that have become small. The others branch on."""
+    """The cells of all small nodes. Deeper trees part more pairs, so trees are added for the depth reached."""
+    n_trees = forest.n_trees
+    while True:
+        depth = yield from _grow(members, sets, groups, forest)
+        further = range(n_trees, forest.trees_for(depth))
+        if not further:
+            return
+        members, n_trees = shared_nodes(sets, forest, further), further.stop
+
+
+def _grow(members: DataFrame, sets: DataFrame, groups: DataFrame, forest: Forest) -> Generator[DataFrame, None, int]:
+    """Pass by pass, the cells of the nodes that have become small. The others branch on. Returns the last depth."""
     for depth in count(LEVELS_PER_PASS, LEVELS_PER_PASS):
         mixed = _mixed_nodes(members, sets, groups)
         is_small = (F.col("n_outsiders") <= forest.node_limit) | F.lit(depth >= LAST_DEPTH)
         yield _deal_into_cells(mixed.where(is_small), forest)
         large = mixed.where(~is_small)
         if large.isEmpty():
-            return
+            return depth
         members = _descend(large.groupBy("doc").agg(F.collect_list("node").alias("nodes")).join(sets, "doc"), forest)
 
 

@@ -62,7 +62,7 @@ def _find_components(texts: DataFrame, forest: Forest, shingle_words: int) -> Da
 
 def _link_sets(sets: DataFrame, texts: DataFrame, forest: Forest, shingle_words: int) -> DataFrame:
     """(high, low) from each linked set to the first of its component."""
-    members = materialize_result(sets.sparkSession, partial(shared_nodes, sets, forest))
+    members = materialize_result(sets.sparkSession, partial(shared_nodes, sets, forest, range(forest.n_trees)))
     involved = only_with_keys(texts.select("doc", "text"), key_table(members, "doc")).distinct()
     shingles = materialize(involved.select("doc", shingles_of("text", shingle_words).alias("shingles")), LARGE_ROWS)
 

@@ -61,6 +61,19 @@ def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     assert kept == [True, False, True, True] * 200
 
 
+def test_pairs_are_linked_whose_shared_passage_keeps_their_nodes_large(spark, monkeypatch):
+    # Shallow trees and tiny nodes let a dozen texts stand for a crowd.
+    monkeypatch.setattr(chosen_path, "PLANNED_DEPTH", 3)
+    monkeypatch.setattr(chosen_path, "LAST_DEPTH", 12)
+    texts = [
+        " ".join([*words(passage, 64), *(f"own{passage}.{number}.{at}" for at in range(n_own))])
+        for passage in range(60)
+        for number, n_own in enumerate([10, 10, *[11] * 10])
+    ]
+    kept = by_id(group_near_duplicates(documents(spark, texts), Forest(node_limit=1)), "kept")
+    assert kept == [True, False, *[True] * 10] * 60
+
+
 def test_a_large_group_and_its_near_misses_are_not_paired_out(spark, monkeypatch):
     map_cells, sizes = chosen_path._map_cells, []
 
