@@ -4,9 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from litrank import build_corpus
+from litrank.operators import profiles
+from litrank.operators.changes import settle_versions
 from litrank.plans import upkeep
 from litrank.sources import scratch
-from tests.expected import rows_of, settings
+from tests.expected import frame, rows_of, settings
 from tests.plans import NO_AUTOMATIC_BROADCASTS, count_shuffles
 from tests.tables import literature, write_tables
 
@@ -33,3 +35,20 @@ def test_a_release_is_stored_compactly_and_compared_without_moving_texts(spark,
     assert rows_of(report.where("source = 'PubTator'").select("symbol", "state")) == [("A", "kept"), ("B", "changed")]
     files = [pq.read_metadata(path) for path in tmp_path.glob("corpus/data/*/*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_new_versions_are_settled_without_moving_texts(spark, capsys):
+    columns = "record_id long, pmid long, version int, title string"
+    stored = frame(spark, columns, [(1, 7, 1, "old"), (2, 8, 2, "kept")])
+    added, superseded = settle_versions(stored, frame(spark, columns, [(3, 7, 2, "new"), (4, 8, 1, "late")]))
+    assert count_shuffles(added, capsys, "title") == count_shuffles(superseded, capsys, "title") == 0
+    assert rows_of(added.select("title")) == [("new",)] and rows_of(superseded.select("title")) == [("old",)]
+
+
+def test_more_text_is_joined_into_pieces_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "TEXT_BYTES_PER_TASK", 1)
+    articles = frame(spark, "pmid long, text string", [(2, "zinc "), (2, "iron "), (1, "salt "), (3, "acid ")])
+    links = frame(spark, "source string, symbol string, pmid long", [("PubTator", "A", pmid) for pmid in (1, 2, 3)])
+    pieces = profiles.profile_pieces(links, articles, piece_size=2)
+    assert pieces.rdd.getNumPartitions() == 20
+    assert rows_of(pieces.select("piece", "text")) == [(1, "salt iron "), (2, "zinc acid ")]
