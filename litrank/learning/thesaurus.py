@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litrank.operators.indexing import word_list
-from litrank.operators.keywords import with_lemma
+from litrank.learning.word_pairs import NumberedTexts
+from litrank.operators.joins import broadcast_if_small
 from litrank.operators.numbering import top_rows
 from litrank.sources.scratch import materialize
 
@@ -27,13 +27,15 @@ def related_lemmas(articles: DataFrame, lexicon: DataFrame, limit: int = RELATED
     ratio of that count against chance, which favours neither rare words nor common ones (Dunning, "Accurate
     Methods for the Statistics of Surprise and Coincidence", 1993).
     """
-    texts = articles.select(F.xxhash64("pmid", "words").alias("article"), "words").distinct()
-    occurrences = texts.select("article", F.posexplode(word_list()).alias("at", "term"))
-    words = materialize(with_lemma(occurrences, lexicon).drop("term"))
-    n_words, n_articles = words.agg(F.count("*"), F.count_if(F.col("at") == 0)).first()
-    counts = materialize(words.groupBy("lemma").agg(F.count("*").alias("tf"), F.count_distinct("article").alias("df")))
-
-    counted = _near_pairs(words).join(counts, "lemma").join(counts.toDF("related", "other_tf", "other_df"), "related")
+    texts = NumberedTexts(articles, lexicon)
+    n_words, n_articles = texts.n_words, texts.n_articles
+    # A word stands at distance 0 from itself in every article that holds it.
+    held = texts.count_pairs([0], MIN_ARTICLES).select(F.col("a").alias("id"), F.col("n_articles").alias("df"))
+    known = broadcast_if_small(materialize(held.join(texts.lemmas, "id").select("id", "lemma", "tf", "df")))
+
+    pairs = texts.count_pairs(range(1, REACH + 1), MIN_ARTICLES).where(F.col("a") != F.col("b"))
+    both_ways = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("id", "other"), "n_articles")
+    counted = both_ways.join(known, "id").join(known.toDF("other", "related", "other_tf", "other_df"), "other")
     # By chance, so many articles hold both words, and so many meetings fall on them at random.
     with_both = F.col("df") / n_articles * F.col("other_df")
     meetings = 2 * REACH * (F.col("tf") / n_words) * F.col("other_tf")
@@ -42,14 +44,3 @@ def related_lemmas(articles: DataFrame, lexicon: DataFrame, limit: int = RELATED
     scored = counted.where(seen > expected).withColumn("strength", strength)
     best = top_rows(scored, ["lemma"], [F.desc("strength"), "related"], limit)
     return best.select("lemma", "place", "related", "n_articles", "strength")
-
-
-def _near_pairs(words: DataFrame) -> DataFrame:
-    """(lemma, related, n_articles) in both directions, from (article, at, lemma)."""
-    in_text = Window.partitionBy("article").orderBy("at")
-    following = F.array(*(F.lead("lemma", distance).over(in_text) for distance in range(1, REACH + 1)))
-    near = words.withColumn("following", following).withColumn("other", F.explode("following"))
-    ends = F.least("lemma", "other").alias("a"), F.greatest("lemma", "other").alias("b")
-    pairs = near.where(F.col("lemma") != F.col("other")).select("article", *ends).distinct()
-    repeated = pairs.groupBy("a", "b").agg(F.count("*").alias("n_articles")).where(F.col("n_articles") >= MIN_ARTICLES)
-    return repeated.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("lemma", "related"), "n_articles")
