@@ -4,13 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from litrank import build_corpus
-from litrank.operators import profiles
+from litrank.operators import joins, profiles
 from litrank.operators.changes import settle_versions
 from litrank.plans import upkeep
 from litrank.sources import scratch
 from tests.expected import frame, rows_of, settings
 from tests.plans import NO_AUTOMATIC_BROADCASTS, count_shuffles
-from tests.tables import literature, write_tables
+from tests.tables import citation, citation_file, literature, write_tables
 
 TEXTS = {1: "heart", 2: "brain", 3: "kidney failure", 4: "heart"}
 
@@ -52,3 +52,18 @@ def test_more_text_is_joined_into_pieces_by_more_tasks(spark, monkeypatch):
     pieces = profiles.profile_pieces(links, articles, piece_size=2)
     assert pieces.rdd.getNumPartitions() == 20
     assert rows_of(pieces.select("piece", "text")) == [(1, "salt iron "), (2, "zinc acid ")]
+
+
+def test_a_large_update_reports_its_postings_in_one_shuffle(spark, tmp_path, monkeypatch, capsys):
+    folder = str(tmp_path / "corpus")
+    inputs = write_tables(tmp_path / "inputs", **literature(TEXTS, {"A": [1, 2, 3, 4]}))
+    build_corpus(spark, inputs, folder, profile_texts=False)
+    (tmp_path / "update").mkdir()
+    (tmp_path / "update" / "new.xml").write_text(citation_file(citation(2, "heart lung", version=2)))
+    # Room for the three changed terms, but not for their whole keys.
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+
+    changed = upkeep.index_citation_files(spark, str(tmp_path / "update"), folder)
+
+    assert count_shuffles(changed, capsys, "term") == 1
+    assert rows_of(changed.drop("source", "symbol")) == [("brain", 1, 0), ("heart", 2, 3), ("lung", 0, 1)]
