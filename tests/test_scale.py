@@ -12,10 +12,11 @@ from litrank import open_corpus, prioritize, scratch_scope
 from litrank.cli import available_jobs
 from litrank.corpus import loading
 from litrank.model import MINED
-from litrank.operators import joins
+from litrank.operators import indexing, joins
 from litrank.operators.articles import extract_articles, latest_article_versions
 from litrank.operators.indexing import linked_words, words_by_profile
 from litrank.operators.numbering import number_rows
+from litrank.plans.contents import article_term_counts
 from litrank.plans.loading import build_index
 from litrank.plans.requests import export_responses, rank_genes_batch, top_genes_per_request
 from litrank.search import RequestBatch
@@ -191,3 +192,10 @@ def test_a_first_page_is_cut_before_its_shuffle(spark, odd_dir, odd_corpus, caps
     plan = plan_of(top_genes_per_request(spark, odd_dir, odd_corpus), capsys)
     assert "row_number(), 10, Partial" in plan
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_more_words_are_counted_by_more_tasks(spark, skewed_dir, monkeypatch):
+    monkeypatch.setattr(indexing, "WORDS_PER_TASK", 250)
+    counts = article_term_counts(spark, skewed_dir)
+    assert_as_stated(counts, skewed_dir, "article_term_counts")
+    assert largest_share(counts.where("pmid != 7")) < 0.06
