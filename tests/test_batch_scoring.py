@@ -20,6 +20,11 @@ def large_tables(spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def batch(spark, odd_dir, odd_corpus):
+    return RequestBatch(open_corpus(spark, corpus_dir=odd_corpus), InputFolder(spark, odd_dir).table("search_requests"))
+
+
 @pytest.mark.parametrize("columns", [[[5]], [[-3, 0, 0, 2**62], [7, -1, 2**40, 0]]])
 def test_packed_columns_come_back_as_they_were(columns):
     assert unpack(pack(*np.array(columns))).tolist() == columns
@@ -38,3 +43,9 @@ def test_blocks_give_the_scores_and_order_of_a_join_without_its_shuffle(
 
     assert count_shuffles(ranked, capsys, "search_id", "symbol") == count_shuffles(ranked, capsys, "gn") == 0
     assert rows_of(ranked.select(expected.columns)) == rows_of(expected) != []
+
+
+def test_responses_get_their_descriptions_after_their_last_shuffle(batch, capsys):
+    responses = batch.per_request(batch.responses(), "left")
+    assert count_shuffles(responses, capsys, "title") == count_shuffles(responses, capsys, "response") == 0
+    assert count_shuffles(responses, capsys, "search_id", "buf") == 0
