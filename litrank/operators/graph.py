@@ -14,7 +14,7 @@ from numpy.polynomial import Chebyshev, Polynomial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from litrank.operators.joins import fits_broadcast, spread_join
+from litrank.operators.joins import broadcast_if_small, fits_broadcast, spread_join
 from litrank.operators.numbering import number_rows
 from litrank.operators.pairs import pairs_sharing
 from litrank.sources.scratch import materialize, materialize_all
@@ -29,7 +29,8 @@ class Cocitation:
     a prefix filter (Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006): a gene that needs
     k shared articles holds back its k - 1 most crowded ones, and two genes that share enough still meet
     in another. What else they share lies among the held-back articles of the gene that starts holding
-    back first, so a few lookups make the counts exact.
+    back first, so a few lookups make the counts exact. Pairs that would fall short even with all of those
+    articles, which most chance meetings do, aren't looked up.
     """
 
     def __init__(self, mentions: DataFrame, one_shared_in: int | None = None):
@@ -41,7 +42,8 @@ class Cocitation:
         marked = materialize(placed.join(sizes, "symbol").withColumn("is_held", F.col("place") < needed))
         self._held = marked.where("is_held")
         self._offered = marked.where(~F.col("is_held") & (F.col("crowd.n_genes") > 1)).select("symbol", "pmid")
-        self._genes = materialize(self._held.groupBy("symbol", "n_articles").agg(F.min("crowd").alias("first_held")))
+        holdings = F.min("crowd").alias("first_held"), F.count("*").alias("n_held")
+        self._genes = broadcast_if_small(materialize(self._held.groupBy("symbol", "n_articles").agg(*holdings)))
 
     def pairs(self) -> DataFrame:
         """All (symbol_a, symbol_b, n_shared, n_either), with the first symbol before the second."""
@@ -57,17 +59,22 @@ class Cocitation:
         pairs = self._confirm(met.groupBy("symbol_a", "symbol_b").agg(F.count("*").alias("n_shared")))
         return pairs.select(F.col("symbol_a").alias("symbol"), F.col("symbol_b").alias("neighbour"))
 
-    def _confirm(self, pairs: DataFrame) -> DataFrame:
-        """Complete the counts of (symbol_a, symbol_b, n_shared) among offered articles, and keep the ties."""
+    def within_reach(self, pairs: DataFrame) -> DataFrame:
+        """Those (symbol_a, symbol_b, n_shared) among offered articles that their `holder`'s other articles may tie."""
         for side in "ab":
             pairs = pairs.join(self._genes.toDF(*(f"{name}_{side}" for name in self._genes.columns)), f"symbol_{side}")
         sizes = F.col("n_articles_a"), F.col("n_articles_b")
         a_holds_first = F.col("first_held_a") < F.col("first_held_b")
         sides = F.when(a_holds_first, F.array("symbol_a", "symbol_b")).otherwise(F.array("symbol_b", "symbol_a"))
-        possible = pairs.where(self._is_enough(F.least(*sizes), F.greatest(*sizes))).withColumns(
+        n_held = F.when(a_holds_first, F.col("n_held_a")).otherwise(F.col("n_held_b"))
+        most = F.least(F.col("n_shared") + n_held, *sizes)
+        return pairs.where(self._is_enough(most, sum(sizes) - most)).withColumns(
             {"n_both": sum(sizes), "holder": sides[0], "symbol": sides[1]}
         )
-        lookups = possible.join(self._held.select(F.col("symbol").alias("holder"), "pmid"), "holder")
+
+    def _confirm(self, pairs: DataFrame) -> DataFrame:
+        """Complete the counts of (symbol_a, symbol_b, n_shared) among offered articles, and keep the ties."""
+        lookups = self.within_reach(pairs).join(self._held.select(F.col("symbol").alias("holder"), "pmid"), "holder")
         found = lookups.join(self._mentions.withColumn("is_shared", F.lit(True)), ["symbol", "pmid"], "left")
         counted = found.groupBy("symbol_a", "symbol_b", "n_both").agg(
             (F.max("n_shared") + F.count("is_shared")).alias("n_shared")

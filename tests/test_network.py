@@ -122,3 +122,13 @@ def test_propagated_scores_solve_their_equation(spark, request, inputs, restart)
 
 def test_without_a_match_nothing_is_propagated(spark, odd_corpus):
     assert propagate_gene_scores(spark, None, odd_corpus, keywords="zzqj").isEmpty()
+
+
+def test_genes_that_meet_too_seldom_to_be_tied_are_not_looked_up(spark):
+    shared = {"A": range(12), "B": range(1), "C": range(12)}
+    own = {symbol: range(1000 * number, 1000 * number + 100) for number, symbol in enumerate(shared, 1)}
+    mentions = [(symbol, pmid) for symbol in shared for pmid in (*shared[symbol], *own[symbol])]
+    cocitation = Cocitation(frame(spark, "symbol string, pmid long", mentions), one_shared_in=20)
+    met = frame(spark, "symbol_a string, symbol_b string, n_shared long", [("A", "B", 1), ("A", "C", 7)])
+    assert rows_of(cocitation.within_reach(met).select("symbol_a", "symbol_b")) == [("A", "C")]
+    assert rows_of(cocitation.pairs()) == [("A", "C", 12, 212)]
