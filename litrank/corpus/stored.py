@@ -137,12 +137,12 @@ class StoredCorpus(Corpus):
             return built
         changes = newest_changes(self.store.read("changed_profiles"))
         pieces = changes.dropna(subset="text").withColumns({"piece": F.lit(1), "n_articles": F.lit(0)})
-        return replace_by_key(built, changes.select(*PROFILE_KEY), pieces)
+        return replace_by_key(built, broadcast_if_small(changes.select(*PROFILE_KEY)), pieces)
 
     def changed_postings(self) -> DataFrame:
         """(source, symbol, term, tf, seq) of the profile changes that are in force."""
-        changed = self.store.read("changed_postings")
-        in_force = changed.join(self.store.read("indexed_changes"), [*PROFILE_KEY, "seq"], "left_semi")
+        changes = broadcast_if_small(self.store.read("indexed_changes"))
+        in_force = self.store.read("changed_postings").join(changes, [*PROFILE_KEY, "seq"], "left_semi")
         return in_force.select(*POSTING_KEY, "tf", "seq")
 
     def article_postings(self, narrow: Narrowing = _whole, terms: DataFrame | None = None) -> DataFrame:
@@ -170,7 +170,7 @@ class StoredCorpus(Corpus):
         """Drop the rows of profiles that an indexed change has replaced or deleted."""
         if not self.store.has("indexed_changes"):
             return rows
-        return rows.join(self.store.read("indexed_changes"), PROFILE_KEY, "left_anti")
+        return rows.join(broadcast_if_small(self.store.read("indexed_changes")), PROFILE_KEY, "left_anti")
 
     def all_postings(self, narrow: Narrowing = _whole, terms: DataFrame | None = None) -> DataFrame:
         """`postings`, including those that a change filed under a source that isn't searched."""

@@ -1,9 +1,11 @@
 """Builds and updates move texts and postings as seldom as they can, and clear up after themselves."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
-from litrank import build_corpus
+from litrank import build_corpus, open_corpus
 from litrank.operators import joins, profiles
 from litrank.operators.changes import settle_versions
 from litrank.plans import upkeep
@@ -67,3 +69,11 @@ def test_a_large_update_reports_its_postings_in_one_shuffle(spark, tmp_path, mon
 
     assert count_shuffles(changed, capsys, "term") == 1
     assert rows_of(changed.drop("source", "symbol")) == [("brain", 1, 0), ("heart", 2, 3), ("lung", 0, 1)]
+
+
+def test_changed_profiles_are_hidden_without_moving_the_others(spark, odd_dir, odd_corpus, tmp_path, capsys):
+    folder = str(shutil.copytree(odd_corpus, tmp_path / "corpus"))
+    upkeep.refresh_index(spark, odd_dir, folder)
+    corpus = open_corpus(spark, corpus_dir=folder)
+    assert count_shuffles(corpus.profiles(), capsys, "piece", "text") == 0
+    assert count_shuffles(corpus.all_postings(), capsys, "term") == 0
