@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from litrank.functions.bm25 import Bm25, keyword_weight, scaled_score
 from litrank.model import PROFILE_KEY, SOURCES
-from litrank.operators.indexing import document_lengths, each_word, sum_lengths, words_by_profile
+from litrank.operators.indexing import count_by_profile, document_lengths, each_word, sum_lengths
 from litrank.operators.joins import each_of
 from litrank.operators.keywords import Keywords
 from litrank.sources.scratch import materialize_all
@@ -95,7 +95,7 @@ def profile_lemmas(gene_links: DataFrame, articles: DataFrame, keywords: Keyword
     """
     key = [*by, *PROFILE_KEY]
     if keywords.literal_terms is None:
-        return keywords.count_lemmas(each_word(words_by_profile(gene_links, articles, by), key), key)
+        return count_by_profile(gene_links, articles, keywords.count_lemmas, by)
     per_article = keywords.count_lemmas(each_word(articles, [*by, "pmid"]), [*by, "pmid"])
     return per_article.join(gene_links, "pmid").groupBy(*key, "lemma").agg(F.sum("tf").alias("tf"))
 

@@ -7,7 +7,9 @@ import pytest
 
 from litrank import build_corpus, open_corpus
 from litrank.operators import joins, profiles
+from litrank.operators.articles import latest_article_versions
 from litrank.operators.changes import settle_versions
+from litrank.operators.indexing import build_postings, words_by_profile
 from litrank.plans import upkeep
 from litrank.sources import scratch
 from tests.expected import frame, rows_of, settings
@@ -77,3 +79,20 @@ def test_changed_profiles_are_hidden_without_moving_the_others(spark, odd_dir, o
     corpus = open_corpus(spark, corpus_dir=folder)
     assert count_shuffles(corpus.profiles(), capsys, "piece", "text") == 0
     assert count_shuffles(corpus.all_postings(), capsys, "term") == 0
+
+
+def test_superseded_versions_are_dropped_without_moving_texts(spark, capsys):
+    versions = frame(spark, "pmid long, version int, title string", [(7, 1, "old"), (7, 2, "new"), (8, 1, "only")])
+    current = latest_article_versions(versions)
+    assert count_shuffles(current, capsys, "title") == 0
+    assert rows_of(current.select("title")) == [("new",), ("only",)]
+
+
+def test_only_a_profile_that_spans_tasks_has_its_counts_merged(spark):
+    texts = [(pmid, "heart", 1, 1) for pmid in range(200)]
+    articles = frame(spark, "pmid long, words string, dl int, copies int", texts)
+    pairs = [("PubTator", "A", 1), *(("PubTator", "HOT", pmid) for pmid in range(200))]
+    links = frame(spark, "source string, symbol string, pmid long", pairs)
+    placed = words_by_profile(links, articles).select("symbol", "is_whole").distinct()
+    assert rows_of(placed) == [("A", True), ("HOT", False)]
+    assert rows_of(build_postings(links, articles).drop("source")) == [("A", "heart", 1), ("HOT", "heart", 200)]
