@@ -49,3 +49,7 @@ def test_responses_get_their_descriptions_after_their_last_shuffle(batch, capsys
     responses = batch.per_request(batch.responses(), "left")
     assert count_shuffles(responses, capsys, "title") == count_shuffles(responses, capsys, "response") == 0
     assert count_shuffles(responses, capsys, "search_id", "buf") == 0
+
+
+def test_numbered_results_reach_their_requests_without_a_shuffle(batch, capsys):
+    assert count_shuffles(batch.per_request(batch.results()), capsys, "gn") == 0
