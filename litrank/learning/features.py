@@ -14,9 +14,9 @@ from litrank.functions.text import bar_items, terms
 from litrank.learning.classifier import feature_struct
 from litrank.model import SOURCES
 from litrank.operators.cleaning import mined_pairs
-from litrank.operators.joins import each_of
+from litrank.operators.joins import broadcast_if_small, each_of
 from litrank.search import RequestBatch
-from litrank.sources.scratch import materialize
+from litrank.sources.scratch import materialize, materialize_all
 
 # The names of the mining tools are hashed to this many flags.
 TOOL_FLAGS = 16
@@ -35,6 +35,7 @@ def gene_features(batch: RequestBatch, stats: DataFrame, keep: Sequence[str]) ->
     lengths = batch.index.lengths.groupBy("symbol").agg(
         *(F.max(F.when(F.col("source") == source, F.col("dl"))).alias(f"{source}_dl") for source in SOURCES)
     )
+    n_lemmas, lengths = map(broadcast_if_small, materialize_all(n_lemmas, lengths))
     facts = stats.join(n_lemmas, "search_id", "left").join(lengths, "symbol", "left")
 
     best = F.col("max_rank") / TOP_SCORE

@@ -6,6 +6,7 @@ import pytest
 from litrank import open_corpus
 from litrank.functions.bm25 import Bm25
 from litrank.functions.packing import pack, unpack
+from litrank.learning.features import gene_features
 from litrank.operators.ranking import number_genes_per_search
 from litrank.search import RequestBatch, blocks
 from litrank.sources.inputs import InputFolder
@@ -53,3 +54,8 @@ def test_responses_get_their_descriptions_after_their_last_shuffle(batch, capsys
 
 def test_numbered_results_reach_their_requests_without_a_shuffle(batch, capsys):
     assert count_shuffles(batch.per_request(batch.results()), capsys, "gn") == 0
+
+
+def test_scored_genes_get_their_features_without_a_shuffle(batch, capsys):
+    features = gene_features(batch, batch.found_as_asked(batch.open_gene_stats()), ["search_id", "symbol"])
+    assert count_shuffles(features, capsys, "search_id", "symbol") == 0
