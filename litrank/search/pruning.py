@@ -1,10 +1,10 @@
-"""The best genes of many searches, without reading the postings that can't lead to one of them.
+"""The best genes of many searches, without making rows of the matches that can't be among them.
 
 This is the idea of MaxScore (Turtle and Flood, "Query evaluation: strategies and optimizations",
 1995), stated as joins. The few strongest postings of each lemma give every search a bar that enough
 genes are known to reach. The bar is dealt out among the keywords, so that a profile can only reach it
-by giving some keyword its quota. Postings are banded by saturation, and a keyword meets only the bands
-that can fill its quota. The genes found there are scored in full. Nothing is left out on a guess.
+by giving some keyword its quota. The task that holds a search's postings checks the quotas, and only
+the genes that fill one leave it, with their full scores. Nothing is left out on a guess.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from litrank.functions.bm25 import TOP_SCORE
-from litrank.operators.joins import spread_join
+from litrank.operators.joins import broadcast_if_small
 from litrank.operators.numbering import top_rows
 from litrank.operators.scoring import match_share
 from litrank.search.batch import RequestBatch
@@ -21,33 +21,24 @@ from litrank.sources.scratch import materialize
 
 KEYWORD = ["search_id", "source", "lemma"]
 
-SATURATION_BANDS = 64
-
 
 def leading_genes(batch: RequestBatch, limit: int) -> DataFrame:
     """(search_id, place, symbol, rank) of each search's best genes, by score and then by symbol."""
-    stats = batch.gene_stats(score_open=lambda: batch.score_candidates(contenders(batch, limit).distinct()))
+    stats = batch.gene_stats(score_open=lambda: contenders(batch, limit))
     return _best(stats, limit).select("search_id", "place", "symbol", F.col("max_rank").alias("rank"))
 
 
 def contenders(batch: RequestBatch, limit: int) -> DataFrame:
-    """(search_id, symbol) for each posting that a search without a gene list has to meet."""
-    mean_lengths = batch.open_weights.select("source", "lemma", "avgdl").distinct()
+    """`gene_score_stats` of the genes that fill a quota of a search without a gene list."""
+    mean_lengths = broadcast_if_small(batch.open_weights.select("source", "lemma", "avgdl").distinct())
     saturation = batch.bm25.saturation(F.col("tf"), F.col("dl"), F.col("avgdl"))
     asked = batch.rankable_postings.join(mean_lengths, ["source", "lemma"]).withColumn("saturation", saturation)
-    postings = materialize(asked.drop("avgdl").withColumn("band", F.floor(F.col("saturation") * SATURATION_BANDS)))
-
-    # Two units less than the quota cover the rounding of a share and of the best share.
-    least = (F.col("quota") - 2) / F.greatest(batch.bm25.best_share(F.col("weight")), F.lit(1))
-    lowest = F.least(F.greatest(F.floor(least * SATURATION_BANDS), F.lit(0)), "top_band")
-    wanted = _quotas(batch, postings, limit).select(*KEYWORD, F.explode(F.sequence(lowest, "top_band")).alias("band"))
-    band = ["lemma", "source", "band"]
-    met = spread_join(postings.select(*band, "symbol"), materialize(wanted), band, spread_by=["symbol"])
-    return met.select("search_id", "symbol")
+    quotas = _quotas(batch, asked.drop("avgdl"), limit).select(*KEYWORD, "quota")
+    return batch.rank_all_genes(materialize(batch.open_weights.join(quotas, KEYWORD, "left"))).drop("gn")
 
 
 def _quotas(batch: RequestBatch, postings: DataFrame, limit: int) -> DataFrame:
-    """The weights of the keywords that can fill their `quota`, with the `top_band` of their postings.
+    """The weights of the keywords that can fill their `quota`.
 
     The most common keywords take as much of the bar as they could ever give, and so drop out.
     """
@@ -58,7 +49,7 @@ def _quotas(batch: RequestBatch, postings: DataFrame, limit: int) -> DataFrame:
 
     # No share reaches the peak: two units more cover the last digit lost in ordering by saturation.
     peak = (F.max(match_share(batch.bm25)) + 2).alias("peak")
-    peaks = matches.groupBy(*KEYWORD, "weight", "ceiling").agg(peak, F.max("band").alias("top_band"))
+    peaks = matches.groupBy(*KEYWORD, "weight", "ceiling").agg(peak)
     common_first = Window.partitionBy("search_id", "source").orderBy("weight", "lemma")
     needed = F.floor(F.zeroifnull("bar") * F.col("ceiling") / TOP_SCORE)
     quota = needed - (F.sum("peak").over(common_first) - F.col("peak"))

@@ -9,6 +9,7 @@ from litrank.functions.packing import pack, unpack
 from litrank.learning.features import gene_features
 from litrank.operators.ranking import number_genes_per_search
 from litrank.search import RequestBatch, blocks
+from litrank.search.pruning import contenders
 from litrank.sources.inputs import InputFolder
 from tests.expected import rows_of, settings
 from tests.plans import NO_AUTOMATIC_BROADCASTS, count_shuffles
@@ -59,3 +60,9 @@ def test_numbered_results_reach_their_requests_without_a_shuffle(batch, capsys):
 def test_scored_genes_get_their_features_without_a_shuffle(batch, capsys):
     features = gene_features(batch, batch.found_as_asked(batch.open_gene_stats()), ["search_id", "symbol"])
     assert count_shuffles(features, capsys, "search_id", "symbol") == 0
+
+
+def test_contenders_are_scored_in_full_where_they_are_found(batch, capsys):
+    found = contenders(batch, 1)
+    assert count_shuffles(found, capsys, "search_id", "symbol") == 0
+    assert set() < set(rows_of(found)) < set(rows_of(batch.open_gene_stats()))
