@@ -1,20 +1,34 @@
 """Gene families from literature, by the nearest centroid (Rocchio's classifier).
 
-The model is a table of (family, term, weight). It is trained by one aggregation and applied by one
-join, so neither the vocabulary nor a profile has to fit in one place.
+The model is a table of (family, term, weight). It is trained by one aggregation and applied to one bucket
+of terms at a time, so neither the vocabulary nor a profile has to fit in one place.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from litrank.functions.text import bar_items, empty_to_null
+from litrank.functions.text import bar_items, empty_to_null, term_bucket
 from litrank.operators.indexing import weigh_postings
-from litrank.operators.joins import spread_join
+from litrank.operators.joins import broadcast_if_small
 from litrank.operators.numbering import top_rows
+from litrank.session import task_count
 from litrank.sources.scratch import materialize
 
+WEIGHTS_PER_BUCKET = 1_000_000
+
+_PRODUCTS = pa.schema({"symbol": pa.string(), "family": pa.string(), "product": pa.float64()})
+
+# Tasks carry these few functions with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def known_families(dictionary: DataFrame) -> DataFrame:
     """(symbol, family): each dictionary row names its first family, and the first of those counts."""
@@ -28,19 +42,42 @@ def unit_vectors(postings: DataFrame) -> DataFrame:
 
 def fit_centroids(vectors: DataFrame, examples: DataFrame) -> DataFrame:
     """The model for `unit_vectors` and (symbol, family): each family's mean vector, with all its terms."""
-    sums = vectors.join(examples, "symbol").groupBy("family", "term").agg(F.sum("weight").alias("weight"))
+    members = vectors.join(broadcast_if_small(examples), "symbol")
+    sums = members.groupBy("family", "term").agg(F.sum("weight").alias("weight"))
     return _unit_length(materialize(sums), "family")
 
 
 def nearest_families(vectors: DataFrame, centroids: DataFrame) -> DataFrame:
     """(symbol, predicted_family) for those of a table of vectors that share a term with any centroid."""
-    shared = spread_join(vectors, centroids.withColumnRenamed("weight", "family_weight"), ["term"], ["symbol"])
-    cosines = shared.groupBy("symbol", "family").agg(F.sum(F.col("weight") * F.col("family_weight")).alias("cosine"))
+    n_buckets = task_count(vectors.sparkSession, vectors.count(), WEIGHTS_PER_BUCKET)
+    genes, families = (
+        side.withColumn("bucket", term_bucket(n_buckets)).repartitionById(n_buckets, "bucket").groupBy("bucket")
+        for side in (vectors, centroids)
+    )
+    products = genes.cogroup(families).applyInArrow(_dot_products, "symbol string, family string, product double")
+    cosines = products.groupBy("symbol", "family").agg(F.sum("product").alias("cosine"))
     nearest = top_rows(cosines, ["symbol"], [F.desc("cosine"), "family"], 1)
     return nearest.select("symbol", F.col("family").alias("predicted_family"))
 
 
+def _dot_products(vectors: pa.Table, centroids: pa.Table) -> pa.Table:
+    """What one bucket's terms add to the cosines, with no row for each gene, family and term."""
+    symbols, terms = (vectors[name].combine_chunks().dictionary_encode() for name in ("symbol", "term"))
+    rows, columns, weights = symbols.indices.to_numpy(), terms.indices.to_numpy(), vectors["weight"].to_numpy()
+    placed = centroids.append_column("at", pc.index_in(centroids["term"], terms.dictionary)).drop_null()
+    families = placed.group_by("family", use_threads=False).aggregate([("at", "list"), ("weight", "list")])
+    parts = [_PRODUCTS.empty_table()]
+    for family, at, values in zip(families["family"], families["at_list"], families["weight_list"]):
+        centroid = np.zeros(len(terms.dictionary))
+        centroid[at.values.to_numpy()] = values.values.to_numpy()
+        products = np.bincount(rows, weights * centroid[columns])
+        met = np.flatnonzero(products)
+        part = [symbols.dictionary.take(met), pa.repeat(family, len(met)), products[met]]
+        parts.append(pa.table(part, schema=_PRODUCTS))
+    return pa.concat_tables(parts)
+
+
 def _unit_length(entries: DataFrame, owner: str) -> DataFrame:
     norms = entries.groupBy(owner).agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    scaled = entries.join(materialize(norms), owner)
+    scaled = entries.join(broadcast_if_small(materialize(norms)), owner)
     return scaled.select(owner, "term", (F.col("weight") / F.col("norm")).alias("weight"))
