@@ -39,7 +39,8 @@ def running(spark, request, arguments):
     def run(inputs, name):
         return materialize(JOBS[name](spark, **arguments[inputs]))
 
-    selected = [item.callspec.params for item in request.session.items if "running" in item.fixturenames]
+    own = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in own if "running" in item.fixturenames]
     with ThreadPoolExecutor(max_workers=6) as pool:
         yield {(case["inputs"], case["name"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
