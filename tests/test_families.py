@@ -3,7 +3,7 @@
 import numpy as np
 
 from litrank.learning import families
-from tests.expected import frame, rows_of
+from tests.expected import rows_of
 
 
 def test_small_buckets_give_the_nearest_family_of_a_matrix_product(spark, monkeypatch):
@@ -15,8 +15,8 @@ def test_small_buckets_give_the_nearest_family_of_a_matrix_product(spark, monkey
         return [(f"{prefix}{row}", f"word{at}", float(matrix[row, at])) for row, at in zip(*matrix.nonzero())]
 
     nearest = families.nearest_families(
-        frame(spark, "symbol string, term string, weight double", [*entries(genes, "G"), ("ALONE", "rare", 1.0)]),
-        frame(spark, "family string, term string, weight double", [*entries(centroids, "kin"), ("far", "other", 1.0)]),
+        spark.createDataFrame([*entries(genes, "G"), ("ALONE", "rare", 1.0)], ["symbol", "term", "weight"]),
+        spark.createDataFrame([*entries(centroids, "kin"), ("far", "other", 1.0)], ["family", "term", "weight"]),
     )
     best = (genes @ centroids.T).argmax(axis=1)
     assert dict(rows_of(nearest)) == {f"G{row}": f"kin{family}" for row, family in enumerate(best)}
