@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+from functools import partial
+from types import ModuleType
+from typing import TypeVar
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litrank.learning.word_pairs import NumberedTexts
-from litrank.operators.joins import broadcast_if_small
+from litrank.learning.word_pairs import PAIR_COUNTS, NumberedTexts
 from litrank.operators.numbering import top_rows
-from litrank.sources.scratch import materialize
+
+N = TypeVar("N", Column, np.ndarray)
 
 # Each occurrence of a word is paired with this many that follow it, so the work is linear in the text.
 REACH = 8
@@ -18,6 +25,12 @@ MIN_ARTICLES = 2
 
 RELATED_PER_LEMMA = 5
 
+# Rounding moves a strength by far less than this for each article that it counts.
+ROUNDING = 1e-12
+
+# Tasks carry the formula with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def related_lemmas(articles: DataFrame, lexicon: DataFrame, limit: int = RELATED_PER_LEMMA) -> DataFrame:
     """(lemma, place, related, n_articles, strength): the `limit` most related lemmas of each lemma.
@@ -28,19 +41,27 @@ def related_lemmas(articles: DataFrame, lexicon: DataFrame, limit: int = RELATED
     Methods for the Statistics of Surprise and Coincidence", 1993).
     """
     texts = NumberedTexts(articles, lexicon)
-    n_words, n_articles = texts.n_words, texts.n_articles
-    # A word stands at distance 0 from itself in every article that holds it.
-    held = texts.count_pairs([0], MIN_ARTICLES).select(F.col("a").alias("id"), F.col("n_articles").alias("df"))
-    known = broadcast_if_small(materialize(held.join(texts.lemmas, "id").select("id", "lemma", "tf", "df")))
-
-    pairs = texts.count_pairs(range(1, REACH + 1), MIN_ARTICLES).where(F.col("a") != F.col("b"))
-    both_ways = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("id", "other"), "n_articles")
-    counted = both_ways.join(known, "id").join(known.toDF("other", "related", "other_tf", "other_df"), "other")
+    totals = texts.n_words, texts.n_articles
+    rate, slack = partial(_signed_strength, np, *totals), ROUNDING * texts.n_articles
+    pairs = texts.leading_pairs(range(1, REACH + 1), MIN_ARTICLES, rate, limit, slack)
+    strength = _signed_strength(F, *totals, *map(F.col, PAIR_COUNTS)).alias("strength")
+    above_chance = pairs.where(F.col("n_articles") > _expected(F, *totals, *map(F.col, PAIR_COUNTS[1:])))
+    # Ids sort like their lemmas.
+    scored = above_chance.select("id", "other", "n_articles", strength)
+    best = top_rows(scored, ["id"], [F.desc("strength"), "other"], limit)
+    names = texts.lemmas.select("id", "lemma")
+    named = best.join(names, "id").join(names.toDF("other", "related"), "other")
+    return named.select("lemma", "place", "related", "n_articles", "strength")
+
+
+def _expected(functions: ModuleType, n_words: int, n_articles: int, tf: N, df: N, other_tf: N, other_df: N) -> N:
     # By chance, so many articles hold both words, and so many meetings fall on them at random.
-    with_both = F.col("df") / n_articles * F.col("other_df")
-    meetings = 2 * REACH * (F.col("tf") / n_words) * F.col("other_tf")
-    seen, expected = F.col("n_articles"), -with_both * F.expm1(-meetings / with_both)
-    strength = 2 * (seen * F.log(seen / expected) - seen + expected)
-    scored = counted.where(seen > expected).withColumn("strength", strength)
-    best = top_rows(scored, ["lemma"], [F.desc("strength"), "related"], limit)
-    return best.select("lemma", "place", "related", "n_articles", "strength")
+    with_both = df / n_articles * other_df
+    meetings = 2 * REACH * (tf / n_words) * other_tf
+    return -with_both * functions.expm1(-meetings / with_both)
+
+
+def _signed_strength(functions: ModuleType, n_words: int, n_articles: int, seen: N, *frequencies: N) -> N:
+    """The strength of `PAIR_COUNTS`, negative below chance, by Spark's `functions` of columns or numpy's of arrays."""
+    expected = _expected(functions, n_words, n_articles, *frequencies)
+    return functions.sign(seen - expected) * 2 * (seen * functions.log(seen / expected) - seen + expected)

@@ -2,14 +2,18 @@
 
 There are several times as many pairs as words, and most are rare, so as rows they would be by far the largest
 shuffle of any job. Instead the articles are dealt into chunks and their lemmas are numbered. Each chunk counts
-its own pairs and packs the counts by a hash bucket of the pair; each bucket then adds up what the chunks sent.
+its own pairs and packs the counts by the bucket of the pair; each bucket then adds up what the chunks sent.
 Chunks and buckets keep their size, and only their number grows with the text.
+
+The lemmas are dealt into stripes, and a bucket has the pairs of two stripes. So it needs the frequencies of
+those two alone to rate its pairs, and only each lemma's best ones ever become rows.
 """
 
 from __future__ import annotations
 
+import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -20,19 +24,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from litrank.functions.packing import pack, unpack
-from litrank.operators.indexing import word_list
+from litrank.operators.joins import broadcast_if_small
 from litrank.operators.keywords import with_lemma
 from litrank.operators.numbering import number_rows
 from litrank.session import task_count
 from litrank.sources.scratch import LARGE_ROWS, materialize
 
 WORDS_PER_CHUNK = 400_000
+CHUNKS_PER_TASK = 4
 PAIRS_PER_BUCKET = 8_000_000
 
 # A bucket folds the counts that have arrived into its sums whenever they are this many.
 COUNTS_PER_FOLD = 1_000_000
 ROWS_PER_BATCH = 100_000
 
+# What a pair is rated by: its own count, and the occurrences and articles of each of its lemmas.
+PAIR_COUNTS = ("n_articles", "tf", "df", "other_tf", "other_df")
+
+_ENCODED = "chunk int, n_articles long, terms array<string>, counts array<long>, words binary"
+_STRIPE = "bucket int, stripe binary"
+_RATED = ("id", "other", *PAIR_COUNTS)
+
 # Tasks carry these few functions with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -47,81 +59,184 @@ class NumberedTexts:
     """
 
     def __init__(self, articles: DataFrame, lexicon: DataFrame):
-        n_chunks = task_count(articles.sparkSession, articles.agg(F.sum("dl")).first()[0], WORDS_PER_CHUNK)
+        spark = articles.sparkSession
+        n_chunks = task_count(spark, articles.agg(F.sum("dl")).first()[0], WORDS_PER_CHUNK)
+        n_tasks = task_count(spark, n_chunks, CHUNKS_PER_TASK)
         chunk = F.pmod(F.hash("pmid", "words"), F.lit(n_chunks)).alias("chunk")
-        dealt = articles.where(F.col("words") != "").select(chunk, "pmid", "words").repartitionById(n_chunks, "chunk")
+        dealt = articles.where(F.col("words") != "").select(chunk, "pmid", "words").repartitionById(n_tasks, "chunk")
         texts = dealt.distinct().drop("pmid")
-        occurrences = texts.select("chunk", F.explode(word_list()).alias("term"))
-        terms = materialize(with_lemma(occurrences.groupBy("chunk", "term").count(), lexicon))
-        lemmas = materialize(terms.groupBy("lemma").agg(F.sum("count").alias("tf")))
+        encoded = materialize(texts.groupBy("chunk").applyInArrow(_encode_words, _ENCODED), LARGE_ROWS)
+
+        counts = encoded.select(F.inline(F.arrays_zip("terms", "counts"))).toDF("term", "tf")
+        terms = materialize(with_lemma(counts.groupBy("term").agg(F.sum("tf").alias("tf")), lexicon))
+        lemmas = materialize(terms.groupBy("lemma").agg(F.sum("tf").alias("tf")))
         self.lemmas = materialize(number_rows(lemmas, [], ["lemma"], "id"))
 
-        ids = terms.join(self.lemmas, "lemma").select("chunk", "term", "id").repartitionById(n_chunks, "chunk")
-        together = texts.groupBy("chunk").cogroup(ids.groupBy("chunk"))
-        numbered = together.applyInArrow(_number_words, "chunk int, n_articles long, words binary")
-        chunks = materialize(numbered, LARGE_ROWS)
-        self._chunks = chunks.repartitionById(n_chunks, "chunk").select("words")
-        self.n_articles = chunks.agg(F.zeroifnull(F.sum("n_articles"))).first()[0]
+        term_ids = broadcast_if_small(materialize(terms.join(self.lemmas, "lemma").select("term", "id")))
+        ids = encoded.select("chunk", F.posexplode("terms").alias("code", "term")).join(term_ids, "term").drop("term")
+        words, ids = (rows.repartitionById(n_tasks, "chunk") for rows in (encoded.select("chunk", "words"), ids))
+        together = words.groupBy("chunk").cogroup(ids.toDF("of_chunk", "code", "id").groupBy("of_chunk"))
+        chunks = materialize(together.applyInArrow(_number_words, "chunk int, words binary"), LARGE_ROWS)
+        self._chunks = chunks.repartitionById(n_tasks, "chunk").select("words")
+        self.n_articles = encoded.agg(F.zeroifnull(F.sum("n_articles"))).first()[0]
         self.n_words, self._n_ids = self.lemmas.agg(F.zeroifnull(F.sum("tf")), F.count("*") + 1).first()
 
     def count_pairs(self, distances: Sequence[int], min_articles: int) -> DataFrame:
         """(a, b, n_articles) for the ids, lower one first, that stand at any of the distances in enough articles."""
+        n_buckets, counts = self._packed_counts(distances)
+        buckets = counts.repartitionById(n_buckets, "bucket")
+        return buckets.mapInArrow(partial(_list_bucket, self._n_ids, min_articles), "a long, b long, n_articles long")
+
+    def leading_pairs(
+        self, distances: Sequence[int], min_articles: int, rate: Callable[..., np.ndarray], limit: int, slack: float
+    ) -> DataFrame:
+        """(id, other, *PAIR_COUNTS) for the `count_pairs` of two lemmas that may be among the `limit` best of `id`.
+
+        `rate` takes arrays of `PAIR_COUNTS`. A pair is left out only if it rates below -`slack`, or if `limit`
+        others of its lemma beat it by more than `slack`.
+        """
+        # A word stands at distance 0 from itself in every article that holds it.
+        held = self.count_pairs([0], min_articles).select(F.col("a").alias("id"), F.col("n_articles").alias("df"))
+        n_buckets, counts = self._packed_counts(distances)
+        grid = _bucket_grid(n_buckets)
+        known = held.join(self.lemmas, "id").select((F.col("id") % len(grid)).alias("stripe"), "id", "tf", "df")
+        stripes = known.groupBy("stripe").applyInArrow(lambda lemmas: _pack_stripe(grid, lemmas), _STRIPE)
+        buckets = counts.unionByName(stripes, allowMissingColumns=True).repartitionById(n_buckets, "bucket")
+        choose = partial(_rate_bucket, self._n_ids, min_articles, rate, limit, slack)
+        return buckets.mapInArrow(choose, ", ".join(f"{name} long" for name in _RATED))
+
+    def _packed_counts(self, distances: Sequence[int]) -> tuple[int, DataFrame]:
+        """The number of buckets, and the (bucket, counts) that the chunks send them."""
         n_buckets = task_count(self._chunks.sparkSession, self.n_words * len(distances), PAIRS_PER_BUCKET)
-        count = partial(_count_chunks, distances, self._n_ids, n_buckets)
-        counts = self._chunks.mapInArrow(count, "bucket int, counts binary").repartitionById(n_buckets, "bucket")
-        return counts.mapInArrow(partial(_sum_bucket, self._n_ids, min_articles), "a long, b long, n_articles long")
+        count = partial(_count_chunks, distances, self._n_ids, _bucket_grid(n_buckets))
+        return n_buckets, self._chunks.mapInArrow(count, "bucket int, counts binary")
 
 
-def _number_words(texts: pa.Table, ids: pa.Table) -> pa.Table:
-    """One row for a chunk, which packs each word's article and id."""
+def _bucket_grid(n_buckets: int) -> np.ndarray:
+    """The bucket of every two stripes. The pairs within a stripe are half as many, so two stripes share theirs."""
+    n_stripes = math.isqrt(2 * n_buckets)
+    one, other = np.triu_indices(n_stripes, 1)
+    grid = np.diag(len(one) + np.arange(n_stripes) // 2)
+    grid[one, other] = grid[other, one] = np.arange(len(one))
+    return grid.astype(np.min_scalar_type(n_buckets))
+
+
+def _encode_words(texts: pa.Table) -> pa.Table:
+    """One row for a chunk: its terms, their counts, and packed, each word's article and place among the terms."""
     words = pc.split_pattern(texts["words"].combine_chunks(), " ")
-    numbers = ids["id"].take(pc.index_in(words.flatten(), ids["term"].combine_chunks()))
-    packed = pack(pc.list_parent_indices(words).to_numpy(), numbers.to_numpy())
-    return pa.table({"chunk": texts["chunk"][:1], "n_articles": [len(words)], "words": [packed]})
+    coded = words.flatten().dictionary_encode()
+    codes, bounds = coded.indices.to_numpy(), [0, len(coded.dictionary)]
+    terms, counts = (pa.ListArray.from_arrays(bounds, each) for each in (coded.dictionary, np.bincount(codes)))
+    packed = pack(pc.list_parent_indices(words).to_numpy(), codes)
+    return pa.table(
+        {"chunk": texts["chunk"][:1], "n_articles": [len(words)], "terms": terms, "counts": counts, "words": [packed]}
+    )
+
+
+def _number_words(chunk: pa.Table, ids: pa.Table) -> pa.Table:
+    """One row for a chunk, which packs each word's article and id."""
+    articles, codes = unpack(chunk["words"][0].as_py())
+    by_code = np.empty(len(ids), np.int64)
+    by_code[ids["code"].to_numpy()] = ids["id"].to_numpy()
+    return pa.table({"chunk": chunk["chunk"], "words": [pack(articles, by_code[codes])]})
+
+
+def _pack_stripe(grid: np.ndarray, lemmas: pa.Table) -> pa.Table:
+    """A stripe's packed (id, tf, df), once for each bucket that has pairs of it."""
+    ordered, buckets = lemmas.sort_by("id"), grid[lemmas["stripe"][0].as_py()]
+    packed = pack(*(ordered[name].to_numpy() for name in ("id", "tf", "df")))
+    return pa.table({"bucket": buckets.astype(np.int32), "stripe": [packed] * len(buckets)})
 
 
 def _count_chunks(
-    distances: Sequence[int], n_ids: int, n_buckets: int, batches: Iterator[pa.RecordBatch]
+    distances: Sequence[int], n_ids: int, grid: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in (words.as_py() for batch in batches for words in batch["words"]):
-        a, b, counts = _chunk_pairs(*unpack(chunk), distances)
-        buckets = ((a + b) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        articles, ids = unpack(chunk)
+        known, words = np.unique(ids, return_inverse=True)
+        a, b, counts = _chunk_pairs(articles, words, distances)
+        stripes = known % len(grid)
+        buckets = grid[stripes[a], stripes[b]]
         order = np.argsort(buckets, kind="stable")
-        buckets, pairs, counts = buckets[order], (a * n_ids + b)[order], counts[order]
+        buckets, pairs, counts = buckets[order], (known[a] * n_ids + known[b])[order], counts[order]
         starts = _run_starts(buckets)
         packed = [pack(pairs[start:end], counts[start:end]) for start, end in zip(starts, [*starts[1:], None])]
         yield pa.record_batch({"bucket": buckets[starts].astype(np.int32), "counts": pa.array(packed, pa.binary())})
 
 
-def _chunk_pairs(articles: np.ndarray, ids: np.ndarray, distances: Sequence[int]) -> tuple[np.ndarray, ...]:
-    """The lower and higher id of a chunk's pairs in ascending order, and the number of articles with each."""
-    known, words = np.unique(ids, return_inverse=True)
-    n_articles = articles[-1] + 1
+def _chunk_pairs(articles: np.ndarray, words: np.ndarray, distances: Sequence[int]) -> tuple[np.ndarray, ...]:
+    """The lower and higher number of a chunk's pairs in ascending order, and the number of articles with each."""
+    n_known, n_articles = words.max() + 1, articles[-1] + 1
 
     def meetings(distance: int) -> np.ndarray:
-        at = np.flatnonzero(articles[distance:] == articles[: -distance or None])
-        one, other = words[at], words[at + distance]
-        parts = np.minimum(one, other), np.maximum(one, other), articles[at]
-        return np.ravel_multi_index(parts, (len(known), len(known), n_articles))
+        one, other, article = words[: -distance or None], words[distance:], articles[distance:]
+        parts = np.minimum(one, other), np.maximum(one, other), article
+        return np.ravel_multi_index(parts, (n_known, n_known, n_articles))[article == articles[: -distance or None]]
 
     pairs = np.concatenate([meetings(distance) for distance in distances])
     pairs.sort()
     pairs = pairs[_run_starts(pairs)] // n_articles
     starts = _run_starts(pairs)
-    pairs, counts = pairs[starts], np.diff(starts, append=len(pairs))
-    return known[pairs // len(known)], known[pairs % len(known)], counts
+    return *np.divmod(pairs[starts], n_known), np.diff(starts, append=len(pairs))
 
 
-def _sum_bucket(n_ids: int, min_articles: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_bucket(n_ids: int, min_articles: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = _sum_bucket(n_ids, min_articles, (counts.as_py() for batch in batches for counts in batch["counts"]))
+    yield from pa.table([*sums], ["a", "b", "n_articles"]).to_batches(ROWS_PER_BATCH)
+
+
+def _rate_bucket(
+    n_ids: int,
+    min_articles: int,
+    rate: Callable[..., np.ndarray],
+    limit: int,
+    slack: float,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    stripes = []
+
+    def packed_counts() -> Iterator[bytes]:
+        for batch in batches:
+            stripes.extend(map(unpack, batch["stripe"].drop_null().to_pylist()))
+            yield from batch["counts"].drop_null().to_pylist()
+
+    a, b, counts = _sum_bucket(n_ids, min_articles, packed_counts())
+    differ = a != b
+    if not differ.any():
+        return
+    ids, tf, df = np.concatenate(stripes, axis=1)
+    a, b, counts = *(pc.index_in(side[differ], pa.array(ids)).to_numpy() for side in (a, b)), counts[differ]
+    own, at = _leaders(a, b, rate(counts, tf[a], df[a], tf[b], df[b]), limit, slack)
+    other = a[at] + b[at] - own
+    columns = [ids[own], ids[other], counts[at], tf[own], df[own], tf[other], df[other]]
+    yield from pa.table(columns, list(_RATED)).to_batches(ROWS_PER_BATCH)
+
+
+def _leaders(a: np.ndarray, b: np.ndarray, ratings: np.ndarray, limit: int, slack: float) -> tuple[np.ndarray, ...]:
+    """The lemma and the index of each pair that is, within `slack`, among the best `limit` of either of its lemmas."""
+    best_first = np.argsort(-ratings)[: np.count_nonzero(ratings >= -slack)]
+    places = np.arange(len(best_first))
+    keys = np.concatenate([side[best_first].astype(np.int64) * len(ratings) + places for side in (a, b)])
+    keys.sort()
+    own, places = np.divmod(keys, len(ratings))
+    at, starts = best_first[places], _run_starts(own)
+    sizes = np.diff(starts, append=len(own))
+    bars = ratings[at[starts + np.minimum(sizes, max(limit, 1)) - 1]]
+    leads = ratings[at] >= np.repeat(bars - slack, sizes)
+    return own[leads], at[leads]
+
+
+def _sum_bucket(n_ids: int, min_articles: int, packed_counts: Iterable[bytes]) -> tuple[np.ndarray, ...]:
+    """The lower id, higher id and summed count of the pairs that enough articles hold."""
     parts, n_waiting = [np.empty((2, 0), np.int64)], 0
-    for packed in (counts.as_py() for batch in batches for counts in batch["counts"]):
+    for packed in packed_counts:
         parts.append(unpack(packed))
         n_waiting += parts[-1].shape[1]
         if n_waiting >= COUNTS_PER_FOLD:
             parts, n_waiting = [_summed(parts)], 0
     sums = _summed(parts)
     pairs, counts = sums[:, sums[1] >= min_articles]
-    yield from pa.table({"a": pairs // n_ids, "b": pairs % n_ids, "n_articles": counts}).to_batches(ROWS_PER_BATCH)
+    return *np.divmod(pairs, n_ids), counts
 
 
 def _summed(parts: list[np.ndarray]) -> np.ndarray:

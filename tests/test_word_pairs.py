@@ -1,9 +1,13 @@
 """Pairs of words are counted exactly, however the articles are dealt into chunks and the pairs into buckets."""
 
+import math
 import random
 from collections import Counter
 
+import pytest
+
 from litrank.learning import word_pairs
+from litrank.learning.thesaurus import REACH, related_lemmas
 from tests.expected import frame, rows_of
 
 
@@ -27,3 +31,41 @@ def test_small_chunks_and_buckets_give_the_counts_of_a_plain_loop(spark, monkeyp
     assert found == {pair: count for pair, count in expected.items() if count >= 2}
     assert (numbered.n_words, numbered.n_articles) == (570, 57)
     assert pairs.rdd.getNumPartitions() == 18
+
+
+def random_texts(spark, n_texts, n_words):
+    """Lists of made-up words, the articles that hold them, and an empty lexicon."""
+    chance, vocabulary = random.Random(5), [f"word{number}" for number in range(60)]
+    texts = [chance.choices(vocabulary, k=n_words) for _ in range(n_texts)]
+    rows = [(pmid, " ".join(words), n_words) for pmid, words in enumerate(texts)]
+    return texts, frame(spark, "pmid long, words string, dl int", rows), frame(spark, "term string, lemma string", [])
+
+
+def test_only_the_leading_pairs_of_a_bucket_become_rows(spark):
+    numbered = word_pairs.NumberedTexts(*random_texts(spark, 200, 40)[1:])
+    leading = numbered.leading_pairs([1, 2, 3], 2, lambda seen, tf, _, other_tf, __: seen / tf / other_tf, 1, 0.0)
+    assert leading.select("id").distinct().count() == 60
+    assert leading.count() < numbered.count_pairs([1, 2, 3], 2).count() / 5
+
+
+def test_rating_by_bucket_gives_the_thesaurus_of_a_plain_loop_ties_included(spark, monkeypatch):
+    monkeypatch.setattr(word_pairs, "WORDS_PER_CHUNK", 50)
+    texts, articles, lexicon = random_texts(spark, 120, 6)
+    tf, df = (Counter(word for words in texts for word in kind(words)) for kind in (list, set))
+    seen, rated = Counter(), {word: [] for word in tf}
+    for words in texts:
+        seen.update({(one, other) for one in words for other in words if one != other})
+    for (one, other), count in seen.items():
+        with_both = df[one] / len(texts) * df[other]
+        by_chance = -with_both * math.expm1(-2 * REACH * (tf[one] / tf.total()) * tf[other] / with_both)
+        if count >= 2 and count > by_chance:
+            rated[one].append((-2 * (count * math.log(count / by_chance) - count + by_chance), other, count))
+    expected = {
+        (word, place, other, count): -negated
+        for word, pairs in rated.items()
+        for place, (negated, other, count) in enumerate(sorted(pairs)[:2], 1)
+    }
+
+    found = {row[:4]: row[4] for row in rows_of(related_lemmas(articles, lexicon, limit=2))}
+
+    assert len(expected) > 100 and found == pytest.approx(expected)
