@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litrank.functions.text import empty_to_null
+from litrank.operators.joins import broadcast_if_small
 from litrank.operators.numbering import number_as_laid_out
 from litrank.sources.layouts import FEEDS, Feed
 from litrank.sources.scratch import materialize
@@ -84,7 +85,8 @@ def _split_by_header(lines: DataFrame, feed: Feed) -> DataFrame:
     places = F.transform(fixed, lambda field: (F.array_position(layout, field) - 1).cast("int"))
     layouts = lines.where(F.col("line_no") == 1).select("file_path", F.size(layout).alias("width"), places.alias("at"))
     picked = F.transform("at", lambda at: F.get("values", at))
-    return _checked(lines.join(materialize(layouts), "file_path"), F.col("width"), picked).drop("width", "at")
+    laid_out = lines.join(broadcast_if_small(materialize(layouts)), "file_path")
+    return _checked(laid_out, F.col("width"), picked).drop("width", "at")
 
 
 def _values() -> Column:

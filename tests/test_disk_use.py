@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from litrank import build_corpus, open_corpus
+from litrank.corpus import loading
 from litrank.operators import joins, profiles
 from litrank.operators.articles import latest_article_versions
 from litrank.operators.changes import settle_versions
 from litrank.operators.indexing import build_postings, words_by_profile
 from litrank.plans import upkeep
 from litrank.sources import scratch
+from litrank.sources.citations import scan_citation_xml
 from tests.expected import frame, rows_of, settings
 from tests.plans import NO_AUTOMATIC_BROADCASTS, count_shuffles
 from tests.tables import citation, citation_file, literature, write_tables
@@ -96,3 +98,26 @@ def test_only_a_profile_that_spans_tasks_has_its_counts_merged(spark):
     placed = words_by_profile(links, articles).select("symbol", "is_whole").distinct()
     assert rows_of(placed) == [("A", True), ("HOT", False)]
     assert rows_of(build_postings(links, articles).drop("source")) == [("A", "heart", 1), ("HOT", "heart", 200)]
+
+
+def test_citation_files_are_numbered_compactly_and_without_moving_their_records(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.xml").write_text(citation_file(citation(1), citation(2)))
+
+    records = scan_citation_xml(spark, str(tmp_path / "files"))
+
+    assert count_shuffles(records, capsys, "value") == 0
+    assert rows_of(records.select("xml")) == [(citation(1),), (citation(2),)]
+    files = [pq.read_metadata(path) for path in tmp_path.glob("shared/**/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if "value" in file.schema.names} == {"ZSTD"}
+
+
+def test_the_words_of_more_articles_are_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    n_tasks = []
+    monkeypatch.setattr(loading, "ARTICLE_BYTES_PER_TASK", 2000)
+    monkeypatch.setattr(loading, "store_article_index", lambda _, rows: n_tasks.append(rows.rdd.getNumPartitions()))
+    cores = spark.sparkContext.defaultParallelism
+    texts = {pmid: f"heart{pmid}" for pmid in range(1, 50 * cores)}
+    build_corpus(spark, write_tables(tmp_path / "inputs", **literature(texts, {"A": [1]})), profile_texts=False)
+    assert n_tasks[0] > 2 * cores
