@@ -3,8 +3,16 @@
 import tracemalloc
 
 import pyarrow as pa
+import pytest
 
+from litrank.functions import citation_xml
 from litrank.functions.citation_xml import map_in_slices
+from litrank.plans import contents, evaluation, learning, loading
+from tests.expected import rows_of
+from tests.tables import JANUARY, citation, literature, records, table, write_tables
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+RECORDS_PER_CORE = 60
 
 
 def test_a_batch_is_never_held_whole_as_python_objects():
@@ -21,3 +29,38 @@ def test_a_batch_is_never_held_whole_as_python_objects():
 
 def test_an_empty_batch_keeps_its_type():
     assert map_in_slices(len, pa.array([], pa.string()), pa.int32()) == pa.array([], pa.int32())
+
+
+@pytest.fixture(scope="module")
+def n_records(spark):
+    return RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture(scope="module")
+def bulky_dir(tmp_path_factory, n_records):
+    """One gene's made-up records, padded so that each core gets about 6 MB of them."""
+    pmids = range(1, n_records + 1)
+    tables = literature({}, {"A": pmids}) | {
+        "citation_records": records(*(citation(pmid, "hearts", after=" " * 100_000) for pmid in pmids)),
+        "search_requests": table("request_id sent_at keywords", (1, JANUARY, "heart")),
+        "relevance_labels": table("request_id symbol grade", (1, "A", 2)),
+    }
+    return write_tables(tmp_path_factory.mktemp("bulky"), **tables)
+
+
+@pytest.fixture
+def frugal_spark(spark, monkeypatch):
+    """A session with Spark's own batch sizes, whose parser fails on a batch of more than 4.5 MB."""
+
+    def refuse_large_batches(convert, texts, kind):
+        if texts.nbytes > 4_500_000:
+            raise MemoryError(f"a batch of {texts.nbytes} bytes")
+        return pa.array([convert(text) for text in texts.to_pylist()], kind)
+
+    monkeypatch.setattr(citation_xml, "map_in_slices", refuse_large_batches)
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    return spark
+
+
+def test_gene_keywords_are_found_from_small_batches(frugal_spark, bulky_dir, n_records):
+    assert rows_of(contents.gene_keywords(frugal_spark, bulky_dir)) == [("PubTator", "A", 1, "hearts", n_records, 0.0)]
