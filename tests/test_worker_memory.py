@@ -64,3 +64,7 @@ def frugal_spark(spark, monkeypatch):
 
 def test_gene_keywords_are_found_from_small_batches(frugal_spark, bulky_dir, n_records):
     assert rows_of(contents.gene_keywords(frugal_spark, bulky_dir)) == [("PubTator", "A", 1, "hearts", n_records, 0.0)]
+
+
+def test_rankings_are_evaluated_from_small_batches(frugal_spark, bulky_dir):
+    assert rows_of(evaluation.evaluate_rankings(frugal_spark, bulky_dir)) == [(1, 1, 1.0, 1.0)]
