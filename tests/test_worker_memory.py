@@ -68,3 +68,7 @@ def test_gene_keywords_are_found_from_small_batches(frugal_spark, bulky_dir, n_r
 
 def test_rankings_are_evaluated_from_small_batches(frugal_spark, bulky_dir):
     assert rows_of(evaluation.evaluate_rankings(frugal_spark, bulky_dir)) == [(1, 1, 1.0, 1.0)]
+
+
+def test_word_forms_are_derived_from_small_batches(frugal_spark, bulky_dir):
+    assert rows_of(learning.derive_word_forms(frugal_spark, bulky_dir)) == [("hearts", "heart", "heart")]
