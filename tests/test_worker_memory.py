@@ -72,3 +72,8 @@ def test_rankings_are_evaluated_from_small_batches(frugal_spark, bulky_dir):
 
 def test_word_forms_are_derived_from_small_batches(frugal_spark, bulky_dir):
     assert rows_of(learning.derive_word_forms(frugal_spark, bulky_dir)) == [("hearts", "heart", "heart")]
+
+
+def test_profiles_are_built_from_small_batches(frugal_spark, bulky_dir, n_records):
+    pieces = rows_of(loading.build_profiles(frugal_spark, bulky_dir).select("text"))
+    assert "".join(text for (text,) in pieces) == "hearts " * n_records
