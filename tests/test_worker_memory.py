@@ -77,3 +77,7 @@ def test_word_forms_are_derived_from_small_batches(frugal_spark, bulky_dir):
 def test_profiles_are_built_from_small_batches(frugal_spark, bulky_dir, n_records):
     pieces = rows_of(loading.build_profiles(frugal_spark, bulky_dir).select("text"))
     assert "".join(text for (text,) in pieces) == "hearts " * n_records
+
+
+def test_the_index_is_built_from_small_batches(frugal_spark, bulky_dir, n_records):
+    assert rows_of(loading.build_index(frugal_spark, bulky_dir)) == [("PubTator", "A", "hearts", n_records)]
