@@ -1,12 +1,16 @@
 """A batch scores and numbers each search in one place, and its matches don't pass through shuffles."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from litrank import open_corpus
 from litrank.functions.bm25 import Bm25
 from litrank.functions.packing import pack, unpack
 from litrank.learning.features import gene_features
+from litrank.model import MINED
 from litrank.operators.ranking import number_genes_per_search
 from litrank.search import RequestBatch, blocks
 from litrank.search.pruning import contenders
@@ -47,6 +51,26 @@ def test_blocks_give_the_scores_and_order_of_a_join_without_its_shuffle(
     assert rows_of(ranked.select(expected.columns)) == rows_of(expected) != []
 
 
+def test_many_rare_keywords_do_not_meet_in_one_task(spark):
+    n_searches, n_keywords = 2000, 40
+    lemmas = spark.range(n_keywords).select(
+        F.col("id").cast("string").alias("lemma"), F.lit(MINED).alias("source"), F.col("id").alias("gene")
+    )
+    postings = lemmas.withColumns({"tf": F.lit(1), "dl": F.lit(1)})
+    ceiling = n_keywords * Bm25().best_share(F.lit(1.0))
+    asked = spark.range(n_searches).toDF("search_id").crossJoin(lemmas.drop("gene"))
+    weights = asked.withColumns({"df": F.lit(1), "weight": F.lit(1.0), "avgdl": F.lit(1.0), "ceiling": ceiling})
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        scored = blocks.match_all_profiles(postings, weights, [Bm25()]).withColumn("task", F.spark_partition_id())
+        rows = scored.select("task", "search_id", "gene", "gn", MINED).collect()
+
+    assert max(Counter(row.task for row in rows).values()) <= 25_000
+    assert sorted(row[1:] for row in rows) == [
+        (search_id, gene, gene + 1, 11) for search_id in range(n_searches) for gene in range(n_keywords)
+    ]
+
+
 def test_responses_get_their_descriptions_after_their_last_shuffle(batch, capsys):
     responses = batch.per_request(batch.responses(), "left")
     assert count_shuffles(responses, capsys, "title") == count_shuffles(responses, capsys, "response") == 0
